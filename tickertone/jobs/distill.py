@@ -1,0 +1,160 @@
+"""From a corpus, through a teacher model, to the student's training files."""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickertone import schemas
+from tickertone.functions.chat import STUDENT_INSTRUCTION, TEACHER_INSTRUCTION
+from tickertone.models.interfaces import Teacher
+from tickertone.models.settings import TEACHER_POLICY
+from tickertone.models.tokens import Tokenizer, whitespace_tokenizer
+from tickertone.operators.calls import CallPolicy
+from tickertone.plans import completions, distillation, examples
+from tickertone.plans.distillation import TEACHER_TEMPERATURE, in_split
+from tickertone.sources.files import Folder
+from tickertone.sources.stored import AppendTable, SnapshotTable
+
+logger = logging.getLogger(__name__)
+
+AUGMENTATION_INSTRUCTION = (
+    "You label market commentary. Reply in three parts and with nothing else. "
+    "One: the line [Augmented Text] and then the input; if it names a single company, extend it by "
+    "a plausible sentence on how a competitor compares. "
+    "Two: your reasoning about each company, between <think> and </think>. "
+    "Three: a JSON array with one object per company, each with the members ticker, "
+    "sentiment (a number from -1 to 1) and reasoning (one short sentence)."
+)
+
+_DISTILLED_RECORD = "text_id bigint, reply_id bigint, text string"
+
+
+@dataclass(frozen=True)
+class Distilled:
+    """The example dataset, and how many of the split's replies were processed and skipped."""
+
+    dataset: AppendTable
+    n_processed: int
+    n_skipped: dict[str, int]
+
+
+def label_texts(
+    texts: DataFrame,
+    teacher: Teacher,
+    output: Folder,
+    policy: CallPolicy = TEACHER_POLICY,
+    temperature: float = TEACHER_TEMPERATURE,
+    instruction: Column | str = TEACHER_INSTRUCTION,
+) -> AppendTable:
+    """Add the teacher's reply or error for each text to a `teacher_replies` table.
+
+    Texts that already have a reply with a think tag there are not sent again.
+    """
+    table = AppendTable(output, schemas.TEACHER_REPLIES)
+    done = table.read().where(distillation.skip_reason().isNull())
+    requests = distillation.with_messages(texts.join(done, "text_id", "left_anti"), instruction)
+    replies = distillation.ask_teacher(requests, teacher, policy, temperature)
+    table.append_numbered(replies, "reply_id")
+    return table
+
+
+def augment_corpus(
+    corpus: DataFrame, teacher: Teacher, output: Folder, policy: CallPolicy = TEACHER_POLICY
+) -> DataFrame:
+    """Have the teacher extend and rate every non-blank text, and audit what it did.
+
+    A one-company text is sent with a competitor taken from the corpus itself, which keeps the
+    teacher from inventing companies.
+    """
+    texts = completions.non_blank(corpus).select("text_id", "text")
+    instruction = distillation.suggesting_competitor(AUGMENTATION_INSTRUCTION)
+    suggested = distillation.with_competitor(texts)
+    replies = label_texts(suggested, teacher, output, policy, instruction=instruction)
+    return distillation.augmentation_audit(texts, replies.read())
+
+
+def write_pending(
+    corpus: DataFrame, replies: DataFrame, output: Folder, split_name: str = "train"
+) -> SnapshotTable:
+    """Write the texts that still have to go to the teacher, as the next run's corpus."""
+    table = SnapshotTable(
+        output,
+        "text_id bigint, split_name string, text string,"
+        " n_attempts bigint, reason string, last_error string",
+    )
+    pending = distillation.pending_texts(in_split(corpus, split_name), replies)
+    table.replace(pending.withColumn("split_name", F.lit(split_name)))
+    return table
+
+
+def sort_replies(replies: DataFrame, output: Folder) -> tuple[SnapshotTable, SnapshotTable]:
+    """Write the replies fit for training to `kept`, and the rest, whole, to `rejected`."""
+    schema = "reply_id bigint, text_id bigint, outcome string, input string, answer string"
+    kept = SnapshotTable(output / "kept", schema)
+    rejected = SnapshotTable(output / "rejected", f"{schema}, response string, call_error string")
+    judged, is_kept = distillation.judge_replies(replies), F.col("outcome") == "kept"
+    kept.replace(judged.where(is_kept))
+    rejected.replace(judged.where(~is_kept))
+    return kept, rejected
+
+
+def distill(
+    corpus: DataFrame,
+    replies: DataFrame,
+    output: Folder,
+    split_name: str = "train",
+    instruction: str = STUDENT_INSTRUCTION,
+    strict: bool = False,
+) -> Distilled:
+    """Append a chat example to `<output>/examples` for each text that has none there yet.
+
+    Failed and tagless replies are recorded in `<output>/skipped` with the reason. If `strict`,
+    so are those with an empty text or an invalid answer.
+    """
+    relevant = replies.join(in_split(corpus, split_name), "text_id", "left_semi")
+    judged = distillation.with_rejection(relevant, strict)
+    skipped = AppendTable(
+        output / "skipped", "reply_id bigint, text_id bigint, reason string, call_error string"
+    )
+    skipped.append_missing(judged.where(F.isnotnull("reason")), "reply_id")
+
+    dataset = _example_dataset(output)
+    dataset.append_missing(distillation.training_examples(relevant, instruction, strict), "text_id")
+
+    by_reason = dict(judged.groupBy("reason").count().collect())
+    n_processed = sum(by_reason.values())
+    by_reason.pop(None, None)
+    logger.info("processed %d replies and skipped %s", n_processed, by_reason)
+    return Distilled(dataset, n_processed, by_reason)
+
+
+def distill_and_pack(
+    corpus: DataFrame,
+    replies: DataFrame,
+    output: Folder,
+    tokenizer: Tokenizer = whitespace_tokenizer,
+    max_tokens: int = examples.MAX_TOKENS,
+) -> SnapshotTable:
+    """Distil the training split and pack it by shard into `<output>/packed`.
+
+    One output folder is one build: a stage that has finished there is not run again.
+    """
+    dataset = _example_dataset(output)
+    packed = SnapshotTable(
+        output / "packed",
+        "shard bigint, block_no bigint, n_examples bigint, n_tokens bigint, text string",
+        "json",
+    )
+    if not dataset.loads.latest():
+        distill(corpus, replies, output)
+    if not packed.versions.latest():
+        rendered = dataset.read().withColumnRenamed("text_id", "example_id")
+        counted = examples.with_token_counts(rendered, tokenizer)
+        packed.replace(examples.packed_shards(counted, max_tokens))
+    return packed
+
+
+def _example_dataset(output: Folder) -> AppendTable:
+    return AppendTable(output / "examples", _DISTILLED_RECORD, "json")
