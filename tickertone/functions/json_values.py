@@ -3,31 +3,24 @@
 Values are variants. An absent member is SQL null, while JSON `null` is a value of its own.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def as_object(value: Column | str, members: Sequence[str]) -> Column:
-    """A struct of the named members, still as JSON values; null unless the value is an object."""
-    return F.try_variant_get(value, "$", _object_type(members))
+def as_object(value: Column | str, schema: str = "") -> Column:
+    """A struct of the members in `schema`; null unless the value is an object."""
+    return F.try_variant_get(value, "$", f"struct<{schema}>")
 
 
-def as_array(value: Column | str, members: Sequence[str]) -> Column:
+def as_array(value: Column | str, schema: str = "") -> Column:
     """`as_object` of every element; null unless the value is an array."""
-    return F.try_variant_get(value, "$", f"array<{_object_type(members)}>")
+    return F.try_variant_get(value, "$", f"array<struct<{schema}>>")
 
 
 def is_object(value: Column | str) -> Column:
-    return as_object(value, []).isNotNull()
-
-
-def count_members(value: Column | str) -> Column:
-    """The number of members; null unless the value is an object."""
-    return F.array_size(F.map_keys(F.try_variant_get(value, "$", "map<string, struct<>>")))
+    return as_object(value).isNotNull()
 
 
 def is_string(value: Column | str) -> Column:
@@ -59,8 +52,3 @@ def as_lenient_number(value: Column | str) -> Column:
     """A JSON number, or a string that holds a decimal number, as a double."""
     quoted = as_string(value)
     return F.coalesce(as_number(value), F.when(quoted.rlike(DECIMAL_NUMBER), quoted.cast("double")))
-
-
-def _object_type(members: Sequence[str]) -> str:
-    fields = ", ".join(f"`{name}`: variant" for name in members)
-    return f"struct<{fields}>"

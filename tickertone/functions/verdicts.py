@@ -3,9 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickertone.functions.json_values import as_lenient_number, as_text
-
-SIGNAL_MEMBERS = ("ticker", "sentiment", "reasoning")
+from tickertone.functions.json_values import as_text
 
 # What the index holds in place of an absent member and of a failed call.
 UNKNOWN_TICKER = "UNKNOWN"
@@ -14,15 +12,14 @@ ERROR_TICKER = "ERROR"
 FAILURE_REASONING = "API Failure"
 
 
-def verdict_columns(signal: Column) -> dict[str, Column]:
-    """`ticker`, `sentiment`, `reasoning` and `status` of a struct of `SIGNAL_MEMBERS`.
+def verdict_columns(signal: Column, score: Column) -> dict[str, Column]:
+    """`ticker`, `sentiment`, `reasoning` and `status` of a signal whose sentiment reads as `score`.
 
-    A null struct or an unreadable sentiment gives the failure verdict, as `format_error`.
+    A null signal or an unreadable sentiment gives the failure verdict, as `format_error`.
     Absent members get their defaults, as `defaulted`. Scores beyond -1 and 1 are kept,
     as `out_of_range`. Everything else is `ok`.
     """
-    ticker, sentiment, reasoning = (signal[name] for name in SIGNAL_MEMBERS)
-    score = as_lenient_number(sentiment)
+    ticker, sentiment, reasoning = signal["ticker"], signal["sentiment"], signal["reasoning"]
     failed = signal.isNull() | (sentiment.isNotNull() & score.isNull())
 
     def text_of(member: Column, on_failure: str, default: str) -> Column:
@@ -39,3 +36,8 @@ def verdict_columns(signal: Column) -> dict[str, Column]:
             .otherwise("ok")
         ),
     }
+
+
+def names_no_company(ticker: Column) -> Column:
+    """Whether the ticker is what a failed call or an answer without one leaves behind."""
+    return ticker.isin(ERROR_TICKER, UNKNOWN_TICKER)

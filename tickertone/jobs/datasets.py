@@ -12,15 +12,23 @@ from pyspark.sql import functions as F
 
 from tickertone import schemas
 from tickertone.models.tokens import Tokenizer, whitespace_tokenizer
+from tickertone.operators.packing import pack_sequence
 from tickertone.plans import evaluation, examples
+from tickertone.plans.completions import Generator
+from tickertone.plans.distillation import in_split
 from tickertone.plans.evaluation import ONE_SENTIMENT, SHIPPED_ITERATION, TOLERANCE, Rubric
 from tickertone.session import checkpoint
 from tickertone.sources.files import Folder
 from tickertone.sources.jsonl import replace_lines
-from tickertone.sources.stored import SnapshotTable
+from tickertone.sources.stored import AppendTable, SnapshotTable
+from tickertone.sources.tables import split_into_loads
 
 logger = logging.getLogger(__name__)
 
+_PACKED_BLOCK = """
+    block_no bigint, first_example_id bigint, n_examples bigint, n_tokens bigint, text string
+"""
+
 
 class UnreadableLineError(ValueError):
     """A line of an example file holds no example, and the job was told to be strict."""
@@ -45,14 +53,13 @@ def quarantine_table(output: Folder) -> SnapshotTable:
     return SnapshotTable(output / "quarantine", f"{schemas.EXAMPLE_LINES}, reason string")
 
 
-def screen_lines(lines: DataFrame, output: Folder, strict: bool = False) -> DataFrame:
-    """The examples among the lines. Bad lines are quarantined or, if `strict`, stop the job."""
+def screen_lines(lines: DataFrame, output: Folder, strict: bool = False) -> None:
+    """Quarantine the lines that hold no example or, if `strict`, stop at the first of them."""
     bad = examples.unreadable(lines)
     if not strict:
         quarantine_table(output).replace(bad)
     elif line := bad.orderBy("example_id").first():
         raise UnreadableLineError(f"line {line.example_id} of {line.split_name}: {line.reason}")
-    return examples.readable(lines)
 
 
 def write_splits(assigned: DataFrame, output: Folder) -> None:
@@ -76,21 +83,43 @@ def pack(
     max_tokens: int = examples.MAX_TOKENS,
     strict: bool = False,
 ) -> Packed:
-    """Replace `<output>/packed` by the examples packed in order into blocks of `max_tokens`."""
-    counted = examples.with_token_counts(screen_lines(lines, output, strict), tokenizer)
-    dataset = SnapshotTable(
-        output / "packed",
-        "block_no bigint, first_example_id bigint, n_examples bigint, n_tokens bigint, text string",
-        "json",
-    )
-    placed = examples.place_in_blocks(counted, max_tokens)
-    dataset.replace(examples.packed_blocks(counted, placed))
+    """Replace `<output>/packed` by the examples packed in order into blocks of `max_tokens`.
+
+    A first pass keeps only each example's size, and the bad lines. Blocks are laid out from the
+    sizes, and a second pass moves each text to its block. No text is tokenized twice.
+    """
+    counted = examples.with_token_counts(examples.parse_lines(lines), tokenizer)
+    is_bad = F.col("status") != "ok"
+    bad_line = F.when(is_bad, F.col("raw_line")).alias("raw_line")
+    sizes = checkpoint(counted.select("example_id", "split_name", "status", "n_tokens", bad_line))
+    screen_lines(sizes.where(is_bad), output, strict)
+
+    placed = checkpoint(pack_sequence(sizes.where(~is_bad), max_tokens))
     n_examples, last_block = placed.agg(F.count("*"), F.max("block_no")).first()
     n_blocks = last_block + 1 if n_examples else 0
+    dataset = SnapshotTable(output / "packed", _PACKED_BLOCK, "json")
+    dataset.replace(examples.packed_blocks(examples.readable(lines), placed, n_blocks))
     logger.info("packed %d examples into %d blocks", n_examples, n_blocks)
     return Packed(dataset, n_examples, n_blocks)
 
 
+def answer_validation(
+    lines: DataFrame,
+    student: Generator,
+    output: Folder,
+    iteration: int = SHIPPED_ITERATION,
+    rubric: Rubric = ONE_SENTIMENT,
+) -> AppendTable:
+    """Add a live checkpoint's answers to a `student_replies` table, unless it has them already."""
+    table = AppendTable(output, f"{schemas.STUDENT_REPLIES}, call_error string")
+    answered = table.read().where(F.col("iteration") == iteration)
+    for part in split_into_loads(lines, "example_id", student.policy.instalments):
+        pending = examples.readable(part.join(answered, "example_id", "left_anti"))
+        answers = evaluation.answer_examples(pending, student, rubric)
+        table.append(answers.withColumn("iteration", F.lit(iteration)))
+    return table
+
+
 def mine(
     lines: DataFrame,
     replies: DataFrame,
@@ -124,9 +153,8 @@ def reinject(
     The version is built from the first one every time, so a rerun adds nothing twice.
     """
     first_version = examples.readable(lines)
-    validation = first_version.where(F.col("split_name") == "valid")
+    training, validation = in_split(first_version, "train"), in_split(first_version, "valid")
     graded = evaluation.grade_checkpoint(validation, replies, iteration, rubric)
-    hard_negatives = graded.where(F.isnotnull("failure"))
-    moved = checkpoint(evaluation.with_hard_examples_moved(first_version, hard_negatives))
+    moved = checkpoint(evaluation.with_hard_examples_moved(training, graded))
     write_splits(moved, output)
     return moved

@@ -20,6 +20,7 @@ FETCH_POLICY = CallPolicy(timeout_s=30, tasks=8)
 
 _ARTICLE = "item_pos: int, uuid: string, title: string, publish_time: bigint, publisher: string"
 _BAR = "trade_date: date, close_price: double"
+_LISTING = f"{schemas.NEWS_FEED}, watch_pos int, call_error string"
 _OUTBOX = "uuid string, post_id string, epoch_s bigint, source string, text string, author string"
 _DELIVERED = "_delivered"
 
@@ -39,7 +40,7 @@ def poll_news(
     listed = _fetch(watchlist, fetcher, _ARTICLE, poll_seq, policy).withColumns(
         {"item_pos": F.coalesce("item_pos", "place", F.lit(-1)), "watch_pos": F.col("pos")}
     )
-    table = AppendTable(landing, f"{schemas.NEWS_FEED}, watch_pos int, call_error string")
+    table = AppendTable(landing, _LISTING)
     table.append(listed, f"sweep-{poll_seq}")
     return table
 
@@ -58,6 +59,22 @@ def poll_prices(
     return table
 
 
+def poll_next_sweep(
+    watchlist: DataFrame,
+    news_fetcher: NewsFetcher,
+    price_fetcher: PriceFetcher,
+    landing: Folder,
+    policy: CallPolicy = FETCH_POLICY,
+) -> None:
+    """Land one more sweep in `<landing>/price_bars` and `<landing>/news_feed`.
+
+    Prices land first, so that whoever sees a sweep's news also finds its trends.
+    """
+    poll_seq = AppendTable(landing / "news_feed", _LISTING).loads.count()
+    poll_prices(watchlist, price_fetcher, landing / "price_bars", poll_seq, policy)
+    poll_news(watchlist, news_fetcher, landing / "news_feed", poll_seq, policy)
+
+
 def _fetch(
     watchlist: DataFrame, fetcher: Callable, item_type: str, poll_seq: int, policy: CallPolicy
 ) -> DataFrame:
@@ -94,7 +111,8 @@ class NewsIngest:
         self, feed: DataFrame, bars: DataFrame, watchlist: DataFrame, load_id: str | None = None
     ) -> None:
         self._deliver()
-        unseen = news.first_sightings(feed, watchlist).join(self.outbox.read(), "uuid", "left_anti")
+        seen = self.outbox.read_for(feed, "uuid")
+        unseen = news.first_sightings(feed, watchlist).join(seen, "uuid", "left_anti")
         self.outbox.append(news.headline_posts(unseen, bars), load_id)
         self._deliver()
 

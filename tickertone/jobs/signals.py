@@ -13,6 +13,7 @@ from tickertone.plans.completions import Generator
 from tickertone.sources.files import Folder
 from tickertone.sources.index import POST_VERDICTS, FolderIndex, Index
 from tickertone.sources.stored import AppendTable
+from tickertone.sources.tables import split_into_loads
 from tickertone.sources.topics import FolderTopic, Topic
 
 
@@ -42,9 +43,7 @@ def backfill_index(
 ) -> None:
     """Index one signal per company from recorded model output. A rerun adds no duplicates."""
     quarantine_corrupt(messages, quarantine)
-    pending = posts.cashtag_posts(index.without_indexed(messages))
-    completed = completions.with_recorded_completions(pending, replies)
-    index.append(completions.company_signals(completed))
+    index.append(completions.recorded_signals(index.without_indexed(messages), replies))
 
 
 def score_messages(messages: DataFrame, generator: Generator, index: Index, work: Folder) -> None:
@@ -54,16 +53,18 @@ def score_messages(messages: DataFrame, generator: Generator, index: Index, work
     can be rebuilt from `<work>/model_replies` without the model.
     """
     replies = AppendTable(work / "model_replies", schemas.MODEL_REPLIES)
-    unanswered = posts.cashtag_posts(messages.join(replies.read(), "msg_id", "left_anti"))
-    replies.append(generator.complete_texts(unanswered.select("msg_id", "text")))
+    for part in split_into_loads(messages, "msg_id", generator.policy.instalments):
+        unanswered = posts.cashtag_posts(replies.without_stored(part, "msg_id"))
+        replies.append(generator.complete_texts(unanswered.select("msg_id", "text")))
     backfill_index(messages, replies.read(), index, work / "quarantine")
 
 
 def store_completions(texts: DataFrame, generator: Generator, output: Folder) -> AppendTable:
     """Store the model's raw output or error for each non-blank text that has none stored yet."""
     table = AppendTable(output, "text_id bigint, completion string, call_error string")
-    pending = completions.non_blank(texts).join(table.read(), "text_id", "left_anti")
-    table.append(generator.complete_texts(pending.select("text_id", "text")))
+    for part in split_into_loads(texts, "text_id", generator.policy.instalments):
+        pending = completions.non_blank(table.without_stored(part, "text_id"))
+        table.append(generator.complete_texts(pending.select("text_id", "text")))
     return table
 
 

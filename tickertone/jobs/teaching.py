@@ -14,8 +14,10 @@ from tickertone.models.tokens import Tokenizer, whitespace_tokenizer
 from tickertone.operators.calls import CallPolicy
 from tickertone.plans import completions, distillation, examples
 from tickertone.plans.distillation import TEACHER_TEMPERATURE, in_split
+from tickertone.session import cached
 from tickertone.sources.files import Folder
 from tickertone.sources.stored import AppendTable, SnapshotTable
+from tickertone.sources.tables import split_into_loads
 
 logger = logging.getLogger(__name__)
 
@@ -54,25 +56,28 @@ def label_texts(
     """
     table = AppendTable(output, schemas.TEACHER_REPLIES)
     done = table.read().where(distillation.skip_reason().isNull())
-    requests = distillation.with_messages(texts.join(done, "text_id", "left_anti"), instruction)
-    replies = distillation.ask_teacher(requests, teacher, policy, temperature)
-    table.append_numbered(replies, "reply_id")
+    for part in split_into_loads(texts, "text_id", policy.instalments):
+        requests = distillation.with_messages(part.join(done, "text_id", "left_anti"), instruction)
+        replies = distillation.ask_teacher(requests, teacher, policy, temperature)
+        table.append_numbered(replies, "reply_id")
     return table
 
 
-def augment_corpus(
-    corpus: DataFrame, teacher: Teacher, output: Folder, policy: CallPolicy = TEACHER_POLICY
-) -> DataFrame:
-    """Have the teacher extend and rate every non-blank text, and audit what it did.
+def augment_texts(
+    texts: DataFrame,
+    teacher: Teacher,
+    output: Folder,
+    policy: CallPolicy = TEACHER_POLICY,
+    temperature: float = TEACHER_TEMPERATURE,
+) -> AppendTable:
+    """Label every non-blank text, asking in detail for it to be extended and rated.
 
-    A one-company text is sent with a competitor taken from the corpus itself, which keeps the
+    A one-company text is sent with a competitor taken from the texts themselves, which keeps the
     teacher from inventing companies.
     """
-    texts = completions.non_blank(corpus).select("text_id", "text")
+    suggested = distillation.with_competitor(completions.non_blank(texts).select("text_id", "text"))
     instruction = distillation.suggesting_competitor(AUGMENTATION_INSTRUCTION)
-    suggested = distillation.with_competitor(texts)
-    replies = label_texts(suggested, teacher, output, policy, instruction=instruction)
-    return distillation.augmentation_audit(texts, replies.read())
+    return label_texts(suggested, teacher, output, policy, temperature, instruction)
 
 
 def write_pending(
@@ -89,15 +94,21 @@ def write_pending(
     return table
 
 
-def sort_replies(replies: DataFrame, output: Folder) -> tuple[SnapshotTable, SnapshotTable]:
-    """Write the replies fit for training to `kept`, and the rest, whole, to `rejected`."""
-    schema = "reply_id bigint, text_id bigint, outcome string, input string, answer string"
-    kept = SnapshotTable(output / "kept", schema)
-    rejected = SnapshotTable(output / "rejected", f"{schema}, response string, call_error string")
-    judged, is_kept = distillation.judge_replies(replies), F.col("outcome") == "kept"
-    kept.replace(judged.where(is_kept))
-    rejected.replace(judged.where(~is_kept))
-    return kept, rejected
+def sort_replies(replies: DataFrame, output: Folder) -> SnapshotTable:
+    """Write the replies fit for training and the rest apart, in one pass.
+
+    The partition `verdict=kept` holds the former. `verdict=rejected` holds the others with their
+    whole response, and with the reason as `outcome`.
+    """
+    schema = f"{schemas.TEACHER_REPLIES}, outcome string, input string, answer string"
+    table = SnapshotTable(output, f"{schema}, verdict string", partition_by="verdict")
+    is_rejected = F.col("outcome") != "kept"
+    routing = {
+        "verdict": F.when(is_rejected, "rejected").otherwise("kept"),
+        "response": F.when(is_rejected, F.col("response")),
+    }
+    table.replace(distillation.judge_replies(replies).withColumns(routing))
+    return table
 
 
 def distill(
@@ -113,17 +124,18 @@ def distill(
     Failed and tagless replies are recorded in `<output>/skipped` with the reason. If `strict`,
     so are those with an empty text or an invalid answer.
     """
-    relevant = replies.join(in_split(corpus, split_name), "text_id", "left_semi")
-    judged = distillation.with_rejection(relevant, strict)
+    wanted, dataset = in_split(corpus, split_name), _example_dataset(output)
     skipped = AppendTable(
         output / "skipped", "reply_id bigint, text_id bigint, reason string, call_error string"
     )
-    skipped.append_missing(judged.where(F.isnotnull("reason")), "reply_id")
+    reasons = distillation.with_rejection(replies, strict).drop("response")
+    with cached(reasons.join(wanted, "text_id", "left_semi")) as processed:
+        skipped.append_missing(processed.where(F.isnotnull("reason")), "reply_id")
+        by_reason = dict(processed.groupBy("reason").count().collect())
 
-    dataset = _example_dataset(output)
-    dataset.append_missing(distillation.training_examples(relevant, instruction, strict), "text_id")
+    rendered = distillation.training_examples(replies, instruction, strict)
+    dataset.append_missing(rendered.join(wanted.select("text_id"), "text_id"), "text_id")
 
-    by_reason = dict(judged.groupBy("reason").count().collect())
     n_processed = sum(by_reason.values())
     by_reason.pop(None, None)
     logger.info("processed %d replies and skipped %s", n_processed, by_reason)

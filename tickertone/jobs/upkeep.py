@@ -4,7 +4,7 @@
 stopped is simply run again, and a stop during a merge leaves the previous table in place.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +12,16 @@ from pyspark.sql import functions as F
 from tickertone import schemas
 from tickertone.functions.market import is_valid_price
 from tickertone.functions.numbers import floor_div
-from tickertone.functions.times import week_number
+from tickertone.functions.times import utc_day, week_number
 from tickertone.models.interfaces import Scorer
 from tickertone.models.settings import SCORER_POLICY
 from tickertone.operators.calls import CallPolicy
 from tickertone.plans import dashboard, incremental, news, prices, scoring
-from tickertone.session import checkpoint
+from tickertone.session import cached, checkpoint
 from tickertone.sources.files import Folder
 from tickertone.sources.stored import AppendTable, MergeTable
 
 IDS_PER_SLICE = 100_000_000
-REGISTER_SLICES = 8
-
-
-def _reduced_together(
-    reduce: Callable[[DataFrame], DataFrame],
-) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    return lambda stored, load: reduce(stored.unionByName(load))
 
 
 class DailyCloses:
@@ -44,8 +37,9 @@ class DailyCloses:
         self.invalid_bars = AppendTable(folder / "invalid_bars", schemas.PRICE_BARS)
 
     def apply(self, bars: DataFrame, load_id: str) -> None:
-        self.invalid_bars.append(bars.where(~is_valid_price("close_price")), load_id)
-        self.table.merge(prices.daily_closes(bars), _reduced_together(prices.daily_closes), load_id)
+        is_valid = is_valid_price("close_price")
+        self.invalid_bars.append(bars.where(~is_valid), load_id)
+        self.table.merge(bars.where(is_valid), prices.daily_closes, load_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -54,7 +48,9 @@ class DailyCloses:
 class SeenArticles:
     """A register of every article id, with when, how often and under what it was listed.
 
-    The keys of the sightings counted so far are kept beside it, so overlapping loads count once.
+    Articles are filed by the week in which they were first seen, so a load rewrites only the weeks
+    whose articles it lists. The keys of the sightings counted so far are kept beside the register,
+    so overlapping loads count once.
     """
 
     def __init__(self, folder: Folder):
@@ -65,19 +61,22 @@ class SeenArticles:
             tickers array<string>,
             latest struct<poll_seq: bigint, ticker: string, item_pos: int, title: string>
             """,
-            slice_by=F.pmod(F.xxhash64("uuid"), F.lit(REGISTER_SLICES)),
+            slice_by=week_number(utc_day("first_seen")),
         )
         self.counted = AppendTable(
             folder / "counted", "poll_seq bigint, ticker string, item_pos int"
         )
 
     def apply(self, feed: DataFrame, load_id: str) -> None:
+        if self.counted.loads.has(load_id):
+            return
         sightings = news.identified(feed).select(*news.SIGHTING, "fetched_at", "uuid", "title")
-        known = news.in_sweeps_of(self.counted.read(), feed)
-        new = sightings.distinct().join(known, news.SIGHTING, "left_anti")
-        combine = incremental.combine_register_entries
-        self.table.merge(incremental.register_entries(new), _reduced_together(combine), load_id)
-        self.counted.append(sightings.select(news.SIGHTING).distinct(), load_id)
+        known = self.counted.read_for(feed, "poll_seq")
+        new = sightings.dropDuplicates(news.SIGHTING).join(known, news.SIGHTING, "left_anti")
+        with cached(new):
+            entries = incremental.register_entries(new)
+            self.table.merge(entries, incremental.combine_register_entries, load_id, find_by="uuid")
+            self.counted.append(new, load_id)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -99,7 +98,7 @@ class CleanIndex:
 
     def apply(self, docs: DataFrame, load_id: str) -> None:
         """Merge a load of whole writes."""
-        self.table.merge(docs, _reduced_together(incremental.surviving_writes), load_id)
+        self.table.merge(docs, incremental.surviving_writes, load_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -119,8 +118,8 @@ class DailySentiment:
     def apply(self, docs: DataFrame, load_id: str) -> None:
         """Add a load of index documents that no other load holds."""
         combine = incremental.combine_daily_totals
-        totals = combine(incremental.daily_contributions(dashboard.usable(docs)))
-        self.table.merge(totals, _reduced_together(combine), load_id)
+        with cached(combine(incremental.daily_contributions(dashboard.usable(docs)))) as totals:
+            self.table.merge(totals, combine, load_id)
 
     def read(self) -> DataFrame:
         mean_score = (F.col("score_sum") / F.col("n_signals")).alias("mean_score")

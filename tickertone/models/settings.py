@@ -2,7 +2,8 @@
 
 `spark.tickertone.<role>` is an HTTP URL or the `module:attribute` of a callable. A URL may come
 with `spark.tickertone.<role>.name` (the served model) and `spark.tickertone.<role>.apiKeyVariable`.
-How calls are made is set by `.timeoutSeconds`, `.callsPerSecond`, `.threads` and `.tasks`.
+The fields of the `CallPolicy` are set by `.timeoutSeconds`, `.callsPerSecond`, `.threads`,
+`.tasks`, `.rowsPerCall` and `.instalments`.
 """
 
 import logging
@@ -35,6 +36,8 @@ _POLICY_SETTINGS = {
     "callsPerSecond": ("calls_per_second", float),
     "threads": ("threads", int),
     "tasks": ("tasks", int),
+    "rowsPerCall": ("rows_per_call", int),
+    "instalments": ("instalments", int),
 }
 
 

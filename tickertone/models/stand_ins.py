@@ -6,25 +6,24 @@ They count ten words. That exercises the data path and says nothing about real s
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Any
 
-import pyarrow.dataset
-
 from tickertone.functions import chat
 from tickertone.functions.text import CASHTAG, WORD
 
-BULLISH_WORDS = frozenset({"beats", "surge", "wins", "upgrade", "strong"})
-BEARISH_WORDS = frozenset({"misses", "bleeding", "downgrade", "lawsuit", "weak"})
+BULLISH_WORDS = ("beats", "surge", "wins", "upgrade", "strong")
+BEARISH_WORDS = ("misses", "bleeding", "downgrade", "lawsuit", "weak")
 
+_WEIGHTS = dict.fromkeys(BULLISH_WORDS, 0.25) | dict.fromkeys(BEARISH_WORDS, -0.25)
+_WORD = re.compile(WORD)
+_CASHTAG = re.compile(CASHTAG)
 _THOUGHT = f"{chat.THINK_START}counted{chat.THINK_END}"
 
 
 def word_score(text: str) -> float:
     """A quarter for each bullish word, less a quarter for each bearish one, from -1 to 1."""
-    words = re.findall(WORD, text.lower())
-    balance = sum((word in BULLISH_WORDS) - (word in BEARISH_WORDS) for word in words)
-    return max(-1.0, min(1.0, balance / 4))
+    weights = filter(None, map(_WEIGHTS.get, _WORD.findall(text.lower())))
+    return max(-1.0, min(1.0, sum(weights, 0.0)))
 
 
 @dataclass(frozen=True)
@@ -36,23 +35,26 @@ class WordListScorer:
     def __call__(self, text: str | None) -> dict[str, Any]:
         _check_fits(text, self.max_chars)
         verdict: dict[str, Any] = {"sentiment": word_score(text)}
-        if tagged := re.search(CASHTAG, text):
+        if tagged := _CASHTAG.search(text):
             verdict["ticker"] = tagged[1]
         return verdict
 
 
 @dataclass(frozen=True)
 class WordListModel:
-    """A language model that gives every cashtag in the user's input the same score."""
+    """A language model that gives every cashtag in the user's input the same score.
+
+    In the header dialect, whose answers are single objects, it gives just the score.
+    """
 
     max_chars: int | None = None
 
     def __call__(self, prompt: str, *, max_tokens: int, temperature: float) -> str:
+        if prompt.endswith(chat.HEADER.opener):
+            return f'{{"sentiment":{word_score(prompt):.2f}}}'
         user_turn = prompt.partition(f"{chat.TURN_START}user\n{chat.INPUT_LABEL}")[2] or prompt
         text = user_turn.removesuffix(f"{chat.TURN_END}\n{chat.CHATML.opener}")
         _check_fits(text, self.max_chars)
-        if prompt.endswith(chat.HEADER.opener):
-            return f'{{"sentiment":{word_score(text):.2f}}}'
         return _THOUGHT + _signal_array(_scores(text))
 
 
@@ -70,29 +72,12 @@ class WordListTeacher:
         scores = _scores(text)
         if not scores:
             raise ValueError("the text names no company")
-        if competitor := re.search(CASHTAG, instruction):
+        if competitor := _CASHTAG.search(instruction):
             scores.setdefault(competitor[1], 0.0 - word_score(text))
             text = f"{text} Its competitor {competitor[0]} moves the other way."
         return f"{chat.AUGMENTED_LABEL}\n{text}\n{_THOUGHT}\n{_signal_array(scores)}"
 
 
-@dataclass(frozen=True)
-class RecordedFetcher:
-    """A news or price fetcher that answers from Parquet files with a `ticker` column."""
-
-    uri: str
-
-    def __call__(self, ticker: str) -> list[dict[str, Any]]:
-        rows = self._recordings.to_table(filter=pyarrow.dataset.field("ticker") == ticker)
-        if not rows:
-            raise LookupError(f"nothing is recorded for {ticker}")
-        return rows.drop_columns("ticker").to_pylist()
-
-    @cached_property
-    def _recordings(self) -> pyarrow.dataset.Dataset:
-        return pyarrow.dataset.dataset(self.uri)
-
-
 def _check_fits(text: str | None, max_chars: int | None) -> None:
     if text is None:
         raise ValueError("there is no text")
@@ -101,7 +86,7 @@ def _check_fits(text: str | None, max_chars: int | None) -> None:
 
 
 def _scores(text: str) -> dict[str, float]:
-    return dict.fromkeys(re.findall(CASHTAG, text), word_score(text))
+    return dict.fromkeys(_CASHTAG.findall(text), word_score(text))
 
 
 def _signal_array(scores: Mapping[str, float]) -> str:

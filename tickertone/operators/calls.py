@@ -1,15 +1,16 @@
-"""Calls to a user-supplied function, one per row, spread over the cluster.
+"""Calls to a user-supplied function, spread over the cluster.
 
 A call that raises or takes too long becomes an error on its own row and never fails the job.
-Nothing is retried, although Spark repeats the calls of a task whose executor is lost.
+A row's call is not retried, although Spark repeats the calls of a task whose executor is lost.
 """
 
 import math
 import threading
 import time
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -17,12 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.session import ship_package
+from tickertone.session import ship_package, spread
 
 _OUTCOME_TYPE = pa.struct([("reply", pa.string()), ("call_error", pa.string())])
 
-Outcome = tuple[str | None, str | None]
-
 
 @dataclass(frozen=True)
 class CallPolicy:
@@ -31,13 +30,18 @@ class CallPolicy:
     timeout_s: seconds after which a call counts as failed; None waits for ever.
     calls_per_second: the limit over all tasks together; None is no limit.
     threads: calls in flight per task. Raise it for remote models.
-    tasks: spread the rows over this many tasks first; None keeps their partitioning.
+    tasks: spread the rows over this many tasks first. None does so only for a small input.
+    rows_per_call: for models that batch. The function then takes and returns lists of up to this
+        length. The rows of a failed list are tried singly, so that a bad row fails alone.
+    instalments: the parts in which a job stores its replies. A stop costs only the part in hand.
     """
 
     timeout_s: float | None = None
     calls_per_second: float | None = None
     threads: int = 1
     tasks: int | None = None
+    rows_per_call: int | None = None
+    instalments: int = 1
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
@@ -46,13 +50,9 @@ class CallPolicy:
 
 
 def with_reply(
-    rows: DataFrame,
-    name: str,
-    request: Column | str,
-    call: Callable[[Any], str],
-    policy: CallPolicy,
+    rows: DataFrame, name: str, request: Column | str, call: Callable, policy: CallPolicy
 ) -> DataFrame:
-    """Add `call(request)` as column `name`, and `call_error`; exactly one of them is null.
+    """Add the text `call(request)` as column `name`, and `call_error`; one of them is null.
 
     Every action on the result makes the calls again, so store it before using it twice.
     """
@@ -64,27 +64,55 @@ def with_reply(
 
     @F.arrow_udf("reply string, call_error string")
     def call_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pacer = Pacer(policy.calls_per_second, tasks, TaskContext.get().partitionId())
+        pacer = _Pacer(policy.calls_per_second, tasks or 1, TaskContext.get().partitionId())
+
+        def call_each(requests: Sequence) -> list:
+            return _Calls(call, requests, policy, pacer).run()
+
         for batch in batches:
-            yield pa.array(BatchOfCalls(call, batch.to_pylist(), policy, pacer).run(), _OUTCOME_TYPE)
+            if policy.rows_per_call:
+                replies = _call_in_lists(call_each, batch.to_pylist(), policy.rows_per_call)
+            else:
+                replies = call_each(batch.to_pylist())
+            yield pa.array(map(_outcome, replies), _OUTCOME_TYPE)
 
     # Catalyst would otherwise repeat the call in every filter that looks at its outcome.
     outcome = call_rows.asNondeterministic()(request)
     return (
-        (rows.repartition(tasks) if tasks else rows)
+        (rows.repartition(tasks) if tasks else spread(rows))
         .withColumn("_outcome", outcome)
         .withColumns({name: F.col("_outcome.reply"), "call_error": F.col("_outcome.call_error")})
         .drop("_outcome")
     )
 
 
-class Pacer:
+def _call_in_lists(call_each: Callable[[list], list], requests: list, size: int) -> Iterator:
+    lists = [list(part) for part in batched(requests, size)]
+    for asked, answer in zip(lists, call_each(lists)):
+        if isinstance(answer, list) and len(answer) == len(asked):
+            yield from answer
+        elif len(asked) > 1:
+            yield from _call_in_lists(call_each, asked, 1)
+        else:
+            yield answer if isinstance(answer, BaseException) else TypeError("expected one reply")
+
+
+def _outcome(reply: Any) -> tuple[bytes | None, bytes | None]:
+    # A model cut off mid-character can emit half a surrogate pair, which Arrow would refuse.
+    if isinstance(reply, str):
+        return reply.encode(errors="replace"), None
+    if not isinstance(reply, BaseException):
+        reply = TypeError(f"expected a text as reply, got {type(reply).__name__}")
+    return None, f"{type(reply).__name__}: {reply}".encode(errors="replace")
+
+
+class _Pacer:
     """One task's share of an overall call rate. Tasks take turns instead of starting together."""
 
-    def __init__(self, calls_per_second: float | None, n_tasks: int | None, task_no: int):
+    def __init__(self, calls_per_second: float | None, n_tasks: int, task_no: int):
         slot = 1 / calls_per_second if calls_per_second else 0.0
-        self._gap = slot * (n_tasks or 1)
-        self._next_call = time.monotonic() + slot * (task_no % (n_tasks or 1))
+        self._gap = slot * n_tasks
+        self._next_call = time.monotonic() + slot * (task_no % n_tasks)
         self._lock = threading.Lock()
 
     def wait(self) -> None:
@@ -94,31 +122,31 @@ class Pacer:
                 self._next_call = time.monotonic() + self._gap
 
 
-class BatchOfCalls:
-    """Works through a list of requests with a few threads.
+class _Calls:
+    """Works through a list of requests with a few threads, giving each its reply or exception.
 
     A thread that overruns the timeout cannot be stopped, so it is left behind and replaced.
-    Whoever removes a call from `_started`, its thread or the watch, gets to record its outcome.
+    Whoever removes a call from `_started`, its thread or the watch, gets to record its result.
     """
 
-    def __init__(self, call: Callable[[Any], str], requests: list, policy: CallPolicy, pacer: Pacer):
+    def __init__(self, call: Callable, requests: Sequence, policy: CallPolicy, pacer: _Pacer):
         self._call, self._policy, self._pacer = call, policy, pacer
         self._size = len(requests)
         self._waiting = deque(enumerate(requests))
         self._started: dict[int, float] = {}
-        self._outcomes: dict[int, Outcome] = {}
+        self._results: dict[int, Any] = {}
         self._finished = threading.Event()
 
-    def run(self) -> list[Outcome]:
+    def run(self) -> list:
         for _ in range(min(self._policy.threads, self._size)):
             self._start_thread()
         timeout = self._policy.timeout_s
         while self._size and not self._finished.wait(timeout and timeout / 20):
             for index, started in self._started.copy().items():
                 overdue = time.monotonic() - started > timeout
-                if overdue and self._settle(index, (None, f"no answer within {timeout:g} s")):
+                if overdue and self._settle(index, TimeoutError(f"no answer in {timeout:g} s")):
                     self._start_thread()
-        return [self._outcomes[index] for index in range(self._size)]
+        return [self._results[index] for index in range(self._size)]
 
     def _start_thread(self) -> None:
         threading.Thread(target=self._work, daemon=True).start()
@@ -131,27 +159,17 @@ class BatchOfCalls:
                 return
             self._pacer.wait()
             self._started[index] = time.monotonic()
-            if not self._settle(index, self._attempt(request)):
+            try:
+                result = self._call(request)
+            except BaseException as error:
+                result = error
+            if not self._settle(index, result):
                 return
 
-    def _attempt(self, request: Any) -> Outcome:
-        try:
-            reply = self._call(request)
-            if not isinstance(reply, str):
-                raise TypeError(f"expected a text as reply, got {type(reply).__name__}")
-            return _storable(reply), None
-        except BaseException as error:
-            return None, _storable(f"{type(error).__name__}: {error}")
-
-    def _settle(self, index: int, outcome: Outcome) -> bool:
+    def _settle(self, index: int, result: Any) -> bool:
         if self._started.pop(index, None) is None:
             return False
-        self._outcomes[index] = outcome
-        if len(self._outcomes) == self._size:
+        self._results[index] = result
+        if len(self._results) == self._size:
             self._finished.set()
         return True
-
-
-def _storable(text: str) -> str:
-    """The text with `?` for half surrogate pairs, which a model cut off mid-character can emit."""
-    return text.encode(errors="replace").decode()

@@ -3,10 +3,10 @@
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.operators.reduce import join_summary
+from tickertone.operators.joins import join_summary
 from tickertone.session import checkpoint
 
 MEMBERS_PER_LANE = 64
@@ -22,13 +22,11 @@ def co_members(
     has to count. Groups of one drop out before the join, and a wide group is divided into lanes
     that different tasks work on.
     """
-    lanes = (
-        members.groupBy(group)
-        .count()
-        .where(F.col("count") > 1)
-        .select(group, F.ceil(F.col("count") / members_per_lane).alias("_lanes"))
+    sized = (
+        members.withColumn("_size", F.count("*").over(Window.partitionBy(group)))
+        .where(F.col("_size") > 1)
+        .withColumn("_lanes", F.ceil(F.col("_size") / members_per_lane))
     )
-    sized = join_summary(members, lanes, [group])
     row = F.struct(*members.drop(group).columns)
     own_lane = F.pmod(F.xxhash64(member), "_lanes")
     every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
@@ -59,8 +57,7 @@ def weighted_pagerank(edges: DataFrame, damping: float, tolerance: float) -> Dat
     """
     if not 0 <= damping < 1 or tolerance < 1e-13:
         raise ValueError("damping lies from 0 to below 1, and tolerance is at least 1e-13")
-    both_ways = F.expr("inline(array(struct(a AS node, b AS target), struct(b AS node, a AS target)))")
-    arcs = checkpoint(edges.select(both_ways, "weight"))
+    arcs = checkpoint(edges.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight"))
     nodes = checkpoint(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
     uniform = 1 / max(nodes.count(), 1)
     shares = arcs.join(nodes, "node").selectExpr("node", "target", "weight / strength AS share")

@@ -27,16 +27,21 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), name: place_in_range})
     )
-    rows_before = _over_earlier_ranges(ranged, F.count("*"), sum)
+    rows_before = _over_earlier(_per_range(ranged, F.count("*")), sum)
     return ranged.withColumn(name, F.col(name) + F.coalesce(rows_before, F.lit(0))).drop("_range")
 
 
 def with_running_max(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the greatest integer `value` among all rows up to and including each row."""
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = checkpoint(ranged)
+    maxima = _per_range(ranged, F.max(value))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    max_before = _over_earlier_ranges(ranged, F.max(value), max)
-    return ranged.withColumn(name, F.greatest(F.max(value).over(so_far), max_before)).drop("_range")
+    return (
+        ranged.repartitionById(len(maxima), "_range")
+        .withColumn(name, F.greatest(F.max(value).over(so_far), _over_earlier(maxima, max)))
+        .drop("_range")
+    )
 
 
 def with_preceding(
@@ -66,13 +71,17 @@ def with_preceding(
     )
 
 
-def _over_earlier_ranges(
-    ranged: DataFrame, aggregate: Column, fold: Callable[[list[int]], int]
-) -> Column:
-    """For every row, `aggregate` folded over the ranges before its own; null if they are empty."""
-    per_range = dict(ranged.groupBy("_range").agg(aggregate).collect())
+def _per_range(ranged: DataFrame, aggregate: Column) -> list[int | None]:
+    """One number for each range, in order. Nothing else of the table leaves the executors."""
+    found = dict(ranged.groupBy("_range").agg(aggregate).collect())
+    return [found.get(number) for number in range(max(found, default=0) + 1)]
+
+
+def _over_earlier(per_range: list[int | None], fold: Callable[[list[int]], int]) -> Column:
+    """For every row, the numbers of the ranges before its own, folded; null if there are none."""
     carried: list[int | None] = [None]
-    for number in range(max(per_range, default=0)):
-        known = [value for value in (carried[-1], per_range.get(number)) if value is not None]
+    for number in per_range:
+        known = [value for value in (carried[-1], number) if value is not None]
         carried.append(fold(known) if known else None)
+    # One JSON literal keeps the plan small where there are thousands of ranges.
     return F.get(F.from_json(F.lit(json.dumps(carried)), "array<bigint>"), "_range")

@@ -1,7 +1,11 @@
-"""Strict JSON parsing, done once per row."""
+"""Strict JSON parsing, done once per row.
+
+Spark's parsers ignore whatever follows the first value of a text. Each text is therefore parsed
+inside an array that ends in a guard: the guard comes second only if the text is one value and no
+more.
+"""
 
 import secrets
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +15,12 @@ from tickertone.functions.json_values import as_array, as_object
 # Unknown to whoever wrote the data, so that no text can imitate the end of its own enclosure.
 _GUARD = secrets.randbits(62)
 
+_STRICT = {
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
+
 
 def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters and projections read instead of computing again.
@@ -22,31 +32,33 @@ def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
-    """Add the text parsed as a variant; null unless it is exactly one strict JSON value.
-
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as
-    `[text, guard]`, in which the guard comes second only if the text is one value and no more.
-    """
+    """Add the text parsed as a variant; null unless it is exactly one strict JSON value."""
     enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_GUARD}]")))
     is_one_value = F.try_variant_get(name, "$[1]", "bigint") == _GUARD
     value = F.when(is_one_value, F.try_variant_get(name, "$[0]", "variant"))
     return with_evaluated(rows, name, enclosed).withColumn(name, value)
 
 
-def with_object(
-    rows: DataFrame, name: str, text: Column | str, members: Sequence[str]
-) -> DataFrame:
-    """Add a struct of the named members; null unless the text is one strict JSON object."""
-    return with_evaluated(with_json(rows, name, text), name, as_object(name, members))
+def with_object(rows: DataFrame, name: str, text: Column | str, schema: str) -> DataFrame:
+    """Add a struct of the members in `schema`; null unless the text is one strict JSON object.
+
+    A member is declared as `string`, which takes any other value as its JSON text, or as `variant`
+    where its JSON type matters. Members outside the schema are checked but never built.
+    """
+    guard = str(_GUARD)
+    enclosed = F.concat(F.lit(f'{{"{guard}":['), text, F.lit(f',{{"{guard}":true}}]}}'))
+    enclosure = f"`{guard}` array<struct<{schema}, `{guard}` boolean>>, damaged string"
+    values = F.col(name)[guard]
+    is_one_object = F.col(name)["damaged"].isNull() & F.get(values, 1)[guard]
+    parsed = with_evaluated(rows, name, F.from_json(enclosed, enclosure, _STRICT))
+    return parsed.withColumn(name, F.when(is_one_object, F.get(values, 0)))
 
 
-def with_object_list(
-    rows: DataFrame, name: str, value: Column | str, members: Sequence[str]
-) -> DataFrame:
+def with_object_list(rows: DataFrame, name: str, value: Column | str, schema: str) -> DataFrame:
     """Add a parsed value as a list of structs.
 
     One object gives a list of one. Anything but an object or an array of objects gives null.
     """
-    elements = F.coalesce(as_array(value, members), F.array(as_object(value, members)))
+    elements = F.coalesce(as_array(value, schema), F.array(as_object(value, schema)))
     only_objects = F.forall(name, lambda element: element.isNotNull())
     return with_evaluated(rows, name, elements).withColumn(name, F.when(only_objects, F.col(name)))

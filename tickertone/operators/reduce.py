@@ -1,6 +1,7 @@
-"""One row per key, by aggregation, so that a hot key shrinks before it is shuffled."""
+"""Combining rows. One per key is picked by aggregation, so a hot key shrinks before the shuffle."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,9 @@ def last_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str])
     return _pick(rows, key, order, F.max_by)
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Give every row its key's aggregate, also when one key holds most of the rows.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
-    An aggregate is already partitioned by its key and would get none, so it is rebalanced first.
-    """
-    return rows.join(summary.hint("rebalance"), list(key), how)
+def union_all(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with nulls in the columns that a table lacks."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def _pick(

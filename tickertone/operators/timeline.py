@@ -1,70 +1,61 @@
-"""Lookups along a key's timeline: the latest earlier value, and totals over a trailing span.
+"""Lookups along a key's timeline: the latest earlier fact, and totals over a trailing span.
 
-Times are integers. Rows are first reduced to one per key and time, and windows cover one stretch
-of time each, so that the history of a hot key is shared by many tasks.
+Times are integers in a column `at`. Windows cover one stretch of time each, so that the history
+of a hot key is shared by many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import floor_to
+from tickertone.operators.reduce import union_all
 
 
-def with_previous(
-    rows: DataFrame, key: str, at: Column, value: str, name: str, stretch: int
-) -> DataFrame:
-    """Add the key's latest non-null `value` at a strictly earlier time, however long before.
+def as_of_join(rows: DataFrame, facts: DataFrame, key: str, stretch: int) -> DataFrame:
+    """Give each row its key's latest facts up to and including its time, however old they are.
 
-    `rows` has one row per key and time. A row that finds nothing in its own stretch takes the
-    value with which the earlier stretches ended.
-    """
-    rows = rows.withColumn("_stretch", floor_to(at, stretch))
-
-    def latest_earlier(column: str, partition: list[str], order: Column | str) -> Column:
-        frame = Window.partitionBy(partition).orderBy(order)
-        return F.last(column, True).over(frame.rowsBetween(Window.unboundedPreceding, -1))
-
-    openings = (
-        rows.groupBy(key, "_stretch")
-        .agg(F.max_by(value, F.when(F.col(value).isNotNull(), at)).alias("_closing"))
-        .select(key, "_stretch", latest_earlier("_closing", [key], "_stretch").alias("_opening"))
-    )
-    return (
-        rows.join(openings, [key, "_stretch"])
-        .withColumn(name, F.coalesce(latest_earlier(value, [key, "_stretch"], at), "_opening"))
-        .drop("_stretch", "_opening")
-    )
-
-
-def latest_facts(probes: DataFrame, facts: DataFrame, key: str, stretch: int) -> DataFrame:
-    """The lookup side of an as-of join: each distinct probe with the latest fact up to its time.
+    Every column of `facts` besides `key` and `at` is looked up on its own and skips nulls. It is
+    added as a struct of the fact's `at` and `value`; of several facts at one time the greatest
+    wins. Both sides should first be reduced to a few rows per key and time.
 
-    `probes` has `key` and `at`; `facts` also has the struct `fact`, and of several at one time the
-    greatest wins. The result has `key`, `at` and `fact`, which is null before the key's first.
+    Rows and facts are sorted together instead of being paired. A stretch learns what came before
+    it from one extra row, which holds the facts with which the earlier stretches ended.
     """
-    timeline = (
-        probes.select(key, "at", F.lit(True).alias("_is_probe"))
-        .unionByName(facts.select(key, "at", "fact"), allowMissingColumns=True)
-        .groupBy(key, "at")
-        .agg(F.max("fact").alias("fact"), F.max("_is_probe").alias("_is_probe"))
+    names = facts.drop(key, "at").columns
+    start = floor_to(F.col("at"), stretch)
+    rows = rows.withColumns({"_stretch": start, "_is_row": F.lit(True)})
+    dated = {
+        name: F.when(F.isnotnull(name), F.struct("at", F.col(name).alias("value")))
+        for name in names
+    }
+    facts = facts.withColumns({"_stretch": start, **dated})
+
+    by_stretch = Window.partitionBy(key).orderBy("_stretch")
+    earlier = by_stretch.rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        union_all(facts, rows.select(key, "_stretch").distinct())
+        .groupBy(key, "_stretch")
+        .agg(*(F.max(F.max(name)).over(earlier).alias(name) for name in names))
+        .withColumn("at", F.col("_stretch"))
     )
+    so_far = Window.partitionBy(key, "_stretch").orderBy("at")
     return (
-        with_previous(timeline, key, F.col("at"), "fact", "_previous", stretch)
-        .where("_is_probe")
-        .select(key, "at", F.coalesce("fact", "_previous").alias("fact"))
+        union_all(rows, facts, openings)
+        .withColumns({name: F.max(name).over(so_far) for name in names})
+        .where("_is_row")
+        .drop("_stretch", "_is_row")
     )
 
 
 def trailing_totals(points: DataFrame, key: str, span: int) -> DataFrame:
-    """For each distinct `key` and `at`, the count `n` and sum `total` of a trailing span.
+    """The count `n` and sum `total` of a trailing span, for each `key` and `at` that is `asked`.
 
-    The span holds the key's non-null `value`s with a time in `(at - span, at]`; a point without
-    a value only asks for the totals at its time. Time is cut into stretches as long as the span,
-    so that every span is the end of one stretch plus the start of the next. Two running sums
-    give these, which keeps the work linear however many points a span holds.
+    The span holds the key's non-null `value`s with a time in `(at - span, at]`. Time is cut into
+    stretches as long as the span, so that every span is the end of one stretch plus the start of
+    the next. Two running sums give these, which keeps the work linear however full a span is.
     """
     instants = points.groupBy(key, "at").agg(
-        F.count("value").alias("n"), F.sum("value").alias("total")
+        F.count("value").alias("n"), F.sum("value").alias("total"), F.max("asked").alias("asked")
     )
     own, offset = F.col("_own"), F.col("_offset")
     start = floor_to(F.col("at"), span)
@@ -78,6 +69,10 @@ def trailing_totals(points: DataFrame, key: str, span: int) -> DataFrame:
     def over_span(name: str) -> Column:
         from_own = F.sum(F.when(own, F.col(name))).over(up_to_offset)
         from_previous = F.sum(F.when(~own, F.col(name))).over(past_offset)
-        return (F.coalesce(from_own, F.lit(0)) + F.coalesce(from_previous, F.lit(0))).alias(name)
+        return F.coalesce(from_own, F.lit(0)) + F.coalesce(from_previous, F.lit(0))
 
-    return placed.select(key, "at", own, over_span("n"), over_span("total")).where(own).drop("_own")
+    return (
+        placed.withColumns({"n": over_span("n"), "total": over_span("total")})
+        .where(own & F.col("asked"))
+        .select(key, "at", "n", "total")
+    )

@@ -2,19 +2,22 @@
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone import schemas
 from tickertone.functions import chat
-from tickertone.functions.json_values import as_array, as_string, is_object
+from tickertone.functions.json_values import as_array, as_lenient_number, as_string, is_object
 from tickertone.functions.text import distinct_cashtags, has_content
 from tickertone.functions.times import utc_day
-from tickertone.functions.verdicts import SIGNAL_MEMBERS, verdict_columns
+from tickertone.functions.verdicts import verdict_columns
 from tickertone.models.interfaces import LanguageModel
-from tickertone.models.settings import MODEL_POLICY
+from tickertone.models.settings import MODEL_POLICY, Backend
 from tickertone.operators.calls import CallPolicy, with_reply
 from tickertone.operators.parsing import with_evaluated, with_json, with_object_list
+from tickertone.plans.posts import cashtag_posts
 
 # What an analysis says in place of a missing think block, and before unparsable output.
 NO_THOUGHT = "No reasoning generated."
@@ -31,6 +34,10 @@ class Generator:
     temperature: float = 0.1
     instruction: str = chat.STUDENT_INSTRUCTION
 
+    @classmethod
+    def of(cls, backend: Backend, **prompting: Any) -> Self:
+        return cls(backend.call, backend.policy, **prompting)
+
     def complete_texts(self, rows: DataFrame) -> DataFrame:
         """Send each `text` as a chat prompt; add `completion` and `call_error`."""
         return self.complete_prompts(rows, chat.render_prompt("text", self.instruction))
@@ -62,7 +69,7 @@ def analyses(replies: DataFrame) -> DataFrame:
     )
     answered, is_json = F.col("completion").isNotNull(), F.col("value").isNotNull()
     thought = F.coalesce(chat.first_thought("completion"), F.lit(NO_THOUGHT))
-    n_signals = F.coalesce(F.array_size(as_array("value", [])), is_object("value").cast("int"))
+    n_signals = F.coalesce(F.array_size(as_array("value")), is_object("value").cast("int"))
     format_error = F.concat(F.lit(FORMAT_ERROR), "remainder")
     return with_json(remainders, "value", "remainder").select(
         "msg_id",
@@ -77,13 +84,14 @@ def analyses(replies: DataFrame) -> DataFrame:
 def with_signals(rows: DataFrame, completion: Column | str = "completion") -> DataFrame:
     """Add the `signals` that follow the think blocks; null unless they are well-formed JSON."""
     parsed = with_json(rows, "signals", chat.without_thoughts(completion))
-    return with_object_list(parsed, "signals", "signals", SIGNAL_MEMBERS)
+    return with_object_list(parsed, "signals", "signals", schemas.SIGNAL)
 
 
-def explode_signals(rows: DataFrame) -> DataFrame:
-    """One verdict per element of `signals`, numbered by `signal_pos`."""
-    each = rows.select("*", F.posexplode("signals").alias("signal_pos", "_signal"))
-    return each.withColumns(verdict_columns(F.col("_signal"))).drop("signals", "_signal")
+def unpack_verdict(rows: DataFrame, signal: str) -> DataFrame:
+    """Replace a column of parsed signals by `ticker`, `sentiment`, `reasoning` and `status`."""
+    scored = with_evaluated(rows, "_score", as_lenient_number(F.col(signal)["sentiment"]))
+    verdict = verdict_columns(F.col(signal), F.col("_score"))
+    return scored.withColumns(verdict).drop(signal, "_score")
 
 
 def company_signals(completed: DataFrame) -> DataFrame:
@@ -92,21 +100,31 @@ def company_signals(completed: DataFrame) -> DataFrame:
     A completion without signals still gives one row, with `signal_pos` -1, no verdict, and the
     reason as its `status`, so that failures can be counted.
     """
-    each = with_signals(completed).select(
-        "*", F.posexplode_outer("signals").alias("signal_pos", "_signal")
+    each = (
+        with_signals(completed)
+        .withColumn("_outcome", _outcome())
+        .select("*", F.posexplode_outer("signals").alias("signal_pos", "_signal"))
+    )
+    is_signal = F.isnotnull("signal_pos")
+    verdict = {key: F.when(is_signal, F.col(key)) for key in ("ticker", "sentiment", "reasoning")}
+    return (
+        unpack_verdict(each, "_signal")
+        .withColumns(verdict)
+        .withColumn("status", F.when(is_signal, F.col("status")).otherwise(F.col("_outcome")))
+        .fillna({"signal_pos": -1})
+        .drop("completion", "signals", "_outcome")
     )
-    signal = F.col("_signal")
-    verdict = {
-        name: F.when(signal.isNotNull(), value) for name, value in verdict_columns(signal).items()
-    }
-    verdict["status"] = verdict["status"].otherwise(_outcome())
-    placed = each.withColumns({**verdict, "signal_pos": F.coalesce("signal_pos", F.lit(-1))})
-    return placed.drop("completion", "signals", "_signal")
 
 
-def with_recorded_completions(posts: DataFrame, replies: DataFrame) -> DataFrame:
-    """Add the `completion` recorded for each message; null if there is none."""
-    return posts.join(_once_each(replies), "msg_id", "left")
+def live_signals(messages: DataFrame, generator: Generator) -> DataFrame:
+    """The company signals of each cashtag post, from prompting the model with it."""
+    return company_signals(generator.complete_texts(cashtag_posts(messages)))
+
+
+def recorded_signals(messages: DataFrame, replies: DataFrame) -> DataFrame:
+    """The same from each message's recorded reply, a missing one counting as failed."""
+    recorded = replies.select("msg_id", "completion").dropDuplicates(["msg_id"])
+    return company_signals(cashtag_posts(messages).join(recorded, "msg_id", "left"))
 
 
 def format_report(messages: DataFrame, replies: DataFrame) -> DataFrame:
@@ -118,7 +136,7 @@ def format_report(messages: DataFrame, replies: DataFrame) -> DataFrame:
         F.coalesce(F.array_size("signals"), F.lit(0)).alias("n_signals"),
     )
     return (
-        outcomes.distinct()
+        outcomes.dropDuplicates(["msg_id"])
         .join(messages, "msg_id")
         .groupBy(utc_day("appended_at").alias("day"), "outcome")
         .agg(
@@ -137,7 +155,7 @@ def cashtag_agreement(posts: DataFrame, replies: DataFrame) -> DataFrame:
         with_signals(replies)
         .where(F.col("signals").isNotNull())
         .select("msg_id", F.array_compact(tickers).alias("named"))
-        .distinct()
+        .dropDuplicates(["msg_id"])
     )
     is_tagged = F.array_contains("tagged", F.col("ticker"))
     is_named = F.array_contains("named", F.col("ticker"))
@@ -153,10 +171,6 @@ def cashtag_agreement(posts: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def _once_each(replies: DataFrame) -> DataFrame:
-    return replies.select("msg_id", "completion").distinct()
-
-
 def _outcome() -> Column:
     return (
         F.when(F.col("completion").isNull(), "backend_error")

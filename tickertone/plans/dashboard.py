@@ -7,18 +7,20 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions.market import is_valid_price
 from tickertone.functions.numbers import floor_div
 from tickertone.functions.text import WORD
 from tickertone.functions.times import micros, utc_day
-from tickertone.functions.verdicts import ERROR_TICKER, UNKNOWN_TICKER
+from tickertone.functions.verdicts import names_no_company
 from tickertone.operators.ordering import with_running_max
-from tickertone.plans import news, prices
+from tickertone.operators.reduce import union_all
+from tickertone.plans import news
 
+SIGNAL_COLUMNS = ("signal_id", "ticker", "event_time", "score")
 UNKNOWN_SOURCE = "unknown"
 
 # 2^14 registers give a distinct count within about 0.8%, in at most 16 KB.
@@ -33,7 +35,7 @@ def usable(docs: DataFrame) -> DataFrame:
     return docs.where(
         F.col("event_time").isNotNull()
         & F.col("sentiment_score").between(-1, 1)
-        & ~F.col("llm_ticker").isin(ERROR_TICKER, UNKNOWN_TICKER)
+        & ~names_no_company(F.col("llm_ticker"))
     ).withColumns(
         {
             "ticker": F.col("llm_ticker"),
@@ -64,9 +66,7 @@ def ticker_summary(signals: DataFrame) -> DataFrame:
 
 def daily_post_sentiment(scored: DataFrame) -> DataFrame:
     """Score statistics per ticker and day, over the scored posts whose call succeeded."""
-    rated = scored.where(
-        ~F.col("ticker").isin(ERROR_TICKER, UNKNOWN_TICKER) & F.col("sentiment").between(-1, 1)
-    )
+    rated = scored.where(~names_no_company(F.col("ticker")) & F.col("sentiment").between(-1, 1))
     days = rated.withColumnRenamed("sentiment", "score").groupBy(
         "ticker", utc_day("event_time").alias("day")
     )
@@ -153,7 +153,7 @@ def search(signals: DataFrame, query: Search) -> DataFrame:
         n_hits = F.regexp_count(content, F.lit(whole_words(query.any_of)))
     if query.none_of:
         found = found.where(~content.rlike(whole_words(query.none_of)))
-    return found.select("signal_id", "ticker", "event_time", "score", n_hits.alias("n_hits"), "text")
+    return found.select(*SIGNAL_COLUMNS, n_hits.alias("n_hits"), "text")
 
 
 def coverage(
@@ -161,15 +161,14 @@ def coverage(
 ) -> DataFrame:
     """For every ticker met anywhere: is it watched, and has it news, prices and signals?"""
     listed = feed.select("ticker", "uuid").distinct()
-    evidence = [
+    priced_date = F.when(is_valid_price("close_price"), F.col("trade_date"))
+    evidence = union_all(
         watchlist.selectExpr("ticker", "true AS watched"),
         listed.select("ticker", news.has_article_id().alias("is_article")),
-        bars.select("ticker"),
-        prices.daily_closes(bars).select("ticker", "trade_date"),
+        bars.select("ticker", priced_date.alias("trade_date")).distinct(),
         signals.select("ticker", "event_time"),
-    ]
-    everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), evidence)
-    return everything.groupBy("ticker").agg(
+    )
+    return evidence.groupBy("ticker").agg(
         (F.count("watched") > 0).alias("watched"),
         F.count_if("is_article").alias("n_articles"),
         F.count("trade_date").alias("n_price_days"),

@@ -17,8 +17,9 @@ from tickertone.functions.text import (
 from tickertone.models.interfaces import Teacher
 from tickertone.models.settings import TEACHER_POLICY
 from tickertone.operators.calls import CallPolicy, with_reply
+from tickertone.operators.joins import join_lookup
 from tickertone.operators.parsing import with_evaluated, with_json
-from tickertone.operators.reduce import first_row, join_summary
+from tickertone.operators.reduce import first_row
 from tickertone.plans.completions import with_signals
 
 TEACHER_TEMPERATURE = 0.2
@@ -35,7 +36,9 @@ def first_texts(corpus: DataFrame, split_name: str = "train", count: int = 500)
     return taken.select("text_id", row_no.alias("row_no"), "text")
 
 
-def with_messages(texts: DataFrame, instruction: Column | str = chat.TEACHER_INSTRUCTION) -> DataFrame:
+def with_messages(
+    texts: DataFrame, instruction: Column | str = chat.TEACHER_INSTRUCTION
+) -> DataFrame:
     """Add the request for each text, as one ordered list of `messages`."""
     return texts.withColumn("messages", chat.teacher_messages("text", F.lit(instruction)))
 
@@ -48,8 +51,8 @@ def ask_teacher(
 ) -> DataFrame:
     """Send each row's `messages` to the teacher; gives `text_id`, `response` and `call_error`."""
     call = partial(teacher, temperature=temperature)
-    replies = with_reply(requests.select("text_id", "messages"), "response", "messages", call, policy)
-    return replies.drop("messages")
+    requests = requests.select("text_id", "messages")
+    return with_reply(requests, "response", "messages", call, policy).drop("messages")
 
 
 def with_competitor(texts: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def with_competitor(texts: DataFrame) -> DataFrame:
     )
     rivals = first_row(counted, ["_company"], [-F.col("count"), "competitor"]).drop("count")
     alone = tagged.withColumn("_company", F.when(F.size(tags) == 1, tags[0]))
-    return join_summary(alone, rivals, ["_company"], "left").drop("_company", "_tags")
+    return join_lookup(alone, rivals, ["_company"], "left").drop("_company", "_tags")
 
 
 def suggesting_competitor(instruction: str) -> Column:
@@ -119,7 +122,7 @@ def training_examples(
 ) -> DataFrame:
     """Each text's first reply that is not skipped, rendered as a chat example in `text`."""
     accepted = with_rejection(replies, strict).where(F.isnull("reason"))
-    earliest = first_row(accepted.select("text_id", "reply_id", "response"), ["text_id"], ["reply_id"])
+    earliest = first_row(accepted.drop("call_error", "reason"), ["text_id"], ["reply_id"])
     example = chat.render_example("input", "answer", instruction)
     return with_input_and_answer(earliest).select("text_id", "reply_id", example.alias("text"))
 
@@ -160,16 +163,17 @@ def outcome_report(corpus: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def augmentation_audit(texts: DataFrame, replies: DataFrame) -> DataFrame:
-    """For each reply, whether the teacher did as asked: which companies it added and left unrated."""
-    named, augmented = distinct_cashtags("text"), distinct_cashtags("input")
+    """For each reply, whether the teacher did as asked: the companies it added and left unrated."""
+    named, augmented = distinct_cashtags("text").alias("named"), distinct_cashtags("input")
     rated = F.transform("signals", lambda signal: as_string(signal["ticker"]))
-    return judge_replies(replies).join(texts, "text_id").select(
+    judged = judge_replies(replies).join(texts.select("text_id", named), "text_id")
+    return judged.select(
         "text_id",
         "outcome",
         F.col("input").alias("augmented_text"),
         "answer",
-        F.array_size(named).alias("n_companies"),
-        F.array_join(F.array_except(augmented, named), ",").alias("added_tickers"),
+        F.array_size("named").alias("n_companies"),
+        F.array_join(F.array_except(augmented, "named"), ",").alias("added_tickers"),
         F.array_join(F.array_except(augmented, rated), ",").alias("unrated_tickers"),
         "call_error",
     )

@@ -9,20 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.chat import CHATML, HEADER, without_thoughts
+from tickertone import schemas
+from tickertone.functions.chat import CHATML, HEADER, Dialect, without_thoughts
 from tickertone.functions.json_values import as_number, as_string
 from tickertone.functions.text import strip
+from tickertone.models.settings import Backend
 from tickertone.operators.parsing import with_evaluated, with_json, with_object_list
 from tickertone.plans.completions import Generator
-from tickertone.plans.examples import with_turns
 
 TOLERANCE = 0.5
 SHIPPED_ITERATION = 200
 
-# How the student is sampled when it is tested.
-TEST_MAX_TOKENS = 150
-TEST_TEMPERATURE = 0.0
-
 Reader = Callable[[DataFrame, str, Column], DataFrame]
 
 
@@ -34,13 +31,13 @@ class Rubric:
     `mismatch` says how a readable `predicted` fails against `truth`, or gives null.
     """
 
-    true_answer: Callable[[str], Column]
+    dialect: Dialect
     read: Reader
     mismatch: Callable[[float], Column]
 
     def with_truth(self, examples: DataFrame) -> DataFrame:
         """Add `truth`; null if the example is of another dialect or its answer is faulty."""
-        return self.read(examples, "truth", self.true_answer("text")).drop("is_json")
+        return self.read(examples, "truth", self.dialect.answer("text")).drop("is_json")
 
     def predictions(self, replies: DataFrame) -> DataFrame:
         """Each example and checkpoint that has a completion, once, with `predicted`."""
@@ -78,8 +75,9 @@ def _read_ratings(rows: DataFrame, name: str, answer: Column) -> DataFrame:
     def is_complete(rated: Column) -> Column:
         return rated["ticker"].isNotNull() & rated["sentiment"].isNotNull()
 
-    parsed = with_json(rows, name, without_thoughts(answer)).withColumn("is_json", F.isnotnull(name))
-    listed = with_object_list(parsed, name, name, ["ticker", "sentiment"])
+    parsed = with_json(rows, name, without_thoughts(answer))
+    parsed = parsed.withColumn("is_json", F.isnotnull(name))
+    listed = with_object_list(parsed, name, name, schemas.SIGNAL)
     rated = with_evaluated(listed, name, F.transform(name, rating))
     return rated.withColumn(name, F.when(F.forall(name, is_complete), F.col(name)))
 
@@ -93,19 +91,24 @@ def _ratings_mismatch(tolerance: float) -> Column:
         return F.abs(first_score("predicted", ticker) - first_score("truth", ticker)) > tolerance
 
     missing = F.size(F.array_except("truth.ticker", "predicted.ticker")) > 0
-    return F.when(missing, "missing_ticker").when(F.exists("truth.ticker", is_off), "sentiment_error")
+    any_off = F.exists("truth.ticker", is_off)
+    return F.when(missing, "missing_ticker").when(any_off, "sentiment_error")
 
 
-ONE_SENTIMENT = Rubric(HEADER.answer, _read_sentiment, _sentiment_mismatch)
-PER_COMPANY = Rubric(CHATML.answer, _read_ratings, _ratings_mismatch)
+ONE_SENTIMENT = Rubric(HEADER, _read_sentiment, _sentiment_mismatch)
+PER_COMPANY = Rubric(CHATML, _read_ratings, _ratings_mismatch)
 
 
-def answer_examples(examples: DataFrame, student: Generator, iteration: int) -> DataFrame:
-    """Have a live checkpoint answer each example's own prompt, giving `student_replies` rows."""
-    prompts = with_turns(examples).where(F.isnotnull("prompt")).select("example_id", "prompt")
-    return student.complete_prompts(prompts, "prompt").select(
-        "example_id", F.lit(iteration).alias("iteration"), "completion", "call_error"
-    )
+def student_under_test(model: Backend) -> Generator:
+    """The model as it is sampled for a test: briefly, and without randomness."""
+    return Generator.of(model, max_tokens=150, temperature=0.0)
+
+
+def answer_examples(examples: DataFrame, student: Generator, rubric: Rubric) -> DataFrame:
+    """Have a live checkpoint answer the prompt of each example that the rubric can grade."""
+    gradable = rubric.with_truth(examples).where(F.isnotnull("truth"))
+    prompts = gradable.select("example_id", rubric.dialect.prompt("text").alias("prompt"))
+    return student.complete_prompts(prompts, "prompt").drop("prompt")
 
 
 def grade_checkpoint(
@@ -178,16 +181,12 @@ def regressions(examples: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def with_hard_examples_moved(examples: DataFrame, hard_negatives: DataFrame) -> DataFrame:
-    """Add `is_hard` and `new_split`: hard negatives leave validation and join training."""
-    marks = hard_negatives.select("example_id", F.lit(True).alias("is_hard"))
-    is_hard = F.isnotnull("is_hard") & (F.col("split_name") == "valid")
-    new_split = F.when(is_hard, "train").otherwise(F.col("split_name"))
-    return (
-        examples.where(F.col("split_name").isin("train", "valid"))
-        .join(marks, "example_id", "left")
-        .withColumns({"is_hard": is_hard, "new_split": new_split})
-    )
+def with_hard_examples_moved(training: DataFrame, graded: DataFrame) -> DataFrame:
+    """Training and graded validation examples, with `is_hard` and the `new_split` of each."""
+    validation = graded.select(*training.columns, F.isnotnull("failure").alias("is_hard"))
+    new_split = F.when(F.col("is_hard"), "train").otherwise(F.col("split_name"))
+    both = training.withColumn("is_hard", F.lit(False)).unionByName(validation)
+    return both.withColumn("new_split", new_split)
 
 
 def _truths(examples: DataFrame) -> DataFrame:

@@ -1,30 +1,36 @@
 """Chat examples: reading their lines, splitting them, and packing them into blocks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertone import schemas
 from tickertone.functions.chat import CHATML, HEADER, Dialect
-from tickertone.functions.json_values import as_object, as_string, count_members
+from tickertone.functions.json_values import as_string
+from tickertone.functions.numbers import floor_div
 from tickertone.models.tokens import Tokenizer, whitespace_tokenizer
-from tickertone.operators.packing import pack_sequence, pack_shards
-from tickertone.operators.parsing import with_evaluated, with_json
-from tickertone.session import checkpoint
+from tickertone.operators.packing import pack_shards
+from tickertone.operators.parsing import with_evaluated, with_json, with_object
 
-EXAMPLE_MEMBERS = ("text",)
 MAX_TOKENS = 2048
 SHARD_SIZE = 1000
+MAX_BLOCKS_PER_TASK = 16_384
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `text`, `n_members`, and `status`: `ok`, `no_text` or `invalid_json`."""
-    text = as_string(as_object("_record", EXAMPLE_MEMBERS)["text"])
-    status = F.when(F.isnotnull("text"), "ok").when(F.isnull("_record"), "invalid_json")
+    is_object = F.isnotnull("_record")
+    is_json = is_object | F.isnotnull("_other")
+    status = F.when(F.isnotnull("text"), "ok").when(is_json, "no_text").otherwise("invalid_json")
+    n_members = F.when(is_object, F.size(F.array_distinct(F.json_object_keys("raw_line"))))
+    records = with_object(lines, "_record", "raw_line", schemas.EXAMPLE)
+    values = with_json(records, "_other", F.when(~is_object, F.col("raw_line")))
     return (
-        with_evaluated(with_json(lines, "_record", "raw_line"), "text", text)
-        .withColumns({"status": status.otherwise("no_text"), "n_members": count_members("_record")})
-        .drop("_record")
+        with_evaluated(values, "text", as_string(F.col("_record")["text"]))
+        .withColumns({"status": status, "n_members": n_members})
+        .drop("_record", "_other")
     )
 
 
@@ -65,28 +71,29 @@ def with_new_split(examples: DataFrame, valid_one_in: int = 6) -> DataFrame:
     return examples.withColumn("new_split", F.when(is_valid, "valid").otherwise("train"))
 
 
-def with_token_counts(examples: DataFrame, tokenizer: Tokenizer = whitespace_tokenizer) -> DataFrame:
-    return examples.withColumn("n_tokens", tokenizer(F.col("text")).cast("long"))
+def with_token_counts(rows: DataFrame, tokenizer: Tokenizer = whitespace_tokenizer) -> DataFrame:
+    """Add the length of each `text` as `n_tokens`."""
+    return rows.withColumn("n_tokens", tokenizer(F.col("text")).cast("long"))
 
 
 def is_oversized(max_tokens: int = MAX_TOKENS) -> Column:
     return (F.col("n_tokens") > max_tokens).alias("oversized")
 
 
-def place_in_blocks(counted: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """Each counted example's `block_no` when all are packed as one sequence. No text is moved."""
-    sizes = checkpoint(counted.select("example_id", "n_tokens"))
-    return checkpoint(pack_sequence(sizes, max_tokens))
+def packed_blocks(examples: DataFrame, placed: DataFrame, n_blocks: int) -> DataFrame:
+    """The blocks of a `pack_sequence` in order, each with its examples' texts joined.
 
-
-def packed_blocks(examples: DataFrame, placed: DataFrame) -> DataFrame:
-    """The blocks in order, each with its examples' texts joined."""
+    Blocks are numbered without gaps, so they are dealt out in ranges without a pass to sample them.
+    """
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    per_task = min(n_blocks // cores + 1, MAX_BLOCKS_PER_TASK)
     item = F.struct("example_id", "n_tokens", "text")
     return (
         examples.select("example_id", "text")
         .join(placed, "example_id")
-        .repartitionByRange("block_no")
-        .groupBy("block_no")
+        .withColumn("task", floor_div(F.col("block_no"), per_task).cast("int"))
+        .repartitionById(max(1, math.ceil(n_blocks / per_task)), "task")
+        .groupBy("task", "block_no")
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
         .select("block_no", F.col("items.example_id")[0].alias("first_example_id"), *_contents())
         .sortWithinPartitions("block_no")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.times import utc_day
 from tickertone.functions.verdicts import ERROR_TICKER
-from tickertone.operators.reduce import last_row
+from tickertone.operators.joins import join_summary
 
 
 def register_entries(sightings: DataFrame) -> DataFrame:
@@ -41,14 +41,17 @@ def surviving_writes(docs: DataFrame) -> DataFrame:
     """Of each post, the latest write that did not fail, with one document per ticker.
 
     A write is the documents that share `post_no` and `indexed_at`; it failed if all are errors.
-    A post with nothing but failed writes keeps the latest of them.
+    A post with nothing but failed writes keeps the latest of them. The choice is made on the keys
+    alone, so that texts are shuffled only once.
     """
+    write = ["post_no", "indexed_at"]
     succeeded_at = F.when(~F.col("llm_ticker").eqNullSafe(ERROR_TICKER), F.col("indexed_at"))
     chosen = docs.groupBy("post_no").agg(
         F.coalesce(F.max(succeeded_at), F.max("indexed_at")).alias("indexed_at")
     )
-    write = ["post_no", "indexed_at"]
-    return last_row(docs, [*write, "llm_ticker"], ["signal_id"]).join(chosen, write, "left_semi")
+    per_ticker = docs.groupBy(*write, "llm_ticker").agg(F.max("signal_id").alias("signal_id"))
+    survivors = join_summary(per_ticker, chosen, write, "left_semi")
+    return docs.dropDuplicates(["signal_id"]).join(survivors, "signal_id", "left_semi")
 
 
 def daily_contributions(signals: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from tickertone.functions.market import (
 )
 from tickertone.functions.times import micros
 from tickertone.functions.verdicts import FAILURE_REASONING
-from tickertone.operators.timeline import latest_facts, trailing_totals
+from tickertone.operators.joins import join_summary
+from tickertone.operators.reduce import union_all
+from tickertone.operators.timeline import as_of_join, trailing_totals
 from tickertone.plans import prices, trends
 
 MAX_DAYS_TO_NEXT_CLOSE = 4
@@ -50,7 +52,8 @@ def return_correlation(signals: DataFrame, bars: DataFrame, min_pairs: int = 3)
     """Per ticker, the correlation of a day's sentiment with the return to the next close."""
     sentiment, gain = F.col("mean_score"), F.col("return_pct")
     # corr raises under ANSI mode when one side is constant.
-    pearson = F.try_divide(F.covar_pop(sentiment, gain), F.stddev_pop(sentiment) * F.stddev_pop(gain))
+    deviations = F.stddev_pop(sentiment) * F.stddev_pop(gain)
+    pearson = F.try_divide(F.covar_pop(sentiment, gain), deviations)
     both_vary = (F.min(sentiment) < F.max(sentiment)) & (F.min(gain) < F.max(gain))
     return (
         sentiment_days(signals, bars)
@@ -71,40 +74,40 @@ def backtest_by_source(
     holding: timedelta = timedelta(hours=24),
     max_quote_age: timedelta = timedelta(hours=72),
 ) -> DataFrame:
-    """Per source, how its strong signals would have done if traded and held for a while."""
+    """Per source, how its strong signals would have done if traded and held for a while.
+
+    As an exit price a quote is dated back by the holding time, so one lookup finds both prices.
+    """
+    side = F.signum("score").alias("side")
     trades = (
         signals.where(F.abs("score") >= min_strength)
-        .groupBy(
-            "source",
-            "ticker",
-            F.unix_micros("event_time").alias("entry_at"),
-            F.signum("score").alias("side"),
-        )
+        .groupBy("source", "ticker", F.unix_micros("event_time").alias("at"), side)
         .agg(F.count("*").alias("n"))
-        .withColumn("exit_at", F.col("entry_at") + micros(holding))
-    )
-    quoted_at = F.unix_micros("fetched_at")
-    quotes = prices.quotes(bars).select(
-        "ticker",
-        quoted_at.alias("at"),
-        F.struct("poll_seq", quoted_at.alias("quoted_at"), "price").alias("fact"),
     )
-    moments = trades.select("ticker", F.explode(F.array("entry_at", "exit_at")).alias("at"))
-    fresh = latest_facts(moments, quotes, "ticker", micros(timedelta(days=1))).where(
-        F.col("at") - F.col("fact.quoted_at") <= micros(max_quote_age)
+    quote, quoted_at = F.struct("poll_seq", "price"), F.unix_micros("fetched_at")
+    quotes = prices.quotes(bars)
+    legs = union_all(
+        quotes.select("ticker", quoted_at.alias("at"), quote.alias("entry")),
+        quotes.select("ticker", (quoted_at - micros(holding)).alias("at"), quote.alias("exit")),
     )
-    for leg in ("entry", "exit"):
-        trades = trades.join(fresh.toDF("ticker", f"{leg}_at", leg), ["ticker", f"{leg}_at"], "left")
 
-    n = F.col("n")
-    move = percent_change(F.col("entry.price"), F.col("exit.price"))
-    gain = F.when(F.col("entry.poll_seq") != F.col("exit.poll_seq"), move * F.col("side"))
+    def fresh(leg: str) -> Column:
+        age = F.col("at") - F.col(leg)["at"]
+        return F.when(age <= micros(max_quote_age), F.col(leg)["value"])
+
+    n, bought, sold = F.col("n"), fresh("entry"), fresh("exit")
+    move = percent_change(bought["price"], sold["price"])
+    gain = F.when(bought["poll_seq"] != sold["poll_seq"], move * F.col("side"))
     n_priced = F.sum(F.when(gain.isNotNull(), n).otherwise(0))
-    return trades.groupBy("source").agg(
-        F.sum(n).alias("n_signals"),
-        n_priced.alias("n_priced"),
-        F.sum(F.when(gain > 0, n).otherwise(0)).alias("n_hits"),
-        F.try_divide(F.sum(gain * n), n_priced).alias("mean_gain_pct"),
+    return (
+        as_of_join(trades, legs, "ticker", stretch=micros(timedelta(hours=1)))
+        .groupBy("source")
+        .agg(
+            F.sum(n).alias("n_signals"),
+            n_priced.alias("n_priced"),
+            F.sum(F.when(gain > 0, n).otherwise(0)).alias("n_hits"),
+            F.try_divide(F.sum(gain * n), n_priced).alias("mean_gain_pct"),
+        )
     )
 
 
@@ -149,19 +152,23 @@ def around_news(
 
     Articles are never paired with signals: both sides are read from running totals.
     """
+    at, n, span_us = F.col("at"), F.col("n"), micros(span)
     last_before = F.unix_micros("fetched_at") - 1
-    ends: dict[str, Column] = {"before": last_before, "after": last_before + micros(span)}
-    articles = articles.select("uuid", "ticker", "fetched_at")
-    probes = articles.select("ticker", F.explode(F.array(*ends.values())).alias("at"))
-    points = signals.selectExpr("ticker", "unix_micros(event_time) AS at", "score AS value")
-    totals = trailing_totals(
-        points.unionByName(probes, allowMissingColumns=True), "ticker", micros(span)
+    articles = articles.select("uuid", "ticker", "fetched_at", last_before.alias("at"))
+    ends = F.explode(F.array(at, at + span_us))
+    points = union_all(
+        signals.selectExpr("ticker", "unix_micros(event_time) AS at", "score AS value"),
+        articles.select("ticker", ends.alias("at"), F.lit(True).alias("asked")),
     )
-    for side, end in ends.items():
-        figures = totals.selectExpr(
-            "ticker", "at", f"n AS n_{side}", f"try_divide(total, n) AS mean_{side}"
-        )
-        articles = articles.withColumn("at", end).join(figures, ["ticker", "at"], "left")
-    return articles.select(
+    # A span lies before the articles picked up at its end, and after those at its start.
+    sides = F.posexplode(F.array(at, at - span_us)).alias("side", "at")
+    spans = trailing_totals(points, "ticker", span_us).select("ticker", sides, "n", "total")
+    figures = [
+        F.max(F.when(F.col("side") == number, value)).alias(f"{figure}_{side}")
+        for figure, value in [("n", n), ("mean", F.try_divide("total", n))]
+        for number, side in enumerate(["before", "after"])
+    ]
+    surroundings = spans.groupBy("ticker", "at").agg(*figures)
+    return join_summary(articles, surroundings, ["ticker", "at"]).select(
         "uuid", "ticker", "fetched_at", "n_before", "n_after", "mean_before", "mean_after"
     )

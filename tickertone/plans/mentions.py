@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.graph import co_members, component_roots, weighted_pagerank
-from tickertone.operators.reduce import join_summary
+from tickertone.operators.joins import join_summary
 from tickertone.session import checkpoint
 
 
@@ -55,7 +55,7 @@ def peer_groups(signals: DataFrame, min_posts: int = 2, one_in: int = 10) -> Dat
     return (
         join_summary(members, sizes, ["peer_group"])
         .join(degrees, "ticker", "left")
-        .select("ticker", "peer_group", "group_size", F.coalesce("count", F.lit(0)).alias("n_links"))
+        .selectExpr("ticker", "peer_group", "group_size", "coalesce(count, 0) AS n_links")
     )
 
 

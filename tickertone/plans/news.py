@@ -5,15 +5,15 @@ A sighting is one row of the feed. An article is all sightings of one `uuid`, un
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.market import headline_text, trend_label
 from tickertone.functions.numbers import floor_div, floor_to
 from tickertone.functions.times import micros, utc_day
+from tickertone.operators.joins import join_lookup, join_summary, narrowed_to
 from tickertone.operators.ordering import with_position
-from tickertone.operators.reduce import first_row, join_summary
-from tickertone.operators.timeline import latest_facts
+from tickertone.operators.reduce import first_row, union_all
 from tickertone.plans import prices
 
 SIGHTING = ["poll_seq", "ticker", "item_pos"]
@@ -56,18 +56,6 @@ def headline_posts(articles: DataFrame, bars: DataFrame, source: str = NEWS_SOUR
     )
 
 
-def latest_listings(feed: DataFrame) -> DataFrame:
-    """The distinct rows of each ticker's most recent fetch."""
-    latest = feed.groupBy("ticker").agg(F.max("poll_seq").alias("poll_seq"))
-    return join_summary(feed, latest, prices.FETCH, "left_semi").distinct()
-
-
-def in_sweeps_of(rows: DataFrame, load: DataFrame) -> DataFrame:
-    """The rows from the load's first sweep to its last. The bounds reach the scan of `rows`."""
-    first, last = load.agg(F.min("poll_seq"), F.max("poll_seq")).first()
-    return rows.where(F.col("poll_seq").between(F.lit(first), F.lit(last)))
-
-
 def split_off_newest_day(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The feed's history, and its rows on the latest UTC day of `fetched_at`."""
     newest = F.unix_micros(F.max("fetched_at"))
@@ -78,22 +66,26 @@ def split_off_newest_day(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def unseen_articles(load: DataFrame, history: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The first sightings of the load's watched articles that the watched history lacks."""
-    seen = watched(history, watchlist).select("uuid").distinct()
+    seen = watched(narrowed_to(history, load, "uuid"), watchlist).select("uuid").distinct()
     return first_sightings(load, watchlist).join(seen, "uuid", "left_anti")
 
 
 def with_known_price_change(feed: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each distinct sighting with the latest daily change that was complete when it was fetched."""
-    day_before = F.unix_date(utc_day("fetched_at")) - 1
-    sightings = feed.select(*SIGHTING, "uuid", day_before.alias("at")).distinct()
+    """Each distinct sighting with the latest daily change that was complete when it was fetched.
+
+    The change is looked up once per ticker and day, so the calendar bounds the ticker's window.
+    """
+    sightings = feed.select(*SIGHTING, "uuid", utc_day("fetched_at").alias("day"))
     closes = prices.daily_changes(bars).select(
         "ticker",
-        F.unix_date("trade_date").alias("at"),
-        F.struct(F.col("trade_date").alias("context_date"), "change_pct").alias("fact"),
+        F.date_add("trade_date", 1).alias("day"),
+        F.struct(F.col("trade_date").alias("context_date"), "change_pct").alias("context"),
     )
-    days = feed.select("ticker", day_before.alias("at"))
-    context = latest_facts(days, closes, "ticker", stretch=366)
-    return sightings.join(context, ["ticker", "at"], "left").select(*SIGHTING, "uuid", "fact.*")
+    known = F.max(F.max("context")).over(Window.partitionBy("ticker").orderBy("day"))
+    days = union_all(sightings.select("ticker", "day").distinct(), closes)
+    context = days.groupBy("ticker", "day").agg(known.alias("context"))
+    joined = join_lookup(sightings.distinct(), context, ["ticker", "day"])
+    return joined.select(*SIGHTING, "uuid", "context.*")
 
 
 def colliding_post_ids(feed: DataFrame) -> DataFrame:
@@ -115,7 +107,7 @@ def publisher_report(feed: DataFrame) -> DataFrame:
         F.try_subtract(F.unix_seconds("fetched_at"), "publish_time").alias("delay"),
     )
     articles = first_row(sightings, ["uuid"], SIGHTING).drop(*SIGHTING)
-    # One sort of the whole table ranks the delays, so a dominant publisher needs no task of its own.
+    # Sorting the whole table ranks the delays of a dominant publisher in many tasks.
     ranked = with_position(articles, ["publisher", "delay", "uuid"])
     delay = F.col("delay")
 
@@ -123,6 +115,9 @@ def publisher_report(feed: DataFrame) -> DataFrame:
         place = floor_div(F.count_if(delay >= 0) * percent + 99, 100)
         return F.min(F.when(delay >= 0, F.col("position"))) + place - 1
 
+    def delay_at(position: str) -> Column:
+        return F.max(F.when(F.col("position") == F.col(position), delay))
+
     report = ranked.groupBy("publisher").agg(
         F.count("*").alias("n_articles"),
         F.count_if("untitled").alias("n_untitled"),
@@ -131,11 +126,11 @@ def publisher_report(feed: DataFrame) -> DataFrame:
         position_of(50).alias("median_at"),
         position_of(95).alias("p95_at"),
     )
-    for at, name in [("median_at", "median_delay_s"), ("p95_at", "p95_delay_s")]:
-        delays = ranked.select(F.col("position").alias(at), delay.alias(name))
-        wanted = delays.join(report.select(at), at, "left_semi")
-        report = report.join(wanted, at, "left").drop(at)
-    return report
+    return (
+        join_lookup(ranked, report, ["publisher"])
+        .groupBy(report.drop("median_at", "p95_at").columns)
+        .agg(delay_at("median_at").alias("median_delay_s"), delay_at("p95_at").alias("p95_delay_s"))
+    )
 
 
 def _post_id() -> Column:

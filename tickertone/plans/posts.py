@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone import schemas
 from tickertone.functions.json_values import as_integer, as_text, is_string
 from tickertone.functions.text import cashtags, distinct_cashtags, has_cashtag
 from tickertone.functions.times import from_epoch_seconds
-from tickertone.operators.parsing import with_object
+from tickertone.operators.parsing import with_evaluated, with_object
 
-POST_MEMBERS = ("post_id", "timestamp", "source", "text", "author")
 POST_COLUMNS = ("post_id", "epoch_s", "source", "text", "author")
 
 
@@ -18,31 +18,28 @@ def decode(messages: DataFrame) -> DataFrame:
     A message is corrupt, and its post all null, unless its payload is UTF-8 for exactly one JSON
     object. A timestamp that is no JSON integer is null and leaves the other columns intact.
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
     post = F.col("_post")
+    typed = F.struct(
+        post.isNull().alias("corrupt"),
+        post["post_id"].alias("post_id"),
+        as_integer(post["timestamp"]).alias("epoch_s"),
+        post["source"].alias("source"),
+        as_text(post["text"]).alias("text"),
+        post["author"].alias("author"),
+        is_string(post["text"]).alias("has_text"),
+    )
     return (
-        with_object(messages, "_post", text, POST_MEMBERS)
-        .withColumns(
-            {
-                "corrupt": post.isNull(),
-                "post_id": as_text(post["post_id"]),
-                "epoch_s": as_integer(post["timestamp"]),
-                "source": as_text(post["source"]),
-                "text": as_text(post["text"]),
-                "author": as_text(post["author"]),
-                "has_text": is_string(post["text"]),
-            }
-        )
+        with_evaluated(_with_post(messages), "_post", typed)
+        .select(*messages.columns, "_post.*")
         .withColumn("event_time", from_epoch_seconds(F.col("epoch_s")))
-        .drop("_post")
     )
 
 
 def encode(posts: DataFrame) -> DataFrame:
     """Each post as a `payload` of UTF-8 JSON with all five members, nulls written out."""
-    members = (F.col(column).alias(name) for column, name in zip(POST_COLUMNS, POST_MEMBERS))
-    message = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
-    return posts.select(message.cast("binary").alias("payload"))
+    members = posts.select(*POST_COLUMNS).withColumnRenamed("epoch_s", "timestamp")
+    message = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return members.select(message.cast("binary").alias("payload"))
 
 
 def cashtag_posts(messages: DataFrame) -> DataFrame:
@@ -53,7 +50,7 @@ def cashtag_posts(messages: DataFrame) -> DataFrame:
 
 def corrupt_messages(messages: DataFrame) -> DataFrame:
     """The messages that hold no post, unchanged."""
-    return decode(messages).where("corrupt").select(messages.columns)
+    return _with_post(messages).where(F.isnull("_post")).drop("_post")
 
 
 def distinct_posts(messages: DataFrame) -> DataFrame:
@@ -87,3 +84,8 @@ def frequent_cashtags(posts: DataFrame, min_share: float = 0.01) -> DataFrame:
         .toDF("ticker", "approx_mentions", "total_mentions")
         .where(F.col("approx_mentions") >= cut * F.col("total_mentions"))
     )
+
+
+def _with_post(messages: DataFrame) -> DataFrame:
+    content = F.try_validate_utf8(F.col("payload").cast("string"))
+    return with_object(messages, "_post", content, schemas.POST)

@@ -11,6 +11,13 @@ from tickertone.operators.reduce import last_row
 FETCH = ["poll_seq", "ticker"]
 
 
+def latest_fetches(fetched: DataFrame) -> DataFrame:
+    """The distinct rows of each ticker's most recent fetch, be they bars or sightings."""
+    # Spark applies the limit on the rank before the shuffle, so older fetches never travel.
+    age = F.rank().over(Window.partitionBy("ticker").orderBy(F.desc("poll_seq")))
+    return fetched.withColumn("age", age).where(F.col("age") == 1).drop("age").distinct()
+
+
 def daily_closes(bars: DataFrame) -> DataFrame:
     """The valid bar of the latest sweep for each ticker and date, as later fetches revise it.
 
@@ -70,9 +77,13 @@ def fetch_changes(bars: DataFrame) -> DataFrame:
 
 
 def quotes(bars: DataFrame) -> DataFrame:
-    """The price that each fetch saw: its bar with the latest date, if that is valid."""
+    """The price seen for each ticker and instant: the newest bar of its last fetch, if valid."""
     newest = bars.groupBy(FETCH).agg(
         F.max_by("fetched_at", "trade_date").alias("fetched_at"),
         F.max_by("close_price", "trade_date").alias("price"),
     )
-    return newest.where(is_valid_price("price"))
+    return (
+        newest.where(is_valid_price("price"))
+        .groupBy("ticker", "fetched_at")
+        .agg(F.max("poll_seq").alias("poll_seq"), F.max_by("price", "poll_seq").alias("price"))
+    )

@@ -6,38 +6,40 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.json_values import is_object
+from tickertone import schemas
 from tickertone.functions.text import first_cashtag, has_cashtag
 from tickertone.functions.times import utc_day, utc_hour
-from tickertone.functions.verdicts import (
-    ERROR_TICKER,
-    SIGNAL_MEMBERS,
-    UNKNOWN_TICKER,
-    verdict_columns,
-)
+from tickertone.functions.verdicts import UNKNOWN_TICKER, names_no_company
 from tickertone.models.interfaces import Scorer
 from tickertone.models.settings import SCORER_POLICY
 from tickertone.operators.calls import CallPolicy, with_reply
+from tickertone.operators.joins import narrowed_to
 from tickertone.operators.parsing import with_json, with_object, with_object_list
-from tickertone.plans.completions import explode_signals
+from tickertone.plans.completions import unpack_verdict
+from tickertone.plans.posts import cashtag_posts
 from tickertone.session import checkpoint
 
 TIMEOUT_MS = 10_000
 FAST_MS = 100
 SCORING_DEADLINE = timedelta(minutes=10)
 
+_to_json = json.JSONEncoder(default=float).encode
+
 
 def with_verdict(rows: DataFrame, body: Column | str) -> DataFrame:
     """Add the verdict in a body; anything but one JSON object gives the failure verdict."""
-    parsed = with_object(rows, "_verdict", body, SIGNAL_MEMBERS)
-    return parsed.withColumns(verdict_columns(F.col("_verdict"))).drop("_verdict")
+    return unpack_verdict(with_object(rows, "_signal", body, schemas.SIGNAL), "_signal")
 
 
 def score(rows: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY) -> DataFrame:
-    """Call the scorer once for each `text`; add its verdict and `call_error`."""
+    """Call the scorer once for each `text`; add its verdict and `call_error`.
+
+    Answers come back as JSON, so that live and recorded calls are read by the same rules.
+    """
 
-    def ask(text: str | None) -> str:
-        return json.dumps(scorer(text), default=float)
+    def ask(request: str | list[str] | None) -> str | list[str]:
+        answer = scorer(request)
+        return list(map(_to_json, answer)) if policy.rows_per_call else _to_json(answer)
 
     return with_verdict(with_reply(rows, "_body", "text", ask, policy), "_body").drop("_body")
 
@@ -62,7 +64,7 @@ def repairs(docs: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY)
 
     Documents without a cashtag, and those whose call fails again, are left out.
     """
-    broken = docs.where(F.col("llm_ticker").isin(ERROR_TICKER, UNKNOWN_TICKER) & has_cashtag("text"))
+    broken = docs.where(names_no_company(F.col("llm_ticker")) & has_cashtag("text"))
     rescored = score(broken, scorer, policy).where(F.col("status") != "format_error")
     named = F.nullif("ticker", F.lit(UNKNOWN_TICKER))
     return rescored.withColumns(
@@ -81,10 +83,19 @@ def call_failure() -> Column:
     return F.when(timed_out, "timeout").when(status != 200, "http_error")
 
 
-def with_recorded_verdict(posts: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add the verdict of each message's recorded call; a missing call counts as failed."""
-    answers = responses.where(call_failure().isNull()).select("msg_id", "body").distinct()
-    return with_verdict(posts.join(answers, "msg_id", "left"), "body").drop("body")
+def live_verdicts(
+    messages: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY
+) -> DataFrame:
+    """An index document for each cashtag post, with the scorer's verdict."""
+    return as_index_verdicts(score(cashtag_posts(messages), scorer, policy))
+
+
+def recorded_verdicts(messages: DataFrame, responses: DataFrame) -> DataFrame:
+    """The same from each message's recorded call, a missing one counting as failed."""
+    calls = narrowed_to(responses, messages, "msg_id").where(call_failure().isNull())
+    answers = calls.select("msg_id", "body").dropDuplicates(["msg_id"])
+    answered = cashtag_posts(messages).join(answers, "msg_id", "left")
+    return as_index_verdicts(with_verdict(answered, "body").drop("body"))
 
 
 def as_index_verdicts(scored: DataFrame) -> DataFrame:
@@ -97,14 +108,15 @@ def service_signals(responses: DataFrame) -> DataFrame:
     """One row per signal in each answer, be it one object, a list, or an envelope around either."""
     answers = responses.where(F.col("status_code") == 200).select("msg_id", "body").distinct()
     content = F.coalesce(F.try_variant_get("body", "$.signals", "variant"), "body")
-    listed = with_object_list(with_json(answers, "body", "body"), "signals", content, SIGNAL_MEMBERS)
-    return explode_signals(listed.drop("body"))
+    listed = with_object_list(with_json(answers, "body", "body"), "body", content, schemas.SIGNAL)
+    each = listed.select("msg_id", F.posexplode("body").alias("signal_pos", "signal"))
+    return unpack_verdict(each, "signal")
 
 
 def service_health(responses: DataFrame) -> DataFrame:
     """Per hour, the calls by outcome and the speed of those that were answered."""
-    body_outcome = F.when(is_object("body"), "answered").otherwise("bad_body")
-    calls = with_json(responses, "body", "body").select(
+    body_outcome = F.when(F.isnotnull("body"), "answered").otherwise("bad_body")
+    calls = with_object(responses, "body", "body", schemas.SIGNAL).select(
         "msg_id",
         utc_hour("called_at").alias("hour_start"),
         "elapsed_ms",
@@ -133,7 +145,7 @@ def latency_percentiles(
 ) -> DataFrame:
     """Daily percentiles of the time from arrival to score, within 1 / `accuracy` in rank."""
     answered = responses.where((F.col("status_code") == 200) & F.col("elapsed_ms").isNotNull())
-    calls = answered.select("msg_id", "called_at", "elapsed_ms").distinct()
+    calls = answered.select("msg_id", "called_at", "elapsed_ms").dropDuplicates(["msg_id"])
     queued_ms = (F.unix_micros("called_at") - F.unix_micros("appended_at")) / 1000
     percentiles = F.percentile_approx(queued_ms + F.col("elapsed_ms"), [0.5, 0.95, 0.99], accuracy)
     return (

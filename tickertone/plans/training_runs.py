@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import finite
-from tickertone.operators.reduce import join_summary
-from tickertone.operators.timeline import with_previous
+from tickertone.operators.joins import join_summary
+from tickertone.operators.timeline import as_of_join
 from tickertone.session import checkpoint
 
 ITERATIONS_PER_WINDOW = 50_000
@@ -39,24 +39,23 @@ def best_checkpoints(points: DataFrame) -> DataFrame:
 def loss_curves(points: DataFrame) -> DataFrame:
     """Each validated point with its training loss, the gap between the two, and its trend.
 
-    A run validates before it has reported any training loss, so a point without one takes the next.
+    A run validates before it reports any training loss, so a point without one takes the next.
     """
     iteration, val_loss = F.col("iteration").cast("long"), F.col("val_loss")
-    filled = with_previous(
-        points, "run_id", -iteration, "train_loss", "next_train_loss", ITERATIONS_PER_WINDOW
-    )
-    validated = checkpoint(filled.where(val_loss.isNotNull()))
-    curve = with_previous(
-        validated, "run_id", iteration, "val_loss", "prev_val_loss", ITERATIONS_PER_WINDOW
-    )
-    best = best_checkpoints(validated).selectExpr("run_id", "iteration AS best_iteration")
-    train_loss = F.coalesce("train_loss", "next_train_loss")
+    backwards = checkpoint(points.withColumn("at", -iteration))
+    validated = backwards.where(val_loss.isNotNull()).drop("train_loss")
+    trained = backwards.select("run_id", "at", "train_loss")
+    filled = checkpoint(as_of_join(validated, trained, "run_id", ITERATIONS_PER_WINDOW))
+
+    earlier = filled.select("run_id", (iteration + 1).alias("at"), val_loss.alias("previous"))
+    curve = as_of_join(filled.withColumn("at", iteration), earlier, "run_id", ITERATIONS_PER_WINDOW)
+    best = best_checkpoints(filled).selectExpr("run_id", "iteration AS best_iteration")
     return join_summary(curve, best, ["run_id"]).select(
         "run_id",
         "iteration",
-        train_loss.alias("train_loss"),
+        F.col("train_loss.value").alias("train_loss"),
         "val_loss",
-        (val_loss - train_loss).alias("gap"),
-        (val_loss - F.col("prev_val_loss")).alias("val_delta"),
+        (val_loss - F.col("train_loss.value")).alias("gap"),
+        (val_loss - F.col("previous.value")).alias("val_delta"),
         (iteration > F.col("best_iteration")).alias("past_best"),
     )

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.times import HOUR_S, interval, micros, utc_day, utc_hour
 from tickertone.operators.ordering import with_preceding
 from tickertone.operators.timeline import trailing_totals
-from tickertone.plans.dashboard import score_statistics
-
-SIGNAL_COLUMNS = ("signal_id", "ticker", "event_time", "score")
+from tickertone.plans.dashboard import SIGNAL_COLUMNS, score_statistics
 
 # After this many halvings a double is exactly zero.
 _HALVINGS_TO_ZERO = 1075
@@ -34,9 +32,9 @@ def daily(signals: DataFrame, *more: Column) -> DataFrame:
     return days.agg(F.count("*").alias("n_signals"), F.avg("score").alias("mean_score"), *more)
 
 
-def windowed(signals: DataFrame, length: timedelta, slide: timedelta | None = None) -> DataFrame:
+def windowed(signals: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
     """Score statistics per ticker in tumbling or sliding windows; works on streams too."""
-    window = F.window("event_time", interval(length), interval(slide or length))
+    window = F.window("event_time", interval(length), interval(slide))
     return (
         signals.groupBy("ticker", window)
         .agg(*score_statistics())
@@ -67,7 +65,8 @@ def hourly_series(signals: DataFrame, carry_hours: int = 24) -> DataFrame:
 def moving_average(signals: DataFrame, span: timedelta = timedelta(hours=6)) -> DataFrame:
     """Each signal with its ticker's mean score over the trailing span, both ends included."""
     timed = signals.select(*SIGNAL_COLUMNS, F.unix_micros("event_time").alias("at"))
-    totals = trailing_totals(timed.withColumnRenamed("score", "value"), "ticker", micros(span) + 1)
+    points = timed.withColumns({"value": F.col("score"), "asked": F.lit(True)})
+    totals = trailing_totals(points, "ticker", micros(span) + 1)
     return timed.join(totals, ["ticker", "at"]).selectExpr(
         *SIGNAL_COLUMNS, "n AS n_window", "total / n AS moving_avg"
     )
@@ -85,9 +84,8 @@ class SpikeRule:
 def spikes(signals: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
     """The signals that depart sharply from their ticker's recent sentiment."""
     history = {"baseline": F.avg("score"), "n_history": F.count("*")}
-    judged = with_preceding(
-        signals.select(*SIGNAL_COLUMNS), "ticker", ["event_time", "signal_id"], rule.lookback, history
-    )
+    signals = signals.select(*SIGNAL_COLUMNS)
+    judged = with_preceding(signals, "ticker", ["event_time", "signal_id"], rule.lookback, history)
     departure, n_history = F.col("score") - F.col("baseline"), F.col("n_history")
     alerts = judged.where((n_history >= rule.min_history) & (F.abs(departure) >= rule.threshold))
     direction = F.when(departure > 0, "up").otherwise("down")

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.chat import TEACHER_INSTRUCTION
-from tickertone.jobs import distill, learning
+from tickertone.jobs import learning, teaching
 from tickertone.models.settings import STAND_IN, configured_backend
-from tickertone.models.stand_ins import WordListTeacher
-from tickertone.operators.calls import CallPolicy
 from tickertone.plans import distillation
-from tickertone.plans.distillation import in_split
+from tickertone.plans.distillation import TEACHER_TEMPERATURE, in_split
 from tickertone.queries import sql_parts as sql
 from tickertone.session import scratch_folder
 from tickertone.sources.tables import read_table
@@ -47,7 +45,7 @@ def teacher_requests(
 ) -> DataFrame:
     """Show, message by message, the chat request that each training text becomes."""
     texts = in_split(read_table(spark, data_dir, "corpus_texts"), "train")
-    temperature = F.lit(distillation.TEACHER_TEMPERATURE).alias("temperature")
+    temperature = F.lit(TEACHER_TEMPERATURE).alias("temperature")
     return (
         distillation.with_messages(texts.where(F.isnotnull("text")), instruction)
         .select("text_id", F.posexplode("messages").alias("message_pos", "message"))
@@ -67,14 +65,24 @@ FROM corpus_texts WHERE split_name = 'train' AND text IS NOT NULL
 """
 
 
-def teacher_label_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send every training text to the stand-in teacher and store each reply or error."""
-    texts = in_split(read_table(spark, data_dir, "corpus_texts"), "train")
-    folder, unlimited = scratch_folder(spark, "teacher-replies"), CallPolicy(calls_per_second=None)
-    replies = distill.label_texts(texts, WordListTeacher(), folder, unlimited).read()
+def teacher_label_corpus(
+    spark: SparkSession, data_dir: str, temperature: float = TEACHER_TEMPERATURE
+) -> DataFrame:
+    """Send every training text to the session's teacher and store each reply or error.
+
+    A real teacher is asked ten times a second at most, unless the session says otherwise.
+    """
+    replies = _label_training_texts(spark, data_dir, temperature)
     return replies.select("text_id", "response", F.isnotnull("call_error").alias("failed"))
 
 
+def _label_training_texts(spark: SparkSession, data_dir: str, temperature: float) -> DataFrame:
+    texts = in_split(read_table(spark, data_dir, "corpus_texts"), "train")
+    teacher = configured_backend(spark, "teacher", STAND_IN)
+    folder = scratch_folder(spark, "teacher-replies")
+    return teaching.label_texts(texts, teacher.call, folder, teacher.policy, temperature).read()
+
+
 TEACHER_LABEL_CORPUS_SQL = f"""
 SELECT text_id,
     CASE WHEN regexp_matches(text, {sql.CASHTAG}) THEN '[Augmented Text]\n' || text
@@ -92,15 +100,16 @@ def augment_corpus_with_teacher_model(spark: SparkSession, data_dir: str) -> Dat
     """
     backend = configured_backend(spark, "teacher", STAND_IN)
     corpus, folder = read_table(spark, data_dir, "corpus_texts"), scratch_folder(spark, "augmented")
-    audit = distill.augment_corpus(corpus, backend.call, folder, backend.policy)
+    replies = teaching.augment_texts(corpus, backend.call, folder, backend.policy)
+    audit = distillation.augmentation_audit(corpus, replies.read())
     return audit.withColumn("teacher", F.lit(backend.name))
 
 
 def validate_teacher_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every reply into augmented text and answer, and quarantine those unfit for training."""
     replies = read_table(spark, data_dir, "teacher_replies")
-    kept, rejected = distill.sort_replies(replies, scratch_folder(spark, "sorted-replies"))
-    return kept.read().unionByName(rejected.read().drop("response", "call_error"))
+    stored = teaching.sort_replies(replies, scratch_folder(spark, "sorted-replies"))
+    return stored.read().select("reply_id", "text_id", "outcome", "input", "answer")
 
 
 VALIDATE_TEACHER_REPLIES_SQL = f"""
@@ -124,7 +133,7 @@ FROM corpus_texts LEFT JOIN judged USING (text_id) GROUP BY ALL
 def resume_distillation(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a stopped or partly failed run, write the texts that still have to be labelled."""
     corpus, replies = _corpus_and_replies(spark, data_dir)
-    pending = distill.write_pending(corpus, replies, scratch_folder(spark, "pending-texts"))
+    pending = teaching.write_pending(corpus, replies, scratch_folder(spark, "pending-texts"))
     return pending.read().drop("split_name")
 
 
@@ -142,7 +151,7 @@ GROUP BY text_id, text HAVING count(*) FILTER (contains(response, '<think>')) =
 def distill_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the student's training file, as chat examples, from the teacher's replies."""
     corpus, replies = _corpus_and_replies(spark, data_dir)
-    distilled = distill.distill(corpus, replies, scratch_folder(spark, "distilled"))
+    distilled = teaching.distill(corpus, replies, scratch_folder(spark, "distilled"))
     return distilled.dataset.read().withColumnRenamed("text", "example")
 
 
@@ -156,10 +165,24 @@ QUALIFY reply_id = min(reply_id) OVER (PARTITION BY text_id)
 """
 
 
+def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from corpus texts to chat examples in one run, asking the session's teacher on the way."""
+    corpus = read_table(spark, data_dir, "corpus_texts")
+    replies = _label_training_texts(spark, data_dir, TEACHER_TEMPERATURE)
+    distilled = teaching.distill(corpus, replies, scratch_folder(spark, "training-set"))
+    return distilled.dataset.read().select("text_id", F.col("text").alias("example"))
+
+
+BUILD_TRAINING_SET_SQL = f"""
+WITH teacher_replies AS (SELECT *, text_id AS reply_id FROM ({TEACHER_LABEL_CORPUS_SQL}))
+SELECT text_id, example FROM ({DISTILL_TRAINING_SET_SQL})
+"""
+
+
 def corpus_to_packed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from corpus and teacher replies to packed training shards in one run."""
     corpus, replies = _corpus_and_replies(spark, data_dir)
-    return distill.distill_and_pack(corpus, replies, scratch_folder(spark, "shards")).read()
+    return teaching.distill_and_pack(corpus, replies, scratch_folder(spark, "shards")).read()
 
 
 _DISTILLED_ITEMS = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.jobs import datasets
+from tickertone.models.settings import STAND_IN, configured_backend
 from tickertone.plans import evaluation, examples, training_runs
 from tickertone.plans.distillation import in_split
 from tickertone.queries import sql_parts as sql
@@ -48,6 +49,26 @@ WHERE iteration = 200 AND failure IS NOT NULL
 """
 
 
+def evaluate_and_mine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Have the session's model answer the validation examples, and mine those that it fails."""
+    work, model = scratch_folder(spark, "evaluated"), configured_backend(spark, "model", STAND_IN)
+    lines = in_split(read_table(spark, data_dir, "example_lines"), "valid")
+    student = evaluation.student_under_test(model)
+    replies = datasets.answer_validation(lines, student, work / "student_replies")
+    mined = datasets.mine(lines, replies.read(), work)
+    return mined.hard_negatives.select("example_id", "failure", "truth", "predicted", "text")
+
+
+EVALUATE_AND_MINE_SQL = f"""
+WITH student_replies AS (
+    WITH {sql.EXAMPLES}
+    SELECT example_id, 200 AS iteration,
+        printf('{{"sentiment":%.2f}}', {sql.word_score("prompt")}) AS completion
+    FROM (SELECT *, string_split(text, {sql.HEADER_OPENER})[1] AS prompt FROM examples))
+SELECT * FROM ({MINE_HARD_NEGATIVES_SQL})
+"""
+
+
 def mine_multi_ticker_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine hard negatives among multi-company examples, comparing sentiment per ticker."""
     lines, replies = _validation_and_replies(spark, data_dir)

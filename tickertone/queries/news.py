@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tickertone.jobs.ingest import NewsIngest, SeenFilter, poll_news
 from tickertone.jobs.signals import news_to_sentiment
 from tickertone.jobs.upkeep import SeenArticles, apply_loads
-from tickertone.models.stand_ins import RecordedFetcher, WordListScorer
-from tickertone.plans import news
+from tickertone.models.stand_ins import WordListScorer
+from tickertone.plans import news, prices
 from tickertone.queries import sql_parts as sql
 from tickertone.schemas import NEWS_FEED
 from tickertone.session import scratch_folder
+from tickertone.sources.recorded import RecordedFetcher
 from tickertone.sources.stored import AppendTable
 from tickertone.sources.tables import read_table, split_into_loads
 from tickertone.sources.topics import FolderTopic
@@ -29,11 +30,9 @@ def poll_news_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     The fetcher plays back each ticker's last recorded listing and fails where there is none.
     """
     work = scratch_folder(spark, "poll")
-    listings = news.latest_listings(read_table(spark, data_dir, "news_feed"))
-    recorded = work / "recorded"
-    listings.drop("poll_seq", "fetched_at").write.parquet(recorded.path)
-    watchlist = read_table(spark, data_dir, "watchlist")
-    landed = poll_news(watchlist, RecordedFetcher(recorded.uri), work / "landing", poll_seq=0)
+    listings = prices.latest_fetches(read_table(spark, data_dir, "news_feed"))
+    fetcher = RecordedFetcher.of(listings, work / "recorded")
+    landed = poll_news(read_table(spark, data_dir, "watchlist"), fetcher, work / "landing", 0)
     article = ["uuid", "title", "publish_time", "publisher"]
     failed = F.isnotnull("call_error").alias("failed")
     return landed.read().select("ticker", "item_pos", "watch_pos", *article, failed)

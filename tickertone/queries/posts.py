@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertone.functions.json_values import count_members
 from tickertone.functions.times import utc_day
 from tickertone.jobs.signals import quarantine_corrupt, republish
-from tickertone.operators.parsing import with_json
 from tickertone.plans import posts
 from tickertone.queries import sql_parts as sql
 from tickertone.schemas import POST_MESSAGES
@@ -49,8 +47,8 @@ def republish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each distinct post onto a fresh topic as a clean message, and read the topic back."""
     topic = FolderTopic(scratch_folder(spark, "republished"))
     republish(read_table(spark, data_dir, "post_messages"), topic)
-    parsed = with_json(posts.decode(topic.read()), "message", F.col("payload").cast("string"))
-    return parsed.select(*posts.POST_COLUMNS, count_members("message").alias("n_members"))
+    n_members = F.size(F.json_object_keys(F.col("payload").cast("string")))
+    return posts.decode(topic.read()).select(*posts.POST_COLUMNS, n_members.alias("n_members"))
 
 
 REPUBLISH_POSTS_SQL = f"""

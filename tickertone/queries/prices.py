@@ -4,13 +4,45 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.functions.market import trend_label
+from tickertone.functions.numbers import finite
+from tickertone.jobs.ingest import poll_prices
 from tickertone.jobs.upkeep import DailyCloses, apply_loads
 from tickertone.plans import prices
 from tickertone.queries import sql_parts as sql
 from tickertone.session import scratch_folder
+from tickertone.sources.recorded import RecordedFetcher
 from tickertone.sources.tables import read_table, split_into_loads
 
 
+def poll_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sweep the watchlist through a price fetcher, and give the trend that news would carry now.
+
+    The fetcher plays back each ticker's last recorded bars. A failure leaves only its own ticker
+    without a trend.
+    """
+    work, watchlist = scratch_folder(spark, "poll-prices"), read_table(spark, data_dir, "watchlist")
+    bars = prices.latest_fetches(read_table(spark, data_dir, "price_bars"))
+    fetcher = RecordedFetcher.of(bars, work / "recorded")
+    changes = prices.fetch_changes(poll_prices(watchlist, fetcher, work / "landing", 0).read())
+    return watchlist.join(changes, "ticker", "left").select(
+        "ticker", finite("change_pct").alias("change_pct"), trend_label("change_pct").alias("trend")
+    )
+
+
+POLL_PRICE_TRENDS_SQL = f"""
+WITH latest AS (
+    SELECT * FROM price_bars QUALIFY poll_seq = max(poll_seq) OVER (PARTITION BY ticker)),
+fetches AS (
+    SELECT ticker, list(close_price ORDER BY trade_date) AS prices,
+        (prices[-1] - prices[1]) / prices[1] * 100 AS change
+    FROM latest GROUP BY ticker HAVING count(DISTINCT trade_date) > 1)
+SELECT ticker, CASE WHEN isfinite(change) THEN change END AS change_pct,
+    {sql.trend("change")} AS trend
+FROM watchlist LEFT JOIN fetches USING (ticker)
+"""
+
+
 def recent_price_history(
     spark: SparkSession, data_dir: str, as_of: date = date(2024, 11, 15)
 ) -> DataFrame:

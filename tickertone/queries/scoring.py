@@ -1,5 +1,6 @@
 """Queries that score texts or examine what scorers and models answered."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,12 @@ from tickertone.plans.completions import Generator
 from tickertone.queries import sql_parts as sql
 from tickertone.schemas import SERVICE_RESPONSES
 from tickertone.session import scratch_folder
-from tickertone.sources.index import COMPANY_SIGNALS, POST_VERDICTS, FolderIndex
+from tickertone.sources.index import COMPANY_SIGNALS, POST_VERDICTS, FolderIndex, Layout
 from tickertone.sources.stored import AppendTable
 from tickertone.sources.tables import read_table, split_into_loads
 from tickertone.sources.topics import FolderTopic
 from tickertone.streaming.runs import Run, replay
-from tickertone.streaming.signals import (
-    UnscoredWatch,
-    start_company_indexing,
-    start_verdict_indexing,
-)
+from tickertone.streaming.signals import UnscoredWatch, start_indexing
 
 _COMPANY_SIGNAL = ("msg_id", "signal_pos", "post_id", "event_time", "ticker", "sentiment")
 
@@ -192,15 +189,9 @@ def score_topic_with_language_model(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_posts_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream cashtag posts into the signal index with the scoring service's verdict on each."""
-    work = scratch_folder(spark, "verdict-stream")
-    topic, run = FolderTopic(work / "topic"), Run(work / "checkpoint")
-    index = FolderIndex(work / "index", POST_VERDICTS)
     responses = read_table(spark, data_dir, "service_responses")
-    add_verdict = partial(scoring.with_recorded_verdict, responses=responses)
-    messages = topic.subscribe(run.checkpoint, "earliest")
-    start = partial(start_verdict_indexing, messages, add_verdict, index, run)
-    replay(start, (topic.messages, _message_loads(spark, data_dir)))
-    return index.read().select(
+    verdicts = partial(scoring.recorded_verdicts, responses=responses)
+    return _replay_into_index(spark, data_dir, verdicts, POST_VERDICTS).select(
         "msg_id", "event_time", "source", "text", "llm_ticker", "sentiment_score", "llm_reasoning"
     )
 
@@ -220,13 +211,8 @@ def stream_company_signals(
     spark: SparkSession, data_dir: str, generator: Generator = Generator(WordListModel())
 ) -> DataFrame:
     """Stream posts through a model, from prompt to parsed answer, to one signal per company."""
-    work = scratch_folder(spark, "company-stream")
-    topic, run = FolderTopic(work / "topic"), Run(work / "checkpoint")
-    index = FolderIndex(work / "index", COMPANY_SIGNALS)
-    messages = topic.subscribe(run.checkpoint, "earliest")
-    start = partial(start_company_indexing, messages, generator, index, run)
-    replay(start, (topic.messages, _message_loads(spark, data_dir)))
-    return index.read().select(*_COMPANY_SIGNAL)
+    to_signals = partial(completions.live_signals, generator=generator)
+    return _replay_into_index(spark, data_dir, to_signals, COMPANY_SIGNALS).select(*_COMPANY_SIGNAL)
 
 
 STREAM_COMPANY_SIGNALS_SQL = f"""
@@ -262,6 +248,21 @@ WHERE reason IS NOT NULL
 """
 
 
+def _replay_into_index(
+    spark: SparkSession,
+    data_dir: str,
+    to_documents: Callable[[DataFrame], DataFrame],
+    layout: Layout,
+) -> DataFrame:
+    work = scratch_folder(spark, "index-stream")
+    topic, run = FolderTopic(work / "topic"), Run(work / "checkpoint")
+    index = FolderIndex(work / "index", layout)
+    messages = topic.subscribe(run.checkpoint, "earliest")
+    start = partial(start_indexing, messages, to_documents, index, run)
+    replay(start, (topic.messages, _message_loads(spark, data_dir)))
+    return index.read()
+
+
 def _message_loads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return split_into_loads(read_table(spark, data_dir, "post_messages"), "appended_at")
 

@@ -138,7 +138,7 @@ FROM signals GROUP BY ALL
 
 def stream_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live six-hour moving average per ticker, advancing every hour."""
-    view = WindowView(scratch_folder(spark, "moving-view"), timedelta(hours=6), timedelta(hours=1))
+    view = WindowView(scratch_folder(spark, "moving-view"), timedelta(hours=6))
     _replay_index(spark, data_dir, "indexed_at", view.start)
     return view.table.read().selectExpr(
         "ticker", "window_start", "window_end", "n_signals", "mean_score AS moving_avg"
@@ -155,9 +155,8 @@ FROM (SELECT *, unnest(range(6)) AS back FROM signals) GROUP BY ALL
 
 def stream_latest_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live board with the newest signal of every watched ticker."""
-    board = LatestBoard(scratch_folder(spark, "latest-board"))
-    start = partial(board.start, watchlist=read_table(spark, data_dir, "watchlist"))
-    _replay_index(spark, data_dir, "indexed_at", start)
+    board = LatestBoard(scratch_folder(spark, "board"), read_table(spark, data_dir, "watchlist"))
+    _replay_index(spark, data_dir, "indexed_at", board.start)
     return board.table.read()
 
 

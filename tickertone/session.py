@@ -8,21 +8,26 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.sources.files import Folder
 
 PACKAGE = "tickertone"
+SMALL_BYTES_PER_CORE = 32 << 20
 
-DEFAULT_SETTINGS = {
+CONTEXT_SETTINGS = {
     "spark.app.name": PACKAGE,
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,11 +39,13 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings; `settings` override them."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. `settings`, and SQL settings given to spark-submit, beat the defaults."""
+    builder = SparkSession.builder.config(map={**CONTEXT_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -68,6 +75,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Divide a small table among all cores, ahead of work that is slow for each row.
+
+    A table of a few files is read by a few tasks. A large one keeps its partitioning.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block that runs several actions on them."""

@@ -29,8 +29,13 @@ class Commits:
     def latest(self) -> Folder | None:
         return self.folder.last_child(f"{self.kind}=*")
 
+    def count(self) -> int:
+        """How many commits there have been, which is the number of the next."""
+        last = self.latest()
+        return int(last.name.removeprefix(f"{self.kind}=").partition("_")[0]) + 1 if last else 0
+
     def newest_first(self) -> Iterator[Folder]:
-        for number in reversed(range(self._next_number())):
+        for number in reversed(range(self.count())):
             if commit := self.folder.last_child(f"{self.kind}={number:09d}_*"):
                 yield commit
 
@@ -38,15 +43,11 @@ class Commits:
     def add(self, load_id: str | None = None) -> Iterator[Folder]:
         """Yield a folder to write to, and publish it if the block finishes."""
         token = uuid.uuid4().hex
-        target = self.folder / self._name(f"{self._next_number():09d}", load_id or token)
+        target = self.folder / self._name(f"{self.count():09d}", load_id or token)
         staging = self.folder / "_staging" / token
         yield staging
         staging.move_to(target)
 
-    def _next_number(self) -> int:
-        last = self.latest()
-        return int(last.name.removeprefix(f"{self.kind}=").partition("_")[0]) + 1 if last else 0
-
     def _name(self, number: str, load_id: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9._-]+", load_id):
             raise ValueError(f"a load id holds letters, digits, '.', '_' and '-', not {load_id!r}")

@@ -56,11 +56,11 @@ class FolderIndex:
 
     def append(self, signals: DataFrame, load_id: str | None = None) -> None:
         dated = _documents(signals, self.layout).withColumn("event_date", utc_day("@timestamp"))
-        self._table.append(dated, load_id)
+        self._table.append(dated.hint("rebalance", "event_date"), load_id)
 
     def without_indexed(self, messages: DataFrame) -> DataFrame:
         """The messages that can be indexed without creating duplicates."""
-        return messages.join(self._table.read(), "msg_id", "left_anti")
+        return self._table.without_stored(messages, "msg_id")
 
     def read(self) -> DataFrame:
         return self._table.read().withColumnRenamed("@timestamp", "event_time")

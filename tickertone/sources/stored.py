@@ -1,19 +1,19 @@
 """The three ways in which jobs keep results: appended to, replaced, or merged into.
 
-All are plain Parquet, JSON Lines or text files. A write under a load id happens at most once,
-and no write removes an earlier one.
+All are plain Parquet, JSON Lines or text files, and no write removes an earlier one. A write under
+a load id happens at most once; it returns False if that id had been written before.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertone.session import cached
+from tickertone.operators.joins import broadcast_if_few, narrowed_to
 from tickertone.sources.commits import Commits
 from tickertone.sources.files import Folder
 
@@ -26,6 +26,7 @@ class _Table:
     folder: Folder
     schema: str
     file_format: str = "parquet"
+    partition_by: str | None = None
 
     @cached_property
     def _struct(self) -> StructType:
@@ -40,30 +41,27 @@ class _Table:
         reader = reader.option("basePath", self.folder.path)
         return reader.load([folder.path for folder in folders]).select(self._struct.names)
 
-    def _writer(self, rows: DataFrame, *extra: str) -> DataFrameWriter:
-        writer = rows.select(*self._struct.names, *extra).write
-        return writer.format(self.file_format).option("ignoreNullFields", False)
+    def _write(self, rows: DataFrame, folder: Folder, partition_by: str | None) -> None:
+        partitions = [partition_by] if partition_by else []
+        writer = rows.select(*dict.fromkeys(self._struct.names + partitions)).write
+        writer = writer.format(self.file_format).option("ignoreNullFields", False)
+        writer.partitionBy(partitions).save(folder.path)
 
 
 @dataclass(frozen=True)
 class AppendTable(_Table):
     """A table that grows by whole loads. Any Spark reader can read its folder as it is."""
 
-    partition_by: str | None = None
-
     @property
     def loads(self) -> Commits:
         return Commits(self.folder, "load")
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add `rows`, unless a load with this id has been added before."""
+    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         if self.loads.has(load_id):
-            return
-        partitions = [self.partition_by] if self.partition_by else []
-        if partitions:
-            rows = rows.hint("rebalance", *partitions)
+            return False
         with self.loads.add(load_id) as staging:
-            self._writer(rows).partitionBy(partitions).save(staging.path)
+            self._write(rows, staging, self.partition_by)
+        return True
 
     def append_missing(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose key the table does not hold yet."""
@@ -81,6 +79,14 @@ class AppendTable(_Table):
     def read(self) -> DataFrame:
         return self._read(self.folder) if self.loads.latest() else self._read()
 
+    def read_for(self, load: DataFrame, key: str) -> DataFrame:
+        """As much of the table as a join with `load` on `key` needs."""
+        return narrowed_to(self.read(), load, key) if self.loads.latest() else self._read()
+
+    def without_stored(self, load: DataFrame, key: str) -> DataFrame:
+        """The rows of `load` whose key the table does not hold."""
+        return load.join(self.read_for(load, key), key, "left_anti")
+
     def read_load(self, load: Folder) -> DataFrame:
         return self._read(load)
 
@@ -102,14 +108,15 @@ class SnapshotTable(_Table):
     def versions(self) -> Commits:
         return Commits(self.folder, "version")
 
-    def replace(self, rows: DataFrame, load_id: str | None = None, notes: Any = None) -> None:
+    def replace(self, rows: DataFrame, load_id: str | None = None, notes: Any = None) -> bool:
         """Make `rows` the table, in their order, along with optional JSON notes."""
         if self.versions.has(load_id):
-            return
+            return False
         with self.versions.add(load_id) as staging:
-            self._writer(rows).save(staging.path)
+            self._write(rows, staging, self.partition_by)
             if notes is not None:
                 staging.write_json(NOTES_FILE, notes)
+        return True
 
     def read(self) -> DataFrame:
         latest = self.versions.latest()
@@ -124,8 +131,9 @@ class SnapshotTable(_Table):
 class MergeTable(_Table):
     """A keyed table in which a merge reads and rewrites only the slices that its load touches.
 
-    `slice_by` is an integer expression of the key, such as its week or its id range. Every version
-    notes which version holds the current copy of each slice.
+    `slice_by` is an integer expression of a row, such as its week or its id range. Every version
+    notes which version holds the current copy of each slice. A load is read more than once, so
+    cache one that is costly to compute.
     """
 
     slice_by: Column
@@ -137,43 +145,65 @@ class MergeTable(_Table):
     def merge(
         self,
         load: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        reduce: Callable[[DataFrame], DataFrame],
         load_id: str | None = None,
-    ) -> None:
-        """Replace the touched slices by `combine(their stored rows, load)`."""
-        if self.versions.has(load_id):
-            return
-        slice_no = F.pmod(self.slice_by, F.lit(MAX_SLICES)).cast("int").cast("string")
-        holders = self._holders()
-        with cached(load), self.versions.add(load_id) as staging:
-            touched = {row[0] for row in load.select(slice_no).distinct().collect()}
-            if None in touched:
-                raise ValueError("a row of the load has no key")
-            stored = self._read_slices(holders, sorted(touched & holders.keys()))
-            merged = combine(stored, load).withColumn("slice", slice_no).hint("rebalance", "slice")
-            self._writer(merged, "slice").partitionBy("slice").save(staging.path)
-            kept = {number: holder for number, holder in holders.items() if number not in touched}
-            written = [number for number in touched if staging.contains(f"slice={number}")]
-            staging.write_json(NOTES_FILE, {"kept": kept, "written": written})
+        find_by: str | None = None,
+    ) -> bool:
+        """Replace the touched slices by `reduce` of their rows and the load's together.
 
-    def upsert(self, load: DataFrame, key: Sequence[str], load_id: str | None = None) -> None:
+        If rows with equal keys can lie in different slices, `find_by` names the key, and the
+        slices of the stored rows that share it with the load are touched too.
+        """
+        if self.versions.has(load_id):
+            return False
+        touching = load
+        if find_by and self.versions.latest():
+            stored, keys = narrowed_to(self.read(), load, find_by), load.select(find_by).distinct()
+            touching = load.unionByName(stored.join(keys, find_by, "left_semi"))
+        touched = self._rows_per_slice(touching)
+        self._replace(touched, reduce(self._read_slices(touched).unionByName(load)), load_id)
+        return True
+
+    def upsert(self, load: DataFrame, key: Sequence[str], load_id: str | None = None) -> bool:
         """Insert the load's rows, replacing stored rows that have the same key."""
-
-        def overlay(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return stored.join(fresh, list(key), "left_anti").unionByName(fresh)
-
-        self.merge(load, overlay, load_id)
+        if self.versions.has(load_id):
+            return False
+        touched = self._rows_per_slice(load)
+        replaced = broadcast_if_few(load.select(*key), sum(touched.values()))
+        unchanged = self._read_slices(touched).join(replaced, list(key), "left_anti")
+        self._replace(touched, unchanged.unionByName(load), load_id)
+        return True
 
     def read(self) -> DataFrame:
-        holders = self._holders()
-        return self._read_slices(holders, sorted(holders))
+        return self._read_slices(range(MAX_SLICES))
 
-    def _read_slices(self, holders: dict[str, str], numbers: Sequence[str]) -> DataFrame:
-        return self._read(*(self.folder / holders[n] / f"slice={n}" for n in numbers))
+    @property
+    def _slice_no(self) -> Column:
+        return F.pmod(F.coalesce(self.slice_by, F.lit(0)), F.lit(MAX_SLICES)).cast("int")
+
+    def _rows_per_slice(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._slice_no).count().collect())
+
+    def _read_slices(self, numbers: Collection[int]) -> DataFrame:
+        held = sorted((n, version) for n, version in self._holders().items() if n in numbers)
+        return self._read(*(self.folder / version / f"slice={n}" for n, version in held))
+
+    def _replace(self, touched: Collection[int], rows: DataFrame, load_id: str | None) -> None:
+        rows = rows.withColumn("slice", self._slice_no)
+        if len(touched) > 1:
+            # Otherwise every task would write a small file into every slice.
+            rows = rows.hint("rebalance", "slice")
+        kept = {n: version for n, version in self._holders().items() if n not in touched}
+        with self.versions.add(load_id) as staging:
+            self._write(rows, staging, "slice")
+            written = [n for n in touched if staging.contains(f"slice={n}")]
+            staging.write_json(NOTES_FILE, {"kept": kept, "written": written})
 
-    def _holders(self) -> dict[str, str]:
+    def _holders(self) -> dict[int, str]:
+        """For each slice, the name of the version that holds its current copy."""
         latest = self.versions.latest()
         if latest is None:
             return {}
         notes = latest.read_json(NOTES_FILE)
-        return notes["kept"] | dict.fromkeys(notes["written"], latest.name)
+        kept = {int(n): version for n, version in notes["kept"].items()}
+        return kept | dict.fromkeys(notes["written"], latest.name)

@@ -1,17 +1,27 @@
 """The input tables, read with their declared schemas."""
 
 from itertools import pairwise
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from tickertone.schemas import TABLES
+from tickertone.sources.files import Folder
+from tickertone.sources.stored import AppendTable
 
+_FORMAT_BY_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json", ".orc": "orc"}
 
-def read_as(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """Read the files at `path` (Parquet, ORC, JSON Lines or CSV) as the input table `table`."""
+
+def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a file or folder as the input table `table`.
+
+    It is Parquet, unless the path ends in `.orc`, `.json`, `.jsonl` or `.csv`. A line that does not
+    fit the schema fails the job.
+    """
     schema = StructType.fromDDL(TABLES[table])
+    file_format = _FORMAT_BY_SUFFIX.get(PurePosixPath(path).suffix, "parquet")
     reader = spark.read.schema(schema).format(file_format).option("mode", "FAILFAST")
     if file_format == "csv":
         reader = reader.options(header=True, enforceSchema=False, multiLine=True, escape='"')
@@ -24,11 +34,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_as(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def follow(folder: Folder, table: str) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder as the input table `table`."""
+    return AppendTable(folder, TABLES[table]).read_stream()
+
+
 def split_into_loads(rows: DataFrame, column: str, n_loads: int = 3) -> list[DataFrame]:
     """Divide a table into consecutive loads of similar size by an integer or timestamp column.
 
     Every row lies in exactly one load. Equal values share a load, and nulls go to the first.
     """
+    if n_loads == 1:
+        return [rows]
     is_time = isinstance(rows.schema[column].dataType, TimestampType)
     value = F.col(column)
 

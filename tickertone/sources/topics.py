@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickertone.schemas import POST_MESSAGES
 from tickertone.sources.files import Folder
 from tickertone.sources.stored import AppendTable
+from tickertone.sources.tables import read_as
 
 Start = Literal["latest", "earliest"]
 
@@ -99,3 +100,11 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     if parts.scheme == "kafka":
         return KafkaTopic(spark, parts.netloc, parts.path.strip("/"))
     return FolderTopic(Folder(spark, address))
+
+
+def read_messages(spark: SparkSession, address: str) -> DataFrame:
+    """All messages in a topic, or in any files that hold `post_messages` rows."""
+    topic = open_topic(spark, address)
+    if isinstance(topic, KafkaTopic):
+        return topic.read()
+    return read_as(spark, address, "post_messages")

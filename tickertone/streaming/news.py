@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.jobs.ingest import NewsIngest
+from tickertone.operators.joins import narrowed_to
 from tickertone.plans import news
 from tickertone.sources.files import Folder
 from tickertone.sources.stored import AppendTable
@@ -16,6 +17,14 @@ from tickertone.streaming.runs import Run
 POLLING_INTERVAL = timedelta(seconds=60)
 
 
+def start_polling(
+    sweep: Callable[[], None], checkpoint: Folder, every: timedelta = POLLING_INTERVAL
+) -> StreamingQuery:
+    """Run a sweep at every trigger. One that overruns delays the next instead of overlapping it."""
+    ticks = checkpoint.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return Run(checkpoint, every).start(ticks, lambda tick, load_id: sweep())
+
+
 def start_ingest(
     feed: DataFrame,
     read_bars: Callable[[], DataFrame],
@@ -31,7 +40,7 @@ def start_ingest(
     """
 
     def publish(sweeps: DataFrame, load_id: str) -> None:
-        ingest.run(sweeps, news.in_sweeps_of(read_bars(), sweeps), read_watchlist(), load_id)
+        ingest.run(sweeps, narrowed_to(read_bars(), sweeps, "poll_seq"), read_watchlist(), load_id)
 
     return Run(checkpoint, every).start(feed, publish)
 

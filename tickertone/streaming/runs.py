@@ -14,6 +14,8 @@ from tickertone.functions.times import interval
 from tickertone.sources.files import Folder
 from tickertone.sources.stored import AppendTable
 
+Write = Callable[[DataFrame, str], bool | None]
+
 _POLL_S = 0.2
 
 
@@ -27,19 +29,23 @@ class Run:
     checkpoint: Folder
     every: timedelta | None = None
 
-    def start(
-        self, stream: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, write: Write, mode: str = "append") -> StreamingQuery:
         """Hand each micro-batch to `write`, with a load id that is the same if it is replayed.
 
         The id is tied to this checkpoint, so a fresh start is never taken for a replay.
         """
         stream_id = self.checkpoint.remember("stream.json", lambda: uuid.uuid4().hex[:12])
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
+
+        def take(batch: DataFrame, number: int) -> None:
+            if write(batch, f"{stream_id}-{number}") is False:
+                # The sink has this batch already, but state advances only if it is computed.
+                batch.write.format("noop").mode("append").save()
+
         return (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", (self.checkpoint / "progress").path)
-            .foreachBatch(lambda batch, number: write(batch, f"{stream_id}-{number}"))
+            .foreachBatch(take)
             .trigger(**trigger)
             .start()
         )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.times import interval
-from tickertone.plans import completions, posts, scoring
-from tickertone.plans.completions import Generator
+from tickertone.plans import posts, scoring
+from tickertone.schemas import POST_MESSAGES
 from tickertone.sources.files import Folder
 from tickertone.sources.index import Index
 from tickertone.sources.stored import AppendTable
@@ -20,26 +20,25 @@ from tickertone.streaming.runs import Run
 _CALL_COLUMNS = ("msg_id", "called_at", "elapsed_ms", "status_code")
 
 
-def start_verdict_indexing(
-    messages: DataFrame, add_verdict: Callable[[DataFrame], DataFrame], index: Index, run: Run
+def start_indexing(
+    messages: DataFrame,
+    to_documents: Callable[[DataFrame], DataFrame],
+    index: Index,
+    run: Run,
+    quarantine: Folder | None = None,
 ) -> StreamingQuery:
-    """Index one verdict for each cashtag post.
+    """Score each batch of messages and append the outcome to the index.
 
-    `add_verdict` is `scoring.score` with a live scorer, or `scoring.with_recorded_verdict`.
+    `to_documents` is one of `scoring.live_verdicts`, `scoring.recorded_verdicts` and
+    `completions.live_signals`. Undecodable messages go to `quarantine`, if there is one.
     """
 
     def write(batch: DataFrame, load_id: str) -> None:
-        index.append(scoring.as_index_verdicts(add_verdict(batch)), load_id)
+        if quarantine:
+            AppendTable(quarantine, POST_MESSAGES).append(posts.corrupt_messages(batch), load_id)
+        index.append(to_documents(batch), load_id)
 
-    return run.start(posts.cashtag_posts(messages), write)
-
-
-def start_company_indexing(
-    messages: DataFrame, generator: Generator, index: Index, run: Run
-) -> StreamingQuery:
-    """Prompt the model with each cashtag post and index one signal for each company it rates."""
-    completed = generator.complete_texts(posts.cashtag_posts(messages))
-    return run.start(completions.company_signals(completed), index.append)
+    return run.start(messages, write)
 
 
 @dataclass(frozen=True)

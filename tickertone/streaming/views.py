@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.times import interval, micros, utc_day, week_number
 from tickertone.plans import trends
-from tickertone.plans.dashboard import usable
+from tickertone.plans.dashboard import SIGNAL_COLUMNS, usable
 from tickertone.session import cached
 from tickertone.sources.files import Folder
 from tickertone.sources.stored import AppendTable, MergeTable, SnapshotTable
@@ -28,7 +28,7 @@ class WindowView:
 
     folder: Folder
     length: timedelta = timedelta(hours=1)
-    slide: timedelta | None = None
+    slide: timedelta = timedelta(hours=1)
     lateness: timedelta | None = None
 
     @property
@@ -41,14 +41,11 @@ class WindowView:
         )
 
     def start(self, docs: DataFrame, run: Run) -> StreamingQuery:
-        signals, table = usable(docs), self.table
+        signals = usable(docs)
         if self.lateness is not None:
             signals = signals.withWatermark("event_time", interval(self.lateness))
-        return run.start(
-            trends.windowed(signals, self.length, self.slide),
-            lambda changed, load_id: table.upsert(changed, ["ticker", "window_start"], load_id),
-            mode="update",
-        )
+        windows = trends.windowed(signals, self.length, self.slide)
+        return _start_upserting(windows, self.table, ["ticker", "window_start"], run)
 
 
 @dataclass(frozen=True)
@@ -56,6 +53,7 @@ class LatestBoard:
     """The newest signal of each watched ticker by event time, which a late one never overwrites."""
 
     folder: Folder
+    watchlist: DataFrame
 
     @property
     def table(self) -> MergeTable:
@@ -66,22 +64,27 @@ class LatestBoard:
             slice_by=F.lit(0),
         )
 
-    def start(self, docs: DataFrame, watchlist: DataFrame, run: Run) -> StreamingQuery:
-        table = self.table
+    def start(self, docs: DataFrame, run: Run) -> StreamingQuery:
         reasoning = F.col("llm_reasoning").alias("reasoning")
         newest = F.max(F.struct("event_time", "signal_id", "score", reasoning))
         board = (
             usable(docs)
-            .join(watchlist, "ticker", "left_semi")
+            .join(self.watchlist, "ticker", "left_semi")
             .groupBy("ticker")
             .agg(newest.alias("newest"), F.count("*").alias("n_signals"))
             .select("ticker", "newest.*", "n_signals")
         )
-        return run.start(
-            board,
-            lambda changed, load_id: table.upsert(changed, ["ticker"], load_id),
-            mode="update",
-        )
+        return _start_upserting(board, self.table, ["ticker"], run)
+
+
+def _start_upserting(
+    aggregated: DataFrame, table: MergeTable, key: list[str], run: Run
+) -> StreamingQuery:
+    def upsert(changed: DataFrame, load_id: str) -> bool:
+        with cached(changed):
+            return table.upsert(changed, key, load_id)
+
+    return run.start(aggregated, upsert, mode="update")
 
 
 @dataclass(frozen=True)
@@ -112,7 +115,7 @@ class SpikeAlerts:
         return SnapshotTable(self.folder / "carried", _SIGNAL)
 
     def start(self, docs: DataFrame, run: Run) -> StreamingQuery:
-        return run.start(usable(docs).select(*trends.SIGNAL_COLUMNS), self._take)
+        return run.start(usable(docs).select(*SIGNAL_COLUMNS), self._take)
 
     def finish(self) -> None:
         """Judge the signals that are still held back, once the input has ended."""
