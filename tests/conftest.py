@@ -7,11 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_tables
 from tickertone.session import build_session
 from tickertone.sources.files import Folder
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -34,8 +33,11 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root: Path) -> str:
-    return str(data_root / "sf0.01")
+def data_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The middle-sized sample tables, mixed with awkward rows."""
+    mixed = tmp_path_factory.mktemp("tables")
+    write_tables(mixed, data_root / "sf0.01")
+    return str(mixed)
 
 
 @pytest.fixture

@@ -1,27 +1,76 @@
 """Helpers for building inputs and comparing results."""
 
+import json
 import math
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tickertone.functions.chat import HEADER
 from tickertone.schemas import TABLES
+from tickertone.sources.files import Folder
+from tickertone.sources.jsonl import current_files
 
 START = datetime(2024, 10, 1, tzinfo=UTC)
 
+# Keeps a small table in many partitions, as a large one would be.
+MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def at(**offset: float) -> datetime:
     """An instant relative to midnight of 1 October 2024, UTC."""
     return START + timedelta(**offset)
 
 
-def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
+def frame(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
     """A DataFrame of tuples or dicts. `schema` is DDL or the name of an input table."""
-    return spark.createDataFrame(rows, TABLES.get(schema, schema))
+    struct = StructType.fromDDL(TABLES.get(schema, schema))
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def message(msg_id: int, text: str, time: datetime = START) -> tuple:
+    """A `post_messages` row."""
+    return msg_id, time, json.dumps({"timestamp": int(time.timestamp()), "text": text}).encode()
+
+
+def sighting(uuid: str | None, poll_seq: int, ticker: str = "AAA", **more) -> dict:
+    """A `news_feed` row; sweeps are an hour apart."""
+    fetch = {"poll_seq": poll_seq, "ticker": ticker, "fetched_at": at(hours=poll_seq)}
+    return {**fetch, "uuid": uuid, "item_pos": 0, **more}
+
+
+def document(signal_id: int, score: float = 0.0, **more) -> dict:
+    """A `signal_docs` row."""
+    post = {"post_no": signal_id, "event_time": START, "indexed_at": START, "text": ""}
+    return {**post, "signal_id": signal_id, "llm_ticker": "AAA", "sentiment_score": score, **more}
+
+
+def header_example(text: str, sentiment: float) -> str:
+    """A line of an example file, with made-up chat turns in the header dialect."""
+    chat = f'{text}{HEADER.end_marker}{HEADER.opener}{{"sentiment":{sentiment}}}{HEADER.end_marker}'
+    return json.dumps({"origin": "test", "text": chat})
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], kind: str, inputs: Iterable
+) -> list:
+    """The results of a column function for inputs of one type, in their order."""
+    rows = frame(spark, f"place int, value {kind}", enumerate(inputs))
+    return [row[1] for row in sorted(rows.select("place", function(rows["value"])).collect())]
+
+
+def lines_in(dataset: Folder) -> list[str]:
+    """The lines of a JSON Lines dataset, read as a program without Spark would read them."""
+    files = sorted(Path(current_files(dataset).path).rglob("part-*"))
+    return [line.decode() for file in files for line in file.read_bytes().splitlines()]
 
 
 def values(rows: DataFrame, *columns: str) -> list[tuple]:

@@ -1,14 +1,51 @@
 """Every ready-made query against the SQL statement beside it."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, settings
 from tickertone.queries import catalog
+from tickertone.schemas import TABLES
 
-STATED_IN_SQL = {name: query for name, query in catalog().items() if query.sql}
+QUERIES = catalog()
+STATED_IN_SQL = [name for name, query in QUERIES.items() if query.sql]
 
+UNUSUAL_SESSION = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.sql.shuffle.partitions": "3",
+}
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_equals_its_sql_on_the_sample_tables(spark, data_dir, name):
-    query = STATED_IN_SQL[name]
+
+def assert_equals_its_sql(spark, name: str, data_dir: str) -> None:
+    query = QUERIES[name]
     assert_same_table(query.run(spark, data_dir).toArrow(), run_sql(data_dir, query.sql))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(data_root, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        schema = pq.read_schema(data_root / "sf0.001" / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_equals_its_sql(spark, data_dir, name):
+    assert_equals_its_sql(spark, name, data_dir)
+
+
+@pytest.mark.thorough
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_session_settings_do_not_change_the_result(spark, data_dir, name):
+    with settings(spark, UNUSUAL_SESSION):
+        assert_equals_its_sql(spark, name, data_dir)
+
+
+@pytest.mark.thorough
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+    assert QUERIES[name].run(spark, empty_dir).collect() == []

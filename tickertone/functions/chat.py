@@ -78,7 +78,8 @@ def teacher_messages(text: Column | str, instruction: Column) -> Column:
 
 
 def has_think_block(completion: Column | str) -> Column:
-    return F.regexp_like(completion, F.lit(THINK_BLOCK))
+    """Whether the first think tag is ever closed."""
+    return F.regexp_like(completion, F.lit(rf"(?s)\A(?>.*?{THINK_START}).*?{THINK_END}"))
 
 
 def first_thought(completion: Column | str) -> Column:
@@ -88,4 +89,7 @@ def first_thought(completion: Column | str) -> Column:
 
 def without_thoughts(completion: Column | str) -> Column:
     """The stripped remainder once all closed think blocks are gone."""
-    return strip(F.regexp_replace(completion, THINK_BLOCK, ""))
+    # The second branch passes over everything after an unclosed tag at once. Without it, a model
+    # that is stuck repeating the tag would cost quadratic time.
+    block_or_unclosed = f"(?s){THINK_START}(?:.*?{THINK_END}|(?<=({THINK_START}))(.*))"
+    return strip(F.regexp_replace(completion, block_or_unclosed, "$1$2"))

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickertone.functions.numbers import finite
+from tickertone.functions.numbers import finite, two_decimals
 from tickertone.functions.text import before_marker
 
 # The layout of a headline post: `$TICKER - title | Current Market Context: Up 1.25% today`.
@@ -29,8 +29,7 @@ def percent_change(first: Column, last: Column) -> Column:
 def trend_label(change_pct: Column | str) -> Column:
     """`Up 1.25% today`, `Down 0.40% today`, or `Trend unavailable` without a finite change."""
     change = finite(change_pct)
-    # Unlike format_string and bround, format_number rounds the exact binary value.
-    size = F.call_function("format_number", F.abs(change), F.lit("0.00"))
+    size = two_decimals(F.abs(change))
     direction = F.when(change >= 0, "Up ").otherwise("Down ")
     return F.coalesce(F.concat(direction, size, F.lit("% today")), F.lit(NO_TREND))
 

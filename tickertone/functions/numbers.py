@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_DIGITS = 309
+
 
 def floor_to(value: Column, step: int) -> Column:
     """The greatest multiple of `step` that is not above an integer value."""
@@ -20,3 +22,30 @@ def finite(value: Column | str) -> Column:
     value = F.col(value) if isinstance(value, str) else value
     # Spark orders NaN above infinity, so one comparison excludes both.
     return F.when(F.abs(value) < float("inf"), value)
+
+
+def two_decimals(magnitude: Column) -> Column:
+    """A non-negative double as text with two decimals, its exact value rounded half to even.
+
+    Unlike format_string and bround, format_number rounds the exact binary value, but it stops at
+    17 digits. It is therefore given only the fraction.
+    """
+    whole = F.floor(magnitude)
+    fraction = F.call_function("format_number", magnitude - whole, F.lit("0.00"))
+    ordinary = (whole + fraction.cast("decimal(3,2)")).cast("string")
+    huge = F.concat(_all_digits(magnitude), F.lit(".00"))
+    return F.when(magnitude >= 2.0**62, huge).otherwise(ordinary)
+
+
+def _all_digits(huge: Column) -> Column:
+    """A double beyond 64 bits in full: halved until it fits, then doubled digit by digit."""
+
+    def doubled(digits: Column, _: Column) -> Column:
+        carries = F.transform(F.slice(digits, 2, _MAX_DIGITS), lambda d: (d >= 5).cast("int"))
+        return F.zip_with(digits, carries, lambda d, carry: d * 2 % 10 + F.zeroifnull(carry))
+
+    halvings = F.log2(huge).cast("int") - 60
+    start = F.lpad((huge / F.pow(2.0, halvings)).cast("long").cast("string"), _MAX_DIGITS, "0")
+    steps = F.sequence(F.lit(1), halvings)
+    digits = F.aggregate(steps, F.split(start, "").cast("array<int>"), doubled)
+    return F.ltrim(F.array_join(digits.cast("array<string>"), ""), F.lit("0"))

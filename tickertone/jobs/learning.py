@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.models.linear import DirectionForecaster, SentimentClassifier, StudentScorer
+from tickertone.models.linear import LABELS, DirectionForecaster, SentimentClassifier, StudentScorer
 from tickertone.plans import distillation, market
 from tickertone.plans.distillation import in_split
 from tickertone.plans.evaluation import TOLERANCE
@@ -18,8 +18,6 @@ from tickertone.sources.stored import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
-LABELS = (0, 1, 2)
-
 _RATED_TEXT = "text_id bigint, text string, target double"
 _JUDGED_TEXT = f"{_RATED_TEXT}, predicted double, mined boolean"
 

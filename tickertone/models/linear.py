@@ -3,6 +3,8 @@
 Predictions are rounded, which hides the order in which tasks happened to add up gradients.
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -10,6 +12,7 @@ from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +22,11 @@ from tickertone.session import checkpoint
 from tickertone.sources.commits import Commits
 from tickertone.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
+# Bearish, bullish and neutral.
+LABELS = (0, 1, 2)
+
 N_TEXT_FEATURES = 1 << 15
 MAX_ITERATIONS = 20
 DECIMALS = 6
@@ -65,12 +73,17 @@ class _LinearModel:
         return cls(cls.model_class.load(latest.path))
 
 
-def _training_set(featured: DataFrame, label: str) -> DataFrame:
-    """Features and labels, computed once for the many passes of training."""
+def _training_set(featured: DataFrame, label: str, neutral: Sequence[float]) -> DataFrame:
+    """Features and labels, computed once for the many passes of training.
+
+    Without any rows, the `neutral` labels on blank features give a model that has no opinion.
+    """
     rows = checkpoint(featured.select("features", F.col(label).cast("double").alias("label")))
-    if rows.isEmpty():
-        raise ValueError("there is nothing to train on")
-    return rows
+    if not rows.isEmpty():
+        return rows
+    logger.warning("no row has a %s to learn from, so all predictions will be neutral", label)
+    blank = Vectors.sparse(rows.schema["features"].metadata["ml_attr"]["num_attrs"], {})
+    return rows.sparkSession.createDataFrame([(blank, float(n)) for n in neutral], rows.schema)
 
 
 class StudentScorer(_LinearModel):
@@ -81,7 +94,7 @@ class StudentScorer(_LinearModel):
     @classmethod
     def train(cls, texts: DataFrame) -> Self:
         learner = LinearRegression(solver="l-bfgs", regParam=0.02, maxIter=MAX_ITERATIONS)
-        return cls(learner.fit(_training_set(with_text_features(texts), "target")))
+        return cls(learner.fit(_training_set(with_text_features(texts), "target", [0])))
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `predicted`."""
@@ -98,14 +111,15 @@ class SentimentClassifier(_LinearModel):
     @classmethod
     def train(cls, texts: DataFrame) -> Self:
         learner = LogisticRegression(family="multinomial", regParam=0.02, maxIter=MAX_ITERATIONS)
-        return cls(learner.fit(_training_set(with_text_features(texts), "human_label")))
+        return cls(learner.fit(_training_set(with_text_features(texts), "human_label", LABELS)))
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `predicted_label`, and its probability as `confidence`."""
+        probability = F.round(F.array_max(vector_to_array(F.col("probability"))), DECIMALS)
         return self.model.transform(with_text_features(texts)).select(
             *texts.columns,
             F.col("prediction").cast("int").alias("predicted_label", metadata={}),
-            F.round(F.array_max(vector_to_array(F.col("probability"))), 9).alias("confidence"),
+            F.greatest(probability, F.lit(1 / len(LABELS))).alias("confidence"),
         )
 
 
@@ -117,7 +131,7 @@ class DirectionForecaster(_LinearModel):
     @classmethod
     def train(cls, cases: DataFrame) -> Self:
         learner = LogisticRegression(family="binomial", regParam=0.05, maxIter=MAX_ITERATIONS)
-        return cls(learner.fit(_training_set(_with_price_features(cases), "went_up")))
+        return cls(learner.fit(_training_set(_with_price_features(cases), "went_up", [0, 1])))
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add `prob_up`."""
