@@ -1,9 +1,10 @@
 """Helpers for building inputs and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Callable, Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -118,10 +119,16 @@ def settings(spark: SparkSession, changes: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was run."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return plan_of(rows, "simple").partition("== Initial Plan ==")[0]
 
 
 def _in_utc(table: pa.Table) -> pa.Table:
