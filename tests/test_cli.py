@@ -108,3 +108,14 @@ def test_hard_negatives_move_into_the_next_training_file(run, folder, tmp_path):
         assert run(f"reinject {inputs} --output ~/next") == {"moved": 1}
     assert lines_in(folder / "next" / "train") == [old, old, hard]
     assert lines_in(folder / "next" / "valid") == [easy]
+
+
+def test_a_trained_student_scores_the_stream(run, table, data_root):
+    sample = data_root / "sf0.01"
+    inputs = f"--corpus {sample}/corpus_texts.parquet --replies {sample}/teacher_replies.parquet"
+    assert run(f"train-student {inputs} --model-folder ~/student")["valid_mean_abs_error"] < 0.5
+    table("post_messages", [message(1, "$AAA beats, strong"), message(2, "$AAA misses, weak")])
+    stream = "--topic ~/post_messages --index ~/index --checkpoint ~/c --start earliest --every 0"
+    run(f"stream-index {stream} --backend student --model-folder ~/student")
+    (_, bullish), (_, bearish) = values(table("index"), "msg_id", "sentiment_score")
+    assert bullish > 0 > bearish

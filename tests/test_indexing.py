@@ -34,6 +34,26 @@ def test_scoring_again_pays_for_and_indexes_only_new_messages(spark, folder, tmp
     assert values(quarantined, "msg_id", "payload") == [(3, b"\xff broken")]
 
 
+def test_a_scorer_may_answer_with_a_signal_a_list_or_an_envelope(spark):
+    signal = {"ticker": "AAA", "sentiment": 1, "reasoning": "r"}
+    answers = {
+        "$ONE": signal,
+        "$LIST": [signal, {}],
+        "$WRAP": {"chain_of_thought": "c", "signals": [signal]},
+        "$BAD": {"signals": [], "error": "the model wrote no JSON"},
+    }
+    messages = frame(spark, "post_messages", [message(*m) for m in enumerate([*answers, "$DOWN"])])
+    found = scoring.live_service_signals(messages, lambda text: answers[text])
+    assert values(found, "msg_id", "signal_pos", "status") == [
+        (0, 0, "ok"),
+        (1, 0, "ok"),
+        (1, 1, "defaulted"),
+        (2, 0, "ok"),
+        (3, -1, "format_error"),
+        (4, -1, "backend_error"),
+    ]
+
+
 def test_copies_of_a_text_share_one_call(spark, tmp_path):
     scorer = Spy(WordListScorer(), tmp_path)
     rows = [message(n, "$AAA wins") for n in range(50)] + [message(50, "$AAA WINS")]

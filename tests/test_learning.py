@@ -8,7 +8,7 @@ from tests.support import frame, lines_in, values
 from tickertone.jobs import learning
 from tickertone.models.linear import StudentScorer
 from tickertone.plans.distillation import with_teacher_target
-from tickertone.queries import distillation, market
+from tickertone.queries import distillation, market, posts, scoring
 from tickertone.sources.tables import read_table
 
 
@@ -69,6 +69,16 @@ def test_mined_texts_leave_validation_and_a_stopped_loop_resumes(
     assert len(lines_in(folder / "cycle-1" / "hard_negatives")) == n_mined > 0
 
 
+def test_the_student_agrees_with_the_service_on_posts_it_never_saw(spark, data_root):
+    sample = str(data_root / "sf0.01")
+    scored = scoring.score_topic_with_student(spark, sample)
+    tagged = posts.filter_cashtag_posts(spark, sample)
+    assert values(scored, "msg_id", "llm_ticker") == values(tagged, "msg_id", "ticker")
+    served = scoring.explode_service_signals(spark, sample)
+    both = scored.join(served.where("status = 'ok' AND signal_pos = 0"), "msg_id")
+    assert both.corr("sentiment_score", "sentiment") > 0.5
+
+
 def test_the_classifier_beats_the_most_frequent_label(spark, data_root):
     sample = str(data_root / "sf0.01")
     training = read_table(spark, sample, "corpus_texts").where("split_name = 'train'")

@@ -1,5 +1,6 @@
 """Ordered scans, timelines and joins against brute force, with one key holding most rows."""
 
+from collections import Counter
 from itertools import accumulate
 from random import Random
 
@@ -88,8 +89,8 @@ def test_trailing_totals_cover_exactly_the_span(spark, span):
         return len(inside), sum(inside)
 
     asked = sorted({(key, at) for id_, key, at, _ in rows if id_ > 0})
-    marked = frame(spark, POINT, rows).withColumn("asked", F.col("id") > 0)
-    assert values(trailing_totals(marked, "key", span)) == [(*p, *totals(*p)) for p in asked]
+    marked = frame(spark, POINT, rows).withColumn("salt", F.when(F.col("id") > 0, 4))
+    assert values(trailing_totals(marked, "key", span)) == [(*p, *totals(*p), 4) for p in asked]
 
 
 def test_picking_a_row_keeps_its_nulls(spark):
@@ -123,6 +124,20 @@ def test_a_summary_join_splits_a_hot_key(spark):
         assert "skew=true" in final_plan(joined.agg(F.sum(F.col("id") * F.col("count"))))
 
 
+def test_joining_back_divides_a_hot_group_without_adaptive_help(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id < 20000, 0, id) AS key")
+    summary = rows.groupBy("key").agg(
+        F.count("*").alias("n"), F.bit_or(joins.salt_bit("id")).alias("salts")
+    )
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unaided):
+        joined = joins.join_back(rows, summary, ["key"], "id")
+        ids, sizes, tasks = zip(*values(joined.select("id", "n", F.spark_partition_id())))
+    assert ids == tuple(range(30_000))
+    assert sizes == (20_000,) * 20_000 + (1,) * 10_000
+    assert max(Counter(tasks).values()) < 7500
+
+
 def test_the_bloom_filter_never_misses_and_rarely_errs(spark):
     n_words = bloom.words_needed(20_000)
     words = bloom.build_filter(spark.range(20_000), "id", n_words)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import MANY_RANGES, at, frame, lines_in, settings, values
 from tickertone.sources import jsonl
-from tickertone.sources.stored import AppendTable, MergeTable, SnapshotTable
+from tickertone.sources.stored import AppendTable, MergeTable, SnapshotTable, inventory
 from tickertone.sources.tables import read_as, split_into_loads
 
 ROW = "id bigint, name string"
@@ -66,6 +66,15 @@ def test_a_merge_rewrites_only_the_slices_it_touches(spark, folder):
     assert {Path(file).parent.name for file in untouched} == {"slice=0"}
 
 
+def test_the_inventory_spares_every_version_that_holds_a_current_slice(spark, folder):
+    table = MergeTable(folder, ROW, slice_by=F.col("id"))
+    for load_id, row in [("a", (1, "kept")), ("b", (2, "old")), ("c", (2, "new"))]:
+        table.upsert(frame(spark, ROW, [row]), ["id"], load_id)
+    current, superseded = inventory(folder)
+    assert values(spark.read.parquet(*(part.path for part in current))) == values(table.read())
+    assert [version.name for version in superseded] == ["version=000000001_b"]
+
+
 def test_a_merge_finds_a_key_in_another_slice(spark, folder):
     def lowest_id(rows):
         return rows.groupBy("name").agg(F.min("id").alias("id"))

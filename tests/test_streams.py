@@ -80,10 +80,16 @@ def test_ids_survive_a_crash_and_expire_after_the_horizon(folder):
 def test_spike_alerts_equal_the_batch_rule_on_shuffled_arrivals(spark, folder):
     random = Random(2)
     docs = [
-        document(n, random.randint(-8, 8) / 8, event_time=at(minutes=n // 3), llm_ticker=ticker)
-        for n, ticker in enumerate(random.choices(["HOT", "HOT", "HOT", "RARE"], k=240))
+        document(
+            number,
+            random.randint(-8, 8) / 8,
+            llm_ticker=random.choice(["HOT", "HOT", "HOT", "RARE"]),
+            event_time=at(days=9000) if number == 0 else at(minutes=number // 3),
+            indexed_at=at(minutes=number // 3 + random.uniform(0, 10)),
+        )
+        for number in range(240)
     ]
-    arrivals = sorted(docs, key=lambda doc: doc["event_time"].timestamp() + random.uniform(0, 600))
+    arrivals = sorted(docs, key=lambda doc: doc["indexed_at"])
     loads = arrivals[:100], arrivals[100:104], [*arrivals[104:], document(999, 1.0)]
     watch = SpikeAlerts(folder / "watch")
     play(folder, SIGNAL_DOCS, watch.start, *loads, crash_first=True)

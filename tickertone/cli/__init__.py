@@ -20,6 +20,7 @@ from tickertone.session import PACKAGE, build_session
 
 COMMANDS = (
     reports.query,
+    reports.files,
     signals.poll,
     signals.ingest,
     signals.stream_ingest,

@@ -2,6 +2,7 @@
 
 HELP = {
     "augment": "suggest a competitor from the corpus for each one-company text",
+    "backend": "what scores the posts",
     "calls": "folder in which service_responses files arrive",
     "checkpoint": "folder in which the stream keeps its progress",
     "conf": "a Spark or spark.tickertone setting; may be repeated",
@@ -23,7 +24,7 @@ HELP = {
     "load_id": "names the load; one that has been merged before is skipped",
     "max_tokens": "the token limit of an answer or of a packed block",
     "messages": "the post_messages table, or a topic",
-    "model_folder": "folder in which the trained model is saved",
+    "model_folder": "folder of the small trained scorer",
     "name": "the query to run",
     "news_fetcher": "module:attribute of a function from a ticker to its articles",
     "outbox": "folder that records the articles published so far",

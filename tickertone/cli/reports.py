@@ -1,8 +1,10 @@
-"""The command that runs a ready-made query."""
+"""The commands that only look at data."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.queries import catalog
+from tickertone.sources.files import Folder
+from tickertone.sources.stored import inventory
 
 
 def query(
@@ -18,6 +20,12 @@ def query(
     deliver(queries[name].run(spark, data), output)
 
 
+def files(spark: SparkSession, table: str) -> dict[str, list[str]]:
+    """List the folders that make up a versioned table now, and those that can be deleted."""
+    current, superseded = inventory(Folder(spark, table))
+    return {"current": [f.path for f in current], "superseded": [f.path for f in superseded]}
+
+
 def query_list() -> str:
     lines = (f"  {name}\n      {entry.purpose}" for name, entry in catalog().items())
     return "\n".join(["queries:", *lines])

@@ -11,6 +11,7 @@ from tickertone.cli.reports import deliver
 from tickertone.functions.chat import STUDENT_INSTRUCTION
 from tickertone.jobs import signals, upkeep
 from tickertone.jobs.ingest import NewsIngest, poll_next_sweep
+from tickertone.models.linear import StudentScorer
 from tickertone.models.settings import configured_backend
 from tickertone.plans import completions, scoring
 from tickertone.plans.completions import Generator
@@ -94,24 +95,34 @@ def stream_index(
     topic: str,
     index: str,
     checkpoint: str,
+    backend: Literal["scorer", "model", "student"] = "scorer",
     start: Start = "latest",
     every: float = TRIGGER_S,
     quarantine: str | None = None,
     per_company: bool = False,
     instruction: str = STUDENT_INSTRUCTION,
+    model_folder: str | None = None,
 ) -> None:
     """Score the cashtag posts of a topic as they arrive, and append to the signal index.
 
-    Verdicts come from spark.tickertone.scorer, or with --per-company from spark.tickertone.model.
+    scorer:  spark.tickertone.scorer gives one verdict per post, or with --per-company a list.
+    model:   spark.tickertone.model is prompted, and each company that it rates is indexed.
+    student: the small scorer that train-student saved in --model-folder gives one verdict per post.
     """
-    if per_company:
+    layout = COMPANY_SIGNALS if per_company or backend == "model" else POST_VERDICTS
+    if backend == "scorer":
+        scorer = configured_backend(spark, "scorer")
+        plan = scoring.live_service_signals if per_company else scoring.live_verdicts
+        to_documents = partial(plan, scorer=scorer.call, policy=scorer.policy)
+    elif backend == "model":
         generator = Generator.of(configured_backend(spark, "model"), instruction=instruction)
         to_documents = partial(completions.live_signals, generator=generator)
+    elif model_folder and not per_company:
+        student = StudentScorer.load(Folder(spark, model_folder))
+        to_documents = partial(scoring.student_verdicts, student=student)
     else:
-        scorer = configured_backend(spark, "scorer")
-        to_documents = partial(scoring.live_verdicts, scorer=scorer.call, policy=scorer.policy)
-    target = open_index(spark, index, COMPANY_SIGNALS if per_company else POST_VERDICTS)
-    run = _run(spark, checkpoint, every)
+        raise SystemExit("the student needs --model-folder and cannot score --per-company")
+    run, target = _run(spark, checkpoint, every), open_index(spark, index, layout)
     messages = open_topic(spark, topic).subscribe(run.checkpoint, start)
     set_aside = Folder(spark, quarantine) if quarantine else None
     run_until_signalled(start_indexing(messages, to_documents, target, run, set_aside))

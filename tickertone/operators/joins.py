@@ -1,8 +1,8 @@
-"""Joins that spare a large table its shuffle where the other side is counted and found small."""
+"""Joins for large tables: broadcasts behind a count, and shuffles that divide a hot key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.session import checkpoint
@@ -10,6 +10,9 @@ from tickertone.session import checkpoint
 # Only keys and a few numbers are ever broadcast, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# One for each bit of a long.
+_N_SALTS = 64
+
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark `rows` for broadcast if their counted number allows it. More are shuffled as usual."""
@@ -30,14 +33,33 @@ def join_lookup(
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Give every row its key's aggregate, also when one key holds most of the rows.
+    """Join an aggregate in a way that lets adaptive execution split a hot key of `rows`.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    It splits a skewed join only if both sides come straight from a shuffle.
     An aggregate is already partitioned by its key and would get none, so it is rebalanced first.
     """
     return rows.join(summary.hint("rebalance"), list(key), how)
 
 
+def salt_bit(row_id: str) -> Column:
+    """A number in which only the bit of the row's salt is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), _salt(row_id))
+
+
+def join_back(rows: DataFrame, summary: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """Give each row the aggregate of its own group, with a hot group divided among many tasks.
+
+    `summary` has a column `salts`, the `bit_or` of its group's `salt_bit(row_id)`. A summary row is
+    copied once for each salt that occurs, so small groups cost nothing extra.
+    """
+    copies = (
+        summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_N_SALTS - 1))))
+        .where(F.getbit("salts", "_salt") == 1)
+        .drop("salts")
+    )
+    return rows.withColumn("_salt", _salt(row_id)).join(copies, [*key, "_salt"]).drop("_salt")
+
+
 def narrowed_to(history: DataFrame, load: DataFrame, key: str) -> DataFrame:
     """A part of `history` that holds every row sharing its `key` with a row of `load`.
 
@@ -49,3 +71,8 @@ def narrowed_to(history: DataFrame, load: DataFrame, key: str) -> DataFrame:
     if n_rows > MAX_BROADCAST_ROWS:
         return in_range
     return in_range.join(F.broadcast(load.select(key).dropna()), key, "left_semi")
+
+
+def _salt(row_id: str) -> Column:
+    # pmod counts as nullable, and the null check would keep the two sides from sharing a shuffle.
+    return F.xxhash64(row_id).bitwiseAND(_N_SALTS - 1).cast("int")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.numbers import floor_div
 from tickertone.session import checkpoint
 
-SEGMENT_ROWS = 65_536
+SEGMENT_ROWS = 8192
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _ROW_MASK = (1 << 33) - 1

@@ -48,19 +48,23 @@ def as_of_join(rows: DataFrame, facts: DataFrame, key: str, stretch: int) -> Dat
 
 
 def trailing_totals(points: DataFrame, key: str, span: int) -> DataFrame:
-    """The count `n` and sum `total` of a trailing span, for each `key` and `at` that is `asked`.
+    """The count `n` and sum `total` of a trailing span, ready for `join_back` on `key` and `at`.
 
+    A point asks for the totals at its time by having a `salt`; others only add their value.
     The span holds the key's non-null `value`s with a time in `(at - span, at]`. Time is cut into
     stretches as long as the span, so that every span is the end of one stretch plus the start of
     the next. Two running sums give these, which keeps the work linear however full a span is.
     """
     instants = points.groupBy(key, "at").agg(
-        F.count("value").alias("n"), F.sum("value").alias("total"), F.max("asked").alias("asked")
+        F.count("value").alias("n"), F.sum("value").alias("total"), F.bit_or("salt").alias("salts")
     )
     own, offset = F.col("_own"), F.col("_offset")
     start = floor_to(F.col("at"), span)
-    placed = instants.withColumn("_own", F.explode(F.lit([True, False]))).withColumns(
-        {"_stretch": F.when(own, start).otherwise(start + span), "_offset": F.col("at") - start}
+    placed = (
+        instants.withColumn("_own", F.explode(F.lit([True, False])))
+        .where(own | (F.col("n") > 0))
+        .withColumn("_stretch", F.when(own, start).otherwise(start + span))
+        .withColumn("_offset", F.col("at") - start)
     )
     stretch = Window.partitionBy(key, "_stretch")
     up_to_offset = stretch.orderBy(offset).rangeBetween(Window.unboundedPreceding, 0)
@@ -73,6 +77,6 @@ def trailing_totals(points: DataFrame, key: str, span: int) -> DataFrame:
 
     return (
         placed.withColumns({"n": over_span("n"), "total": over_span("total")})
-        .where(own & F.col("asked"))
-        .select(key, "at", "n", "total")
+        .where(own & F.isnotnull("salts"))
+        .select(key, "at", "n", "total", "salts")
     )

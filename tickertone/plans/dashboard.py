@@ -17,6 +17,7 @@ from tickertone.functions.text import WORD
 from tickertone.functions.times import micros, utc_day
 from tickertone.functions.verdicts import names_no_company
 from tickertone.operators.ordering import with_running_max
+from tickertone.operators.parsing import with_evaluated
 from tickertone.operators.reduce import union_all
 from tickertone.plans import news
 
@@ -26,6 +27,8 @@ UNKNOWN_SOURCE = "unknown"
 # 2^14 registers give a distinct count within about 0.8%, in at most 16 KB.
 SKETCH_PRECISION = 14
 
+_WHOLE = "(?<![a-z]){}(?![a-z])"
+
 
 def usable(docs: DataFrame) -> DataFrame:
     """The documents that hold a real, timed verdict, with its `ticker` and `score`.
@@ -141,19 +144,22 @@ class Search:
 
 def search(signals: DataFrame, query: Search) -> DataFrame:
     """The matching signals, with how often the wanted words occur in each."""
-    content = F.lower(F.concat_ws(" ", "text", "llm_reasoning"))
+    content = F.col("content")
 
-    def whole_words(words: Sequence[str]) -> str:
-        return f"(?<![a-z])(?:{'|'.join(words).lower()})(?![a-z])"
+    def occurrences(words: Sequence[str]) -> Column:
+        # Most rows are ruled out by the plain substring test, which is much the cheaper.
+        counts = (
+            F.when(content.contains(word), F.regexp_count(content, F.lit(_WHOLE.format(word))))
+            for word in sorted({word.lower() for word in words})
+        )
+        return sum((count.otherwise(0) for count in counts), F.lit(0))
 
     found = signals.where(F.col("score").between(query.min_score, query.max_score))
-    n_hits = F.lit(0)
+    found = with_evaluated(found, "content", F.lower(F.concat_ws(" ", "text", "llm_reasoning")))
+    found = with_evaluated(found, "n_hits", occurrences(query.any_of))
     if query.any_of:
-        found = found.where(content.rlike(whole_words(query.any_of)))
-        n_hits = F.regexp_count(content, F.lit(whole_words(query.any_of)))
-    if query.none_of:
-        found = found.where(~content.rlike(whole_words(query.none_of)))
-    return found.select(*SIGNAL_COLUMNS, n_hits.alias("n_hits"), "text")
+        found = found.where(F.col("n_hits") > 0)
+    return found.where(occurrences(query.none_of) == 0).select(*SIGNAL_COLUMNS, "n_hits", "text")
 
 
 def coverage(

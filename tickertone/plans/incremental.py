@@ -51,7 +51,7 @@ def surviving_writes(docs: DataFrame) -> DataFrame:
     )
     per_ticker = docs.groupBy(*write, "llm_ticker").agg(F.max("signal_id").alias("signal_id"))
     survivors = join_summary(per_ticker, chosen, write, "left_semi")
-    return docs.dropDuplicates(["signal_id"]).join(survivors, "signal_id", "left_semi")
+    return docs.join(survivors, "signal_id", "left_semi").dropDuplicates(["signal_id"])
 
 
 def daily_contributions(signals: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tickertone.functions.market import (
 )
 from tickertone.functions.times import micros
 from tickertone.functions.verdicts import FAILURE_REASONING
-from tickertone.operators.joins import join_summary
+from tickertone.operators.joins import join_back, salt_bit
 from tickertone.operators.reduce import union_all
 from tickertone.operators.timeline import as_of_join, trailing_totals
 from tickertone.plans import prices, trends
@@ -158,17 +158,18 @@ def around_news(
     ends = F.explode(F.array(at, at + span_us))
     points = union_all(
         signals.selectExpr("ticker", "unix_micros(event_time) AS at", "score AS value"),
-        articles.select("ticker", ends.alias("at"), F.lit(True).alias("asked")),
+        articles.select("ticker", ends.alias("at"), salt_bit("uuid").alias("salt")),
     )
     # A span lies before the articles picked up at its end, and after those at its start.
     sides = F.posexplode(F.array(at, at - span_us)).alias("side", "at")
-    spans = trailing_totals(points, "ticker", span_us).select("ticker", sides, "n", "total")
+    totals = trailing_totals(points, "ticker", span_us)
+    spans = totals.select("ticker", sides, "n", "total", "salts")
     figures = [
         F.max(F.when(F.col("side") == number, value)).alias(f"{figure}_{side}")
         for figure, value in [("n", n), ("mean", F.try_divide("total", n))]
         for number, side in enumerate(["before", "after"])
     ]
-    surroundings = spans.groupBy("ticker", "at").agg(*figures)
-    return join_summary(articles, surroundings, ["ticker", "at"]).select(
+    surroundings = spans.groupBy("ticker", "at").agg(*figures, F.bit_or("salts").alias("salts"))
+    return join_back(articles, surroundings, ["ticker", "at"], "uuid").select(
         "uuid", "ticker", "fetched_at", "n_before", "n_after", "mean_before", "mean_after"
     )

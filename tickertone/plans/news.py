@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.market import headline_text, trend_label
 from tickertone.functions.numbers import floor_div, floor_to
 from tickertone.functions.times import micros, utc_day
-from tickertone.operators.joins import join_lookup, join_summary, narrowed_to
+from tickertone.operators.joins import join_back, join_lookup, join_summary, narrowed_to, salt_bit
 from tickertone.operators.ordering import with_position
 from tickertone.operators.reduce import first_row, union_all
 from tickertone.plans import prices
@@ -91,8 +91,10 @@ def with_known_price_change(feed: DataFrame, bars: DataFrame) -> DataFrame:
 def colliding_post_ids(feed: DataFrame) -> DataFrame:
     """The articles whose shortened id is also that of another article."""
     articles = identified(feed).select("uuid").distinct().select("uuid", _post_id())
-    sharing = articles.groupBy("post_id").agg(F.count("*").alias("n_articles"))
-    collisions = join_summary(articles, sharing.where(F.col("n_articles") > 1), ["post_id"])
+    sharing = articles.groupBy("post_id").agg(
+        F.count("*").alias("n_articles"), F.bit_or(salt_bit("uuid")).alias("salts")
+    )
+    collisions = join_back(articles, sharing.where(F.col("n_articles") > 1), ["post_id"], "uuid")
     return collisions.select("uuid", "post_id", "n_articles")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.market import is_valid_price, percent_change, trend_label
+from tickertone.operators.joins import join_lookup
 from tickertone.operators.reduce import last_row
 
 FETCH = ["poll_seq", "ticker"]
@@ -13,9 +14,8 @@ FETCH = ["poll_seq", "ticker"]
 
 def latest_fetches(fetched: DataFrame) -> DataFrame:
     """The distinct rows of each ticker's most recent fetch, be they bars or sightings."""
-    # Spark applies the limit on the rank before the shuffle, so older fetches never travel.
-    age = F.rank().over(Window.partitionBy("ticker").orderBy(F.desc("poll_seq")))
-    return fetched.withColumn("age", age).where(F.col("age") == 1).drop("age").distinct()
+    latest = fetched.groupBy("ticker").agg(F.max("poll_seq").alias("poll_seq"))
+    return join_lookup(fetched, latest, FETCH, "left_semi").distinct()
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tickertone import schemas
 from tickertone.functions.text import first_cashtag, has_cashtag
 from tickertone.functions.times import utc_day, utc_hour
-from tickertone.functions.verdicts import UNKNOWN_TICKER, names_no_company
+from tickertone.functions.verdicts import NO_REASONING, UNKNOWN_TICKER, names_no_company
 from tickertone.models.interfaces import Scorer
+from tickertone.models.linear import StudentScorer
 from tickertone.models.settings import SCORER_POLICY
 from tickertone.operators.calls import CallPolicy, with_reply
-from tickertone.operators.joins import narrowed_to
+from tickertone.operators.joins import join_back, narrowed_to, salt_bit
 from tickertone.operators.parsing import with_json, with_object, with_object_list
-from tickertone.plans.completions import unpack_verdict
+from tickertone.plans.completions import company_signals, unpack_verdict
 from tickertone.plans.posts import cashtag_posts
 from tickertone.session import checkpoint
 
@@ -32,16 +33,18 @@ def with_verdict(rows: DataFrame, body: Column | str) -> DataFrame:
 
 
 def score(rows: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY) -> DataFrame:
-    """Call the scorer once for each `text`; add its verdict and `call_error`.
+    """Call the scorer once for each `text`; add its verdict and `call_error`."""
+    return with_verdict(_with_answer(rows, "_body", scorer, policy), "_body").drop("_body")
 
-    Answers come back as JSON, so that live and recorded calls are read by the same rules.
-    """
+
+def _with_answer(rows: DataFrame, name: str, scorer: Scorer, policy: CallPolicy) -> DataFrame:
+    """Answers come back as JSON, so that live and recorded calls are read by the same rules."""
 
     def ask(request: str | list[str] | None) -> str | list[str]:
         answer = scorer(request)
         return list(map(_to_json, answer)) if policy.rows_per_call else _to_json(answer)
 
-    return with_verdict(with_reply(rows, "_body", "text", ask, policy), "_body").drop("_body")
+    return with_reply(rows, name, "text", ask, policy)
 
 
 def score_each_text_once(
@@ -52,11 +55,14 @@ def score_each_text_once(
     Verdicts return to the messages by digest, so a text is shuffled only on its way to the scorer.
     """
     texts = posts.groupBy("text").agg(
-        F.min("msg_id").alias("scored_msg_id"), F.count("*").alias("n_copies")
+        F.min("msg_id").alias("scored_msg_id"),
+        F.count("*").alias("n_copies"),
+        F.bit_or(salt_bit("msg_id")).alias("salts"),
     )
     digest = F.unhex(F.sha2("text", 256))
     verdicts = checkpoint(score(texts, scorer, policy).withColumn("digest", digest).drop("text"))
-    return posts.select("msg_id", digest.alias("digest")).join(verdicts, "digest").drop("digest")
+    copies = posts.select("msg_id", digest.alias("digest"))
+    return join_back(copies, verdicts, ["digest"], "msg_id").drop("digest")
 
 
 def repairs(docs: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY) -> DataFrame:
@@ -98,6 +104,27 @@ def recorded_verdicts(messages: DataFrame, responses: DataFrame) -> DataFrame:
     return as_index_verdicts(with_verdict(answered, "body").drop("body"))
 
 
+def live_service_signals(
+    messages: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY
+) -> DataFrame:
+    """The company signals of each cashtag post, from a scorer that may answer with several.
+
+    An answer is one signal, a list, or an envelope with `signals`. An envelope that reports an
+    `error` counts as a format error.
+    """
+    answered = _with_answer(cashtag_posts(messages), "completion", scorer, policy)
+    error, signals = (F.get_json_object("completion", f"$.{name}") for name in ("error", "signals"))
+    content = F.when(error.isNotNull(), "").otherwise(F.coalesce(signals, "completion"))
+    return company_signals(answered.withColumn("completion", content))
+
+
+def student_verdicts(messages: DataFrame, student: StudentScorer) -> DataFrame:
+    """An index document for each cashtag post from the small trained scorer, without any call."""
+    scored = student.predict(cashtag_posts(messages)).withColumnRenamed("predicted", "sentiment")
+    verdict = {"ticker": first_cashtag("text"), "reasoning": F.lit(NO_REASONING)}
+    return as_index_verdicts(scored.withColumns(verdict))
+
+
 def as_index_verdicts(scored: DataFrame) -> DataFrame:
     """Rename the verdict to the index's columns, where the score has 32 bits."""
     renamed = scored.withColumnsRenamed({"ticker": "llm_ticker", "reasoning": "llm_reasoning"})

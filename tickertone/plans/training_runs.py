@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import finite
-from tickertone.operators.joins import join_summary
+from tickertone.operators.joins import join_lookup
 from tickertone.operators.timeline import as_of_join
 from tickertone.session import checkpoint
 
@@ -50,7 +50,7 @@ def loss_curves(points: DataFrame) -> DataFrame:
     earlier = filled.select("run_id", (iteration + 1).alias("at"), val_loss.alias("previous"))
     curve = as_of_join(filled.withColumn("at", iteration), earlier, "run_id", ITERATIONS_PER_WINDOW)
     best = best_checkpoints(filled).selectExpr("run_id", "iteration AS best_iteration")
-    return join_summary(curve, best, ["run_id"]).select(
+    return join_lookup(curve, best, ["run_id"]).select(
         "run_id",
         "iteration",
         F.col("train_loss.value").alias("train_loss"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import HOUR_S, interval, micros, utc_day, utc_hour
+from tickertone.operators.joins import join_back, salt_bit
 from tickertone.operators.ordering import with_preceding
 from tickertone.operators.timeline import trailing_totals
 from tickertone.plans.dashboard import SIGNAL_COLUMNS, score_statistics
@@ -65,9 +66,9 @@ def hourly_series(signals: DataFrame, carry_hours: int = 24) -> DataFrame:
 def moving_average(signals: DataFrame, span: timedelta = timedelta(hours=6)) -> DataFrame:
     """Each signal with its ticker's mean score over the trailing span, both ends included."""
     timed = signals.select(*SIGNAL_COLUMNS, F.unix_micros("event_time").alias("at"))
-    points = timed.withColumns({"value": F.col("score"), "asked": F.lit(True)})
+    points = timed.withColumns({"value": F.col("score"), "salt": salt_bit("signal_id")})
     totals = trailing_totals(points, "ticker", micros(span) + 1)
-    return timed.join(totals, ["ticker", "at"]).selectExpr(
+    return join_back(timed, totals, ["ticker", "at"], "signal_id").selectExpr(
         *SIGNAL_COLUMNS, "n AS n_window", "total / n AS moving_avg"
     )
 

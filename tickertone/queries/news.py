@@ -10,6 +10,7 @@ from tickertone.jobs.ingest import NewsIngest, SeenFilter, poll_news
 from tickertone.jobs.signals import news_to_sentiment
 from tickertone.jobs.upkeep import SeenArticles, apply_loads
 from tickertone.models.stand_ins import WordListScorer
+from tickertone.operators.calls import CallPolicy
 from tickertone.plans import news, prices
 from tickertone.queries import sql_parts as sql
 from tickertone.schemas import NEWS_FEED
@@ -32,7 +33,8 @@ def poll_news_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "poll")
     listings = prices.latest_fetches(read_table(spark, data_dir, "news_feed"))
     fetcher = RecordedFetcher.of(listings, work / "recorded")
-    landed = poll_news(read_table(spark, data_dir, "watchlist"), fetcher, work / "landing", 0)
+    watchlist = read_table(spark, data_dir, "watchlist")
+    landed = poll_news(watchlist, fetcher, work / "landing", poll_seq=0, policy=CallPolicy())
     article = ["uuid", "title", "publish_time", "publisher"]
     failed = F.isnotnull("call_error").alias("failed")
     return landed.read().select("ticker", "item_pos", "watch_pos", *article, failed)

@@ -8,6 +8,7 @@ from tickertone.functions.market import trend_label
 from tickertone.functions.numbers import finite
 from tickertone.jobs.ingest import poll_prices
 from tickertone.jobs.upkeep import DailyCloses, apply_loads
+from tickertone.operators.calls import CallPolicy
 from tickertone.plans import prices
 from tickertone.queries import sql_parts as sql
 from tickertone.session import scratch_folder
@@ -24,8 +25,8 @@ def poll_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     work, watchlist = scratch_folder(spark, "poll-prices"), read_table(spark, data_dir, "watchlist")
     bars = prices.latest_fetches(read_table(spark, data_dir, "price_bars"))
     fetcher = RecordedFetcher.of(bars, work / "recorded")
-    changes = prices.fetch_changes(poll_prices(watchlist, fetcher, work / "landing", 0).read())
-    return watchlist.join(changes, "ticker", "left").select(
+    landed = poll_prices(watchlist, fetcher, work / "landing", poll_seq=0, policy=CallPolicy())
+    return watchlist.join(prices.fetch_changes(landed.read()), "ticker", "left").select(
         "ticker", finite("change_pct").alias("change_pct"), trend_label("change_pct").alias("trend")
     )
 

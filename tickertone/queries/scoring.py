@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tickertone.functions.chat import STUDENT_INSTRUCTION
 from tickertone.jobs import signals
 from tickertone.models.interfaces import Scorer
+from tickertone.models.linear import StudentScorer
 from tickertone.models.settings import STAND_IN, configured_backend
 from tickertone.models.stand_ins import WordListModel, WordListScorer
 from tickertone.plans import completions, posts, scoring
 from tickertone.plans.completions import Generator
+from tickertone.plans.distillation import in_split, with_teacher_target
 from tickertone.queries import sql_parts as sql
 from tickertone.schemas import SERVICE_RESPONSES
 from tickertone.session import scratch_folder
@@ -182,11 +184,24 @@ def score_topic_with_language_model(spark: SparkSession, data_dir: str) -> DataF
     work, backend = scratch_folder(spark, "scoring"), configured_backend(spark, "model", STAND_IN)
     index = FolderIndex(work / "index", COMPANY_SIGNALS)
     messages = read_table(spark, data_dir, "post_messages")
-    signals.score_messages(messages, Generator(backend.call, backend.policy), index, work)
+    signals.score_messages(messages, Generator.of(backend), index, work)
     model = F.lit(backend.name).alias("model")
     return index.read().select(*_COMPANY_SIGNAL, "reasoning", "status", model)
 
 
+def score_topic_with_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the small scorer on the teacher's replies, and index its verdict on every cashtag post.
+
+    This is how to score more posts than a language model could ever be asked about.
+    """
+    corpus = in_split(read_table(spark, data_dir, "corpus_texts"), "train")
+    rated = with_teacher_target(corpus, read_table(spark, data_dir, "teacher_replies"))
+    student = StudentScorer.train(rated.where(F.isnotnull("target")))
+    index = FolderIndex(scratch_folder(spark, "student-index"), POST_VERDICTS)
+    index.append(scoring.student_verdicts(read_table(spark, data_dir, "post_messages"), student))
+    return index.read().select("msg_id", "event_time", "llm_ticker", "sentiment_score")
+
+
 def stream_posts_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream cashtag posts into the signal index with the scoring service's verdict on each."""
     responses = read_table(spark, data_dir, "service_responses")

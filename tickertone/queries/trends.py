@@ -18,7 +18,7 @@ from tickertone.streaming.views import LatestBoard, SpikeAlerts, WindowView
 
 # The columns of an index document that live views read.
 _STREAMED_DOC = """
-    signal_id bigint, event_time timestamp, source string,
+    signal_id bigint, event_time timestamp, indexed_at timestamp, source string,
     llm_ticker string, sentiment_score float, llm_reasoning string
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.sources.files import Folder
 
 PACKAGE = "tickertone"
-SMALL_BYTES_PER_CORE = 32 << 20
+SMALL_BYTES_PER_CORE = 8 << 20
 
 CONTEXT_SETTINGS = {
     "spark.app.name": PACKAGE,

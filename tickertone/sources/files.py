@@ -35,8 +35,13 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._file_system.exists((self / name)._hadoop_path)
 
+    def children(self, pattern: str) -> list["Folder"]:
+        """The entries whose name matches a glob pattern, sorted."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return [self / match.getPath().getName() for match in matches or []]
+
     def last_child(self, pattern: str) -> "Folder | None":
-        """The entry that sorts last among those whose name matches a glob pattern."""
+        """The last of `children`, without bringing the others over from the JVM."""
         matches = self._file_system.globStatus((self / pattern)._hadoop_path)
         return self / matches[len(matches) - 1].getPath().getName() if matches else None
 

@@ -19,6 +19,7 @@ from tickertone.sources.files import Folder
 
 MAX_SLICES = 4096
 NOTES_FILE = "_notes.json"
+SLICES_FILE = "_slices.json"
 
 
 @dataclass(frozen=True)
@@ -185,25 +186,38 @@ class MergeTable(_Table):
         return dict(rows.groupBy(self._slice_no).count().collect())
 
     def _read_slices(self, numbers: Collection[int]) -> DataFrame:
-        held = sorted((n, version) for n, version in self._holders().items() if n in numbers)
-        return self._read(*(self.folder / version / f"slice={n}" for n, version in held))
+        holders = _holders(self.versions.latest())
+        held = sorted(holders.keys() & numbers)
+        return self._read(*(self.folder / holders[n] / f"slice={n}" for n in held))
 
     def _replace(self, touched: Collection[int], rows: DataFrame, load_id: str | None) -> None:
         rows = rows.withColumn("slice", self._slice_no)
         if len(touched) > 1:
             # Otherwise every task would write a small file into every slice.
             rows = rows.hint("rebalance", "slice")
-        kept = {n: version for n, version in self._holders().items() if n not in touched}
+        holders = _holders(self.versions.latest())
+        kept = {n: version for n, version in holders.items() if n not in touched}
         with self.versions.add(load_id) as staging:
             self._write(rows, staging, "slice")
             written = [n for n in touched if staging.contains(f"slice={n}")]
-            staging.write_json(NOTES_FILE, {"kept": kept, "written": written})
-
-    def _holders(self) -> dict[int, str]:
-        """For each slice, the name of the version that holds its current copy."""
-        latest = self.versions.latest()
-        if latest is None:
-            return {}
-        notes = latest.read_json(NOTES_FILE)
-        kept = {int(n): version for n, version in notes["kept"].items()}
-        return kept | dict.fromkeys(notes["written"], latest.name)
+            staging.write_json(SLICES_FILE, {"kept": kept, "written": written})
+
+
+def inventory(table: Folder) -> tuple[list[Folder], list[Folder]]:
+    """The folders that make up a replaced or merged table now, and its needless versions."""
+    versions = table.children("version=*")
+    if not versions or not versions[-1].contains(SLICES_FILE):
+        return versions[-1:], versions[:-1]
+    holders = _holders(versions[-1])
+    current = [table / holders[n] / f"slice={n}" for n in sorted(holders)]
+    needed = set(holders.values())
+    return current, [version for version in versions[:-1] if version.name not in needed]
+
+
+def _holders(version: Folder | None) -> dict[int, str]:
+    """For each slice of a merged table's version, the name of the version that wrote it."""
+    if version is None:
+        return {}
+    slices = version.read_json(SLICES_FILE)
+    kept = {int(n): name for n, name in slices["kept"].items()}
+    return kept | dict.fromkeys(slices["written"], version.name)

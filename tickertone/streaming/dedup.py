@@ -17,9 +17,9 @@ def once_ever(stream: DataFrame, key: str) -> DataFrame:
 
 
 def once_within(stream: DataFrame, key: str, time: str, horizon: timedelta) -> DataFrame:
-    """One row per key within the horizon, after which the key is forgotten.
+    """One row per key within the horizon. A key is forgotten once the watermark is past that.
 
-    The horizon is also the stream's watermark: a row that much behind the newest is dropped.
+    The horizon is also the watermark's delay: a row that much behind the newest is dropped.
     """
     watermarked = _thinned(stream, key).withWatermark(time, interval(horizon))
     return watermarked.dropDuplicatesWithinWatermark([key])

@@ -115,7 +115,7 @@ class SpikeAlerts:
         return SnapshotTable(self.folder / "carried", _SIGNAL)
 
     def start(self, docs: DataFrame, run: Run) -> StreamingQuery:
-        return run.start(usable(docs).select(*SIGNAL_COLUMNS), self._take)
+        return run.start(usable(docs).select(*SIGNAL_COLUMNS, "indexed_at"), self._take)
 
     def finish(self) -> None:
         """Judge the signals that are still held back, once the input has ended."""
@@ -128,13 +128,16 @@ class SpikeAlerts:
         if self.carried.versions.has(load_id):
             return
         event_us, judged_us = F.unix_micros("event_time"), self._judged_until()
+        # A post dated far ahead of its arrival must not make everything after it too late.
+        reached_us = F.least(event_us, F.unix_micros("indexed_at"))
         with cached(batch):
-            oldest_us, newest_us = batch.agg(F.min(event_us), F.max(event_us)).first()
+            oldest_us, newest_us = batch.agg(F.min(event_us), F.max(reached_us)).first()
             if newest_us is None:
                 return
             if oldest_us < judged_us:
                 self.too_late.append(batch.where(event_us < judged_us), load_id)
-            signals = self.carried.read().unionByName(batch.where(event_us >= judged_us))
+            in_time = batch.where(event_us >= judged_us).drop("indexed_at")
+            signals = self.carried.read().unionByName(in_time)
             self._judge(signals, newest_us - micros(self.lateness), load_id)
 
     def _judge(self, signals: DataFrame, until_us: int, load_id: str) -> None:
