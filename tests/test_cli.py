@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import document, frame, header_example, lines_in, message, values
+from tests.support import at, document, frame, header_example, lines_in, message, values
 from tickertone import cli
 
 STAND_INS = [f"--conf=spark.tickertone.{role}=stand-in" for role in ("scorer", "model", "teacher")]
@@ -50,6 +50,20 @@ def test_the_default_query_is_daily_sentiment(run, data_root):
         run("query --data ~ --name missing")
 
 
+def test_a_strict_check_names_the_bad_line(run, tmp_path):
+    (tmp_path / "examples.jsonl").write_text('{"text":"fine"}\n{"text":"cut\n')
+    with pytest.raises(SystemExit, match="line 1 of .*examples.jsonl: invalid_json"):
+        run("check-examples --examples ~/examples.jsonl --output ~/checked --strict")
+
+
+def test_a_post_without_a_call_is_flagged(run, table):
+    table("post_messages", [message(1, "$AAA"), message(2, "$AAA", at(hours=1))])
+    table("service_responses", [(2, at(hours=1), 5, 200)])
+    inputs = "--topic ~/post_messages --calls ~/service_responses --start earliest"
+    run(f"watch-scoring {inputs} --output ~/flags --checkpoint ~/c --every 0")
+    assert values(table("flags"), "msg_id", "reason") == [(1, "no_call")]
+
+
 def test_news_flows_from_the_providers_to_the_index(run, table, tmp_path):
     (tmp_path / "watch.csv").write_text("ticker,pos\nAAA,0\nDOWN,1\nBBB,2\n")
     fetchers = "--news-fetcher tests.doubles:list_news --price-fetcher tests.doubles:list_prices"
@@ -82,6 +96,7 @@ def test_views_and_maintained_tables_follow_the_index(run, table):
     assert values(table("view"), "ticker", "mean_score") == [("AAA", 0.5)]
     assert "ERROR" in run("merge --kind index-copy --load ~/signal_docs --load-id a --table ~/copy")
     assert "ERROR" not in run("repair --table ~/copy")
+    assert [len(paths) for paths in run("files --table ~/copy").values()] == [1, 1]
 
 
 def test_a_corpus_becomes_a_packed_training_file(run, table):

@@ -126,6 +126,16 @@ def test_only_the_first_start_skips_the_backlog(spark, folder, start, first_deli
     assert values(delivered.read(), "payload") == payloads[first_delivered:]
 
 
+def test_a_backlog_of_plain_files_is_skipped_too(spark, folder):
+    topic, run = FolderTopic(folder / "topic"), Run(folder / "checkpoint")
+    delivered = AppendTable(folder / "delivered", POST_MESSAGES)
+    for msg_id in (1, 2):
+        arrived = frame(spark, POST_MESSAGES, [message(msg_id, "$AAA")])
+        arrived.write.mode("append").parquet(topic.folder.path)
+        run.start(topic.subscribe(run.checkpoint), delivered.append).awaitTermination()
+    assert values(delivered.read(), "msg_id") == [(2,)]
+
+
 def test_a_signal_stops_polling_after_the_sweep_in_hand(folder):
     started, finished = [], []
 

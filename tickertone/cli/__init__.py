@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 
 from tickertone.cli import reports, signals, training
 from tickertone.cli.options import HELP
+from tickertone.jobs.datasets import UnreadableLineError
+from tickertone.models.settings import MissingBackendError
 from tickertone.session import PACKAGE, build_session
 
 COMMANDS = (
@@ -50,7 +52,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command, settings = options.pop("command"), dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(PACKAGE).setLevel(logging.INFO)
-    report = command(build_session(settings=settings), **options)
+    try:
+        report = command(build_session(settings=settings), **options)
+    except (MissingBackendError, UnreadableLineError) as error:
+        raise SystemExit(f"{PACKAGE}: {error}") from error
     if report is not None:
         print(json.dumps(report))
 

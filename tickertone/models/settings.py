@@ -41,6 +41,10 @@ _POLICY_SETTINGS = {
 }
 
 
+class MissingBackendError(ValueError):
+    """A job needs a model that the session does not name."""
+
+
 @dataclass(frozen=True)
 class Backend:
     """A model, the way to call it, and a name to record beside its answers."""
@@ -56,7 +60,7 @@ def configured_backend(spark: SparkSession, role: str, default: str | None = Non
     key = f"spark.tickertone.{role}"
     address = spark.conf.get(key, default)
     if address is None:
-        raise ValueError(f"set {key} to a URL, to module:attribute, or to {STAND_IN}")
+        raise MissingBackendError(f"set {key} to a URL, to module:attribute, or to {STAND_IN}")
     if address == STAND_IN:
         logger.info("the %s is a word-list stand-in; set %s to use a real one", role, key)
         name, call, policy = STAND_IN, stand_in(), replace(policy, calls_per_second=None)

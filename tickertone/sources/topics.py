@@ -4,7 +4,7 @@ Either kind delivers rows of `msg_id`, `appended_at` and `payload`.
 """
 
 from dataclasses import dataclass
-from typing import Literal
+from typing import Any, Literal
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,10 @@ KAFKA_OFFSET_BITS = 48
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Publishing a load twice stores it once."""
+    """A topic kept as Parquet files. Publishing a load twice stores it once.
+
+    A folder into which another program drops `*.parquet` files can be subscribed to as well.
+    """
 
     folder: Folder
     max_files_per_batch: int = 1000
@@ -39,16 +42,24 @@ class FolderTopic:
         return self.messages.read()
 
     def subscribe(self, checkpoint: Folder, start: Start = "latest") -> DataFrame:
-        """Follow the topic. `start` applies only to the first start with this checkpoint."""
+        """Follow the topic. `start` applies only to the first start with this checkpoint.
+
+        The backlog is ruled out by the names of its loads or files, so it is never read.
+        """
         if start not in ("latest", "earliest"):
             raise ValueError(f"start is 'latest' or 'earliest', not {start!r}")
-
-        def end_of_backlog() -> str | None:
-            last = self.messages.loads.latest()
-            return last.name if last and start == "latest" else None
-
-        after_load = checkpoint.remember("backlog.json", end_of_backlog)
-        return self.messages.read_stream(after_load, maxFilesPerTrigger=self.max_files_per_batch)
+        backlog = checkpoint.remember("backlog.json", self._backlog if start == "latest" else dict)
+        stream = self.messages.read_stream(
+            backlog.get("last_load"), maxFilesPerTrigger=self.max_files_per_batch
+        )
+        if files := backlog.get("files"):
+            return stream.where(~F.col("_metadata.file_name").isin(files))
+        return stream
+
+    def _backlog(self) -> dict[str, Any]:
+        if last_load := self.messages.loads.latest():
+            return {"last_load": last_load.name}
+        return {"files": [file.name for file in self.folder.children("*.parquet")]}
 
 
 @dataclass(frozen=True)
