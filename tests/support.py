@@ -4,7 +4,7 @@ import io
 import json
 import math
 from collections.abc import Callable, Iterable
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -103,22 +103,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)

@@ -12,12 +12,13 @@ import requests
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from tests.support import at, frame, message, settings, values
+from tests.support import at, frame, message, values
 from tickertone.models.remote import ChatService, CompletionService, ScoringService
 from tickertone.models.settings import STAND_IN, configured_backend
 from tickertone.models.stand_ins import WordListScorer
 from tickertone.operators.calls import CallPolicy
 from tickertone.plans import scoring
+from tickertone.session import overridden
 from tickertone.sources.index import POST_VERDICTS, open_index
 from tickertone.sources.topics import open_topic, read_messages
 
@@ -128,14 +129,14 @@ def test_the_key_is_sent_but_never_pickled(answer_with, monkeypatch):
 def test_a_real_teacher_is_rate_limited_and_the_stand_in_is_not(spark):
     assert configured_backend(spark, "teacher", STAND_IN).policy == CallPolicy()
     chosen = {"": URL, ".name": "big", ".threads": "4"}
-    with settings(spark, {f"spark.tickertone.teacher{k}": v for k, v in chosen.items()}):
+    with overridden(spark, {f"spark.tickertone.teacher{k}": v for k, v in chosen.items()}):
         backend = configured_backend(spark, "teacher", STAND_IN)
     assert backend.call == ChatService(URL, "big")
     assert backend.policy == CallPolicy(calls_per_second=10, threads=4)
 
 
 def test_a_model_can_be_any_importable_function_but_must_be_named(spark):
-    with settings(spark, {"spark.tickertone.scorer": "os.path:basename"}):
+    with overridden(spark, {"spark.tickertone.scorer": "os.path:basename"}):
         assert configured_backend(spark, "scorer").call is os.path.basename
     with pytest.raises(ValueError, match="spark.tickertone.scorer"):
         configured_backend(spark, "scorer")

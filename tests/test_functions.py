@@ -8,8 +8,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, evaluate, settings
+from tests.support import at, evaluate
 from tickertone.functions import chat, market, numbers, text, times
+from tickertone.session import overridden
 
 
 def test_cashtags_have_no_word_boundary(spark):
@@ -69,7 +70,7 @@ def test_floor_div_is_exact_over_all_64_bits(spark):
 
 def test_days_and_hours_ignore_the_session_time_zone(spark):
     instants = [at(microseconds=-1), at()]
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         days = evaluate(spark, times.utc_day, "timestamp", instants)
         hours = evaluate(spark, lambda t: F.unix_seconds(times.utc_hour(t)), "timestamp", instants)
     assert days == [date(2024, 9, 30), date(2024, 10, 1)]

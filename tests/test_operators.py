@@ -7,11 +7,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MANY_RANGES, final_plan, frame, settings, values
+from tests.support import MANY_RANGES, final_plan, frame, values
 from tickertone.operators import bloom, joins
 from tickertone.operators.ordering import with_position, with_preceding, with_running_max
 from tickertone.operators.reduce import first_row, last_row
 from tickertone.operators.timeline import as_of_join, trailing_totals
+from tickertone.session import overridden
 
 POINT = "id bigint, key string, at bigint, value bigint"
 
@@ -35,7 +36,7 @@ def in_time_order(rows: list[tuple]) -> list[tuple]:
 
 @pytest.fixture(autouse=True)
 def many_ranges(spark):
-    with settings(spark, MANY_RANGES):
+    with overridden(spark, MANY_RANGES):
         yield
 
 
@@ -66,8 +67,8 @@ def test_preceding_rows_cross_segments_but_not_keys(spark, segment_rows):
     assert values(found, "id", "before") == sorted(expected.items())
 
 
-@pytest.mark.parametrize("stretch", [1, 16, 10_000])
-def test_as_of_join_finds_the_latest_fact_however_old(spark, stretch):
+@pytest.mark.parametrize("stretches", [[1], [16], [4, 64], [10_000]])
+def test_as_of_join_finds_the_latest_fact_however_old(spark, stretches):
     rows, facts = points(4), points(5, 80)
 
     def latest(key, at):
@@ -75,22 +76,34 @@ def test_as_of_join_finds_the_latest_fact_however_old(spark, stretch):
         return max((fact for fact in known if fact[0] <= at), default=(None, None))
 
     probes = frame(spark, POINT, rows).drop("value")
-    joined = as_of_join(probes, frame(spark, POINT, facts).drop("id"), "key", stretch)
+    joined = as_of_join(probes, frame(spark, POINT, facts).drop("id"), "key", stretches)
     expected = [(id_, *latest(key, at)) for id_, key, at, _ in sorted(rows)]
     assert values(joined, "id", "value.at", "value.value") == expected
 
 
-@pytest.mark.parametrize("span", [1, 25, 10_000])
-def test_trailing_totals_cover_exactly_the_span(spark, span):
+@pytest.mark.parametrize("closed", [False, True])
+@pytest.mark.parametrize(("span", "stretch"), [(1, 1), (25, 25), (25, 5), (10_000, 10_000)])
+def test_trailing_totals_cover_exactly_the_span(spark, span, stretch, closed):
     rows = points(6)
 
     def totals(key, at):
-        inside = [v for _, k, t, v in rows if k == key and at - span < t <= at and v is not None]
-        return len(inside), sum(inside)
+        inside = [v for _, k, t, v in rows if k == key and at - span - closed < t <= at]
+        return len(inside) - inside.count(None), sum(filter(None, inside))
 
     asked = sorted({(key, at) for id_, key, at, _ in rows if id_ > 0})
     marked = frame(spark, POINT, rows).withColumn("salt", F.when(F.col("id") > 0, 4))
-    assert values(trailing_totals(marked, "key", span)) == [(*p, *totals(*p), 4) for p in asked]
+    found = trailing_totals(marked, "key", span, stretch, closed)
+    assert values(found) == [(*point, *totals(*point), 4) for point in asked]
+
+
+def test_a_burst_is_shared_by_all_tasks_and_leaves_no_trace(spark):
+    burst = spark.range(20_001).selectExpr(
+        "'hot' AS key", "if(id = 0, 1000000000, id) AS at", "1 / (id + 3) AS value", "1L AS salt"
+    )
+    totals = trailing_totals(burst, "key", span=1_000_000, stretch=100)
+    rows = values(totals.select("at", "n", "total", F.spark_partition_id()))
+    assert rows[-1][1:3] == (1, 1 / 3)
+    assert max(Counter(row[3] for row in rows).values()) < 7000
 
 
 def test_picking_a_row_keeps_its_nulls(spark):
@@ -103,7 +116,7 @@ def test_picking_a_row_keeps_its_nulls(spark):
 def test_a_side_is_broadcast_only_within_the_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     history, load = spark.range(100), frame(spark, "id bigint", [(10,), (12,), (19,)])
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         looked_up = joins.join_lookup(history, load, ["id"])
         narrowed = joins.narrowed_to(history, load, "id")
         assert ("Broadcast" in final_plan(looked_up)) == is_broadcast
@@ -119,7 +132,7 @@ def test_a_summary_join_splits_a_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     }
     rows = spark.range(100_000, numPartitions=8).selectExpr("id", "if(id % 4 = 0, id % 99, 0) key")
-    with settings(spark, small_thresholds):
+    with overridden(spark, small_thresholds):
         joined = joins.join_summary(rows, rows.groupBy("key").count(), ["key"])
         assert "skew=true" in final_plan(joined.agg(F.sum(F.col("id") * F.col("count"))))
 
@@ -130,7 +143,7 @@ def test_joining_back_divides_a_hot_group_without_adaptive_help(spark):
         F.count("*").alias("n"), F.bit_or(joins.salt_bit("id")).alias("salts")
     )
     unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, unaided):
+    with overridden(spark, unaided):
         joined = joins.join_back(rows, summary, ["key"], "id")
         ids, sizes, tasks = zip(*values(joined.select("id", "n", F.spark_partition_id())))
     assert ids == tuple(range(30_000))

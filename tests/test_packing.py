@@ -5,8 +5,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MANY_RANGES, frame, settings, values
+from tests.support import MANY_RANGES, frame, values
 from tickertone.operators.packing import pack_sequence, pack_shards
+from tickertone.session import overridden
 
 ITEM = "example_id bigint, n_tokens bigint"
 
@@ -34,7 +35,7 @@ def next_fit(sizes: list[int], limit: int) -> list[int]:
 def test_a_sequence_is_packed_as_by_one_pass(spark, name):
     sizes = SEQUENCES[name]
     items = frame(spark, ITEM, [(7 * n - 100, size) for n, size in enumerate(sizes)][::-1])
-    with settings(spark, MANY_RANGES):
+    with overridden(spark, MANY_RANGES):
         placed = values(pack_sequence(items, 10, segment_rows=3, fan_in=6))
     assert [block_no for _, _, block_no in placed] == next_fit(sizes, 10)
 

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import plan_of
 from tickertone.queries import catalog
+from tickertone.session import overridden
 
 QUERIES = catalog()
 
@@ -41,7 +42,7 @@ SHUFFLES = {
 
 @pytest.fixture
 def plan(spark, data_dir):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield lambda name: plan_of(QUERIES[name].run(spark, data_dir))
 
 

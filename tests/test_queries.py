@@ -3,9 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, run_sql
 from tickertone.queries import catalog
 from tickertone.schemas import TABLES
+from tickertone.session import overridden
 
 QUERIES = catalog()
 STATED_IN_SQL = [name for name, query in QUERIES.items() if query.sql]
@@ -38,10 +39,19 @@ def test_query_equals_its_sql(spark, data_dir, name):
     assert_equals_its_sql(spark, name, data_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["sentiment_moving_avg", "sentiment_around_news", "backtest_signals_by_source"]
+)
+def test_the_shorter_plan_for_whole_seconds_equals_the_sql_too(spark, data_root, name):
+    assert_equals_its_sql(spark, name, str(data_root / "sf0.01"))
+
+
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_session_settings_do_not_change_the_result(spark, data_dir, name):
-    with settings(spark, UNUSUAL_SESSION):
+def test_settings_and_size_limits_do_not_change_the_result(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr("tickertone.operators.joins.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("tickertone.session.SMALL_BYTES_PER_CORE", 1)
+    with overridden(spark, UNUSUAL_SESSION):
         assert_equals_its_sql(spark, name, data_dir)
 
 

@@ -5,14 +5,19 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import settings
-from tickertone.session import build_session, scratch_folder, shared_folder, ship_package
+from tickertone.session import (
+    build_session,
+    overridden,
+    scratch_folder,
+    shared_folder,
+    ship_package,
+)
 
 
 def test_a_setting_of_the_user_beats_the_default(spark):
     key = "spark.sql.session.timeZone"
     assert spark.conf.get(key) == "UTC"
-    with settings(spark, {key: "Europe/Oslo"}):
+    with overridden(spark, {key: "Europe/Oslo"}):
         assert build_session().conf.get(key) == "Europe/Oslo"
 
 

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MANY_RANGES, at, frame, lines_in, settings, values
+from tests.support import MANY_RANGES, at, frame, lines_in, values
+from tickertone.session import overridden
 from tickertone.sources import jsonl
 from tickertone.sources.stored import AppendTable, MergeTable, SnapshotTable, inventory
 from tickertone.sources.tables import read_as, split_into_loads
@@ -106,14 +107,14 @@ def test_lines_are_numbered_in_file_order_however_files_are_split(spark, folder,
     lines = [f"line {n}" if n % 50 else "" for n in range(900)]
     (tmp_path / "a.jsonl").write_text("\n".join(lines[:100]) + "\n")
     (tmp_path / "b.jsonl").write_text("\n".join(lines[100:]))
-    with settings(spark, {**MANY_RANGES, "spark.sql.files.maxPartitionBytes": "1000"}):
+    with overridden(spark, {**MANY_RANGES, "spark.sql.files.maxPartitionBytes": "1000"}):
         numbered = jsonl.read_lines(folder, "train")
     assert values(numbered, "example_id", "raw_line") == list(enumerate(lines))
 
 
 def test_a_replaced_dataset_is_plain_json_lines_in_order(spark, folder):
     examples = [(n, f'"{n}"\r\n \U0001f680' if n else "") for n in range(100)]
-    with settings(spark, MANY_RANGES):
+    with overridden(spark, MANY_RANGES):
         jsonl.replace_examples(frame(spark, jsonl.EXAMPLE_RECORD, [(500, "gone")]), folder)
         jsonl.replace_examples(frame(spark, jsonl.EXAMPLE_RECORD, examples[::-1]), folder)
     assert [tuple(json.loads(line).values()) for line in lines_in(folder)] == examples

@@ -16,6 +16,7 @@ from tickertone.models.stand_ins import WordListScorer
 from tickertone.plans import scoring, trends
 from tickertone.plans.dashboard import usable
 from tickertone.schemas import NEWS_FEED, POST_MESSAGES, SERVICE_RESPONSES, SIGNAL_DOCS
+from tickertone.session import overridden
 from tickertone.sources.index import POST_VERDICTS, FolderIndex
 from tickertone.sources.stored import AppendTable
 from tickertone.sources.topics import FolderTopic
@@ -126,6 +127,16 @@ def test_only_the_first_start_skips_the_backlog(spark, folder, start, first_deli
     assert values(delivered.read(), "payload") == payloads[first_delivered:]
 
 
+def test_a_small_replay_keeps_its_state_in_few_partitions(spark, folder):
+    inbox, emitted = (AppendTable(folder / name, NEWS_FEED) for name in ("inbox", "emitted"))
+    start = partial(start_dedup, inbox.read_stream(), emitted, Run(folder / "checkpoint"))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        ended = replay(start, (inbox, [frame(spark, NEWS_FEED, [sighting("a", 0)])]))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    (state,) = ended.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 def test_a_backlog_of_plain_files_is_skipped_too(spark, folder):
     topic, run = FolderTopic(folder / "topic"), Run(folder / "checkpoint")
     delivered = AppendTable(folder / "delivered", POST_MESSAGES)

@@ -1,82 +1,122 @@
 """Lookups along a key's timeline: the latest earlier fact, and totals over a trailing span.
 
-Times are integers in a column `at`. Windows cover one stretch of time each, so that the history
-of a hot key is shared by many tasks.
+Times are integers in a column `at`. Rows are reduced to a few per key and time, and a window covers
+one stretch of time. Its size is thus bounded by the number of distinct times that a stretch can
+hold, however hot the key and however dense the burst.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import floor_to
+from tickertone.functions.times import SECOND_US
 from tickertone.operators.reduce import union_all
 
 
-def as_of_join(rows: DataFrame, facts: DataFrame, key: str, stretch: int) -> DataFrame:
+def in_whole_seconds(rows: DataFrame, instant: str) -> bool:
+    """Whether no instant has a fraction, so that an hour holds at most 3,600 distinct ones."""
+    return rows.where(F.unix_micros(instant) % SECOND_US != 0).count() == 0
+
+
+def as_of_join(rows: DataFrame, facts: DataFrame, key: str, stretches: Sequence[int]) -> DataFrame:
     """Give each row its key's latest facts up to and including its time, however old they are.
 
     Every column of `facts` besides `key` and `at` is looked up on its own and skips nulls. It is
     added as a struct of the fact's `at` and `value`; of several facts at one time the greatest
-    wins. Both sides should first be reduced to a few rows per key and time.
-
-    Rows and facts are sorted together instead of being paired. A stretch learns what came before
-    it from one extra row, which holds the facts with which the earlier stretches ended.
+    wins. `stretches` are the lengths of the windows, from the finest to the coarsest.
     """
-    names = facts.drop(key, "at").columns
-    start = floor_to(F.col("at"), stretch)
-    rows = rows.withColumns({"_stretch": start, "_is_row": F.lit(True)})
     dated = {
         name: F.when(F.isnotnull(name), F.struct("at", F.col(name).alias("value")))
-        for name in names
+        for name in facts.drop(key, "at").columns
     }
-    facts = facts.withColumns({"_stretch": start, **dated})
-
-    by_stretch = Window.partitionBy(key).orderBy("_stretch")
-    earlier = by_stretch.rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        union_all(facts, rows.select(key, "_stretch").distinct())
-        .groupBy(key, "_stretch")
-        .agg(*(F.max(F.max(name)).over(earlier).alias(name) for name in names))
-        .withColumn("at", F.col("_stretch"))
-    )
+    return _with_greatest_so_far(rows, facts.withColumns(dated), key, stretches)
+
+
+def _with_greatest_so_far(
+    rows: DataFrame, facts: DataFrame, key: str, stretches: Sequence[int]
+) -> DataFrame:
+    """Rows and facts are sorted together instead of being paired.
+
+    The facts with which a stretch opens come from the same lookup, made once per stretch.
+    """
+    names, start = facts.drop(key, "at").columns, F.lit(0)
+    if stretches:
+        start = floor_to(F.col("at"), stretches[0])
+        starts = rows.select(key, start.alias("at")).distinct()
+        ends = facts.groupBy(key, (start + stretches[0]).alias("at"))
+        closings = ends.agg(*(F.max(name).alias(name) for name in names))
+        facts = facts.unionByName(_with_greatest_so_far(starts, closings, key, stretches[1:]))
     so_far = Window.partitionBy(key, "_stretch").orderBy("at")
     return (
-        union_all(rows, facts, openings)
+        union_all(rows.withColumn("_is_row", F.lit(True)), facts)
+        .withColumn("_stretch", start)
         .withColumns({name: F.max(name).over(so_far) for name in names})
         .where("_is_row")
-        .drop("_stretch", "_is_row")
+        .drop("_is_row", "_stretch")
     )
 
 
-def trailing_totals(points: DataFrame, key: str, span: int) -> DataFrame:
+def trailing_totals(
+    points: DataFrame, key: str, span: int, stretch: int, closed: bool = False
+) -> DataFrame:
     """The count `n` and sum `total` of a trailing span, ready for `join_back` on `key` and `at`.
 
-    A point asks for the totals at its time by having a `salt`; others only add their value.
-    The span holds the key's non-null `value`s with a time in `(at - span, at]`. Time is cut into
-    stretches as long as the span, so that every span is the end of one stretch plus the start of
-    the next. Two running sums give these, which keeps the work linear however full a span is.
+    A point asks for the totals at its time by having a `salt`; others only add their `value`.
+    The span holds the key's values after `at - span`, or from then if `closed`, up to `at`.
+
+    `stretch` divides `span`, so every span is the end of one stretch, some whole ones, and the
+    start of another. The cheapest choice is the span itself, which leaves no whole ones between.
+    """
+    if span % stretch:
+        raise ValueError(f"a span of {span} is no multiple of the stretch {stretch}")
+    edges = _edge_totals(points, key, span, stretch, closed)
+    if stretch == span:
+        return edges
+    start = floor_to(F.col("at"), stretch)
+    per_stretch = union_all(
+        points.select(key, (start + stretch).alias("at"), "value"),
+        points.select(key, start.alias("at"), "salt"),
+    )
+    between = trailing_totals(per_stretch, key, span - stretch, span - stretch).selectExpr(
+        key, "at AS start", "n AS n_between", "total AS total_between"
+    )
+    return (
+        edges.withColumn("start", start)
+        .join(between, [key, "start"])
+        .selectExpr(key, "at", "n + n_between AS n", "total + total_between AS total", "salts")
+    )
+
+
+def _edge_totals(points: DataFrame, key: str, span: int, stretch: int, closed: bool) -> DataFrame:
+    """The totals of the two partial stretches of each span.
+
+    Each stretch borrows the instants of the one a span earlier. One running sum goes up its own
+    instants and one comes down the borrowed ones, so the work is linear however full a span is.
     """
     instants = points.groupBy(key, "at").agg(
         F.count("value").alias("n"), F.sum("value").alias("total"), F.bit_or("salt").alias("salts")
     )
     own, offset = F.col("_own"), F.col("_offset")
-    start = floor_to(F.col("at"), span)
+    start = floor_to(F.col("at"), stretch)
     placed = (
         instants.withColumn("_own", F.explode(F.lit([True, False])))
         .where(own | (F.col("n") > 0))
         .withColumn("_stretch", F.when(own, start).otherwise(start + span))
         .withColumn("_offset", F.col("at") - start)
     )
-    stretch = Window.partitionBy(key, "_stretch")
-    up_to_offset = stretch.orderBy(offset).rangeBetween(Window.unboundedPreceding, 0)
-    past_offset = stretch.orderBy(offset.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    window, first = Window.partitionBy(key, "_stretch"), Window.unboundedPreceding
+    up_to_offset = window.orderBy(offset).rangeBetween(first, 0)
+    down_to_offset = window.orderBy(offset.desc()).rangeBetween(first, 0 if closed else -1)
 
-    def over_span(name: str) -> Column:
+    def over_edges(name: str) -> Column:
         from_own = F.sum(F.when(own, F.col(name))).over(up_to_offset)
-        from_previous = F.sum(F.when(~own, F.col(name))).over(past_offset)
-        return F.coalesce(from_own, F.lit(0)) + F.coalesce(from_previous, F.lit(0))
+        from_borrowed = F.sum(F.when(~own, F.col(name))).over(down_to_offset)
+        return F.coalesce(from_own, F.lit(0)) + F.coalesce(from_borrowed, F.lit(0))
 
     return (
-        placed.withColumns({"n": over_span("n"), "total": over_span("total")})
+        placed.withColumns({"n": over_edges("n"), "total": over_edges("total")})
         .where(own & F.isnotnull("salts"))
         .select(key, "at", "n", "total", "salts")
     )

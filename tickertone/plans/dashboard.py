@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.market import is_valid_price
 from tickertone.functions.numbers import floor_div
 from tickertone.functions.text import WORD
-from tickertone.functions.times import micros, utc_day
+from tickertone.functions.times import SECOND_US, micros, utc_day
 from tickertone.functions.verdicts import names_no_company
 from tickertone.operators.ordering import with_running_max
 from tickertone.operators.parsing import with_evaluated
@@ -194,5 +194,5 @@ def lateness_audit(docs: DataFrame) -> DataFrame:
         F.count_if(behind > micros(timedelta(minutes=10))).alias("n_over_10m"),
         F.count_if(behind > micros(timedelta(hours=1))).alias("n_over_1h"),
         F.count_if(behind > micros(timedelta(days=1))).alias("n_over_1d"),
-        floor_div(F.max(behind), micros(timedelta(seconds=1))).alias("max_behind_s"),
+        floor_div(F.max(behind), SECOND_US).alias("max_behind_s"),
     )

@@ -12,15 +12,18 @@ from tickertone.functions.market import (
     headline_ticker,
     percent_change,
 )
-from tickertone.functions.times import micros
+from tickertone.functions.numbers import floor_to
+from tickertone.functions.times import HOUR_S, SECOND_US, micros
 from tickertone.functions.verdicts import FAILURE_REASONING
 from tickertone.operators.joins import join_back, salt_bit
 from tickertone.operators.reduce import union_all
-from tickertone.operators.timeline import as_of_join, trailing_totals
+from tickertone.operators.timeline import as_of_join, in_whole_seconds, trailing_totals
 from tickertone.plans import prices, trends
 
 MAX_DAYS_TO_NEXT_CLOSE = 4
 
+_QUOTE_STRETCH_US = 6 * HOUR_S * SECOND_US
+
 
 def sentiment_days(signals: DataFrame, bars: DataFrame) -> DataFrame:
     """Each close that has signals on its day and a next close soon after.
@@ -74,42 +77,50 @@ def backtest_by_source(
     holding: timedelta = timedelta(hours=24),
     max_quote_age: timedelta = timedelta(hours=72),
 ) -> DataFrame:
-    """Per source, how its strong signals would have done if traded and held for a while.
-
-    As an exit price a quote is dated back by the holding time, so one lookup finds both prices.
-    """
+    """Per source, how its strong signals would have done if traded and held for a while."""
     side = F.signum("score").alias("side")
     trades = (
         signals.where(F.abs("score") >= min_strength)
         .groupBy("source", "ticker", F.unix_micros("event_time").alias("at"), side)
         .agg(F.count("*").alias("n"))
     )
-    quote, quoted_at = F.struct("poll_seq", "price"), F.unix_micros("fetched_at")
-    quotes = prices.quotes(bars)
-    legs = union_all(
-        quotes.select("ticker", quoted_at.alias("at"), quote.alias("entry")),
-        quotes.select("ticker", (quoted_at - micros(holding)).alias("at"), quote.alias("exit")),
+    by_second = in_whole_seconds(signals, "event_time") and micros(holding) % SECOND_US == 0
+    priced = _with_entry_and_exit(trades, bars, micros(holding), micros(max_quote_age), by_second)
+
+    n, move = F.col("n"), percent_change(F.col("entry.price"), F.col("exit.price"))
+    gain = F.when(F.col("entry.poll_seq") != F.col("exit.poll_seq"), move * F.col("side"))
+    n_priced = F.sum(F.when(gain.isNotNull(), n).otherwise(0))
+    return priced.groupBy("source").agg(
+        F.sum(n).alias("n_signals"),
+        n_priced.alias("n_priced"),
+        F.sum(F.when(gain > 0, n).otherwise(0)).alias("n_hits"),
+        F.try_divide(F.sum(gain * n), n_priced).alias("mean_gain_pct"),
     )
 
-    def fresh(leg: str) -> Column:
-        age = F.col("at") - F.col(leg)["at"]
-        return F.when(age <= micros(max_quote_age), F.col(leg)["value"])
 
-    n, bought, sold = F.col("n"), fresh("entry"), fresh("exit")
-    move = percent_change(bought["price"], sold["price"])
-    gain = F.when(bought["poll_seq"] != sold["poll_seq"], move * F.col("side"))
-    n_priced = F.sum(F.when(gain.isNotNull(), n).otherwise(0))
-    return (
-        as_of_join(trades, legs, "ticker", stretch=micros(timedelta(hours=1)))
-        .groupBy("source")
-        .agg(
-            F.sum(n).alias("n_signals"),
-            n_priced.alias("n_priced"),
-            F.sum(F.when(gain > 0, n).otherwise(0)).alias("n_hits"),
-            F.try_divide(F.sum(gain * n), n_priced).alias("mean_gain_pct"),
-        )
+def _with_entry_and_exit(
+    trades: DataFrame, bars: DataFrame, holding_us: int, max_age_us: int, by_second: bool
+) -> DataFrame:
+    """Add the quotes in force at each trade's time and after the holding time, unless too old.
+
+    As an exit, a quote is dated back by the holding time, so that one lookup finds both. Trades
+    made `by_second` need only the last quote of each second.
+    """
+    at, delays = F.col("at"), {"entry": 0, "exit": holding_us}
+    quotes = prices.quotes(bars, SECOND_US if by_second else 1)
+    legs = (
+        quotes.select("ticker", (at - delay).alias("at"), F.col("quote").alias(leg))
+        for leg, delay in delays.items()
     )
 
+    def fresh(leg: str) -> Column:
+        quote = F.col(leg)["value"]
+        return F.when(at + delays[leg] - quote["fetched_us"] <= max_age_us, quote)
+
+    stretches = [_QUOTE_STRETCH_US] if by_second else [SECOND_US, _QUOTE_STRETCH_US]
+    joined = as_of_join(trades, union_all(*legs), "ticker", stretches)
+    return joined.withColumns({leg: fresh(leg) for leg in delays})
+
 
 def by_market_context(signals: DataFrame) -> DataFrame:
     """How verdicts on a ticker's own headlines go with the price trend that these carried."""
@@ -153,7 +164,10 @@ def around_news(
     Articles are never paired with signals: both sides are read from running totals.
     """
     at, n, span_us = F.col("at"), F.col("n"), micros(span)
-    last_before = F.unix_micros("fetched_at") - 1
+    last_before, stretch = F.unix_micros("fetched_at") - 1, SECOND_US
+    if in_whole_seconds(signals, "event_time") and span_us % SECOND_US == 0:
+        # No signal lies between two pick-ups within one second, so they can share their totals.
+        last_before, stretch = floor_to(last_before, SECOND_US), span_us
     articles = articles.select("uuid", "ticker", "fetched_at", last_before.alias("at"))
     ends = F.explode(F.array(at, at + span_us))
     points = union_all(
@@ -162,7 +176,7 @@ def around_news(
     )
     # A span lies before the articles picked up at its end, and after those at its start.
     sides = F.posexplode(F.array(at, at - span_us)).alias("side", "at")
-    totals = trailing_totals(points, "ticker", span_us)
+    totals = trailing_totals(points, "ticker", span_us, stretch)
     spans = totals.select("ticker", sides, "n", "total", "salts")
     figures = [
         F.max(F.when(F.col("side") == number, value)).alias(f"{figure}_{side}")

@@ -8,7 +8,8 @@ from tickertone.operators.joins import join_lookup
 from tickertone.operators.timeline import as_of_join
 from tickertone.session import checkpoint
 
-ITERATIONS_PER_WINDOW = 50_000
+# About the square root of the range of iterations, which bounds both levels of windows.
+STRETCHES = [50_000]
 
 
 def loss_points(log: DataFrame) -> DataFrame:
@@ -45,10 +46,10 @@ def loss_curves(points: DataFrame) -> DataFrame:
     backwards = checkpoint(points.withColumn("at", -iteration))
     validated = backwards.where(val_loss.isNotNull()).drop("train_loss")
     trained = backwards.select("run_id", "at", "train_loss")
-    filled = checkpoint(as_of_join(validated, trained, "run_id", ITERATIONS_PER_WINDOW))
+    filled = checkpoint(as_of_join(validated, trained, "run_id", STRETCHES))
 
     earlier = filled.select("run_id", (iteration + 1).alias("at"), val_loss.alias("previous"))
-    curve = as_of_join(filled.withColumn("at", iteration), earlier, "run_id", ITERATIONS_PER_WINDOW)
+    curve = as_of_join(filled.withColumn("at", iteration), earlier, "run_id", STRETCHES)
     best = best_checkpoints(filled).selectExpr("run_id", "iteration AS best_iteration")
     return join_lookup(curve, best, ["run_id"]).select(
         "run_id",

@@ -11,10 +11,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.times import HOUR_S, interval, micros, utc_day, utc_hour
+from tickertone.functions.times import HOUR_S, SECOND_US, interval, micros, utc_day, utc_hour
 from tickertone.operators.joins import join_back, salt_bit
 from tickertone.operators.ordering import with_preceding
-from tickertone.operators.timeline import trailing_totals
+from tickertone.operators.timeline import in_whole_seconds, trailing_totals
 from tickertone.plans.dashboard import SIGNAL_COLUMNS, score_statistics
 
 # After this many halvings a double is exactly zero.
@@ -67,7 +67,8 @@ def moving_average(signals: DataFrame, span: timedelta = timedelta(hours=6)) ->
     """Each signal with its ticker's mean score over the trailing span, both ends included."""
     timed = signals.select(*SIGNAL_COLUMNS, F.unix_micros("event_time").alias("at"))
     points = timed.withColumns({"value": F.col("score"), "salt": salt_bit("signal_id")})
-    totals = trailing_totals(points, "ticker", micros(span) + 1)
+    stretch = micros(span) if in_whole_seconds(signals, "event_time") else SECOND_US
+    totals = trailing_totals(points, "ticker", micros(span), stretch, closed=True)
     return join_back(timed, totals, ["ticker", "at"], "signal_id").selectExpr(
         *SIGNAL_COLUMNS, "n AS n_window", "total / n AS moving_avg"
     )

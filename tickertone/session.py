@@ -75,16 +75,35 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's rough estimate of a table's size. Nothing is computed for it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Divide a small table among all cores, ahead of work that is slow for each row.
 
     A table of a few files is read by a few tasks. A large one keeps its partitioning.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else rows
+    is_small = not rows.isStreaming and estimated_bytes(rows) < cores * SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
+
+
+@contextmanager
+def overridden(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager

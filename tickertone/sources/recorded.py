@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from tickertone.sources.files import Folder
 
+ROWS_PER_FILE = 20_000
+
 
 @dataclass(frozen=True)
 class RecordedFetcher:
@@ -20,7 +22,8 @@ class RecordedFetcher:
     def of(cls, fetched: DataFrame, folder: Folder) -> Self:
         """Store one fetch per ticker in a new folder, sorted so that a lookup reads little."""
         items = fetched.drop("poll_seq", "fetched_at")
-        items.sortWithinPartitions("ticker").write.parquet(folder.path)
+        by_ticker = items.orderBy("ticker", *items.drop("ticker").columns)
+        by_ticker.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder.path)
         return cls(folder.uri)
 
     def __call__(self, ticker: str) -> list[dict[str, Any]]:

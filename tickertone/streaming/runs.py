@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.times import interval
+from tickertone.session import SMALL_BYTES_PER_CORE, estimated_bytes, overridden
 from tickertone.sources.files import Folder
 from tickertone.sources.stored import AppendTable
 
 Write = Callable[[DataFrame, str], bool | None]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_S = 0.2
 
 
@@ -89,9 +91,22 @@ def replay(
     the job is started from its checkpoint and runs until it has caught up.
     """
     inboxes, histories = zip(*feeds)
+    spark = inboxes[0].folder.spark
+    partitions = {_PARTITIONS: str(_state_partitions([loads[0] for loads in histories]))}
     for arrivals in zip(*histories, strict=True):
         for inbox, load in zip(inboxes, arrivals):
             inbox.append(load)
-        query = start()
+        with overridden(spark, partitions):
+            query = start()
         query.awaitTermination()
     return query
+
+
+def _state_partitions(loads: Sequence[DataFrame]) -> int:
+    """The session's shuffle partitions, or fewer if the loads and the cores cannot fill them.
+
+    Every partition of a stream's state writes files in every batch, and none is ever coalesced.
+    """
+    spark = loads[0].sparkSession
+    filled = sum(map(estimated_bytes, loads)) // SMALL_BYTES_PER_CORE
+    return min(int(spark.conf.get(_PARTITIONS)), max(spark.sparkContext.defaultParallelism, filled))
