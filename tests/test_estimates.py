@@ -7,7 +7,7 @@ import numpy as np
 from tests.support import sql_values, values
 from tickertone.plans.dashboard import author_estimates, author_sketches
 from tickertone.plans.posts import frequent_cashtags
-from tickertone.queries import dashboard, distillation, news, posts, scoring
+from tickertone.queries import dashboard, distillation, monitoring, news, posts, scoring
 from tickertone.queries import sql_parts as sql
 
 
@@ -40,7 +40,7 @@ def test_latency_percentiles_are_within_a_fifth_of_a_percent_in_rank(spark, data
             (epoch_us(called_at) - epoch_us(appended_at)) / 1000 + elapsed_ms AS latency
         FROM (SELECT DISTINCT * FROM service_responses) JOIN post_messages USING (msg_id)
         WHERE status_code = 200 AND elapsed_ms IS NOT NULL"""
-    days = values(scoring.approx_scoring_latency(spark, data_dir))
+    days = values(monitoring.approx_scoring_latency(spark, data_dir))
     assert_quantiles(days, grouped(sql_values(data_dir, statement)), [0.5, 0.95, 0.99], 0.002)
 
 

@@ -28,8 +28,8 @@ def test_strip_removes_exactly_unicode_white_space(spark):
     spaces = {c for c in map(chr, range(sys.maxunicode)) if c.isspace()} - set(separators)
     assert set(text.WHITE_SPACE) == spaces
     padding = "".join(spaces)
-    inputs = [f"{padding}a b{padding}", padding, "​", None]
-    assert evaluate(spark, text.strip, "string", inputs) == ["a b", "", "​", None]
+    inputs = [f"{padding}a b{padding}", padding, "\u200b", None]
+    assert evaluate(spark, text.strip, "string", inputs) == ["a b", "", "\u200b", None]
     assert evaluate(spark, text.has_content, "string", inputs) == [True, False, True, None]
 
 

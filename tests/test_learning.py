@@ -1,4 +1,4 @@
-"""Trained models: quality on held-out rows, no leaks, and equal reruns."""
+"""Trained models: held-out quality, no leaks, and equal reruns. Inline replies are made up."""
 
 import numpy as np
 import pytest
@@ -8,7 +8,7 @@ from tests.support import frame, lines_in, values
 from tickertone.jobs import learning
 from tickertone.models.linear import StudentScorer
 from tickertone.plans.distillation import with_teacher_target
-from tickertone.queries import distillation, market, posts, scoring
+from tickertone.queries import distillation, market, monitoring, posts, scoring
 from tickertone.sources.tables import read_table
 
 
@@ -74,7 +74,7 @@ def test_the_student_agrees_with_the_service_on_posts_it_never_saw(spark, data_r
     scored = scoring.score_topic_with_student(spark, sample)
     tagged = posts.filter_cashtag_posts(spark, sample)
     assert values(scored, "msg_id", "llm_ticker") == values(tagged, "msg_id", "ticker")
-    served = scoring.explode_service_signals(spark, sample)
+    served = monitoring.explode_service_signals(spark, sample)
     both = scored.join(served.where("status = 'ok' AND signal_pos = 0"), "msg_id")
     assert both.corr("sentiment_score", "sentiment") > 0.5
 

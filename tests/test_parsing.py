@@ -1,4 +1,4 @@
-"""Strict JSON against Python's parser, on documents that are damaged on purpose."""
+"""Strict JSON against Python's parser, on made-up documents that are damaged on purpose."""
 
 import json
 from random import Random

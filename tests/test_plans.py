@@ -41,16 +41,27 @@ SHUFFLES = {
 
 
 @pytest.fixture
-def plan(spark, data_dir):
+def plan(spark, data_root):
+    def explain(name: str, tables: str = str(data_root / "sf0.01")) -> str:
+        return plan_of(QUERIES[name].run(spark, tables))
+
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield lambda name: plan_of(QUERIES[name].run(spark, data_dir))
+        yield explain
+
+
+def assert_native_and_spread_out(plan: str, max_shuffles: int) -> None:
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) <= max_shuffles
+    assert not re.search("Python|Pandas|SinglePartition|Cartesian|Broadcast", plan)
 
 
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_a_report_stays_in_the_jvm_and_is_never_gathered(plan, name):
-    text = plan(name)
-    assert len(re.findall(r"\(\d+\) Exchange", text)) <= SHUFFLES[name]
-    assert not re.search("Python|Pandas|SinglePartition|Cartesian|Broadcast", text)
+    assert_native_and_spread_out(plan(name), SHUFFLES[name])
+
+
+def test_fractional_times_add_one_level_of_windows(plan, data_dir):
+    name = "sentiment_moving_avg"
+    assert_native_and_spread_out(plan(name, data_dir), 2 * SHUFFLES[name])
 
 
 def test_only_usable_rows_and_needed_columns_are_read(plan):

@@ -1,4 +1,4 @@
-"""Merged tables do not depend on the order of loads or on repeats."""
+"""Merged tables do not depend on the order of loads or on repeats. All rows are made up."""
 
 import math
 from datetime import date

@@ -131,7 +131,7 @@ def mine(
     lines, folder = read_lines(Folder(spark, valid), "valid"), Folder(spark, output)
     rubric = PER_COMPANY if per_company else ONE_SENTIMENT
     if replies is None:
-        student = evaluation.student_under_test(configured_backend(spark, "model"))
+        student = evaluation.student_under_test(configured_backend(spark, "model"), rubric)
         datasets.answer_validation(lines, student, folder / "student_replies", iteration, rubric)
     answers = read_as(spark, replies or (folder / "student_replies").path, "student_replies")
     mined = datasets.mine(lines, answers, folder, iteration, rubric, tolerance)

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_SKETCHES_PER_GROUP = 16_384
+
 
 def first_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's row that comes first in `order`."""
@@ -17,6 +19,15 @@ def last_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str])
     return _pick(rows, key, order, F.max_by)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in no more tasks than a sketch aggregate should have. Nothing is shuffled.
+
+    A group's sketches, one from each task, are merged by a single task. With one task per file
+    split, that would be gigabytes for a frequent key.
+    """
+    return rows.coalesce(MAX_SKETCHES_PER_GROUP)
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """The rows of all tables, with nulls in the columns that a table lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -18,7 +18,7 @@ from tickertone.functions.times import SECOND_US, micros, utc_day
 from tickertone.functions.verdicts import names_no_company
 from tickertone.operators.ordering import with_running_max
 from tickertone.operators.parsing import with_evaluated
-from tickertone.operators.reduce import union_all
+from tickertone.operators.reduce import for_sketching, union_all
 from tickertone.plans import news
 
 SIGNAL_COLUMNS = ("signal_id", "ticker", "event_time", "score")
@@ -98,7 +98,8 @@ def score_bands(signals: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each ticker's 5th, 50th and 95th score percentile, within 1 / `accuracy` in rank."""
     percentiles = F.percentile_approx("score", [0.05, 0.5, 0.95], accuracy)
     return (
-        signals.groupBy("ticker")
+        for_sketching(signals)
+        .groupBy("ticker")
         .agg(F.count("*").alias("n_signals"), percentiles.alias("p"))
         .selectExpr("ticker", "n_signals", "p[0] AS p05", "p[1] AS p50", "p[2] AS p95")
     )
@@ -109,7 +110,8 @@ def author_sketches(signals: DataFrame) -> DataFrame:
     # The sketch skips empty strings, and an empty name is an author too.
     author = F.concat(F.lit("@"), "author")
     month = F.trunc(utc_day("event_time"), "month")
-    return signals.groupBy("ticker", month.alias("month")).agg(
+    months = for_sketching(signals).groupBy("ticker", month.alias("month"))
+    return months.agg(
         F.count("*").alias("n_signals"), F.hll_sketch_agg(author, SKETCH_PRECISION).alias("authors")
     )
 

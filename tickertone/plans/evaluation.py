@@ -29,11 +29,13 @@ class Rubric:
 
     `read` adds an answer's scores under a name (null if it has the wrong shape) and `is_json`.
     `mismatch` says how a readable `predicted` fails against `truth`, or gives null.
+    `max_tokens` is enough for a student to write such an answer.
     """
 
     dialect: Dialect
     read: Reader
     mismatch: Callable[[float], Column]
+    max_tokens: int
 
     def with_truth(self, examples: DataFrame) -> DataFrame:
         """Add `truth`; null if the example is of another dialect or its answer is faulty."""
@@ -95,13 +97,13 @@ def _ratings_mismatch(tolerance: float) -> Column:
     return F.when(missing, "missing_ticker").when(any_off, "sentiment_error")
 
 
-ONE_SENTIMENT = Rubric(HEADER, _read_sentiment, _sentiment_mismatch)
-PER_COMPANY = Rubric(CHATML, _read_ratings, _ratings_mismatch)
+ONE_SENTIMENT = Rubric(HEADER, _read_sentiment, _sentiment_mismatch, max_tokens=150)
+PER_COMPANY = Rubric(CHATML, _read_ratings, _ratings_mismatch, max_tokens=300)
 
 
-def student_under_test(model: Backend) -> Generator:
-    """The model as it is sampled for a test: briefly, and without randomness."""
-    return Generator.of(model, max_tokens=150, temperature=0.0)
+def student_under_test(model: Backend, rubric: Rubric = ONE_SENTIMENT) -> Generator:
+    """The model as it is sampled for a test, without randomness."""
+    return Generator.of(model, max_tokens=rubric.max_tokens, temperature=0.0)
 
 
 def answer_examples(examples: DataFrame, student: Generator, rubric: Rubric) -> DataFrame:

@@ -8,6 +8,7 @@ from tickertone.functions.json_values import as_integer, as_text, is_string
 from tickertone.functions.text import cashtags, distinct_cashtags, has_cashtag
 from tickertone.functions.times import from_epoch_seconds
 from tickertone.operators.parsing import with_evaluated, with_object
+from tickertone.operators.reduce import for_sketching
 
 POST_COLUMNS = ("post_id", "epoch_s", "source", "text", "author")
 
@@ -79,7 +80,8 @@ def frequent_cashtags(posts: DataFrame, min_share: float = 0.01) -> DataFrame:
     mentions = posts.select(F.explode(distinct_cashtags("text")).alias("ticker"))
     top = F.call_function("approx_top_k", "ticker", F.lit(round(2 / min_share)), F.lit(n_counters))
     return (
-        mentions.agg(top.alias("top"), F.count("*").alias("total"))
+        for_sketching(mentions)
+        .agg(top.alias("top"), F.count("*").alias("total"))
         .select(F.inline("top"), "total")
         .toDF("ticker", "approx_mentions", "total_mentions")
         .where(F.col("approx_mentions") >= cut * F.col("total_mentions"))

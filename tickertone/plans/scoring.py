@@ -1,29 +1,23 @@
-"""One verdict per text, from a live scorer or from the scoring service's recorded answers."""
+"""Verdicts on texts, from a scorer that is called or from the small trained one."""
 
 import json
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone import schemas
 from tickertone.functions.text import first_cashtag, has_cashtag
-from tickertone.functions.times import utc_day, utc_hour
 from tickertone.functions.verdicts import NO_REASONING, UNKNOWN_TICKER, names_no_company
 from tickertone.models.interfaces import Scorer
 from tickertone.models.linear import StudentScorer
 from tickertone.models.settings import SCORER_POLICY
 from tickertone.operators.calls import CallPolicy, with_reply
-from tickertone.operators.joins import join_back, narrowed_to, salt_bit
-from tickertone.operators.parsing import with_json, with_object, with_object_list
+from tickertone.operators.joins import join_back, salt_bit
+from tickertone.operators.parsing import with_object
 from tickertone.plans.completions import company_signals, unpack_verdict
 from tickertone.plans.posts import cashtag_posts
 from tickertone.session import checkpoint
 
-TIMEOUT_MS = 10_000
-FAST_MS = 100
-SCORING_DEADLINE = timedelta(minutes=10)
-
 _to_json = json.JSONEncoder(default=float).encode
 
 
@@ -82,13 +76,6 @@ def repairs(docs: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY)
     ).select(docs.columns)
 
 
-def call_failure() -> Column:
-    """Why a recorded call brought no answer: `timeout` or `http_error`, else null."""
-    status = F.col("status_code")
-    timed_out = status.isNull() | (F.col("elapsed_ms") > TIMEOUT_MS)
-    return F.when(timed_out, "timeout").when(status != 200, "http_error")
-
-
 def live_verdicts(
     messages: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY
 ) -> DataFrame:
@@ -96,14 +83,6 @@ def live_verdicts(
     return as_index_verdicts(score(cashtag_posts(messages), scorer, policy))
 
 
-def recorded_verdicts(messages: DataFrame, responses: DataFrame) -> DataFrame:
-    """The same from each message's recorded call, a missing one counting as failed."""
-    calls = narrowed_to(responses, messages, "msg_id").where(call_failure().isNull())
-    answers = calls.select("msg_id", "body").dropDuplicates(["msg_id"])
-    answered = cashtag_posts(messages).join(answers, "msg_id", "left")
-    return as_index_verdicts(with_verdict(answered, "body").drop("body"))
-
-
 def live_service_signals(
     messages: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY
 ) -> DataFrame:
@@ -129,70 +108,3 @@ def as_index_verdicts(scored: DataFrame) -> DataFrame:
     """Rename the verdict to the index's columns, where the score has 32 bits."""
     renamed = scored.withColumnsRenamed({"ticker": "llm_ticker", "reasoning": "llm_reasoning"})
     return renamed.withColumn("sentiment_score", F.col("sentiment").cast("float")).drop("sentiment")
-
-
-def service_signals(responses: DataFrame) -> DataFrame:
-    """One row per signal in each answer, be it one object, a list, or an envelope around either."""
-    answers = responses.where(F.col("status_code") == 200).select("msg_id", "body").distinct()
-    content = F.coalesce(F.try_variant_get("body", "$.signals", "variant"), "body")
-    listed = with_object_list(with_json(answers, "body", "body"), "body", content, schemas.SIGNAL)
-    each = listed.select("msg_id", F.posexplode("body").alias("signal_pos", "signal"))
-    return unpack_verdict(each, "signal")
-
-
-def service_health(responses: DataFrame) -> DataFrame:
-    """Per hour, the calls by outcome and the speed of those that were answered."""
-    body_outcome = F.when(F.isnotnull("body"), "answered").otherwise("bad_body")
-    calls = with_object(responses, "body", "body", schemas.SIGNAL).select(
-        "msg_id",
-        utc_hour("called_at").alias("hour_start"),
-        "elapsed_ms",
-        F.coalesce(call_failure(), body_outcome).alias("outcome"),
-    )
-    outcome = F.col("outcome")
-    answered_ms = F.when(outcome == "answered", F.col("elapsed_ms"))
-    counts = [
-        F.count_if(outcome == name).alias(f"n_{name}")
-        for name in ("timeout", "http_error", "bad_body", "answered")
-    ]
-    return (
-        calls.distinct()
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("n_calls"),
-            *counts,
-            F.count_if(answered_ms < FAST_MS).alias("n_fast"),
-            F.avg(answered_ms).alias("mean_ms"),
-        )
-    )
-
-
-def latency_percentiles(
-    messages: DataFrame, responses: DataFrame, accuracy: int = 5000
-) -> DataFrame:
-    """Daily percentiles of the time from arrival to score, within 1 / `accuracy` in rank."""
-    answered = responses.where((F.col("status_code") == 200) & F.col("elapsed_ms").isNotNull())
-    calls = answered.select("msg_id", "called_at", "elapsed_ms").dropDuplicates(["msg_id"])
-    queued_ms = (F.unix_micros("called_at") - F.unix_micros("appended_at")) / 1000
-    percentiles = F.percentile_approx(queued_ms + F.col("elapsed_ms"), [0.5, 0.95, 0.99], accuracy)
-    return (
-        calls.join(messages, "msg_id")
-        .groupBy(utc_day("appended_at").alias("day"))
-        .agg(F.count("*").alias("n_calls"), percentiles.alias("ms"))
-        .selectExpr("day", "n_calls", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms")
-    )
-
-
-def unscored_posts(
-    posts: DataFrame, calls: DataFrame, deadline: timedelta = SCORING_DEADLINE
-) -> DataFrame:
-    """The posts without a successful call by the deadline, and why. `calls` has no repeats."""
-    calls = calls.withColumnRenamed("msg_id", "called_for")
-    arrival, called_at = F.col("appended_at"), F.col("called_at")
-    in_time = (called_at >= arrival) & (called_at <= arrival + F.lit(deadline))
-    reason = F.when(called_at.isNull(), "no_call").otherwise(call_failure())
-    return (
-        posts.join(calls, (F.col("msg_id") == F.col("called_for")) & in_time, "left")
-        .select("msg_id", "appended_at", "called_at", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )

@@ -17,6 +17,7 @@ from tickertone.queries import (
     evaluation,
     examples,
     market,
+    monitoring,
     news,
     posts,
     prices,
@@ -29,6 +30,7 @@ _MODULES = (
     prices,
     posts,
     scoring,
+    monitoring,
     dashboard,
     trends,
     market,

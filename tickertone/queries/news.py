@@ -15,7 +15,7 @@ from tickertone.plans import news, prices
 from tickertone.queries import sql_parts as sql
 from tickertone.schemas import NEWS_FEED
 from tickertone.session import scratch_folder
-from tickertone.sources.recorded import RecordedFetcher
+from tickertone.sources.recorded import recorded_fetcher
 from tickertone.sources.stored import AppendTable
 from tickertone.sources.tables import read_table, split_into_loads
 from tickertone.sources.topics import FolderTopic
@@ -32,7 +32,7 @@ def poll_news_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = scratch_folder(spark, "poll")
     listings = prices.latest_fetches(read_table(spark, data_dir, "news_feed"))
-    fetcher = RecordedFetcher.of(listings, work / "recorded")
+    fetcher = recorded_fetcher(listings, work / "recorded")
     watchlist = read_table(spark, data_dir, "watchlist")
     landed = poll_news(watchlist, fetcher, work / "landing", poll_seq=0, policy=CallPolicy())
     article = ["uuid", "title", "publish_time", "publisher"]

@@ -12,7 +12,7 @@ from tickertone.operators.calls import CallPolicy
 from tickertone.plans import prices
 from tickertone.queries import sql_parts as sql
 from tickertone.session import scratch_folder
-from tickertone.sources.recorded import RecordedFetcher
+from tickertone.sources.recorded import recorded_fetcher
 from tickertone.sources.tables import read_table, split_into_loads
 
 
@@ -24,7 +24,7 @@ def poll_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work, watchlist = scratch_folder(spark, "poll-prices"), read_table(spark, data_dir, "watchlist")
     bars = prices.latest_fetches(read_table(spark, data_dir, "price_bars"))
-    fetcher = RecordedFetcher.of(bars, work / "recorded")
+    fetcher = recorded_fetcher(bars, work / "recorded")
     landed = poll_prices(watchlist, fetcher, work / "landing", poll_seq=0, policy=CallPolicy())
     return watchlist.join(prices.fetch_changes(landed.read()), "ticker", "left").select(
         "ticker", finite("change_pct").alias("change_pct"), trend_label("change_pct").alias("trend")

@@ -142,6 +142,15 @@ POSTS = f"""posts AS (
         FROM (SELECT *, try(decode(payload)) AS message FROM post_messages))),
 tagged AS (SELECT * FROM posts WHERE has_text AND regexp_matches(text, {CASHTAG}))"""
 
+REPLIES = f"""replies AS (
+    SELECT *, {object_list("parsed")} AS objects
+    FROM (
+        SELECT *, {strict_json("remainder")} AS parsed
+        FROM (
+            SELECT DISTINCT *, {without_thoughts("completion")} AS remainder,
+                regexp_matches(completion, {THINK_BLOCK}) AS reasoned
+            FROM model_replies)))"""
+
 EXAMPLES = f"""lines AS (
     SELECT *, {string("record", "$.text")} AS text
     FROM (SELECT *, {strict_json("raw_line")} AS record FROM example_lines)),

@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping
@@ -13,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.sources.files import Folder
 
 PACKAGE = "tickertone"
+
+# Below this, a table has too few file splits to keep all cores busy.
 SMALL_BYTES_PER_CORE = 8 << 20
 
+# Recommended, not required: jobs run in any session. These take effect only at its start.
 CONTEXT_SETTINGS = {
     "spark.app.name": PACKAGE,
     "spark.ui.enabled": "false",
@@ -27,6 +31,7 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
+    # One state store per partition of a join instead of four. It needs the RocksDB provider.
     "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +40,8 @@ SQL_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_shipping = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -118,16 +125,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
-    context = spark.sparkContext
-    root = Path(__file__).parent
-    archive_name = f"{PACKAGE}-sources.zip"
+    context, root, name = spark.sparkContext, Path(__file__).parent, f"{PACKAGE}-sources.zip"
     imported_from_archive = not root.is_dir()
-    if imported_from_archive or any(name.endswith(archive_name) for name in context.listFiles):
-        return
+    with _shipping:
+        if imported_from_archive or any(path.endswith(name) for path in context.listFiles):
+            return
+        folder = scratch_folder(spark, "package")
+        folder.write_bytes(name, _zipped_sources(root))
+        context.addPyFile((folder / name).uri)
+
+
+def _zipped_sources(root: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(root.rglob("*.py")):
             archive.write(source, source.relative_to(root.parent))
-    folder = scratch_folder(spark, "package")
-    folder.write_bytes(archive_name, content.getvalue())
-    context.addPyFile((folder / archive_name).uri)
+    return content.getvalue()

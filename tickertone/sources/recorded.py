@@ -1,37 +1,38 @@
 """A provider played back from earlier fetches, for running the polling jobs offline."""
 
-from dataclasses import dataclass
-from functools import cached_property
-from typing import Any, Self
+from collections.abc import Callable
+from functools import partial
+from typing import Any
 
 import pyarrow.dataset
 from pyspark.sql import DataFrame
 
+from tickertone.models.interfaces import LoadOnWorker
 from tickertone.sources.files import Folder
 
 ROWS_PER_FILE = 20_000
 
+Fetcher = Callable[[str], list[dict[str, Any]]]
 
-@dataclass(frozen=True)
-class RecordedFetcher:
-    """A news or price fetcher that answers from Parquet files with a `ticker` column."""
 
-    uri: str
+def recorded_fetcher(fetched: DataFrame, folder: Folder) -> Fetcher:
+    """A fetcher that answers with a ticker's rows of `fetched`, and fails if there are none.
 
-    @classmethod
-    def of(cls, fetched: DataFrame, folder: Folder) -> Self:
-        """Store one fetch per ticker in a new folder, sorted so that a lookup reads little."""
-        items = fetched.drop("poll_seq", "fetched_at")
-        by_ticker = items.orderBy("ticker", *items.drop("ticker").columns)
-        by_ticker.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder.path)
-        return cls(folder.uri)
+    The rows are stored in a new folder, sorted so that each lookup reads little of it.
+    """
+    items = fetched.drop("poll_seq", "fetched_at")
+    by_ticker = items.orderBy("ticker", *items.drop("ticker").columns)
+    by_ticker.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder.path)
+    return LoadOnWorker(partial(_open_recordings, folder.uri))
 
-    def __call__(self, ticker: str) -> list[dict[str, Any]]:
-        rows = self._recordings.to_table(filter=pyarrow.dataset.field("ticker") == ticker)
+
+def _open_recordings(uri: str) -> Fetcher:
+    recordings = pyarrow.dataset.dataset(uri)
+
+    def fetch(ticker: str) -> list[dict[str, Any]]:
+        rows = recordings.to_table(filter=pyarrow.dataset.field("ticker") == ticker)
         if not rows:
             raise LookupError(f"nothing is recorded for {ticker}")
         return rows.drop_columns("ticker").to_pylist()
 
-    @cached_property
-    def _recordings(self) -> pyarrow.dataset.Dataset:
-        return pyarrow.dataset.dataset(self.uri)
+    return fetch

@@ -35,6 +35,7 @@ class Run:
         """Hand each micro-batch to `write`, with a load id that is the same if it is replayed.
 
         The id is tied to this checkpoint, so a fresh start is never taken for a replay.
+        For a stream with state, `write` must return False if it leaves a replayed batch unread.
         """
         stream_id = self.checkpoint.remember("stream.json", lambda: uuid.uuid4().hex[:12])
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}

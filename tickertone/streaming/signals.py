@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.times import interval
-from tickertone.plans import posts, scoring
+from tickertone.plans import posts, service
 from tickertone.schemas import POST_MESSAGES
 from tickertone.sources.files import Folder
 from tickertone.sources.index import Index
@@ -29,8 +29,8 @@ def start_indexing(
 ) -> StreamingQuery:
     """Score each batch of messages and append the outcome to the index.
 
-    `to_documents` is one of `scoring.live_verdicts`, `scoring.recorded_verdicts` and
-    `completions.live_signals`. Undecodable messages go to `quarantine`, if there is one.
+    `to_documents` is a plan such as `scoring.live_verdicts` or `completions.live_signals`.
+    Undecodable messages go to `quarantine`, if there is one.
     """
 
     def write(batch: DataFrame, load_id: str) -> None:
@@ -50,7 +50,7 @@ class UnscoredWatch:
     """
 
     folder: Folder
-    deadline: timedelta = scoring.SCORING_DEADLINE
+    deadline: timedelta = service.SCORING_DEADLINE
     lateness: timedelta = timedelta(minutes=10)
 
     @property
@@ -62,7 +62,7 @@ class UnscoredWatch:
     def start(self, messages: DataFrame, responses: DataFrame, run: Run) -> StreamingQuery:
         arrivals = _arrivals(messages).withWatermark("appended_at", interval(self.lateness))
         calls = once_within(responses.select(*_CALL_COLUMNS), "msg_id", "called_at", self.lateness)
-        return run.start(scoring.unscored_posts(arrivals, calls, self.deadline), self.flags.append)
+        return run.start(service.unscored_posts(arrivals, calls, self.deadline), self.flags.append)
 
     def finish(self, ended: StreamingQuery, messages: DataFrame, responses: DataFrame) -> None:
         """Judge the posts that a stream was still waiting on when its inputs ended for good.
@@ -73,7 +73,7 @@ class UnscoredWatch:
         since = watermark - self.deadline - timedelta(seconds=1)
         waiting = _arrivals(messages.where(F.col("appended_at") >= since))
         calls = responses.where(F.col("called_at") >= since).select(*_CALL_COLUMNS).distinct()
-        self.flags.append_missing(scoring.unscored_posts(waiting, calls, self.deadline), "msg_id")
+        self.flags.append_missing(service.unscored_posts(waiting, calls, self.deadline), "msg_id")
 
 
 def _arrivals(messages: DataFrame) -> DataFrame:
