@@ -34,7 +34,6 @@ SHUFFLES = {
     "approx_scoring_latency": 3,
     "cashtag_model_agreement": 3,
     "completion_format_report": 3,
-    "mention_surges": 3,
     "top_sentiment_movers": 3,
     "sentiment_moving_avg": 4,
 }
@@ -64,6 +63,11 @@ def test_fractional_times_add_one_level_of_windows(plan, data_dir):
     assert_native_and_spread_out(plan(name, data_dir), 2 * SHUFFLES[name])
 
 
+def test_only_the_authors_of_surging_hours_are_shuffled(plan):
+    steps = re.findall(r"\(\d+\) (Exchange|BroadcastHashJoin)", plan("mention_surges"))
+    assert steps == ["BroadcastHashJoin", "Exchange", "Exchange"]
+
+
 def test_only_usable_rows_and_needed_columns_are_read(plan):
     text = plan("ticker_sentiment")
     assert "LessThanOrEqual(sentiment_score,1.0)" in re.search("PushedFilters.*", text)[0]

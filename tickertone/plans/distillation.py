@@ -30,7 +30,10 @@ def in_split(rows: DataFrame, split_name: str) -> DataFrame:
 
 
 def first_texts(corpus: DataFrame, split_name: str = "train", count: int = 500) -> DataFrame:
-    """The first `count` texts of a split in corpus order, numbered from 0."""
+    """The first `count` texts of a split in corpus order, numbered from 0.
+
+    Each task keeps only its own first `count`, and only the `count` taken are numbered together.
+    """
     taken = in_split(corpus, split_name).select("text_id", "text").orderBy("text_id").limit(count)
     row_no = F.row_number().over(Window.orderBy("text_id")) - 1
     return taken.select("text_id", row_no.alias("row_no"), "text")

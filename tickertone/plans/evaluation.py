@@ -131,7 +131,10 @@ def grade_checkpoint(
 
 
 def errors_by_checkpoint(examples: DataFrame, replies: DataFrame) -> DataFrame:
-    """Truth and prediction for every example and checkpoint, also where no answer came."""
+    """Truth and prediction for every example and checkpoint, also where no answer came.
+
+    The checkpoints form one short list, which grows with the training run and not with the data.
+    """
     checkpoints = replies.select("iteration").distinct().agg(F.collect_list("iteration")).scalar()
     return (
         _truths(examples)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import HOUR_S, SECOND_US, interval, micros, utc_day, utc_hour
-from tickertone.operators.joins import join_back, salt_bit
+from tickertone.operators.joins import join_back, join_lookup, salt_bit
 from tickertone.operators.ordering import with_preceding
 from tickertone.operators.timeline import in_whole_seconds, trailing_totals
 from tickertone.plans.dashboard import SIGNAL_COLUMNS, score_statistics
@@ -21,10 +21,10 @@ from tickertone.plans.dashboard import SIGNAL_COLUMNS, score_statistics
 _HALVINGS_TO_ZERO = 1075
 
 
-def hourly(signals: DataFrame, *more: Column) -> DataFrame:
-    """Count and mean score per ticker and UTC hour, and any further aggregates."""
+def hourly(signals: DataFrame) -> DataFrame:
+    """Count and mean score per ticker and UTC hour."""
     hours = signals.groupBy("ticker", utc_hour("event_time").alias("hour_start"))
-    return hours.agg(F.count("*").alias("n_signals"), F.avg("score").alias("mean_score"), *more)
+    return hours.agg(F.count("*").alias("n_signals"), F.avg("score").alias("mean_score"))
 
 
 def daily(signals: DataFrame, *more: Column) -> DataFrame:
@@ -150,14 +150,23 @@ def top_movers(
 def surges(
     signals: DataFrame, factor: int = 4, min_signals: int = 3, lookback_hours: int = 24
 ) -> DataFrame:
-    """The hours with at least `factor` times a ticker's mean hourly signals of the hours before."""
+    """The hours with at least `factor` times a ticker's mean hourly signals of the hours before.
+
+    They are found from counts alone, so that only their own authors have to be shuffled.
+    """
+    hour, n_signals = ["ticker", "hour_start"], F.col("n_signals")
     before = Window.partitionBy("ticker").orderBy(F.unix_seconds("hour_start"))
-    n_previous = F.sum("n_signals").over(before.rangeBetween(-lookback_hours * HOUR_S, -1))
-    n_signals = F.col("n_signals")
-    return (
-        hourly(signals, F.count_distinct("author").alias("n_authors"))
+    n_previous = F.sum(n_signals).over(before.rangeBetween(-lookback_hours * HOUR_S, -1))
+    surging = (
+        hourly(signals)
         .withColumn("n_previous", F.coalesce(n_previous, F.lit(0)))
         .where(n_signals >= min_signals)
         .where(n_signals * lookback_hours >= F.col("n_previous") * factor)
-        .select("ticker", "hour_start", "n_signals", "n_previous", "mean_score", "n_authors")
+        .select(*hour, "n_signals", "n_previous", "mean_score")
+    )
+    authors = signals.select("ticker", utc_hour("event_time").alias("hour_start"), "author")
+    return (
+        join_lookup(authors, surging, hour)
+        .groupBy(surging.columns)
+        .agg(F.count_distinct("author").alias("n_authors"))
     )
