@@ -1,12 +1,14 @@
 """Trained models: held-out quality, no leaks, and equal reruns. Inline replies are made up."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, lines_in, values
 from tickertone.jobs import learning
-from tickertone.models.linear import StudentScorer
+from tickertone.models.linear import PRICE_FEATURES, DirectionForecaster, StudentScorer
 from tickertone.plans.distillation import with_teacher_target
 from tickertone.queries import distillation, market, monitoring, posts, scoring
 from tickertone.sources.tables import read_table
@@ -97,6 +99,14 @@ def test_the_forecast_ranks_later_days_better_than_chance(spark, data_root):
     assert (np.sign(up[:, None] - down).mean() + 1) / 2 >= 0.55
 
 
+def test_an_absurd_price_does_not_upset_the_forecast(spark):
+    schema = ", ".join(f"{name} double" for name in PRICE_FEATURES) + ", went_up boolean"
+    rows = [(1, 1, 0, math.inf, True), (1, 1, 0, None, True), (-1, -1, 0, 1e300, False)]
+    cases = frame(spark, schema, rows)
+    forecasts = DirectionForecaster.train(cases).predict(cases).collect()
+    assert all(abs(row.prob_up - row.went_up) < 0.5 for row in forecasts)
+
+
 @pytest.mark.parametrize("training", [[], [(1, "train", "up", 1)], [(1, "train", "", 0)]])
 def test_the_classifier_copes_with_hardly_any_training_rows(spark, folder, training):
     texts = frame(spark, "corpus_texts", [*training, (2, "valid", "", None)])

@@ -23,6 +23,7 @@ def is_valid_price(price: Column | str) -> Column:
 
 
 def percent_change(first: Column, last: Column) -> Column:
+    """The change in percent of the first price; null if that is zero."""
     return F.try_divide(last - first, first) * 100
 
 
@@ -42,6 +43,7 @@ def headline_text(ticker: Column | str, title: Column | str, trend: Column) -> C
 
 
 def headline_prefix(ticker: Column | str) -> Column:
+    """What a headline post about the ticker starts with."""
     return F.concat(F.lit("$"), ticker, F.lit(TITLE_SEPARATOR))
 
 

@@ -36,6 +36,8 @@ class UnreadableLineError(ValueError):
 
 @dataclass(frozen=True)
 class Packed:
+    """The packed dataset, and how many examples went into how many blocks."""
+
     dataset: SnapshotTable
     n_examples: int
     n_blocks: int
@@ -43,6 +45,8 @@ class Packed:
 
 @dataclass(frozen=True)
 class Mined:
+    """The failed examples, and how many were tested and failed."""
+
     hard_negatives: DataFrame
     n_tested: int
     n_mined: int

@@ -110,6 +110,7 @@ class NewsIngest:
     def run(
         self, feed: DataFrame, bars: DataFrame, watchlist: DataFrame, load_id: str | None = None
     ) -> None:
+        """Publish the feed's watched articles that have not been published before."""
         self._deliver()
         seen = self.outbox.read_for(feed, "uuid")
         unseen = news.first_sightings(feed, watchlist).join(seen, "uuid", "left_anti")
@@ -131,6 +132,7 @@ class SeenFilter:
     folder: Folder
 
     def rebuild(self, history: DataFrame) -> None:
+        """Replace the filter by one that is sized for the history's ids and holds them all."""
         articles = news.identified(history)
         n_words = bloom.words_needed(articles.agg(F.approx_count_distinct("uuid")).first()[0])
         self._table.replace(bloom.build_filter(articles, "uuid", n_words), notes={"words": n_words})

@@ -37,6 +37,7 @@ class DailyCloses:
         self.invalid_bars = AppendTable(folder / "invalid_bars", schemas.PRICE_BARS)
 
     def apply(self, bars: DataFrame, load_id: str) -> None:
+        """Merge a load of price fetches, in any order."""
         is_valid = is_valid_price("close_price")
         self.invalid_bars.append(bars.where(~is_valid), load_id)
         self.table.merge(bars.where(is_valid), prices.daily_closes, load_id)
@@ -68,6 +69,7 @@ class SeenArticles:
         )
 
     def apply(self, feed: DataFrame, load_id: str) -> None:
+        """Merge a load of sightings. After a stop, repeat this load before any other."""
         if self.counted.loads.has(load_id):
             return
         sightings = news.identified(feed).select(*news.SIGHTING, "fetched_at", "uuid", "title")
@@ -139,6 +141,7 @@ class RepairableIndex:
         )
 
     def apply(self, docs: DataFrame, load_id: str) -> None:
+        """Copy in a load of documents."""
         self.table.upsert(docs.withColumn("repaired", F.lit(False)), ["signal_id"], load_id)
 
     def repair(self, scorer: Scorer, policy: CallPolicy = SCORER_POLICY) -> None:

@@ -14,7 +14,7 @@ from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import CASHTAG, words
@@ -32,6 +32,7 @@ MAX_ITERATIONS = 20
 DECIMALS = 6
 
 PRICE_FEATURES = ("mean_score", "net_bullish", "log_signals", "change_pct")
+MAX_PRICE_FEATURE = 25.0
 
 
 def with_text_features(rows: DataFrame) -> DataFrame:
@@ -51,8 +52,14 @@ def with_text_features(rows: DataFrame) -> DataFrame:
 
 
 def _with_price_features(cases: DataFrame) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(PRICE_FEATURES), outputCol="features")
-    return assembler.transform(cases.fillna(0.0, list(PRICE_FEATURES)))
+    """Add `features`, bounded so that one wrong price cannot outweigh all other cases."""
+    names = {f"_{name}": _within(F.zeroifnull(name), MAX_PRICE_FEATURE) for name in PRICE_FEATURES}
+    assembler = VectorAssembler(inputCols=list(names), outputCol="features")
+    return assembler.transform(cases.withColumns(names))
+
+
+def _within(value: Column, bound: float) -> Column:
+    return F.greatest(F.lit(-bound), F.least(F.lit(bound), value))
 
 
 @dataclass(frozen=True)
@@ -98,7 +105,7 @@ class StudentScorer(_LinearModel):
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `predicted`."""
-        limited = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.round("prediction", DECIMALS)))
+        limited = _within(F.round("prediction", DECIMALS), 1.0)
         scored = self.model.transform(with_text_features(texts))
         return scored.select(*texts.columns, limited.alias("predicted"))
 

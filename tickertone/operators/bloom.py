@@ -15,6 +15,7 @@ BITS_PER_ID = 5
 
 
 def words_needed(n_ids: int) -> int:
+    """The size of a filter for this many distinct ids."""
     return n_ids // IDS_PER_WORD + 1
 
 

@@ -43,11 +43,13 @@ class Generator:
         return self.complete_prompts(rows, chat.render_prompt("text", self.instruction))
 
     def complete_prompts(self, rows: DataFrame, prompt: Column | str) -> DataFrame:
+        """The same for prompts that are rendered already."""
         call = partial(self.model, max_tokens=self.max_tokens, temperature=self.temperature)
         return with_reply(rows, "completion", prompt, call, self.policy)
 
 
 def non_blank(texts: DataFrame) -> DataFrame:
+    """The rows whose `text` is more than white space."""
     return texts.where(has_content("text"))
 
 

@@ -56,6 +56,7 @@ class Rubric:
 
 
 def is_tested() -> Column:
+    """Whether an example has both a truth and an answer."""
     return F.isnotnull("truth") & F.isnotnull("is_json")
 
 

@@ -77,6 +77,7 @@ def with_token_counts(rows: DataFrame, tokenizer: Tokenizer = whitespace_tokeniz
 
 
 def is_oversized(max_tokens: int = MAX_TOKENS) -> Column:
+    """Whether a counted example is too long for any block."""
     return (F.col("n_tokens") > max_tokens).alias("oversized")
 
 

@@ -68,6 +68,7 @@ def daily_contributions(signals: DataFrame) -> DataFrame:
 
 
 def combine_daily_totals(totals: DataFrame) -> DataFrame:
+    """One row of totals per ticker and day."""
     sums = (F.sum(name).alias(name) for name in ("n_signals", "score_sum", "n_late"))
     return totals.groupBy("ticker", "day").agg(
         *sums, F.max("last_indexed_at").alias("last_indexed_at")

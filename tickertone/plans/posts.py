@@ -55,6 +55,7 @@ def corrupt_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_posts(messages: DataFrame) -> DataFrame:
+    """Each decodable post once; posts are equal if all five members are."""
     return decode(messages).where(~F.col("corrupt")).select(*POST_COLUMNS).distinct()
 
 

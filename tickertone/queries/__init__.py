@@ -42,6 +42,8 @@ _MODULES = (
 
 @dataclass(frozen=True)
 class Query:
+    """A query's function, and the DuckDB statement of its result if there is one."""
+
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 

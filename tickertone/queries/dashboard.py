@@ -30,7 +30,11 @@ FROM signals GROUP BY ticker
 
 
 def sentiment_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute sentiment figures for the market, by ticker, by day and by source."""
+    """Precompute sentiment figures for the market, by ticker, by day and by source.
+
+    `depth` says how many of these a row is grouped by. Signals add up across rows; posts do not,
+    since one post can rate several companies.
+    """
     return dashboard.drilldown(usable(read_table(spark, data_dir, "signal_docs")))
 
 
@@ -59,7 +63,10 @@ WHERE score <= -0.5 AND n_hits > 0 AND {sql.count_words("content", "'despite'")}
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every ticker whether it is watched and has news, prices and signals."""
+    """Show for every ticker whether it is watched and has news, prices and signals.
+
+    Watched tickers without signals are blind spots. Unwatched ones with many are candidates.
+    """
     return dashboard.coverage(
         read_table(spark, data_dir, "watchlist"),
         read_table(spark, data_dir, "news_feed"),
@@ -90,7 +97,11 @@ def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the authors behind each ticker, per month and overall, from stored sketches."""
+    """Estimate the authors behind each ticker, per month and overall, from stored sketches.
+
+    This tells broad opinion from a few loud accounts. An author of several months counts once
+    overall.
+    """
     sketches = AppendTable(
         scratch_folder(spark, "author-sketches"),
         "ticker string, month date, n_signals bigint, authors binary",
@@ -100,7 +111,11 @@ def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_signal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far out of order signals arrive, to choose how long live views must wait."""
+    """Measure how far out of order signals arrive, to choose how long live views must wait.
+
+    A document is behind by the distance to the newest event time indexed up to it, which is what a
+    watermark would see.
+    """
     return dashboard.lateness_audit(read_table(spark, data_dir, "signal_docs"))
 
 
@@ -119,7 +134,10 @@ FROM arrivals GROUP BY ALL
 
 
 def upsert_signal_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge index writes into a table in which a replayed post replaces its earlier signals."""
+    """Merge index writes into a table in which a replayed post replaces its earlier signals.
+
+    A replay in which every call failed does not replace a good write.
+    """
     index = CleanIndex(scratch_folder(spark, "clean-index"))
     apply_loads(index, _index_loads(spark, data_dir))
     return index.read().drop("source", "author", "text")
@@ -160,7 +178,10 @@ FROM (
 
 
 def refresh_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a stored daily sentiment table current, correcting past days for late signals."""
+    """Keep a stored daily sentiment table current, correcting past days for late signals.
+
+    The table holds sums and counts, so a load never has to read earlier signals again.
+    """
     summary = DailySentiment(scratch_folder(spark, "daily-sentiment"))
     apply_loads(summary, _index_loads(spark, data_dir))
     return summary.read()

@@ -106,7 +106,11 @@ def augment_corpus_with_teacher_model(spark: SparkSession, data_dir: str) -> Dat
 
 
 def validate_teacher_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every reply into augmented text and answer, and quarantine those unfit for training."""
+    """Split every reply into augmented text and answer, and quarantine those unfit for training.
+
+    A reply is unfit if the call failed, if it has no think tag or no text before it, or if its
+    answer is not JSON signals.
+    """
     replies = read_table(spark, data_dir, "teacher_replies")
     stored = teaching.sort_replies(replies, scratch_folder(spark, "sorted-replies"))
     return stored.read().select("reply_id", "text_id", "outcome", "input", "answer")
@@ -131,7 +135,10 @@ FROM corpus_texts LEFT JOIN judged USING (text_id) GROUP BY ALL
 
 
 def resume_distillation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After a stopped or partly failed run, write the texts that still have to be labelled."""
+    """After a stopped or partly failed run, write the texts that still have to be labelled.
+
+    A text is done once any of its replies has a think tag, so no finished call is paid for again.
+    """
     corpus, replies = _corpus_and_replies(spark, data_dir)
     pending = teaching.write_pending(corpus, replies, scratch_folder(spark, "pending-texts"))
     return pending.read().drop("split_name")
@@ -149,7 +156,11 @@ GROUP BY text_id, text HAVING count(*) FILTER (contains(response, '<think>')) =
 
 
 def distill_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the student's training file, as chat examples, from the teacher's replies."""
+    """Build the student's training file, as chat examples, from the teacher's replies.
+
+    Each text takes its earliest reply with a think tag. What precedes the tag is the student's
+    input, and the reasoning and signals are the answer to learn.
+    """
     corpus, replies = _corpus_and_replies(spark, data_dir)
     distilled = teaching.distill(corpus, replies, scratch_folder(spark, "distilled"))
     return distilled.dataset.read().withColumnRenamed("text", "example")
@@ -180,7 +191,10 @@ SELECT text_id, example FROM ({DISTILL_TRAINING_SET_SQL})
 
 
 def corpus_to_packed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from corpus and teacher replies to packed training shards in one run."""
+    """Go from corpus and teacher replies to packed training shards in one run.
+
+    A shard is a range of 1,000 text ids. Its examples fill blocks of 2,048 tokens in order.
+    """
     corpus, replies = _corpus_and_replies(spark, data_dir)
     return teaching.distill_and_pack(corpus, replies, scratch_folder(spark, "shards")).read()
 
@@ -197,14 +211,21 @@ SELECT shard, block_no, n_examples, n_tokens, text FROM blocks
 
 
 def train_student_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distil the teacher into a small, fast scorer, and score the validation texts with it."""
+    """Distil the teacher into a small, fast scorer, and score the validation texts with it.
+
+    The scorer is a ridge regression on words. It learns the teacher's score for a text's first
+    company.
+    """
     corpus, replies = _corpus_and_replies(spark, data_dir)
     trained = learning.train_student(corpus, replies, scratch_folder(spark, "student"))
     return trained.predictions.select("text_id", "target", "predicted")
 
 
 def hard_negative_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a student, move the validation texts it misses into training, and repeat."""
+    """Train a student, move the validation texts it misses into training, and repeat.
+
+    It trains three times. A miss is an error of more than 0.5.
+    """
     corpus, replies = _corpus_and_replies(spark, data_dir)
     history = learning.improve_student(corpus, replies, scratch_folder(spark, "improvement"))
     return history.select("round_no", "text_id", "target", "predicted", "mined")

@@ -36,7 +36,11 @@ _LOSS_POINTS = """points AS (
 
 
 def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the validation examples on which the student breaks JSON or misses by over 0.5."""
+    """Save the validation examples on which the student breaks JSON or misses by over 0.5.
+
+    The checkpoint tested is that of iteration 200. What is saved is the correct example, not the
+    student's answer, ready to be trained on.
+    """
     lines, replies = _validation_and_replies(spark, data_dir)
     mined = datasets.mine(lines, replies, scratch_folder(spark, "mined"))
     return mined.hard_negatives.select("example_id", "failure", "truth", "predicted", "text")
@@ -70,7 +74,11 @@ SELECT * FROM ({MINE_HARD_NEGATIVES_SQL})
 
 
 def mine_multi_ticker_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine hard negatives among multi-company examples, comparing sentiment per ticker."""
+    """Mine hard negatives among multi-company examples, comparing sentiment per ticker.
+
+    An answer fails if it lacks one of the true tickers or misses one by over 0.5. Extra tickers
+    pass.
+    """
     lines, replies = _validation_and_replies(spark, data_dir)
     folder = scratch_folder(spark, "mined-per-company")
     mined = datasets.mine(lines, replies, folder, rubric=evaluation.PER_COMPANY)
@@ -110,7 +118,10 @@ WHERE t.well_formed AND failure IS NOT NULL
 
 
 def reinject_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the next version of the example files, with the hard negatives moved to training."""
+    """Write the next version of the example files, with the hard negatives moved to training.
+
+    They leave validation, or the next student would be tested on what it was taught.
+    """
     moved = datasets.reinject(
         read_table(spark, data_dir, "example_lines"),
         read_table(spark, data_dir, "student_replies"),
@@ -161,7 +172,10 @@ FROM grades GROUP BY iteration
 
 
 def checkpoint_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the examples that an earlier checkpoint got right and the last one gets wrong."""
+    """Find the examples that an earlier checkpoint got right and the last one gets wrong.
+
+    These are the trace that overfitting leaves in single examples.
+    """
     lines, replies = _validation_and_replies(spark, data_dir)
     return evaluation.regressions(examples.readable(lines), replies)
 
@@ -195,7 +209,10 @@ FROM filled WHERE val_loss IS NOT NULL
 
 
 def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each run's checkpoint to ship: the one with the lowest validation loss."""
+    """Pick each run's checkpoint to ship: the one with the lowest validation loss.
+
+    The earliest wins a tie. `overfit` says whether the run ended with a higher loss than that.
+    """
     log = read_table(spark, data_dir, "training_log")
     return training_runs.best_checkpoints(training_runs.loss_points(log))
 

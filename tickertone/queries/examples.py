@@ -14,7 +14,10 @@ from tickertone.sources.tables import read_table
 
 
 def load_example_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Tell the example files' readable lines from bad ones, which are quarantined."""
+    """Tell the example files' readable lines from bad ones, which are quarantined.
+
+    A readable line is one JSON object with a string `text`. If `strict`, a bad line fails the job.
+    """
     lines = read_table(spark, data_dir, "example_lines")
     datasets.screen_lines(lines, scratch_folder(spark, "loaded-examples"), strict)
     parsed = examples.parse_lines(lines)
@@ -55,7 +58,10 @@ FROM examples WHERE split_name IN ('train', 'valid')
 
 
 def split_train_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide all examples anew into disjoint training and validation sets, five to one."""
+    """Divide all examples anew into disjoint training and validation sets, five to one.
+
+    A hash of the text decides, so copies stay on one side and every run agrees.
+    """
     lines = read_table(spark, data_dir, "example_lines")
     assigned = datasets.resplit(lines, scratch_folder(spark, "resplit"))
     return assigned.select("example_id", "new_split", "text")
@@ -98,7 +104,11 @@ FROM examples
 
 
 def pack_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the whole training file, in order, into dense blocks and write the packed file."""
+    """Pack the whole training file, in order, into dense blocks and write the packed file.
+
+    Dense blocks spare the trainer its padding. An example joins the current block if both fit in
+    2,048 tokens and opens the next if not. None is split, so an oversized one stands alone.
+    """
     lines = in_split(read_table(spark, data_dir, "example_lines"), "train")
     return datasets.pack(lines, scratch_folder(spark, "packed")).dataset.read()
 
@@ -117,7 +127,10 @@ SELECT block_no, first_example_id, n_examples, n_tokens, text FROM blocks
 
 
 def assign_pack_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each training example to a token-limited block within its shard."""
+    """Assign each training example to a token-limited block within its shard.
+
+    A shard is a range of 1,000 ids, and can be packed and loaded without the others.
+    """
     training = in_split(_examples(spark, data_dir), "train")
     return examples.block_assignments(examples.with_token_counts(training))
 
@@ -131,7 +144,10 @@ FROM placed
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how densely the training file packs at several block sizes."""
+    """Show how densely the training file packs at several block sizes.
+
+    Examples are packed by shard. `fill` is the mean share of a block that they use.
+    """
     training = in_split(_examples(spark, data_dir), "train")
     return examples.packing_density(examples.with_token_counts(training))
 

@@ -13,7 +13,10 @@ from tickertone.sources.tables import read_table
 
 
 def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per ticker whether a day's sentiment goes with the move to the next close."""
+    """Measure per ticker whether a day's sentiment goes with the move to the next close.
+
+    The next close lies within four days. A correlation needs three days, and variation in both.
+    """
     bars = read_table(spark, data_dir, "price_bars")
     return market.return_correlation(_signals(spark, data_dir), bars)
 
@@ -31,7 +34,11 @@ FROM pairs GROUP BY ticker
 
 
 def backtest_signals_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each source's strong signals against the price move over the following 24 hours."""
+    """Test each source's strong signals against the price move over the following 24 hours.
+
+    A score of 0.5 or more buys, and one of -0.5 or less sells short. A trade is priced only by two
+    different quotes, neither older than 72 hours.
+    """
     bars = read_table(spark, data_dir, "price_bars")
     return market.backtest_by_source(_signals(spark, data_dir), bars)
 
@@ -62,14 +69,20 @@ FROM trades GROUP BY source
 def forecast_price_direction(
     spark: SparkSession, data_dir: str, test_from: date = date(2024, 11, 11)
 ) -> DataFrame:
-    """Learn from past sentiment whether the next close will be higher, and test on later days."""
+    """Learn from past sentiment whether the next close will be higher, and test on later days.
+
+    Training takes only moves that were complete before `test_from`, so the test cannot leak.
+    """
     bars, folder = read_table(spark, data_dir, "price_bars"), scratch_folder(spark, "forecaster")
     trained = train_forecaster(_signals(spark, data_dir), bars, test_from, folder)
     return trained.predictions.select("ticker", "trade_date", "mean_score", "went_up", "prob_up")
 
 
 def sentiment_by_market_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """See how the verdict on a headline goes with the price trend that was attached to it."""
+    """See how the verdict on a headline goes with the price trend that was attached to it.
+
+    Few `n_contrary` verdicts suggest that the model echoes the trend instead of reading the news.
+    """
     return market.by_market_context(_signals(spark, data_dir))
 
 
@@ -111,7 +124,10 @@ GROUP BY ALL
 
 
 def co_mentioned_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the companies that posts mention together, and how often the verdicts are opposite."""
+    """Find the companies that posts mention together, and how often the verdicts are opposite.
+
+    A replayed post counts once, with the last score indexed for each of its tickers.
+    """
     return mentions.co_mentions(_signals(spark, data_dir))
 
 
@@ -128,7 +144,11 @@ CO_MENTIONED_TICKERS_SQL = f"WITH {_PAIRS} SELECT * FROM pairs"
 
 
 def ticker_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group companies into peer groups by following chains of frequent joint mentions."""
+    """Group companies into peer groups by following chains of frequent joint mentions.
+
+    Two tickers are linked by two shared posts or more, if these are a tenth of the rarer one's
+    posts. A group is named after its first ticker.
+    """
     return mentions.peer_groups(_signals(spark, data_dir))
 
 
@@ -150,7 +170,10 @@ FROM reached GROUP BY ticker
 
 
 def ticker_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank companies by how central they are in the web of comparisons that posts draw."""
+    """Rank companies by how central they are in the web of comparisons that posts draw.
+
+    This is PageRank with shared posts as weights. The values add up to 1.
+    """
     return mentions.centrality(_signals(spark, data_dir))
 
 

@@ -16,7 +16,10 @@ from tickertone.streaming.signals import UnscoredWatch
 
 
 def analyze_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw model output into a chain of thought and signals, or into a format error."""
+    """Turn raw model output into a chain of thought and signals, or into a format error.
+
+    What is left without the think blocks has to be strict JSON. If it is not, the error quotes it.
+    """
     return completions.analyses(read_table(spark, data_dir, "model_replies"))
 
 
@@ -54,7 +57,10 @@ FROM replies JOIN post_messages USING (msg_id) GROUP BY ALL
 
 
 def cashtag_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the tickers that the model names with the cashtags in the post."""
+    """Compare the tickers that the model names with the cashtags in the post.
+
+    `n_tagged_only` counts the companies that it missed, `n_named_only` those that it added.
+    """
     decoded = posts.decode(read_table(spark, data_dir, "post_messages"))
     return completions.cashtag_agreement(decoded, read_table(spark, data_dir, "model_replies"))
 
@@ -93,7 +99,10 @@ SELECT * EXCLUDE (signal) FROM ({sql.verdicts("listed")})
 
 
 def scoring_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show hour by hour how many scoring calls time out or fail, and how fast the rest are."""
+    """Show hour by hour how many scoring calls time out or fail, and how fast the rest are.
+
+    A call that took over ten seconds counts as a timeout, even if an answer came.
+    """
     return service.service_health(read_table(spark, data_dir, "service_responses"))
 
 
@@ -116,7 +125,10 @@ FROM calls GROUP BY ALL
 
 
 def approx_scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily percentiles of the time from a post's arrival to its score."""
+    """Estimate daily percentiles of the time from a post's arrival to its score.
+
+    The time includes the wait before the call, which grows when the stream falls behind.
+    """
     return service.latency_percentiles(
         read_table(spark, data_dir, "post_messages"),
         read_table(spark, data_dir, "service_responses"),
@@ -124,7 +136,10 @@ def approx_scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_unscored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the topic and the scoring calls live; flag posts not scored within ten minutes."""
+    """Join the topic and the scoring calls live; flag posts not scored within ten minutes.
+
+    The reason is `no_call`, `timeout` or `http_error`.
+    """
     work = scratch_folder(spark, "unscored-stream")
     topic, run = FolderTopic(work / "topic"), Run(work / "checkpoint")
     calls, watch = AppendTable(work / "calls", SERVICE_RESPONSES), UnscoredWatch(work / "flags")

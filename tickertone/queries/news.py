@@ -50,7 +50,12 @@ FROM watchlist LEFT JOIN listings USING (ticker)
 
 
 def ingest_news_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each watched article once as a post that carries its ticker's price trend."""
+    """Publish each watched article once as a post that carries its ticker's price trend.
+
+    The provider lists an article again and again, also under other tickers. Its first sighting
+    wins, and the trend is that of the same fetch, so the model sees what the market was doing at
+    the time.
+    """
     work = scratch_folder(spark, "ingest")
     ingest = NewsIngest(FolderTopic(work / "topic"), work / "outbox")
     ingest.run(*(read_table(spark, data_dir, name) for name in _INGEST_TABLES))
@@ -76,7 +81,10 @@ FROM trended
 
 
 def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the feed as a stream of sweeps, publishing each article once across restarts."""
+    """Ingest the feed as a stream of sweeps, publishing each article once across restarts.
+
+    The posts are those of `ingest_news_to_topic`, wherever the batches are cut.
+    """
     work = scratch_folder(spark, "ingest-stream")
     landing = AppendTable(work / "landing", NEWS_FEED)
     ingest = NewsIngest(FolderTopic(work / "topic"), work / "outbox")
@@ -97,7 +105,11 @@ STREAM_NEWS_INGEST_SQL = INGEST_NEWS_TO_TOPIC_SQL
 
 
 def news_to_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run polled news through topic and index to daily sentiment with market context."""
+    """Run polled news through topic and index to daily sentiment with market context.
+
+    A post counts on the day of its publication. `n_up` and `n_down` count the price trends it
+    carried.
+    """
     feed, bars, watchlist = (read_table(spark, data_dir, name) for name in _INGEST_TABLES)
     work = scratch_folder(spark, "news-sentiment")
     return news_to_sentiment(feed, bars, watchlist, WordListScorer(), work)
@@ -132,7 +144,10 @@ QUALIFY bool_and(is_new) OVER (PARTITION BY uuid)
 
 
 def approx_seen_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the newest day's article ids against a stored Bloom filter of all earlier ids."""
+    """Check the newest day's article ids against a stored Bloom filter of all earlier ids.
+
+    A known id is always recognized. About one new id in 200 is wrongly taken for known.
+    """
     history, load = news.split_off_newest_day(read_table(spark, data_dir, "news_feed"))
     seen = SeenFilter(scratch_folder(spark, "seen-filter"))
     seen.rebuild(history)
@@ -175,7 +190,10 @@ def _emitted_sightings(spark: SparkSession, data_dir: str, horizon: timedelta |
 
 
 def asof_market_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each sighting the latest daily price change that was complete when it was fetched."""
+    """Give each sighting the latest daily price change that was complete when it was fetched.
+
+    A close is known only from the next midnight, so replayed history never looks ahead.
+    """
     return news.with_known_price_change(
         read_table(spark, data_dir, "news_feed"), read_table(spark, data_dir, "price_bars")
     )
@@ -190,7 +208,11 @@ FROM sightings s ASOF LEFT JOIN closes c ON s.ticker = c.ticker AND s.day > c.tr
 
 
 def publisher_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per publisher how complete its articles are and how soon polling picks them up."""
+    """Report per publisher how complete its articles are and how soon polling picks them up.
+
+    The delay runs from publication to the first sighting. Articles dated ahead of it are counted,
+    and left out of the percentiles.
+    """
     return news.publisher_report(read_table(spark, data_dir, "news_feed"))
 
 

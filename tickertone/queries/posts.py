@@ -17,7 +17,11 @@ from tickertone.streaming.runs import Run, replay
 
 
 def decode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode raw messages into typed posts, quarantining and marking the undecodable ones."""
+    """Decode raw messages into typed posts, quarantining and marking the undecodable ones.
+
+    The quarantine keeps the original bytes, so that messages can be replayed once their producer
+    has been understood.
+    """
     messages = read_table(spark, data_dir, "post_messages")
     quarantine_corrupt(messages, scratch_folder(spark, "corrupt-messages"))
     return posts.decode(messages).select(
@@ -44,7 +48,10 @@ FROM tagged
 
 
 def republish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay each distinct post onto a fresh topic as a clean message, and read the topic back."""
+    """Replay each distinct post onto a fresh topic as a clean message, and read the topic back.
+
+    Posts are the same only if all five members are, since `post_id` alone collides.
+    """
     topic = FolderTopic(scratch_folder(spark, "republished"))
     republish(read_table(spark, data_dir, "post_messages"), topic)
     n_members = F.size(F.json_object_keys(F.col("payload").cast("string")))
@@ -58,7 +65,10 @@ SELECT DISTINCT post_id, epoch_s, source, text, author, 5 AS n_members FROM post
 
 
 def approx_top_cashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most mentioned cashtags in the raw topic with bounded memory."""
+    """Find the most mentioned cashtags in the raw topic with bounded memory.
+
+    A message mentions a cashtag at most once. Every cashtag with 1% of all mentions is reported.
+    """
     messages = read_table(spark, data_dir, "post_messages")
     return posts.frequent_cashtags(posts.cashtag_posts(messages))
 

@@ -63,7 +63,10 @@ FROM watchlist LEFT JOIN latest USING (ticker)
 
 
 def daily_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every ticker's day-to-day price change and its trend label."""
+    """Give every ticker's day-to-day price change and its trend label.
+
+    A day's close is the last positive, finite price fetched for it. Days without one are skipped.
+    """
     return prices.daily_trends(read_table(spark, data_dir, "price_bars"))
 
 
@@ -74,7 +77,10 @@ SELECT ticker, trade_date, close_price, change_pct, {sql.trend("change_pct")} AS
 
 
 def upsert_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of daily closes current, later fetches revising earlier ones."""
+    """Keep a table of daily closes current, later fetches revising earlier ones.
+
+    A bar without a positive, finite price is set aside and never replaces a close.
+    """
     closes = DailyCloses(scratch_folder(spark, "daily-closes"))
     apply_loads(closes, split_into_loads(read_table(spark, data_dir, "price_bars"), "poll_seq", 2))
     return closes.read()

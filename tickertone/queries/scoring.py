@@ -29,7 +29,10 @@ _COMPANY_SIGNAL = ("msg_id", "signal_pos", "post_id", "event_time", "ticker", "s
 def daily_sentiment_from_topic(
     spark: SparkSession, data_dir: str, scorer: Scorer = WordListScorer()
 ) -> DataFrame:
-    """Give the daily average sentiment per ticker, straight from raw messages."""
+    """Give the daily average sentiment per ticker, straight from raw messages.
+
+    Only posts with a cashtag and a time go to the scorer. They count on the day they were posted.
+    """
     return signals.daily_sentiment(read_table(spark, data_dir, "post_messages"), scorer)
 
 
@@ -45,7 +48,10 @@ GROUP BY ALL
 def score_texts(
     spark: SparkSession, data_dir: str, scorer: Scorer = WordListScorer(max_chars=2000)
 ) -> DataFrame:
-    """Score every corpus text; a failed call gives the failure verdict, not a failed job."""
+    """Score every corpus text; a failed call gives the failure verdict, not a failed job.
+
+    That verdict is `ERROR`, 0 and `API Failure`. A call gets ten seconds and no second try.
+    """
     scored = scoring.score(read_table(spark, data_dir, "corpus_texts"), scorer)
     return scored.select("text_id", "ticker", "sentiment", "reasoning")
 
@@ -79,7 +85,10 @@ FROM tagged WINDOW copies AS (PARTITION BY text)
 def render_prompts(
     spark: SparkSession, data_dir: str, instruction: str = STUDENT_INSTRUCTION
 ) -> DataFrame:
-    """Render every non-blank text as a chat prompt, with and without a system turn."""
+    """Render every non-blank text as a chat prompt, with and without a system turn.
+
+    Texts are not escaped, so `has_marker` flags those that would break out of their turn.
+    """
     texts = completions.non_blank(read_table(spark, data_dir, "corpus_texts"))
     prompts = completions.with_prompts(texts, instruction)
     return prompts.select("text_id", "prompt", "bare_prompt", "has_marker")
@@ -116,7 +125,11 @@ FROM corpus_texts WHERE {sql.has_content("text")}
 
 
 def backfill_company_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the index from stored messages and model output, with a status for every failure."""
+    """Rebuild the index from stored messages and model output, with a status for every failure.
+
+    A post gives one row for each company that the model rated. One without any still gives a row,
+    at position -1, whose status is `backend_error`, `format_error` or `empty`.
+    """
     work = scratch_folder(spark, "backfill")
     index = FolderIndex(work / "index", COMPANY_SIGNALS)
     signals.backfill_index(
@@ -172,7 +185,11 @@ def score_topic_with_student(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_posts_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream cashtag posts into the signal index with the scoring service's verdict on each."""
+    """Stream cashtag posts into the signal index with the scoring service's verdict on each.
+
+    Verdicts come from the service's recorded answers. A missing, slow or unreadable one is indexed
+    as the failure verdict, so that an outage never stops the stream.
+    """
     responses = read_table(spark, data_dir, "service_responses")
     verdicts = partial(service.recorded_verdicts, responses=responses)
     return _replay_into_index(spark, data_dir, verdicts, POST_VERDICTS).select(

@@ -28,6 +28,7 @@ def strict_json(text: str) -> str:
 
 
 def object_list(value: str) -> str:
+    """One object, or an array of only objects, as a list; null for any other value."""
     return f"""CASE json_type({value}) WHEN 'OBJECT' THEN [{value}] WHEN 'ARRAY' THEN
         CASE WHEN list_has_all(['OBJECT'], json_type({value}, '$[*]'))
         THEN json_extract({value}, '$[*]') END END"""
@@ -60,6 +61,7 @@ def count_words(text: str, wanted: str) -> str:
 
 
 def word_score(text: str) -> str:
+    """The score that the word-list stand-ins give."""
     bullish = count_words(text, "'beats', 'surge', 'wins', 'upgrade', 'strong'")
     bearish = count_words(text, "'misses', 'bleeding', 'downgrade', 'lawsuit', 'weak'")
     return f"greatest(-1, least(1, ({bullish} - {bearish}) / 4))"
@@ -75,6 +77,7 @@ def distinct_cashtags(text: str) -> str:
 
 
 def word_score_signals(text: str) -> str:
+    """The JSON array with which the stand-in model and teacher answer."""
     signal = f"""printf('{{"ticker":"%s","sentiment":%.2f}}', name, {word_score(text)})"""
     signals = f"list_transform({distinct_cashtags(text)}, lambda name: {signal})"
     return f"'[' || coalesce(array_to_string({signals}, ','), '') || ']'"

@@ -24,7 +24,10 @@ _STREAMED_DOC = """
 
 
 def hourly_sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a chartable hourly series per ticker, carrying the last value through short silences."""
+    """Give a chartable hourly series per ticker, carrying the last value through short silences.
+
+    A mean is carried for up to 24 hours, and `age_hours` says how stale it is.
+    """
     return trends.hourly_series(_signals(spark, data_dir))
 
 
@@ -40,7 +43,10 @@ QUALIFY age = min(age) OVER (PARTITION BY ticker, hour_start)
 
 
 def sentiment_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every signal its ticker's trailing six-hour average sentiment."""
+    """Give every signal its ticker's trailing six-hour average sentiment.
+
+    Both ends of the span count, so signals of the same instant get the same average.
+    """
     return trends.moving_average(_signals(spark, data_dir))
 
 
@@ -54,7 +60,10 @@ WINDOW recent AS (PARTITION BY ticker ORDER BY event_time RANGE INTERVAL 6 HOURS
 
 
 def sentiment_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert for every signal that departs sharply from its ticker's recent sentiment."""
+    """Raise an alert for every signal that departs sharply from its ticker's recent sentiment.
+
+    A spike is 0.75 or more from the mean of the previous 20 signals, of which there must be five.
+    """
     return trends.spikes(_signals(spark, data_dir))
 
 
@@ -70,7 +79,10 @@ QUALIFY n_history >= 5 AND abs(score - baseline) >= 0.75
 
 
 def decayed_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each ticker's end-of-day sentiment, in which a signal's weight halves every day."""
+    """Give each ticker's end-of-day sentiment, in which a signal's weight halves every day.
+
+    `total_weight` says how much recent evidence stands behind the score.
+    """
     return trends.decayed(_signals(spark, data_dir))
 
 
@@ -86,7 +98,10 @@ FROM weighted GROUP BY ALL
 
 
 def top_sentiment_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each day's ten tickers whose sentiment moved most since their previous active day."""
+    """List each day's ten tickers whose sentiment moved most since their previous active day.
+
+    A day is active with three signals or more, and the previous one lies at most a week back.
+    """
     return trends.top_movers(_signals(spark, data_dir))
 
 
@@ -104,7 +119,10 @@ QUALIFY place <= 10
 
 
 def mention_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hours in which a ticker is talked about far more than on the day before."""
+    """Find the hours in which a ticker is talked about far more than on the day before.
+
+    A surge has at least three signals, and four times the hourly mean of the previous 24 hours.
+    """
     return trends.surges(_signals(spark, data_dir))
 
 
@@ -122,7 +140,10 @@ GROUP BY ALL HAVING h.n_signals >= 3 AND 6 * h.n_signals >= n_previous
 
 
 def stream_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live hourly sentiment score per ticker."""
+    """Keep a live hourly sentiment score per ticker.
+
+    A late signal updates the hour in which it was posted, however long ago that is.
+    """
     view = WindowView(scratch_folder(spark, "hourly-view"))
     _replay_index(spark, data_dir, "indexed_at", view.start)
     return view.table.read().drop("window_end")
@@ -154,7 +175,10 @@ FROM (SELECT *, unnest(range(6)) AS back FROM signals) GROUP BY ALL
 
 
 def stream_latest_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live board with the newest signal of every watched ticker."""
+    """Keep a live board with the newest signal of every watched ticker.
+
+    Newest is by event time, so a late signal is counted but never takes the place of a newer one.
+    """
     board = LatestBoard(scratch_folder(spark, "board"), read_table(spark, data_dir, "watchlist"))
     _replay_index(spark, data_dir, "indexed_at", board.start)
     return board.table.read()
@@ -170,7 +194,10 @@ QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY event_time DESC, signal_
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise spike alerts live, each once, keeping each ticker's history across restarts."""
+    """Raise spike alerts live, each once, keeping each ticker's history across restarts.
+
+    The alerts are those of `sentiment_spikes`. Each waits ten minutes for signals out of order.
+    """
     watch = SpikeAlerts(scratch_folder(spark, "spike-alerts"))
     _replay_index(spark, data_dir, "event_time", watch.start)
     watch.finish()

@@ -22,6 +22,7 @@ class Commits:
     kind: str
 
     def has(self, load_id: str | None) -> bool:
+        """Whether a load of this id has been committed. One without an id never has."""
         if load_id is None:
             return False
         return self.folder.last_child(self._name("[0-9]" * 9, load_id)) is not None

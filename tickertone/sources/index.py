@@ -55,6 +55,7 @@ class FolderIndex:
     layout: Layout
 
     def append(self, signals: DataFrame, load_id: str | None = None) -> None:
+        """Add one load of documents, gathered by date so that it makes few files."""
         dated = _documents(signals, self.layout).withColumn("event_date", utc_day("@timestamp"))
         self._table.append(dated.hint("rebalance", "event_date"), load_id)
 
@@ -80,6 +81,7 @@ class SearchIndex:
     layout: Layout
 
     def append(self, signals: DataFrame, load_id: str | None = None) -> None:
+        """Index the documents under ids made of their key, so a load needs no id of its own."""
         options = {
             "es.nodes": self.nodes,
             "es.resource": self.name,

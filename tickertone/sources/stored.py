@@ -58,6 +58,7 @@ class AppendTable(_Table):
         return Commits(self.folder, "load")
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
+        """Add `rows` as one load."""
         if self.loads.has(load_id):
             return False
         with self.loads.add(load_id) as staging:
@@ -124,6 +125,7 @@ class SnapshotTable(_Table):
         return self._read(latest) if latest else self._read()
 
     def notes(self) -> Any:
+        """The notes stored with the latest version, or None."""
         latest = self.versions.latest()
         return latest.read_json(NOTES_FILE) if latest and latest.contains(NOTES_FILE) else None
 

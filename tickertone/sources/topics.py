@@ -35,6 +35,7 @@ class FolderTopic:
         return AppendTable(self.folder, POST_MESSAGES)
 
     def publish(self, payloads: DataFrame, load_id: str | None = None) -> None:
+        """Append each `payload` as a message with a new id and the time of now."""
         arrived = payloads.withColumn("appended_at", F.current_timestamp())
         self.messages.append_numbered(arrived, "msg_id", load_id)
 
@@ -72,6 +73,7 @@ class KafkaTopic:
     max_messages_per_batch: int = 10_000_000
 
     def publish(self, payloads: DataFrame, load_id: str | None = None) -> None:
+        """Send each `payload` without a key."""
         values = payloads.select(F.col("payload").alias("value"))
         values.write.format("kafka").options(**self._options(topic=self.name)).save()
 

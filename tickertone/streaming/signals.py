@@ -60,6 +60,7 @@ class UnscoredWatch:
         )
 
     def start(self, messages: DataFrame, responses: DataFrame, run: Run) -> StreamingQuery:
+        """Join the two streams and append to `flags`."""
         arrivals = _arrivals(messages).withWatermark("appended_at", interval(self.lateness))
         calls = once_within(responses.select(*_CALL_COLUMNS), "msg_id", "called_at", self.lateness)
         return run.start(service.unscored_posts(arrivals, calls, self.deadline), self.flags.append)
