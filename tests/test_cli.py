@@ -64,7 +64,7 @@ def test_a_post_without_a_call_is_flagged(run, table):
     assert values(table("flags"), "msg_id", "reason") == [(1, "no_call")]
 
 
-def test_news_flows_from_the_providers_to_the_index(run, table, tmp_path):
+def test_news_flows_from_the_providers_to_the_views(run, table, tmp_path):
     (tmp_path / "watch.csv").write_text("ticker,pos\nAAA,0\nDOWN,1\nBBB,2\n")
     fetchers = "--news-fetcher tests.doubles:list_news --price-fetcher tests.doubles:list_prices"
     inputs = "--feed ~/in/news_feed --prices ~/in/price_bars --watchlist ~/watch.csv"
@@ -77,6 +77,13 @@ def test_news_flows_from_the_providers_to_the_index(run, table, tmp_path):
         ("$AAA - weak | Current Market Context: Up 2.50% today", -0.25),
         ("$BBB - beats | Current Market Context: Trend unavailable", 0.25),
     ]
+
+    view = "--docs ~/index --watchlist ~/watch.csv --output ~/board --checkpoint ~/b --every 0"
+    run(f"stream-view --view latest {view}")
+    assert values(table("board"), "ticker", "n_signals") == [("AAA", 2), ("BBB", 1)]
+    run("merge --kind clean-index --load ~/index --load-id a --table ~/clean --output ~/exported")
+    assert table("exported").count() == 3
+
     run(f"news-to-sentiment {inputs} --work ~/work --output ~/days")
     assert values(table("days").groupBy().sum("n_posts", "n_up")) == [(3, 2)]
 

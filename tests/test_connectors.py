@@ -19,7 +19,7 @@ from tickertone.models.stand_ins import WordListScorer
 from tickertone.operators.calls import CallPolicy
 from tickertone.plans import scoring
 from tickertone.session import overridden
-from tickertone.sources.index import POST_VERDICTS, open_index
+from tickertone.sources.index import open_index
 from tickertone.sources.topics import open_topic, read_messages
 
 KAFKA = "kafka://one.example:9092,two.example:9092/posts"
@@ -75,7 +75,7 @@ def test_kafka_records_are_told_apart_by_partition_and_offset(spark, folder, mon
 def test_search_documents_carry_their_id_and_timestamp(spark, monkeypatch):
     messages = frame(spark, "post_messages", [message(7, "$AAA wins")])
     search = FakeConnector(monkeypatch, DataFrameWriter)
-    index = open_index(spark, "es://search.example:9200/signals", POST_VERDICTS)
+    index = open_index(spark, "es://search.example:9200/signals")
     index.append(scoring.live_verdicts(messages, WordListScorer()))
     assert search.given == {
         "mode": "append",
@@ -85,7 +85,7 @@ def test_search_documents_carry_their_id_and_timestamp(spark, monkeypatch):
         "es.mapping.id": "doc_id",
     }
     (saved,) = search.saved
-    assert {"doc_id": "7", "@timestamp": at(), "llm_ticker": "AAA"}.items() <= saved.items()
+    assert {"doc_id": "7:0", "@timestamp": at(), "llm_ticker": "AAA"}.items() <= saved.items()
 
 
 @pytest.fixture

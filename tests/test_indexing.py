@@ -11,14 +11,14 @@ from tickertone.models.stand_ins import WordListModel, WordListScorer
 from tickertone.operators.calls import CallPolicy
 from tickertone.plans import posts, scoring
 from tickertone.plans.completions import Generator
-from tickertone.sources.index import COMPANY_SIGNALS, FolderIndex
+from tickertone.sources.index import FolderIndex
 from tickertone.sources.stored import AppendTable
 
 MESSAGES = [message(1, "$AAA beats $BBB"), message(2, "no cashtag"), (3, at(), b"\xff broken")]
 
 
 def test_scoring_again_pays_for_and_indexes_only_new_messages(spark, folder, tmp_path):
-    model, index = Spy(WordListModel(), tmp_path), FolderIndex(folder / "index", COMPANY_SIGNALS)
+    model, index = Spy(WordListModel(), tmp_path), FolderIndex(folder / "index")
     for rows in (MESSAGES, [*MESSAGES, message(4, "$CCC weak")]):
         signals.score_messages(frame(spark, "post_messages", rows), Generator(model), index, folder)
 
@@ -27,8 +27,9 @@ def test_scoring_again_pays_for_and_indexes_only_new_messages(spark, folder, tmp
         "<|im_start|>user\nInput: $CCC weak<|im_end|>\n<|im_start|>assistant\n"
     ]
     assert (model.noted("max_tokens"), model.noted("temperature")) == ([300] * 2, [0.1] * 2)
-    indexed = values(index.read(), "msg_id", "ticker", "sentiment")
+    indexed = values(index.read_signals(), "msg_id", "ticker", "sentiment")
     assert indexed == [(1, "AAA", 0.25), (1, "BBB", 0.25), (4, "CCC", -0.25)]
+    assert [post_no for _, post_no in values(index.read(), "signal_id", "post_no")] == [1, 1, 4]
     assert {Path(f).parent.name for f in index.read().inputFiles()} == {"event_date=2024-10-01"}
     quarantined = spark.read.parquet((folder / "quarantine").path)
     assert values(quarantined, "msg_id", "payload") == [(3, b"\xff broken")]

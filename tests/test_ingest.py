@@ -1,13 +1,17 @@
 """Polling and publishing news. The tickers and headlines are made up."""
 
 import json
+import math
 from datetime import date
+from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tests.doubles import Spy, list_news
 from tests.support import at, frame, sighting, values
-from tickertone.jobs.ingest import NewsIngest, poll_news
+from tickertone.jobs.ingest import NewsIngest, poll_news, poll_prices
 from tickertone.sources.topics import FolderTopic
 
 
@@ -38,6 +42,18 @@ def test_a_sweep_asks_once_per_ticker_and_records_failures(watchlist, folder, tm
     ]
 
 
+def test_numbers_and_dates_are_taken_as_clients_give_them(spark, folder):
+    articles = [{"publish_time": time} for time in (np.int64(7), 7.9, "7", "soon")]
+    prices = (100, Decimal("100.00"), np.float32(100), math.nan)
+    bars = [{"trade_date": pd.Timestamp(at()), "close_price": price} for price in prices]
+    watchlist = frame(spark, "watchlist", [("AAA", 0)])
+    listed = poll_news(watchlist, lambda ticker: articles, folder / "news", 0).read()
+    assert values(listed, "item_pos", "publish_time") == [(0, 7), (1, 7), (2, 7), (3, None)]
+    priced = poll_prices(watchlist, lambda ticker: bars, folder / "prices", 0).read()
+    assert values(priced, "trade_date") == [(date(2024, 10, 1),)] * 4
+    assert priced.where("close_price = 100").count() == 3
+
+
 def test_the_first_sighting_becomes_the_post(spark, watchlist, ingest):
     feed = [
         sighting("article-1", poll_seq=0, ticker="UNWATCHED"),

@@ -17,7 +17,7 @@ from tickertone.plans import scoring, trends
 from tickertone.plans.dashboard import usable
 from tickertone.schemas import NEWS_FEED, POST_MESSAGES, SERVICE_RESPONSES, SIGNAL_DOCS
 from tickertone.session import overridden
-from tickertone.sources.index import POST_VERDICTS, FolderIndex
+from tickertone.sources.index import FolderIndex
 from tickertone.sources.stored import AppendTable
 from tickertone.sources.topics import FolderTopic
 from tickertone.streaming.news import start_dedup, start_polling
@@ -51,9 +51,9 @@ def play(folder, schema: str, start, *loads: list, crash_first: bool = False):
 
 
 def test_a_replayed_batch_is_neither_scored_nor_indexed_twice(spark, folder, tmp_path):
-    scorer, index = Spy(WordListScorer(10), tmp_path), FolderIndex(folder / "index", POST_VERDICTS)
+    scorer, index = Spy(WordListScorer(10), tmp_path), FolderIndex(folder / "index")
     verdicts, quarantine = partial(scoring.live_verdicts, scorer=scorer), folder / "quarantine"
-    start = partial(start_indexing, to_documents=verdicts, index=index, quarantine=quarantine)
+    start = partial(start_indexing, to_signals=verdicts, index=index, quarantine=quarantine)
     first = [message(1, "$AAA wins"), message(2, "no cashtag"), (3, at(), b"{")]
     play(folder, POST_MESSAGES, start, first, [message(4, "$AAA is too long")], crash_first=True)
     assert values(index.read(), "msg_id", "llm_ticker") == [(1, "AAA"), (4, "ERROR")]

@@ -9,7 +9,7 @@ HELP = {
     "corpus": "the corpus_texts table",
     "cycles": "how many times to train and mine",
     "data": "folder that holds the input tables, each as <table>.parquet",
-    "docs": "folder in which signal_docs files arrive",
+    "docs": "an index folder, or any folder in which signal_docs files arrive",
     "every": "seconds between looks for new input; 0 works through what is there and stops",
     "examples": "JSON Lines file or dataset of chat examples",
     "feed": "the news_feed table",

@@ -16,7 +16,7 @@ from tickertone.models.settings import configured_backend
 from tickertone.plans import completions, scoring
 from tickertone.plans.completions import Generator
 from tickertone.sources.files import Folder
-from tickertone.sources.index import COMPANY_SIGNALS, POST_VERDICTS, open_index
+from tickertone.sources.index import open_index
 from tickertone.sources.tables import follow, read_as
 from tickertone.sources.topics import Start, open_topic, read_messages
 from tickertone.streaming import views
@@ -109,23 +109,22 @@ def stream_index(
     model:   spark.tickertone.model is prompted, and each company that it rates is indexed.
     student: the small scorer that train-student saved in --model-folder gives one verdict per post.
     """
-    layout = COMPANY_SIGNALS if per_company or backend == "model" else POST_VERDICTS
     if backend == "scorer":
         scorer = configured_backend(spark, "scorer")
         plan = scoring.live_service_signals if per_company else scoring.live_verdicts
-        to_documents = partial(plan, scorer=scorer.call, policy=scorer.policy)
+        to_signals = partial(plan, scorer=scorer.call, policy=scorer.policy)
     elif backend == "model":
         generator = Generator.of(configured_backend(spark, "model"), instruction=instruction)
-        to_documents = partial(completions.live_signals, generator=generator)
+        to_signals = partial(completions.live_signals, generator=generator)
     elif model_folder and not per_company:
         student = StudentScorer.load(Folder(spark, model_folder))
-        to_documents = partial(scoring.student_verdicts, student=student)
+        to_signals = partial(scoring.student_verdicts, student=student)
     else:
         raise SystemExit("the student needs --model-folder and cannot score --per-company")
-    run, target = _run(spark, checkpoint, every), open_index(spark, index, layout)
+    run, target = _run(spark, checkpoint, every), open_index(spark, index)
     messages = open_topic(spark, topic).subscribe(run.checkpoint, start)
     set_aside = Folder(spark, quarantine) if quarantine else None
-    run_until_signalled(start_indexing(messages, to_documents, target, run, set_aside))
+    run_until_signalled(start_indexing(messages, to_signals, target, run, set_aside))
 
 
 def score(
@@ -142,7 +141,7 @@ def score(
     signals.score_messages(
         read_messages(spark, messages),
         Generator(model.call, model.policy, max_tokens, temperature, instruction),
-        open_index(spark, index, COMPANY_SIGNALS),
+        open_index(spark, index),
         Folder(spark, work),
     )
 
@@ -152,7 +151,7 @@ def backfill(spark: SparkSession, messages: str, replies: str, index: str, quara
     signals.backfill_index(
         read_messages(spark, messages),
         read_as(spark, replies, "model_replies"),
-        open_index(spark, index, COMPANY_SIGNALS),
+        open_index(spark, index),
         Folder(spark, quarantine),
     )
 

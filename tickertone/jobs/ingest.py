@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone import schemas
+from tickertone.functions.json_values import as_object
 from tickertone.models.interfaces import NewsFetcher, PriceFetcher
 from tickertone.operators import bloom
 from tickertone.operators.calls import CallPolicy, with_reply
@@ -18,8 +19,8 @@ from tickertone.sources.topics import Topic
 
 FETCH_POLICY = CallPolicy(timeout_s=30, tasks=8)
 
-_ARTICLE = "item_pos: int, uuid: string, title: string, publish_time: bigint, publisher: string"
-_BAR = "trade_date: date, close_price: double"
+_ARTICLE = "item_pos int, uuid string, title string, publish_time bigint, publisher string"
+_BAR = "trade_date date, close_price double"
 _LISTING = f"{schemas.NEWS_FEED}, watch_pos int, call_error string"
 _OUTBOX = "uuid string, post_id string, epoch_s bigint, source string, text string, author string"
 _DELIVERED = "_delivered"
@@ -76,16 +77,18 @@ def poll_next_sweep(
 
 
 def _fetch(
-    watchlist: DataFrame, fetcher: Callable, item_type: str, poll_seq: int, policy: CallPolicy
+    watchlist: DataFrame, fetcher: Callable, schema: str, poll_seq: int, policy: CallPolicy
 ) -> DataFrame:
     def listing_of(ticker: str) -> str:
         return json.dumps(list(fetcher(ticker)), default=str)
 
-    items = F.from_json("listing", f"array<struct<{item_type}>>")
+    # Going through variants takes a number in whatever form the provider's client gives it.
+    items = F.from_json("listing", "array<variant>")
     sweep = {"poll_seq": F.lit(poll_seq).cast("long"), "fetched_at": F.current_timestamp()}
     return (
         with_reply(watchlist, "listing", "ticker", listing_of, policy)
         .select("*", F.posexplode_outer(items).alias("place", "item"))
+        .withColumn("item", as_object("item", schema))
         .select("ticker", "pos", "call_error", "place", "item.*")
         .withColumns(sweep)
     )

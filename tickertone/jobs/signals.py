@@ -11,7 +11,7 @@ from tickertone.operators.calls import CallPolicy
 from tickertone.plans import completions, dashboard, market, posts, scoring
 from tickertone.plans.completions import Generator
 from tickertone.sources.files import Folder
-from tickertone.sources.index import POST_VERDICTS, FolderIndex, Index
+from tickertone.sources.index import FolderIndex, Index
 from tickertone.sources.stored import AppendTable
 from tickertone.sources.tables import split_into_loads
 from tickertone.sources.topics import FolderTopic, Topic
@@ -77,8 +77,8 @@ def news_to_sentiment(
     policy: CallPolicy = SCORER_POLICY,
 ) -> DataFrame:
     """Run polled news through `<work>/topic` and `<work>/index` to a daily view per ticker."""
-    topic, index = FolderTopic(work / "topic"), FolderIndex(work / "index", POST_VERDICTS)
+    topic, index = FolderTopic(work / "topic"), FolderIndex(work / "index")
     NewsIngest(topic, work / "outbox").run(feed, bars, watchlist)
     headlines = posts.decode(index.without_indexed(topic.read())).drop("payload")
-    index.append(scoring.as_index_verdicts(scoring.score(headlines, scorer, policy)))
+    index.append(scoring.as_only_signal(scoring.score(headlines, scorer, policy)))
     return market.daily_headline_sentiment(index.read())

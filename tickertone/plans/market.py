@@ -14,7 +14,6 @@ from tickertone.functions.market import (
 )
 from tickertone.functions.numbers import floor_to
 from tickertone.functions.times import HOUR_S, SECOND_US, micros
-from tickertone.functions.verdicts import FAILURE_REASONING
 from tickertone.operators.joins import join_back, salt_bit
 from tickertone.operators.reduce import union_all
 from tickertone.operators.timeline import as_of_join, in_whole_seconds, trailing_totals
@@ -143,7 +142,7 @@ def by_market_context(signals: DataFrame) -> DataFrame:
 def daily_headline_sentiment(indexed: DataFrame) -> DataFrame:
     """Indexed headline posts per ticker and day: their mean score, and the trends they carried."""
     direction = context_direction("text")
-    answered = ~F.col("llm_reasoning").eqNullSafe(FAILURE_REASONING)
+    answered = F.col("status") != "format_error"
     return (
         indexed.where(F.isnotnull("event_date"))
         .groupBy(headline_ticker("text").alias("ticker"), F.col("event_date").alias("day"))

@@ -79,8 +79,8 @@ def repairs(docs: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY)
 def live_verdicts(
     messages: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY
 ) -> DataFrame:
-    """An index document for each cashtag post, with the scorer's verdict."""
-    return as_index_verdicts(score(cashtag_posts(messages), scorer, policy))
+    """One signal for each cashtag post, with the scorer's verdict."""
+    return as_only_signal(score(cashtag_posts(messages), scorer, policy))
 
 
 def live_service_signals(
@@ -98,13 +98,12 @@ def live_service_signals(
 
 
 def student_verdicts(messages: DataFrame, student: StudentScorer) -> DataFrame:
-    """An index document for each cashtag post from the small trained scorer, without any call."""
+    """One signal for each cashtag post from the small trained scorer, without any call."""
     scored = student.predict(cashtag_posts(messages)).withColumnRenamed("predicted", "sentiment")
     verdict = {"ticker": first_cashtag("text"), "reasoning": F.lit(NO_REASONING)}
-    return as_index_verdicts(scored.withColumns(verdict))
+    return as_only_signal(scored.withColumns({**verdict, "status": F.lit("ok")}))
 
 
-def as_index_verdicts(scored: DataFrame) -> DataFrame:
-    """Rename the verdict to the index's columns, where the score has 32 bits."""
-    renamed = scored.withColumnsRenamed({"ticker": "llm_ticker", "reasoning": "llm_reasoning"})
-    return renamed.withColumn("sentiment_score", F.col("sentiment").cast("float")).drop("sentiment")
+def as_only_signal(scored: DataFrame) -> DataFrame:
+    """Posts with one verdict each, in the form that the index takes."""
+    return scored.withColumn("signal_pos", F.lit(0))

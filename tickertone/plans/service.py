@@ -11,7 +11,7 @@ from tickertone.operators.joins import narrowed_to
 from tickertone.operators.parsing import with_json, with_object, with_object_list
 from tickertone.plans.completions import unpack_verdict
 from tickertone.plans.posts import cashtag_posts
-from tickertone.plans.scoring import as_index_verdicts, with_verdict
+from tickertone.plans.scoring import as_only_signal, with_verdict
 
 TIMEOUT_MS = 10_000
 FAST_MS = 100
@@ -26,11 +26,11 @@ def call_failure() -> Column:
 
 
 def recorded_verdicts(messages: DataFrame, responses: DataFrame) -> DataFrame:
-    """An index document for each cashtag post from its call; a missing call counts as failed."""
+    """One signal for each cashtag post from its call; a missing call counts as failed."""
     calls = narrowed_to(responses, messages, "msg_id").where(call_failure().isNull())
     answers = calls.select("msg_id", "body").dropDuplicates(["msg_id"])
     answered = cashtag_posts(messages).join(answers, "msg_id", "left")
-    return as_index_verdicts(with_verdict(answered, "body").drop("body"))
+    return as_only_signal(with_verdict(answered, "body").drop("body"))
 
 
 def service_signals(responses: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tickertone.plans.completions import Generator
 from tickertone.plans.distillation import in_split, with_teacher_target
 from tickertone.queries import sql_parts as sql
 from tickertone.session import scratch_folder
-from tickertone.sources.index import COMPANY_SIGNALS, POST_VERDICTS, FolderIndex, Layout
+from tickertone.sources.index import FolderIndex
 from tickertone.sources.tables import read_table, split_into_loads
 from tickertone.sources.topics import FolderTopic
 from tickertone.streaming.runs import Run, replay
@@ -131,14 +131,14 @@ def backfill_company_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     at position -1, whose status is `backend_error`, `format_error` or `empty`.
     """
     work = scratch_folder(spark, "backfill")
-    index = FolderIndex(work / "index", COMPANY_SIGNALS)
+    index = FolderIndex(work / "index")
     signals.backfill_index(
         read_table(spark, data_dir, "post_messages"),
         read_table(spark, data_dir, "model_replies"),
         index,
         work / "quarantine",
     )
-    return index.read().select(*_COMPANY_SIGNAL, "reasoning", "status")
+    return index.read_signals().select(*_COMPANY_SIGNAL, "reasoning", "status")
 
 
 BACKFILL_COMPANY_SIGNALS_SQL = f"""
@@ -164,11 +164,11 @@ def score_topic_with_language_model(spark: SparkSession, data_dir: str) -> DataF
     `model` says which it was.
     """
     work, backend = scratch_folder(spark, "scoring"), configured_backend(spark, "model", STAND_IN)
-    index = FolderIndex(work / "index", COMPANY_SIGNALS)
+    index = FolderIndex(work / "index")
     messages = read_table(spark, data_dir, "post_messages")
     signals.score_messages(messages, Generator.of(backend), index, work)
     model = F.lit(backend.name).alias("model")
-    return index.read().select(*_COMPANY_SIGNAL, "reasoning", "status", model)
+    return index.read_signals().select(*_COMPANY_SIGNAL, "reasoning", "status", model)
 
 
 def score_topic_with_student(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def score_topic_with_student(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = in_split(read_table(spark, data_dir, "corpus_texts"), "train")
     rated = with_teacher_target(corpus, read_table(spark, data_dir, "teacher_replies"))
     student = StudentScorer.train(rated.where(F.isnotnull("target")))
-    index = FolderIndex(scratch_folder(spark, "student-index"), POST_VERDICTS)
+    index = FolderIndex(scratch_folder(spark, "student-index"))
     index.append(scoring.student_verdicts(read_table(spark, data_dir, "post_messages"), student))
     return index.read().select("msg_id", "event_time", "llm_ticker", "sentiment_score")
 
@@ -192,7 +192,8 @@ def stream_posts_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = read_table(spark, data_dir, "service_responses")
     verdicts = partial(service.recorded_verdicts, responses=responses)
-    return _replay_into_index(spark, data_dir, verdicts, POST_VERDICTS).select(
+    index = _replay_into_index(spark, data_dir, verdicts)
+    return index.read().select(
         "msg_id", "event_time", "source", "text", "llm_ticker", "sentiment_score", "llm_reasoning"
     )
 
@@ -213,7 +214,7 @@ def stream_company_signals(
 ) -> DataFrame:
     """Stream posts through a model, from prompt to parsed answer, to one signal per company."""
     to_signals = partial(completions.live_signals, generator=generator)
-    return _replay_into_index(spark, data_dir, to_signals, COMPANY_SIGNALS).select(*_COMPANY_SIGNAL)
+    return _replay_into_index(spark, data_dir, to_signals).read_signals().select(*_COMPANY_SIGNAL)
 
 
 STREAM_COMPANY_SIGNALS_SQL = f"""
@@ -225,16 +226,12 @@ FROM (SELECT *, {sql.distinct_cashtags("text")} AS tags FROM tagged)
 
 
 def _replay_into_index(
-    spark: SparkSession,
-    data_dir: str,
-    to_documents: Callable[[DataFrame], DataFrame],
-    layout: Layout,
-) -> DataFrame:
+    spark: SparkSession, data_dir: str, to_signals: Callable[[DataFrame], DataFrame]
+) -> FolderIndex:
     work = scratch_folder(spark, "index-stream")
     topic, run = FolderTopic(work / "topic"), Run(work / "checkpoint")
-    index = FolderIndex(work / "index", layout)
+    index = FolderIndex(work / "index")
     messages = topic.subscribe(run.checkpoint, "earliest")
-    start = partial(start_indexing, messages, to_documents, index, run)
     loads = split_into_loads(read_table(spark, data_dir, "post_messages"), "appended_at")
-    replay(start, (topic.messages, loads))
-    return index.read()
+    replay(partial(start_indexing, messages, to_signals, index, run), (topic.messages, loads))
+    return index

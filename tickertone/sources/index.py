@@ -1,6 +1,7 @@
 """The signal index that dashboards read: a table by event date, or an Elasticsearch index.
 
-Both take rows with an `event_time` and store it as `@timestamp`.
+Both take decoded posts with a `signal_pos`, `ticker`, `sentiment`, `reasoning` and `status`.
+A document holds the verdict under the names that dashboards know, and its time as `@timestamp`.
 """
 
 from dataclasses import dataclass
@@ -8,68 +9,63 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickertone.functions.times import utc_day
+from tickertone.schemas import SIGNAL_DOCS
 from tickertone.sources.files import Folder
 from tickertone.sources.stored import AppendTable
 
+_UNCHANGED = ("msg_id", "signal_pos", "post_id", "source", "author", "text", "sentiment", "status")
 
-@dataclass(frozen=True)
-class Layout:
-    """The columns of an index document, and those of them that identify it."""
-
-    schema: str
-    key: tuple[str, ...]
-
-
-POST_VERDICTS = Layout(
-    """
-    msg_id bigint, `@timestamp` timestamp, source string, author string, text string,
-    llm_ticker string, sentiment_score float, llm_reasoning string
-    """,
-    key=("msg_id",),
-)
-
-COMPANY_SIGNALS = Layout(
-    """
-    msg_id bigint, signal_pos int, post_id string, `@timestamp` timestamp,
-    source string, author string, text string,
-    ticker string, sentiment double, reasoning string, status string
-    """,
-    key=("msg_id", "signal_pos"),
-)
+_STORED_DOCUMENT = f"""
+    {SIGNAL_DOCS}, `@timestamp` timestamp, msg_id bigint, signal_pos int, post_id string,
+    sentiment double, status string, event_date date
+"""
 
 
-def _documents(signals: DataFrame, layout: Layout) -> DataFrame:
-    return signals.withColumnRenamed("event_time", "@timestamp").select(
-        *StructType.fromDDL(layout.schema).names, F.current_timestamp().alias("indexed_at")
+def _documents(signals: DataFrame) -> DataFrame:
+    return signals.select(
+        *_UNCHANGED,
+        F.col("event_time").alias("@timestamp"),
+        F.current_timestamp().alias("indexed_at"),
+        F.col("ticker").alias("llm_ticker"),
+        F.col("sentiment").cast("float").alias("sentiment_score"),
+        F.col("reasoning").alias("llm_reasoning"),
     )
 
 
 @dataclass(frozen=True)
 class FolderIndex:
-    """An index kept as Parquet files, partitioned by `event_date`."""
+    """An index kept as Parquet files, partitioned by `event_date`.
+
+    Its folder is a `signal_docs` table with some more columns, so every view can read it.
+    """
 
     folder: Folder
-    layout: Layout
 
     def append(self, signals: DataFrame, load_id: str | None = None) -> None:
         """Add one load of documents, gathered by date so that it makes few files."""
-        dated = _documents(signals, self.layout).withColumn("event_date", utc_day("@timestamp"))
-        self._table.append(dated.hint("rebalance", "event_date"), load_id)
+        time = F.col("@timestamp")
+        documents = _documents(signals).withColumns(
+            {"post_no": F.col("msg_id"), "event_time": time, "event_date": utc_day(time)}
+        )
+        self._table.append_numbered(documents.hint("rebalance", "event_date"), "signal_id", load_id)
 
     def without_indexed(self, messages: DataFrame) -> DataFrame:
         """The messages that can be indexed without creating duplicates."""
         return self._table.without_stored(messages, "msg_id")
 
     def read(self) -> DataFrame:
-        return self._table.read().withColumnRenamed("@timestamp", "event_time")
+        return self._table.read()
+
+    def read_signals(self) -> DataFrame:
+        """The documents under the names with which they were appended."""
+        names = {"llm_ticker": "ticker", "llm_reasoning": "reasoning"}
+        return self.read().withColumnsRenamed(names)
 
     @property
     def _table(self) -> AppendTable:
-        schema = f"{self.layout.schema}, indexed_at timestamp, event_date date"
-        return AppendTable(self.folder, schema, partition_by="event_date")
+        return AppendTable(self.folder, _STORED_DOCUMENT, partition_by="event_date")
 
 
 @dataclass(frozen=True)
@@ -78,7 +74,6 @@ class SearchIndex:
 
     nodes: str
     name: str
-    layout: Layout
 
     def append(self, signals: DataFrame, load_id: str | None = None) -> None:
         """Index the documents under ids made of their key, so a load needs no id of its own."""
@@ -88,8 +83,8 @@ class SearchIndex:
             "es.index.auto.create": "true",
             "es.mapping.id": "doc_id",
         }
-        doc_id = F.concat_ws(":", *self.layout.key)
-        documents = _documents(signals, self.layout).withColumn("doc_id", doc_id)
+        doc_id = F.concat_ws(":", "msg_id", "signal_pos")
+        documents = _documents(signals).withColumn("doc_id", doc_id)
         writer = documents.write.format("org.elasticsearch.spark.sql").mode("append")
         writer.options(**options).save()
 
@@ -101,9 +96,9 @@ class SearchIndex:
 Index = FolderIndex | SearchIndex
 
 
-def open_index(spark: SparkSession, address: str, layout: Layout) -> Index:
+def open_index(spark: SparkSession, address: str) -> Index:
     """The index at `es://host:port[,host:port]/name`, or in any other path."""
     parts = urlsplit(address)
     if parts.scheme == "es":
-        return SearchIndex(parts.netloc, parts.path.strip("/"), layout)
-    return FolderIndex(Folder(spark, address), layout)
+        return SearchIndex(parts.netloc, parts.path.strip("/"))
+    return FolderIndex(Folder(spark, address))

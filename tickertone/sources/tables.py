@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType, TimestampType
 
 from tickertone.schemas import TABLES
 from tickertone.sources.files import Folder
-from tickertone.sources.stored import AppendTable
 
 _FORMAT_BY_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json", ".orc": "orc"}
 
@@ -35,8 +34,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def follow(folder: Folder, table: str) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder as the input table `table`."""
-    return AppendTable(folder, TABLES[table]).read_stream()
+    """Stream the Parquet files that arrive anywhere in a folder as the input table `table`."""
+    folder.create()
+    reader = folder.spark.readStream.schema(TABLES[table])
+    return reader.parquet(folder.path, recursiveFileLookup=True)
 
 
 def split_into_loads(rows: DataFrame, column: str, n_loads: int = 3) -> list[DataFrame]:

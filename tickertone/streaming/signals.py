@@ -22,21 +22,21 @@ _CALL_COLUMNS = ("msg_id", "called_at", "elapsed_ms", "status_code")
 
 def start_indexing(
     messages: DataFrame,
-    to_documents: Callable[[DataFrame], DataFrame],
+    to_signals: Callable[[DataFrame], DataFrame],
     index: Index,
     run: Run,
     quarantine: Folder | None = None,
 ) -> StreamingQuery:
     """Score each batch of messages and append the outcome to the index.
 
-    `to_documents` is a plan such as `scoring.live_verdicts` or `completions.live_signals`.
+    `to_signals` is a plan such as `scoring.live_verdicts` or `completions.live_signals`.
     Undecodable messages go to `quarantine`, if there is one.
     """
 
     def write(batch: DataFrame, load_id: str) -> None:
         if quarantine:
             AppendTable(quarantine, POST_MESSAGES).append(posts.corrupt_messages(batch), load_id)
-        index.append(to_documents(batch), load_id)
+        index.append(to_signals(batch), load_id)
 
     return run.start(messages, write)
 
