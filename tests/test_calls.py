@@ -96,11 +96,11 @@ def test_the_calls_of_a_lost_worker_are_made_again(spark):
 
 
 def test_a_model_is_loaded_once_per_worker(spark, tmp_path):
-    loads = Spy(str, tmp_path)
+    loads, n_tasks = Spy(str, tmp_path), 5 * spark.sparkContext.defaultParallelism
     model = LoadOnWorker(lambda: loads(os.getpid()) and str)
-    answered = replies(spark, 100, model, CallPolicy(tasks=40))
-    assert values(answered, "call_error") == [(None,)] * 100
-    assert len(loads.noted()) == len(set(loads.noted())) < 40
+    answered = replies(spark, 2 * n_tasks, model, CallPolicy(tasks=n_tasks))
+    assert values(answered, "call_error") == [(None,)] * (2 * n_tasks)
+    assert len(loads.noted()) == len(set(loads.noted())) < n_tasks
 
 
 def test_a_model_that_cannot_be_loaded_fails_the_job(spark):

@@ -2,6 +2,7 @@
 
 import os
 import signal
+import threading
 import time
 from datetime import timedelta
 from functools import partial
@@ -147,17 +148,27 @@ def test_a_backlog_of_plain_files_is_skipped_too(spark, folder):
     assert values(delivered.read(), "msg_id") == [(2,)]
 
 
+def test_polling_sweeps_again_at_every_trigger(folder):
+    sweeps = threading.Semaphore(0)
+    query = start_polling(sweeps.release, folder, timedelta(seconds=0.2))
+    try:
+        assert all(sweeps.acquire(timeout=60) for _ in range(3))
+    finally:
+        query.stop()
+
+
 def test_a_signal_stops_polling_after_the_sweep_in_hand(folder):
-    started, finished = [], []
+    finished, default_handler = [], signal.getsignal(signal.SIGTERM)
 
     def sweep() -> None:
-        started.append(len(started))
-        if len(started) == 2:
-            os.kill(os.getpid(), signal.SIGTERM)
-            time.sleep(1)
-        finished.append(folder.spark.range(len(finished)).count())
+        while signal.getsignal(signal.SIGTERM) is default_handler:
+            time.sleep(0.01)
+        os.kill(os.getpid(), signal.SIGTERM)
+        time.sleep(1)
+        finished.append(folder.spark.range(5).count())
 
-    query = start_polling(sweep, folder, timedelta(seconds=3))
+    query = start_polling(sweep, folder, timedelta(days=7))
     run_until_signalled(query)
-    assert started == finished == [0, 1]
+    assert finished == [5]
+    assert query.lastProgress.batchId == 0
     assert not query.isActive
