@@ -115,7 +115,7 @@ def test_picking_a_row_keeps_its_nulls(spark):
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
 def test_a_side_is_broadcast_only_within_the_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
-    history, load = spark.range(100), frame(spark, "id bigint", [(10,), (12,), (19,)])
+    history, load = spark.range(2_000_000), frame(spark, "id bigint", [(10,), (12,), (19,)])
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         looked_up = joins.join_lookup(history, load, ["id"])
         narrowed = joins.narrowed_to(history, load, "id")

@@ -50,6 +50,7 @@ def test_the_shorter_plan_for_whole_seconds_equals_the_sql_too(spark, data_root,
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_settings_and_size_limits_do_not_change_the_result(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr("tickertone.operators.joins.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("tickertone.operators.joins.MIN_NARROWED_BYTES", 0)
     monkeypatch.setattr("tickertone.session.SMALL_BYTES_PER_CORE", 1)
     with overridden(spark, UNUSUAL_SESSION):
         assert_equals_its_sql(spark, name, data_dir)

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.session import checkpoint
+from tickertone.session import checkpoint, estimated_bytes
 
 # Only keys and a few numbers are ever broadcast, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# A history below this size costs less to shuffle than to narrow.
+MIN_NARROWED_BYTES = 8 << 20
+
 # One for each bit of a long.
 _N_SALTS = 64
 
@@ -66,6 +69,8 @@ def narrowed_to(history: DataFrame, load: DataFrame, key: str) -> DataFrame:
     This keeps the cost of a small load from growing with all that came before it. The load's range
     of keys reaches the scan of `history`, and a load of few rows also filters it there by key.
     """
+    if estimated_bytes(history) < MIN_NARROWED_BYTES:
+        return history
     n_rows, lowest, highest = load.agg(F.count(key), F.min(key), F.max(key)).first()
     in_range = history.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
     if n_rows > MAX_BROADCAST_ROWS:
