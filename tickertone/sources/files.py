@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Folder:
-    """A path with the few metadata operations that jobs need. Nothing here deletes."""
+    """A path with the few metadata operations that jobs need. No given path is ever deleted."""
 
     spark: SparkSession = field(repr=False)
     path: str
@@ -32,6 +33,16 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator["Folder"]:
+        """Make a folder under a new name, and remove it with its content when the block ends."""
+        child = self / f"{label}-{uuid.uuid4().hex}"
+        child.create()
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._hadoop_path, True)
+
     def contains(self, name: str) -> bool:
         return self._file_system.exists((self / name)._hadoop_path)
 
