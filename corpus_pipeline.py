@@ -16,9 +16,9 @@ from tickertone.llm.decontamination import Decontaminator
 from tickertone.llm.jaccard_join import JaccardJoin
 from tickertone.llm.line_dedup import LineDedup
 from tickertone.llm.queries import benchmark_items, byte_pair_codec, trained_quality_filter
-from tickertone.llm.staging import store_result, workspace
 from tickertone.llm.tables import read_corpus_table
 from tickertone.session import build_session
+from tickertone.staging import store_result, workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

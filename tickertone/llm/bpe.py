@@ -104,7 +104,7 @@ class Vocabulary:
         return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two encoded stretches together. The window doubles on an unstable side."""
+        """The encoding of two encoded stretches as one. The window doubles on an unstable side."""
         n_left = n_right = 1
         while True:
             before = left[-n_left:] + right[:n_right]

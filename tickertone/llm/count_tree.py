@@ -35,7 +35,7 @@ class CountTree:
             self._levels.insert(0, boxes)
 
     def candidates(self, elements: np.ndarray, percent: int, wanted: np.ndarray) -> np.ndarray:
-        """The numbers of the `wanted` sets whose similarity may reach `percent`, likeliest first."""
+        """The numbers of the `wanted` sets that may reach `percent`, the likeliest first."""
         point = self._point(elements)
         places = np.flatnonzero(wanted[self._order])
         span = FAN_OUT ** len(self._levels)

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.batches import Batches, map_texts, offsets_of, run_offsets
 from tickertone.llm.bm25 import Bm25Index, equal_parts
-from tickertone.llm.staging import store_result
 from tickertone.llm.tables import texts_of, without_ids
 from tickertone.llm.words import Words, letters_and_digits, shingles, split_words
+from tickertone.staging import store_result
 
 TERM_WORDS = 3
 

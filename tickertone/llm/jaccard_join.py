@@ -35,10 +35,10 @@ from tickertone.llm.batches import (
 )
 from tickertone.llm.count_tree import CountTree
 from tickertone.llm.prefix_filter import join_counts, prefix_postings, unsettled
-from tickertone.llm.staging import Workspace, store_result, workspace
 from tickertone.llm.tables import texts_of, without_ids
 from tickertone.llm.union_find import union_find, with_root
 from tickertone.llm.words import shingle_sets, split_words
+from tickertone.staging import Workspace, store_result, workspace
 
 # A task compares the shingle fingerprints of about this much text at once.
 _TEXT_BYTES_PER_SHARD = 12 << 20
@@ -46,6 +46,9 @@ _TEXT_BYTES_PER_SHARD = 12 << 20
 # Counted for each text on top of its shingles, so that a tile of short texts is not too crowded.
 _TILE_COST_PER_TEXT = 256
 
+_POSTED_SCHEMA = (
+    "shard long, ids array<long>, sizes array<int>, counts array<int>, prints array<int>"
+)
 _TALLY_SCHEMA = "id long, size int, n_shared long"
 
 
@@ -97,8 +100,7 @@ class JaccardJoin:
             for ids, sets in self._sets(batches):
                 yield from _fingerprints(ids, sets, n_shards)
 
-        schema = "shard long, ids array<long>, sizes array<int>, counts array<int>, prints array<int>"
-        posted = map_texts(texts.select("id", "text"), post, schema)
+        posted = map_texts(texts.select("id", "text"), post, _POSTED_SCHEMA)
         return (
             posted.groupBy("shard")
             .applyInArrow(_count_shared, _TALLY_SCHEMA)
@@ -113,7 +115,9 @@ class JaccardJoin:
 
     def _roots(self, sets: DataFrame, work: Workspace) -> DataFrame:
         postings = work.store(prefix_postings(sets, self.percent))
-        holders = postings.groupBy("element").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+        holders = postings.groupBy("element").agg(
+            F.min("id").alias("first"), F.count("*").alias("n")
+        )
         postings = work.store(join_counts(postings, holders.where("n > 1"), "element").drop("n"))
         tiles = work.store(self._tiles(postings))
         postings = work.store(postings.join(tiles, "id"))
@@ -243,7 +247,8 @@ def _count_shared(shard: pa.Table) -> pa.Table:
     runs = offsets_of(column(posted, "counts").to_numpy())
     ids, n_shared = column(posted, "ids"), sums_of((np.bincount(codes) > 1)[codes], runs)
     across = pa.table({"id": ids, "size": pa.nulls(len(ids), pa.int32()), "n_shared": n_shared})
-    within = pa.table([column(summaries, name) for name in ("ids", "sizes", "counts")], across.schema)
+    totals = [column(summaries, name) for name in ("ids", "sizes", "counts")]
+    within = pa.table(totals, across.schema)
     return pa.concat_tables([within, across.filter(pc.and_(ids.is_valid(), n_shared > 0))])
 
 

@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.staging import store_result
+from tickertone.staging import store_result
 
 # For counts of 1, 2 and more, where a text is too small or too uniform to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -48,10 +48,10 @@ class KneserNey:
         counts = reduce(DataFrame.union, levels)
 
         # One row for each model and level.
-        discounts = F.broadcast(counts.groupBy("model", "level").agg(_discounts().alias("by_count")))
+        discounts = counts.groupBy("model", "level").agg(_discounts().alias("by_count"))
         discount = F.col("by_count")[F.least(F.col("count"), F.lit(3)).cast("int") - 1]
-        grams = counts.join(discounts, ["model", "level"]).withColumn("discount", discount)
-        grams = store_result(grams.drop("by_count"), "ngrams")
+        grams = counts.join(F.broadcast(discounts), ["model", "level"])
+        grams = store_result(grams.withColumn("discount", discount).drop("by_count"), "ngrams")
         context = F.shiftright("gram", bits).alias("context")
         sums = F.sum("count").alias("total"), F.sum("discount").alias("freed")
         contexts = store_result(grams.groupBy("model", "level", context).agg(*sums), "contexts")
@@ -59,7 +59,7 @@ class KneserNey:
         return cls(order, bits, vocabulary_sizes, kept, contexts)
 
     def surprisals(self, wanted: DataFrame) -> DataFrame:
-        """For distinct `model` and `gram`: minus the natural logarithm of the last token's chance."""
+        """For distinct `model` and `gram`: minus the natural log of the last token's chance."""
         level = F.explode(F.sequence(F.lit(1), F.lit(self.order))).alias("level")
         terms = (
             wanted.select("model", "gram", level)

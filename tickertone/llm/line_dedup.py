@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.prefix_filter import is_enough, join_counts, prefix_postings, unsettled
-from tickertone.llm.staging import Workspace, store_result, workspace
 from tickertone.llm.tables import texts_of
 from tickertone.llm.union_find import union_find, with_root
+from tickertone.staging import Workspace, store_result, workspace
 
 # With this many hashes for each place of a signature, one place in 55 stays empty.
 _HASHES_PER_PLACE = 4

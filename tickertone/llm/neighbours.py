@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickertone.llm.batches import run_offsets
 from tickertone.llm.projection_forest import ProjectionForest
@@ -54,10 +55,11 @@ class ForestSearch:
         found = (
             queries.groupBy(*task)
             .cogroup(vectors.groupBy(*task))
-            .applyInArrow(lambda a, b: self._search(a, b), "query_id long, vec_id long, score double")
+            .applyInArrow(lambda a, b: self._search(a, b), from_arrow_schema(_FOUND))
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        ranked = found.select("query_id", rank, "vec_id", "score")
         return ranked.where(F.col("rank") <= self.k)
 
     def _search(self, block: pa.Table, shard: pa.Table) -> pa.Table:

@@ -24,7 +24,7 @@ class ProjectionForest:
     def leaves_by_distance(self, query: np.ndarray) -> Iterator[np.ndarray]:
         """The points of each leaf of each tree, from one priority queue that all trees share.
 
-        A branch waits by the sum of the squared distances to the planes that part it from the query.
+        A branch waits by the summed squared distances to the planes that part it from the query.
         """
         margins = self._normals @ query.astype(np.float32) - self._cuts
         queue = [(0.0, tree, 1) for tree in range(len(self._leaves))]

@@ -24,10 +24,10 @@ from tickertone.llm.batches import (
     sums_of,
 )
 from tickertone.llm.kneser_ney import KneserNey
-from tickertone.llm.staging import store_result, workspace
 from tickertone.llm.tables import texts_of, without_ids
 from tickertone.llm.word_classes import Vocabulary, packed_ngrams, shapes_of
 from tickertone.llm.words import split_words
+from tickertone.staging import store_result, workspace
 
 # With the bound on a vocabulary, this bounds what is collected and sent to the tasks.
 MAX_LANGUAGES = 1024
@@ -174,7 +174,8 @@ class _Tokenizer:
             places = pc.index_in(grams, answers["gram"]).to_numpy()
             nats = sums_of((answers["surprisal"].to_numpy() + spelling)[places], offsets, float)
             mean = pa.array(nats / np.maximum(lengths, 1), mask=lengths == 0)
-        columns = doc_ids.values, *(pa.repeat(x, len(lengths)) for x in (lang, model)), lengths, mean
+        constants = (pa.repeat(value, len(lengths)) for value in (lang, model))
+        columns = doc_ids.values, *constants, lengths, mean
         return pa.table(columns, ["doc_id", "lang", "model", "n_words", "log_perplexity"])
 
     def _vocabulary(self, lang: str | None) -> Vocabulary:

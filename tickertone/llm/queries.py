@@ -48,7 +48,7 @@ def trained_quality_filter(spark: SparkSession, data_dir: str) -> QualityFilter:
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document that holds a benchmark item, with how much of question and answer it covers."""
+    """Every document that holds a benchmark item, with its share of question and answer."""
     return Decontaminator().matches(_documents(spark, data_dir), benchmark_items(spark, data_dir))
 
 

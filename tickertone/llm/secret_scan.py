@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.llm.staging import store_result
 from tickertone.operators.joins import join_summary
+from tickertone.staging import store_result
 
 
 @dataclass(frozen=True)
@@ -101,12 +101,12 @@ class SecretScan:
         )
 
     def by_document(self, docs: DataFrame) -> DataFrame:
-        """For every row, its `doc_id` and the array of its `findings`, by start and then by rule."""
-        details = "kind", "end", "verdict", "n_repositories", "n_owners"
+        """For every row, its `doc_id` and the array of its `findings`, by start and then rule."""
+        details = "start", "rule_no", "kind", "end", "verdict", "n_repositories", "n_owners"
         found = (
             self.findings(docs)
             .groupBy(F.struct("doc_id", "text_hash").alias("document"))
-            .agg(F.sort_array(F.collect_list(F.struct("start", "rule_no", *details))).alias("found"))
+            .agg(F.sort_array(F.collect_list(F.struct(*details))).alias("found"))
         )
         rows = docs.select(F.struct("doc_id", _text_hash()).alias("document"))
         return rows.join(found, "document", "left").select(

@@ -34,9 +34,9 @@ from tickertone.llm.batches import (
     offsets_of,
 )
 from tickertone.llm.chunks import ChunkEncoder, id_lists
-from tickertone.llm.staging import LARGE_ROWS, RELEASE_SHUFFLES
 from tickertone.llm.tables import texts_of
 from tickertone.session import checkpoint, overridden
+from tickertone.staging import LARGE_ROWS, RELEASE_SHUFFLES
 
 _DOCUMENTS = "start long, doc_ids array<long>, lengths array<long>"
 _BLOCKS = f"{_DOCUMENTS}, control binary, data binary"
@@ -91,7 +91,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def encode_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
-    """The control and data streams of 32-bit numbers, filled up with zeros to a multiple of four."""
+    """The control and data streams of 32-bit numbers, padded with zeros to a multiple of four."""
     quads = np.pad(numbers.astype("<u4", copy=False), (0, -len(numbers) % 4)).reshape(-1, 4)
     extra = sum((quads >= 1 << bits).view(np.uint8) for bits in (8, 16, 24))
     control = extra[:, 0] | extra[:, 1] << 2 | extra[:, 2] << 4 | extra[:, 3] << 6

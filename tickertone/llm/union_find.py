@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.staging import Workspace
+from tickertone.staging import Workspace
 
 LINKS_PER_TASK = 500_000
 
