@@ -34,7 +34,7 @@ from tickertone.llm.batches import (
     sums_of,
 )
 from tickertone.llm.count_tree import CountTree
-from tickertone.llm.prefix_filter import join_counts, prefix_postings, unsettled
+from tickertone.llm.prefix_filter import jaccard_need, join_counts, shared_postings, unsettled
 from tickertone.llm.tables import texts_of, without_ids
 from tickertone.llm.union_find import union_find, with_root
 from tickertone.llm.words import shingle_sets, split_words
@@ -114,7 +114,9 @@ class JaccardJoin:
             yield batch["id"], as_lists(*shingle_sets(words, self.shingle_words))
 
     def _roots(self, sets: DataFrame, work: Workspace) -> DataFrame:
-        postings = work.store(prefix_postings(sets, self.percent))
+        postings = shared_postings(sets.withColumn("size", F.size("elements").cast("long")))
+        in_prefix = F.col("room").cast("long") * 100 >= F.col("size") * self.percent
+        postings = work.store(postings.where(in_prefix).drop("tail"))
         holders = postings.groupBy("element").agg(
             F.min("id").alias("first"), F.count("*").alias("n")
         )
@@ -127,7 +129,8 @@ class JaccardJoin:
         visits = _visits(tiles, guests.unionByName(tiles)).withColumn("root", F.col("id"))
         roots = union_find(self._links(visits, sets), work)
 
-        postings = work.store(unsettled(postings, roots, self.percent))
+        postings = postings.withColumn("need", jaccard_need(F.col("size"), self.percent))
+        postings = work.store(unsettled(with_root(postings, roots, "id")))
         outsiders = postings.where("outsider").select("element", "id")
         guests = outsiders.join(postings.select("element", "tile").distinct(), "element")
         visits = _visits(postings, guests)

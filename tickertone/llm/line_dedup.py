@@ -1,10 +1,10 @@
 """Remove lines that repeat across a corpus, exactly or nearly. Nothing here leaves the JVM.
 
 Lines get MinHash signatures over character shingles, and those that share a band of the signature
-share a bucket. Each is compared with its bucket's most copied line by exact Jaccard similarity,
-and union-find joins the similar ones. Buckets that this leaves divided are searched exhaustively
-through a prefix filter, so no pair in a bucket is missed and none of them is expanded into all
-its pairs.
+share a bucket. Each is compared with its bucket's most copied line, the leader, by exact Jaccard
+similarity. Two other lines of a bucket can add a link only if they depart from the leader in the
+same way, so a prefix filter over those departures finds the remaining pairs. No pair in a bucket
+is missed, and no bucket is expanded into all its pairs. Union-find then joins the verified links.
 """
 
 from dataclasses import dataclass
@@ -12,9 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.prefix_filter import is_enough, join_counts, prefix_postings, unsettled
+from tickertone.llm.prefix_filter import (
+    is_enough,
+    jaccard_need,
+    join_counts,
+    possible_pairs,
+    shared_postings,
+    unsettled,
+)
 from tickertone.llm.tables import texts_of
 from tickertone.llm.union_find import union_find, with_root
+from tickertone.operators.parsing import with_evaluated
+from tickertone.operators.reduce import union_all
 from tickertone.staging import Workspace, store_result, workspace
 
 # With this many hashes for each place of a signature, one place in 55 stays empty.
@@ -88,24 +97,14 @@ class LineDedup:
         return self.shortened(docs).select(F.inline(F.when(~emptied, F.array(row))))
 
     def _components(self, lines: DataFrame, places: DataFrame, work: Workspace) -> DataFrame:
-        banded = work.store(self._signatures(lines)).select("id", F.explode("bands").alias("band"))
-        shared = banded.groupBy("band").count().where("count > 1")
-        copies = places.groupBy("id").agg(F.count("*").alias("copies"))
-        buckets = work.store(join_counts(banded, shared, "band").join(copies, "id"))
-        wanted = buckets.select("id").hint("shuffle_hash")
-        texts = lines.select("id", "line").join(wanted, "id", "left_semi")
-        texts = work.store(texts.distinct())
-
-        leaders = buckets.groupBy("band").agg(F.max(F.struct("copies", "id"))["id"].alias("a"))
-        to_leader = join_counts(buckets, leaders, "band").selectExpr("a", "id AS b")
-        roots = union_find(self._verified(to_leader, texts), work)
-
-        crowded = with_root(buckets.where("count > 2"), roots, "id")
-        divided = crowded.groupBy("band").agg((F.min("root") != F.max("root")).alias("divided"))
-        undecided = join_counts(buckets, divided.where("divided"), "band")
-        texts = work.store(texts.join(undecided, "id", "left_semi"))
-        remaining = self._remaining_pairs(texts, roots, work)
-        return union_find(self._verified(remaining, texts), work, roots)
+        followers = work.store(_followers(work.store(self._signatures(lines)), places, work))
+        wanted = followers.select(F.explode(F.array("a", "b")).alias("id")).hint("shuffle_hash")
+        texts = work.store(lines.select("id", "line").join(wanted, "id", "left_semi").distinct())
+
+        needed_later = {name: F.when(F.col("crowded"), F.col(name)) for name in ("added", "lost")}
+        compared = work.store(self._compared(followers, texts).withColumns(needed_later))
+        remaining = self._compared(self._remaining_pairs(compared, work), texts)
+        return union_find(union_all(compared, remaining).where("similar"), work)
 
     def _signatures(self, lines: DataFrame) -> DataFrame:
         """The `bands` of each distinct line, by fast similarity sketching (Dahlgaard et al., 2017).
@@ -135,42 +134,61 @@ class LineDedup:
         place = F.col("hash").bitwiseAND(0xFFFFFF) % n_places
         small = hashed.where(value < F.col("bound"))
         small = small.select("id", place.alias("place"), value.alias("value"))
-        minima = [F.min(F.when(F.col("place") == n, F.col("value"))) for n in range(n_places)]
+        # A filtered aggregate is skipped outright, which is ten times as fast as a conditional one.
+        minima = [F.expr(f"min(value) FILTER (WHERE place = {n})") for n in range(n_places)]
         bands = (_band(n, minima[n :: self.bands]) for n in range(self.bands))
         return small.groupBy("id").agg(F.array(*bands).alias("bands"))
 
-    def _remaining_pairs(self, texts: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
-        """The pairs of lines in different components that the prefix filter cannot rule out."""
-        sets = work.store(texts.select("id", self._shingles("line").alias("elements")))
-        postings = work.store(prefix_postings(sets, self.percent))
-        postings = work.store(unsettled(postings, roots, self.percent))
-        met = postings.where("outsider").alias("x").join(postings.alias("y"), "element")
-        room = F.least("x.room", "y.room")
-        possible = is_enough(room, F.col("x.size"), F.col("y.size"), self.percent)
-        return met.where("x.root != y.root").where(possible).selectExpr("x.id AS a", "y.id AS b")
-
-    def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """Those pairs `a`, `b` whose exact Jaccard similarity reaches the threshold."""
-        pairs = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        sets = (
-            pairs.distinct()
-            .join(texts.toDF("a", "line_a"), "a")
-            .join(texts.toDF("b", "line_b"), "b")
-            .select("a", "b", *(self._shingles(f"line_{end}").alias(f"of_{end}") for end in "ab"))
+    def _remaining_pairs(self, compared: DataFrame, work: Workspace) -> DataFrame:
+        """The pairs among a leader's followers that may be similar and are not yet connected.
+
+        Two followers differ in the shingles in which exactly one of them departs from the leader.
+        They are therefore similar just if they have enough departures in common.
+        """
+        roots = (
+            compared.where("similar")
+            .groupBy(F.col("b").alias("node"))
+            .agg(F.max(F.struct("copies", "a"))["a"].alias("root"))
+        )
+        followers = with_root(compared.where("crowded"), roots, "b")
+        divided = followers.groupBy("a").agg((F.min("root") != F.max("root")).alias("divided"))
+        departures, size = F.concat("added", "lost"), F.col("size")
+        need = jaccard_need(size, self.percent) + (F.size(departures) - size) / 2
+        sets = join_counts(followers, divided.where("divided"), "a").select(
+            F.col("b").alias("id"), "a", "root", need.alias("need"), departures.alias("elements")
+        )
+        postings = work.store(shared_postings(work.store(sets)).drop("a"))
+        pairs = possible_pairs(work.store(unsettled(postings)))
+        return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+    def _compared(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """Add whether the lines `a` and `b` are `similar`, by their exact Jaccard similarity.
+
+        `size` counts the shingles of `b`, and `added` and `lost` are how it departs from `a`.
+        """
+        rows = pairs
+        for end in "ab":
+            rows = rows.join(texts.toDF(end, f"of_{end}"), end)
+        for line in ("of_a", "of_b"):
+            rows = with_evaluated(rows, line, self._shingles(line, seed="a"))
+        outcome = F.struct(
+            F.size(F.array_distinct("of_b")).alias("size"),
+            F.array_except("of_b", "of_a").alias("added"),
+            F.array_except("of_a", "of_b").alias("lost"),
         )
-        overlap = F.size(F.array_intersect("of_a", "of_b"))
-        similar = is_enough(overlap, F.size("of_a"), F.size("of_b"), self.percent)
-        # A filter would be pushed below the projection, and each set built twice.
-        return sets.select(F.inline(F.when(similar, F.array(F.struct("a", "b")))))
+        overlap = F.col("size") - F.size("added")
+        similar = is_enough(overlap, F.col("size"), overlap + F.size("lost"), self.percent)
+        rows = rows.select(*pairs.columns, F.inline(F.array(outcome)))
+        return rows.withColumn("similar", similar)
 
-    def _shingles(self, line: str) -> Column:
-        """The distinct shingles of a line, as 64-bit hashes."""
+    def _shingles(self, line: str, seed: str) -> Column:
+        """A line's shingles as 64-bit hashes, which are comparable only under the same `seed`."""
 
         def hashes(wide: Column) -> Column:
-            width = 4 * self.shingle_chars
-            return F.transform(self._starts(wide), lambda at: F.xxhash64(F.substring(wide, at, width)))
+            width, starts = 4 * self.shingle_chars, self._starts(wide)
+            return F.transform(starts, lambda at: F.xxhash64(seed, F.substring(wide, at, width)))
 
-        return F.array_distinct(F.transform(F.array(_four_bytes_each(F.col(line))), hashes)[0])
+        return F.transform(F.array(_four_bytes_each(F.col(line))), hashes)[0]
 
     def _starts(self, wide: Column) -> Column:
         return F.sequence(F.lit(1), self._last_start(wide), F.lit(4))
@@ -182,14 +200,29 @@ class LineDedup:
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines that are not blank, each with its place and an `id` that equal lines share."""
     identified = texts_of(docs).where(F.col("doc_id").isNotNull())
-    # Made by a generator, the text's hash is computed once and not again for each line.
-    hashed = identified.select("*", F.explode(F.array(F.xxhash64("text"))).alias("text_hash"))
+    hashed = with_evaluated(identified, "text_hash", F.xxhash64("text"))
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = hashed.select("doc_id", "text_hash", numbered)
+    trimmed = with_evaluated(lines, "line", F.btrim("line", F.lit(_PADDING)))
+    return trimmed.where(F.col("line") != "").withColumn("id", F.xxhash64("line"))
+
+
+def _followers(signatures: DataFrame, places: DataFrame, work: Workspace) -> DataFrame:
+    """Each leader `a`, with its `copies`, and each other line `b` of its buckets.
+
+    `crowded` says whether `b` shares one of these buckets with a third line.
+    """
+    banded = signatures.select("id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").count().where("count > 1")
+    copies = places.groupBy("id").agg(F.count("*").alias("copies"))
+    buckets = work.store(join_counts(banded, shared, "band").join(copies, "id"))
+    leaders = buckets.groupBy("band").agg(F.max(F.struct("copies", "id")).alias("leader"))
     return (
-        hashed.select("doc_id", "text_hash", numbered)
-        .withColumn("line", F.btrim("line", F.lit(_PADDING)))
-        .where(F.col("line") != "")
-        .withColumn("id", F.xxhash64("line"))
+        join_counts(buckets, leaders, "band")
+        .selectExpr("leader.id AS a", "leader.copies", "id AS b", "count")
+        .where("a != b")
+        .groupBy("a", "copies", "b")
+        .agg((F.max("count") > 2).alias("crowded"))
     )
 
 

@@ -1,14 +1,16 @@
-"""Where two sets must meet if their Jaccard similarity reaches a threshold.
+"""Where two sets must meet if they are to have enough elements in common.
 
-Order all elements from rare to common. The rarest element that two similar sets share lies early
-in both, because everything they share comes at or after it (Chaudhuri et al., 2006; Xiao et al.,
-2008). Boilerplate is common and so stays out of these prefixes.
+Each set has a `need`, and two sets match if their overlap reaches the sum of their needs. Order
+all elements from rare to common. The rarest element that matching sets share lies early in both,
+because everything they share comes at or after it (Chaudhuri et al., 2006; Xiao et al., 2008).
+Boilerplate is common and so stays out of these prefixes.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.llm.union_find import with_root
+# Taken off every need, so that rounding never rules out a pair exactly at the threshold.
+_ROUNDING = 1e-4
 
 
 def join_counts(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
@@ -19,48 +21,70 @@ def join_counts(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     return rows.join(counts.hint("rebalance").hint("shuffle_hash"), key)
 
 
-def prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
-    """For sets `id`, `elements`: each prefix `element` that is in another set too.
+def is_enough(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
+    """Whether two sets that have `overlap` elements in common reach that Jaccard similarity."""
+    return overlap.cast("long") * (100 + percent) >= (size.cast("long") + other_size) * percent
+
+
+def jaccard_need(size: Column, percent: int) -> Column:
+    """What a set of that size adds to the overlap that `is_enough` asks for."""
+    return size * (percent / (100 + percent)) - _ROUNDING
+
 
-    `size` is that of the set, and `room` the number of its elements that are at least as common.
+def shared_postings(sets: DataFrame) -> DataFrame:
+    """For rows with `elements`: each `element` that is in another set too, with the other columns.
+
+    Those must tell the sets apart. `room` counts the set's elements that are at least as common,
+    and `tail` is a fingerprint of them.
     """
-    members = sets.select(
-        "id", F.size("elements").alias("size"), F.explode("elements").alias("element")
-    )
+    described = sets.drop("elements").columns
+    members = sets.select(*described, F.explode("elements").alias("element"))
     shared = members.groupBy("element").count().where("count > 1")
-    common_first = Window.partitionBy("id").orderBy(F.desc("count"), "element")
-    return (
-        join_counts(members, shared, "element")
-        .select("element", "id", "size", F.row_number().over(common_first).alias("room"))
-        .where(F.col("room").cast("long") * 100 >= F.col("size").cast("long") * percent)
+    common_first = Window.partitionBy(described).orderBy(F.desc("count"), "element")
+    so_far = common_first.rowsBetween(Window.unboundedPreceding, 0)
+    return join_counts(members, shared, "element").select(
+        *members.columns,
+        F.row_number().over(so_far).alias("room"),
+        F.bit_xor("element").over(so_far).alias("tail"),
     )
 
 
-def is_enough(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
-    """Whether two sets that have `overlap` elements in common are similar."""
-    return overlap.cast("long") * (100 + percent) >= (size.cast("long") + other_size) * percent
-
-
-def unsettled(postings: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """The postings through which two different components could still be linked, with their `root`.
+def unsettled(postings: DataFrame) -> DataFrame:
+    """The postings through which sets with different values of `root` could still match.
 
     `outsider` marks those outside the largest component at their element. Every missing link has
     an outsider at one end, so the members of a large group are never compared with each other.
     """
-    labelled = with_root(postings, roots, "id")
     mixed = (
-        labelled.groupBy("element", "root")
-        .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
+        postings.groupBy("element", "root")
+        .agg(F.count("*").alias("members"), F.min("need").alias("least_need"))
         .groupBy("element")
         .agg(
             F.max(F.struct("members", "root"))["root"].alias("largest"),
-            F.min("smallest").alias("smallest"),
+            F.min("least_need").alias("least_need"),
             F.count("*").alias("components"),
         )
         .where("components > 1")
     )
     return (
-        join_counts(labelled, mixed, "element")
-        .where(is_enough(F.col("room"), F.col("size"), F.col("smallest"), percent))
-        .select(*labelled.columns, (F.col("root") != F.col("largest")).alias("outsider"))
+        join_counts(postings, mixed, "element")
+        .where("room >= need + least_need")
+        .select(*postings.columns, (F.col("root") != F.col("largest")).alias("outsider"))
+    )
+
+
+def possible_pairs(postings: DataFrame) -> DataFrame:
+    """From `unsettled` postings, pairs `a`, `b` whose matches connect all that any match would.
+
+    Sets with the same tail at an element overlap alike with a set that first meets them there.
+    The one that needs least so stands for them all, however many variants of a text there are.
+    """
+    easiest = postings.groupBy("element", "tail", "room", "outsider").agg(
+        F.min(F.struct("need", "id", "root")).alias("other")
+    )
+    targets = easiest.select("element", "other", F.col("room").alias("other_room"))
+    return (
+        join_counts(postings.where("outsider"), targets, "element")
+        .where("root != other.root AND least(room, other_room) >= need + other.need")
+        .selectExpr("id AS a", "other.id AS b")
     )

@@ -16,39 +16,42 @@ def union_find(links: DataFrame, work: Workspace, roots: DataFrame | None = None
     A pass hangs every set under its smallest neighbour and then compresses the paths. The number
     of linked sets at least halves in any two passes.
     """
-    links = work.store(links.select("a", "b"))
-    n_tasks = links.count() // LINKS_PER_TASK + 1
     while True:
-        if roots is not None:
-            links = work.store(_between_sets(links, roots).coalesce(n_tasks))
-            if links.isEmpty():
-                return roots
-        hooks = (
-            links.where(F.col("a") != F.col("b"))
-            .groupBy(F.greatest("a", "b").alias("node"))
-            .agg(F.min(F.least("a", "b")).alias("root"))
-            .coalesce(n_tasks)
+        links, n_links = work.store_counted(_between_sets(links, roots))
+        hooks = links.groupBy(F.greatest("a", "b").alias("node")).agg(
+            F.min(F.least("a", "b")).alias("root")
         )
-        roots = _compressed(work.store(hooks if roots is None else roots.union(hooks)), work)
+        if not n_links:
+            return hooks if roots is None else roots
+        merged = _compressed(work.store(_in_few_tasks(hooks, n_links)), n_links, work)
+        if roots is not None:
+            moved = with_root(roots, merged, "root", "above").selectExpr("node", "above AS root")
+            merged = work.store(moved.union(merged))
+        roots = merged
 
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str = "root") -> DataFrame:
-    """Add the root of the column `node`, which is that node itself if nothing smaller is linked."""
+    """Add the root of the column `node`, which is that node itself if it has no row in `roots`."""
     lookup = roots.select(F.col("node").alias(node), F.col("root").alias(name))
     return rows.join(lookup, node, "left").withColumn(name, F.coalesce(name, node))
 
 
-def _between_sets(links: DataFrame, roots: DataFrame) -> DataFrame:
-    ends = with_root(with_root(links, roots, "a", "root_a"), roots, "b", "root_b")
-    return ends.where("root_a != root_b").selectExpr("root_a AS a", "root_b AS b")
+def _between_sets(links: DataFrame, roots: DataFrame | None) -> DataFrame:
+    if roots is not None:
+        ends = with_root(with_root(links, roots, "a", "root_a"), roots, "b", "root_b")
+        links = ends.selectExpr("root_a AS a", "root_b AS b")
+    return links.where("a != b").select("a", "b")
 
 
-def _compressed(parents: DataFrame, work: Workspace) -> DataFrame:
+def _compressed(parents: DataFrame, n_nodes: int, work: Workspace) -> DataFrame:
     """Point every node at its grandparent until all point at a root."""
-    n_tasks = parents.count() // LINKS_PER_TASK + 1
-    while True:
-        jumps = with_root(parents, parents, "root", "above").coalesce(n_tasks)
-        jumps = work.store(jumps.selectExpr("node", "above AS root", "above != root AS moved"))
-        parents = jumps.drop("moved")
-        if jumps.where("moved").isEmpty():
-            return parents
+    n_moved = n_nodes
+    while n_moved:
+        jumps = _in_few_tasks(with_root(parents, parents, "root", "above"), n_nodes)
+        jumps, n_moved = work.store_counted(jumps, F.col("above") != F.col("root"))
+        parents = jumps.selectExpr("node", "above AS root")
+    return parents
+
+
+def _in_few_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    return rows.coalesce(n_rows // LINKS_PER_TASK + 1)
