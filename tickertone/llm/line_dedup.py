@@ -93,8 +93,8 @@ class LineDedup:
         row = F.col("row").withField("text", F.col("text"))
         if "n_chars" in docs.columns:
             row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-        # A filter would be pushed below the projection, and each text put together twice.
-        return self.shortened(docs).select(F.inline(F.when(~emptied, F.array(row))))
+        kept = with_evaluated(self.shortened(docs), "text", F.col("text")).where(~emptied)
+        return kept.select(row.alias("row")).select("row.*")
 
     def _components(self, lines: DataFrame, places: DataFrame, work: Workspace) -> DataFrame:
         followers = work.store(_followers(work.store(self._signatures(lines)), places, work))
