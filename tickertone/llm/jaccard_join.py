@@ -22,17 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.batches import (
-    Batches,
-    as_lists,
-    from_lists,
-    map_batches,
-    map_texts,
-    offsets_of,
-    owners_of,
-    run_offsets,
-    sums_of,
-)
+from tickertone.llm.batches import Batches, as_lists, from_lists, map_batches, map_texts, owners_of
 from tickertone.llm.count_tree import CountTree
 from tickertone.llm.prefix_filter import jaccard_need, join_counts, shared_postings, unsettled
 from tickertone.llm.tables import texts_of, without_ids
@@ -40,17 +30,12 @@ from tickertone.llm.union_find import union_find, with_root
 from tickertone.llm.words import shingle_sets, split_words
 from tickertone.staging import Workspace, store_result, workspace
 
-# A task compares the shingle fingerprints of about this much text at once.
-_TEXT_BYTES_PER_SHARD = 12 << 20
+# This many times as many shingles are looked up as it takes to prove a text unlinkable.
+_PROBE_MARGIN = 1.6
 
 # Counted for each text on top of its shingles, so that a tile of short texts is not too crowded.
 _TILE_COST_PER_TEXT = 256
 
-_POSTED_SCHEMA = (
-    "shard long, ids array<long>, sizes array<int>, counts array<int>, prints array<int>"
-)
-_TALLY_SCHEMA = "id long, size int, n_shared long"
-
 
 class _Visit(NamedTuple):
     """A set at a tile, either as one of the tile's own, which are indexed, or as a guest."""
@@ -80,12 +65,13 @@ class JaccardJoin:
         with workspace(docs.sparkSession, "jaccard-join") as work:
             copies, texts = _distinct_texts(docs, work)
             tally = work.store(self._tally(texts))
-            linkable = (F.col("size") > 0) & (100 * tally.n_shared >= self.percent * F.col("size"))
+            size, may_share = F.col("size"), F.col("size") - F.col("n_private")
+            linkable = (size > 0) & (100 * may_share >= self.percent * size)
             texts = texts.join(tally.where(linkable).hint("shuffle_hash"), "id", "left_semi")
             sets = work.store(map_texts(texts, self._sets, "id long, elements array<long>"))
             rows = copies.join(with_root(tally, self._roots(sets, work), "id"), "id")
-            component = F.when(F.col("size") > 0, F.col("root")).otherwise(F.col("doc_id"))
-            columns = F.col("size").alias("n_shingles"), component.alias("component_id")
+            component = F.when(size > 0, F.col("root")).otherwise(F.col("doc_id"))
+            columns = size.alias("n_shingles"), component.alias("component_id")
             return store_result(rows.select("doc_id", *columns), "components")
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
@@ -93,19 +79,29 @@ class JaccardJoin:
         return without_ids(docs, self.components(docs).where("doc_id != component_id"))
 
     def _tally(self, texts: DataFrame) -> DataFrame:
-        """For each text, its `size` and an upper bound on the shingles it shares, `n_shared`."""
-        n_shards = (texts.agg(F.sum("n_bytes")).first()[0] or 0) // _TEXT_BYTES_PER_SHARD + 1
+        """For each text, its `size` and how many of its shingles no other text has, at least.
+
+        Only the shingles in one range of hashes are looked up. That can leave an unlinkable text
+        unproven, but never rules out one that has a link.
+        """
+        share = _PROBE_MARGIN * (100 - self.percent) / 100
 
         def post(batches: Batches) -> Iterator[tuple]:
             for ids, sets in self._sets(batches):
-                yield from _fingerprints(ids, sets, n_shards)
+                elements, offsets = from_lists(sets)
+                is_probe = elements < (share - 0.5) * 2.0**64
+                owners = ids.take(owners_of(offsets)[is_probe])
+                yield owners, elements[is_probe], pa.nulls(len(owners))
+                # A text's size travels in a row whose key no other row can have.
+                yield ids, ids, np.diff(offsets)
 
-        posted = map_texts(texts.select("id", "text"), post, _POSTED_SCHEMA)
         return (
-            posted.groupBy("shard")
-            .applyInArrow(_count_shared, _TALLY_SCHEMA)
+            map_texts(texts, post, "id long, element long, size long")
+            .groupBy("element", "size")
+            .agg(F.min("id").alias("id"), F.count("*").alias("n_owners"))
+            .where("n_owners = 1")
             .groupBy("id")
-            .agg(F.max("size").cast("long").alias("size"), F.sum("n_shared").alias("n_shared"))
+            .agg(F.max("size").alias("size"), F.count_if(F.isnull("size")).alias("n_private"))
         )
 
     def _sets(self, batches: Batches) -> Iterator[tuple[pa.Array, pa.ListArray]]:
@@ -201,60 +197,11 @@ def _distinct_texts(docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFr
     texts = (
         digested.join(chosen, ["doc_id", "digest"], "left_semi")
         .dropDuplicates(["doc_id", "digest"])
-        .select(F.col("doc_id").alias("id"), "text", F.octet_length("text").alias("n_bytes"))
+        .select(F.col("doc_id").alias("id"), "text")
     )
     return join_counts(digests, firsts, "digest").select("doc_id", "id"), work.store(texts)
 
 
-def _fingerprints(ids: pa.Array, sets: pa.ListArray, n_shards: int) -> Iterator[tuple]:
-    """A batch's shingles by shard, as runs of 32-bit fingerprints of which `ids` are the owners.
-
-    A shingle that several of these texts have is posted once and without an owner, so that a
-    common one is no hot key. One further row has the texts' `sizes` and their counts of those.
-    """
-    elements, offsets = from_lists(sets)
-    encoded = pa.array(elements).dictionary_encode()
-    codes, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
-    is_shared = np.bincount(codes) > 1
-    n_shared = sums_of(is_shared[codes], offsets)
-    summary = (as_lists(column, [0, len(ids)]) for column in (ids, np.diff(offsets), n_shared))
-    yield [ids[0].as_py() % n_shards], *summary, [[]]
-
-    nobody = len(ids)
-    owners = np.empty(len(distinct), np.int64)
-    owners[codes] = owners_of(offsets)
-    owners[is_shared] = nobody
-    keys = (distinct >> 32) % n_shards * (nobody + 1) + owners
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    shards, run_owners = np.divmod(keys[order[runs[:-1]]], nobody + 1)
-    rows = run_offsets(shards)
-    yield (
-        shards[rows[:-1]],
-        as_lists(ids.take(pa.array(run_owners, mask=run_owners == nobody)), rows),
-        pa.nulls(len(rows) - 1),
-        as_lists(np.diff(runs), rows),
-        as_lists(distinct.astype(np.int32)[order], runs[rows]),
-    )
-
-
-def _count_shared(shard: pa.Table) -> pa.Table:
-    """Count the fingerprints that occur twice in a shard. A collision only loosens the bound."""
-
-    def column(rows: pa.Table, name: str) -> pa.Array:
-        return pc.list_flatten(rows[name].combine_chunks())
-
-    is_summary = shard["sizes"].is_valid()
-    summaries, posted = shard.filter(is_summary), shard.filter(pc.invert(is_summary))
-    codes = column(posted, "prints").dictionary_encode().indices.to_numpy()
-    runs = offsets_of(column(posted, "counts").to_numpy())
-    ids, n_shared = column(posted, "ids"), sums_of((np.bincount(codes) > 1)[codes], runs)
-    across = pa.table({"id": ids, "size": pa.nulls(len(ids), pa.int32()), "n_shared": n_shared})
-    totals = [column(summaries, name) for name in ("ids", "sizes", "counts")]
-    within = pa.table(totals, across.schema)
-    return pa.concat_tables([within, across.filter(pc.and_(ids.is_valid(), n_shared > 0))])
-
-
 def _visits(members: DataFrame, guests: DataFrame) -> DataFrame:
     members = members.select("tile", "id", F.lit(False).alias("guest"))
     return members.union(guests.select("tile", "id", F.lit(True))).distinct()
