@@ -6,12 +6,13 @@
    indexes a tile's count vectors in an R-tree, searches it, and verifies the surviving pairs.
 4. Texts that the prefix filter still allows to link two components visit the tiles concerned.
 
-Every link comes from an R-tree search. A pair that is already connected is not compared, so a
-group of near copies costs time in proportion to its size, and no component is ever left divided.
+Every link comes from an R-tree search. For components, a pair that is already connected is not
+compared, so a group of near copies costs time in proportion to its size and is never left divided.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -36,6 +37,9 @@ _PROBE_MARGIN = 1.6
 # Counted for each text on top of its shingles, so that a tile of short texts is not too crowded.
 _TILE_COST_PER_TEXT = 256
 
+type _Link = tuple[int, int, float]
+type _Search = Callable[[_Tile, _Visit], Iterable[_Link]]
+
 
 class _Visit(NamedTuple):
     """A set at a tile, either as one of the tile's own, which are indexed, or as a guest."""
@@ -63,21 +67,38 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and the smallest id it reaches, `component_id`."""
         with workspace(docs.sparkSession, "jaccard-join") as work:
-            copies, texts = _distinct_texts(docs, work)
-            tally = work.store(self._tally(texts))
-            size, may_share = F.col("size"), F.col("size") - F.col("n_private")
-            linkable = (size > 0) & (100 * may_share >= self.percent * size)
-            texts = texts.join(tally.where(linkable).hint("shuffle_hash"), "id", "left_semi")
-            sets = work.store(map_texts(texts, self._sets, "id long, elements array<long>"))
-            rows = copies.join(with_root(tally, self._roots(sets, work), "id"), "id")
-            component = F.when(size > 0, F.col("root")).otherwise(F.col("doc_id"))
-            columns = size.alias("n_shingles"), component.alias("component_id")
+            copies, tally, sets = self._linkable_sets(docs, work)
+            rows = join_counts(copies, with_root(tally, self._roots(sets, work), "id"), "id")
+            component = F.when(F.col("size") > 0, F.col("root")).otherwise(F.col("doc_id"))
+            columns = F.col("size").alias("n_shingles"), component.alias("component_id")
             return store_result(rows.select("doc_id", *columns), "components")
 
+    def pairs(self, docs: DataFrame) -> DataFrame:
+        """Every link `a < b` between different texts, with its `similarity`.
+
+        A text goes by the smallest id that has it. A group of n near copies can have n² / 2 links,
+        so use `components` where the groups are all that is needed.
+        """
+        with workspace(docs.sparkSession, "jaccard-join") as work:
+            *_, sets = self._linkable_sets(docs, work)
+            postings, _ = self._tiled_postings(sets, work)
+            visits = _visits(postings, _guests(postings, postings)).withColumn("root", F.col("id"))
+            return store_result(self._links(visits, sets, _Tile.all_links), "pairs")
+
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs` with the smallest id of their component, and those without an id."""
         return without_ids(docs, self.components(docs).where("doc_id != component_id"))
 
+    def _linkable_sets(self, docs: DataFrame, work: Workspace) -> tuple[DataFrame, ...]:
+        """Each document's text `id`, each text's `size`, and the `elements` of the linkable."""
+        copies, texts = _distinct_texts(docs, work)
+        tally = work.store(self._tally(texts))
+        size, may_share = F.col("size"), F.col("size") - F.col("n_private")
+        linkable = tally.where((size > 0) & (100 * may_share >= self.percent * size))
+        texts = texts.join(linkable.hint("shuffle_hash"), "id", "left_semi")
+        sets = map_texts(texts, self._sets, "id long, elements array<long>")
+        return copies, tally, work.store(sets)
+
     def _tally(self, texts: DataFrame) -> DataFrame:
         """For each text, its `size` and how many of its shingles no other text has, at least.
 
@@ -109,7 +130,8 @@ class JaccardJoin:
             words = split_words(pc.ascii_lower(batch["text"]))
             yield batch["id"], as_lists(*shingle_sets(words, self.shingle_words))
 
-    def _roots(self, sets: DataFrame, work: Workspace) -> DataFrame:
+    def _tiled_postings(self, sets: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+        """The prefix elements that several sets have, with their `first` holder; and the tiles."""
         postings = shared_postings(sets.withColumn("size", F.size("elements").cast("long")))
         in_prefix = F.col("room").cast("long") * 100 >= F.col("size") * self.percent
         postings = work.store(postings.where(in_prefix).drop("tail"))
@@ -118,19 +140,21 @@ class JaccardJoin:
         )
         postings = work.store(join_counts(postings, holders.where("n > 1"), "element").drop("n"))
         tiles = work.store(self._tiles(postings))
-        postings = work.store(postings.join(tiles, "id"))
+        return work.store(postings.join(tiles, "id")), tiles
+
+    def _roots(self, sets: DataFrame, work: Workspace) -> DataFrame:
+        postings, tiles = self._tiled_postings(sets, work)
 
         # The first holder of an element visits every tile that has it, which ties large groups up.
         guests = postings.where("first != id").selectExpr("tile", "first AS id")
         visits = _visits(tiles, guests.unionByName(tiles)).withColumn("root", F.col("id"))
-        roots = union_find(self._links(visits, sets), work)
+        roots = union_find(self._links(visits, sets, _Tile.new_links), work)
 
         postings = postings.withColumn("need", jaccard_need(F.col("size"), self.percent))
         postings = work.store(unsettled(with_root(postings, roots, "id")))
-        outsiders = postings.where("outsider").select("element", "id")
-        guests = outsiders.join(postings.select("element", "tile").distinct(), "element")
-        visits = _visits(postings, guests)
-        return union_find(self._links(with_root(visits, roots, "id"), sets), work, roots)
+        visits = _visits(postings, _guests(postings.where("outsider"), postings))
+        links = self._links(with_root(visits, roots, "id"), sets, _Tile.new_links)
+        return union_find(links, work, roots)
 
     def _tiles(self, postings: DataFrame) -> DataFrame:
         """Each `id` with a `tile`. Sets gather at the smallest id they meet, in lanes if many."""
@@ -140,20 +164,21 @@ class JaccardJoin:
         homes = join_counts(homes, homes.groupBy("home").agg(n_lanes.alias("lanes")), "home")
         return homes.select("id", F.xxhash64("home", F.pmod(F.hash("id"), "lanes")).alias("tile"))
 
-    def _links(self, visits: DataFrame, sets: DataFrame) -> DataFrame:
+    def _links(self, visits: DataFrame, sets: DataFrame, search: _Search) -> DataFrame:
         """Links `a`, `b` between roots. Only a tile's own sets are held; its guests stream by."""
         arrivals = visits.join(sets, "id").select(*_Visit._fields)
         arrivals = arrivals.repartition("tile").sortWithinPartitions("tile", "guest")
-        return map_batches(arrivals, self._search_tiles, "a long, b long")
+        schema = "a long, b long, similarity double"
+        return map_batches(arrivals, partial(self._search_tiles, search), schema)
 
-    def _search_tiles(self, batches: Batches) -> Iterator[Iterable]:
+    def _search_tiles(self, search: _Search, batches: Batches) -> Iterator[Iterable]:
         links = []
         for (_, are_guests), visits in groupby(_each_visit(batches), attrgetter("tile", "guest")):
             if not are_guests:
                 tile = _Tile(list(visits), self.percent)
                 continue
             for guest in visits:
-                links += tile.link(guest)
+                links += search(tile, guest)
                 if len(links) >= 10_000:
                     yield map(list, zip(*links))
                     links = []
@@ -170,22 +195,31 @@ class _Tile:
         self._tree = CountTree(self._sets)
         self._percent = percent
 
-    def link(self, guest: _Visit) -> Iterator[tuple[int, int]]:
+    def new_links(self, guest: _Visit) -> Iterator[_Link]:
         """One link from the guest to each other component that has a similar set here."""
         labels, label = self._labels, guest.root
         candidates = self._tree.candidates(guest.elements, self._percent, labels != label)
         while len(candidates):
             number, candidates = candidates[0], candidates[1:]
-            if self._is_similar(guest.elements, self._sets[number]):
+            if similarity := self._similarity(guest.elements, self._sets[number]):
                 other = int(labels[number])
-                yield label, other
+                yield label, other, similarity
                 label, merged = sorted((label, other))
                 labels[labels == merged] = label
                 candidates = candidates[labels[candidates] != label]
 
-    def _is_similar(self, first: np.ndarray, second: np.ndarray) -> bool:
+    def all_links(self, guest: _Visit) -> Iterator[_Link]:
+        """A link from the guest to every similar set here that has a larger label."""
+        wanted = self._labels > guest.root
+        for number in self._tree.candidates(guest.elements, self._percent, wanted):
+            if similarity := self._similarity(guest.elements, self._sets[number]):
+                yield guest.root, int(self._labels[number]), similarity
+
+    def _similarity(self, first: np.ndarray, second: np.ndarray) -> float | None:
+        """The exact similarity of two sorted sets, if it reaches the threshold."""
         overlap = np.count_nonzero(second.take(second.searchsorted(first), mode="clip") == first)
-        return 100 * overlap >= self._percent * (len(first) + len(second) - overlap)
+        union = len(first) + len(second) - overlap
+        return overlap / union if 100 * overlap >= self._percent * union else None
 
 
 def _distinct_texts(docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
@@ -202,6 +236,12 @@ def _distinct_texts(docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFr
     return join_counts(digests, firsts, "digest").select("doc_id", "id"), work.store(texts)
 
 
+def _guests(visitors: DataFrame, members: DataFrame) -> DataFrame:
+    """Each visitor's `id` with every `tile` in which a member has one of its prefix elements."""
+    tiles = members.select("element", "tile").distinct()
+    return join_counts(visitors.select("element", "id"), tiles, "element")
+
+
 def _visits(members: DataFrame, guests: DataFrame) -> DataFrame:
     members = members.select("tile", "id", F.lit(False).alias("guest"))
     return members.union(guests.select("tile", "id", F.lit(True))).distinct()
