@@ -1,6 +1,7 @@
 """Made-up models and providers. They travel to the workers by value."""
 
 import json
+import re
 import sys
 import time
 from collections.abc import Callable
@@ -47,3 +48,19 @@ def list_prices(ticker: str) -> list[dict]:
         {"trade_date": date(2024, 10, 1), "close_price": 100},
         {"trade_date": date(2024, 10, 2), "close_price": 102.5},
     ]
+
+
+def unreachable(request, **options):
+    raise ConnectionError("the model is down")
+
+
+def gloomy_model(prompt: str, **options) -> str:
+    return '<think>all is lost</think>[{"ticker":"DOOM","sentiment":-1,"reasoning":"r"}]'
+
+
+def obedient_teacher(messages: list[dict], **options) -> str:
+    """Adds the competitor that the instruction suggests, and rates every company."""
+    instruction, text = (message["content"].removeprefix("Input: ") for message in messages)
+    text += "".join(f" So does {tag}." for tag in re.findall(r"\$[A-Z]+", instruction))
+    signals = [{"ticker": name, "sentiment": 0} for name in re.findall(r"\$([A-Z]{1,5})", text)]
+    return f"[Augmented Text]\n{text}\n<think>as told</think>\n{json.dumps(signals)}"

@@ -3,13 +3,15 @@
 import io
 import json
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -79,6 +81,26 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_tuples((rows.select(*columns) if columns else rows).toArrow())
 
 
+def run_side_by_side(
+    spark: SparkSession,
+    runs: Mapping[str, tuple[Callable[[SparkSession, str], DataFrame], str]],
+    settings: Mapping[str, str] | None = None,
+) -> dict[str, Future[pa.Table]]:
+    """Run queries on their folders, each in a session of its own. One alone leaves cores idle."""
+
+    def run(query: Callable[[SparkSession, str], DataFrame], data_dir: str) -> pa.Table:
+        session = spark.newSession()
+        for key, value in (settings or {}).items():
+            session.conf.set(key, value)
+        return query(session, data_dir).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        # A new session makes itself the default one, which later tests must not inherit.
+        for default in ("_activeSession", "_instantiatedSession"):
+            patch.setattr(SparkSession, default, spark)
+        return {name: pool.submit(run, *arguments) for name, arguments in runs.items()}
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -65,7 +65,7 @@ def test_threads_overlap_slow_calls(spark, tmp_path):
     assert all(later - earlier < 0.9 for earlier, later in pairwise(sorted(spy.noted("time"))))
 
 
-def test_a_small_input_is_spread_over_all_cores(spark):
+def test_calls_are_spread_over_all_cores(spark):
     answered = replies(spark, 1000, lambda number: str(TaskContext.get().partitionId()))
     assert len(set(values(answered, "reply"))) == spark.sparkContext.defaultParallelism
 

@@ -88,6 +88,17 @@ def test_news_flows_from_the_providers_to_the_views(run, table, tmp_path):
     assert values(table("days").groupBy().sum("n_posts", "n_up")) == [(3, 2)]
 
 
+def test_one_command_publishes_and_another_accounts_for_every_message(run, table, tmp_path):
+    (tmp_path / "watch.csv").write_text("ticker,pos\nAAA,0\n")
+    fetchers = "--news-fetcher tests.doubles:list_news --price-fetcher tests.doubles:list_prices"
+    run(f"poll --watchlist ~/watch.csv {fetchers} --landing ~/in --topic ~/topic --every 0")
+    outputs = "--index ~/index --output ~/ledger --checkpoint ~/c"
+    run(f"stream-outcomes --topic ~/topic {outputs} --start earliest --every 0")
+    run("compact-index --index ~/index")
+    assert values(table("ledger"), "outcome") == [("answered",)] * 2
+    assert values(table("index"), "chain_of_thought") == [("counted",)] * 2
+
+
 def test_an_index_can_be_rebuilt_from_stored_replies(run, table):
     table("post_messages", [message(1, "$AAA beats $BBB")])
     inputs = "--messages ~/post_messages"
@@ -99,11 +110,12 @@ def test_an_index_can_be_rebuilt_from_stored_replies(run, table):
 
 def test_views_and_maintained_tables_follow_the_index(run, table):
     table("signal_docs", [document(1, 0.5), document(2, 0.0, llm_ticker="ERROR", text="$BBB")])
-    run("stream-view --view hourly --docs ~/signal_docs --output ~/view --checkpoint ~/c --every 0")
+    run("stream-view --view windows --docs ~/signal_docs --output ~/v --checkpoint ~/c --every 0")
+    run("windows --table ~/v --output ~/view")
     assert values(table("view"), "ticker", "mean_score") == [("AAA", 0.5)]
     assert "ERROR" in run("merge --kind index-copy --load ~/signal_docs --load-id a --table ~/copy")
     assert "ERROR" not in run("repair --table ~/copy")
-    assert [len(paths) for paths in run("files --table ~/copy").values()] == [1, 1]
+    assert [len(paths) for paths in run("files --table ~/copy").values()] == [1, 0]
 
 
 def test_a_corpus_becomes_a_packed_training_file(run, table):
@@ -115,6 +127,8 @@ def test_a_corpus_becomes_a_packed_training_file(run, table):
     assert run("check-examples --examples ~/a/examples --output ~/b") == {"quarantined": 0}
     sizes = run("resplit --examples ~/a/examples --output ~/c")
     assert sizes["train"] + sizes["valid"] == 30
+    released = run("release --train ~/c/train --valid ~/c/valid --output ~/r --instruction Rate.")
+    assert json.loads(Path(released["manifest"]).read_text())["instruction"] == "Rate."
     packed = run("pack --train ~/c/train --output ~/d --max-tokens 50 --strict")
     assert 1 < packed["blocks"] < packed["examples"] == sizes["train"]
     assert any(Path(run(f"distill-and-pack {inputs} --output ~/e")["packed"]).glob("*.json"))

@@ -88,6 +88,20 @@ def test_search_documents_carry_their_id_and_timestamp(spark, monkeypatch):
     assert {"doc_id": "7:0", "@timestamp": at(), "llm_ticker": "AAA"}.items() <= saved.items()
 
 
+def test_connectors_are_given_the_options_of_the_user(spark, monkeypatch):
+    verdicts = scoring.live_verdicts(frame(spark, "post_messages", []), WordListScorer())
+    settings = {"topic.kafka.client.id": "producer", "index.es.net.http.auth.pass": "made-up"}
+    connector = FakeConnector(monkeypatch, DataFrameWriter)
+    with overridden(spark, {f"spark.tickertone.{key}": value for key, value in settings.items()}):
+        topic = open_topic(spark, KAFKA, {"minPartitions": "64"})
+        index = open_index(spark, "es://search.example:9200/signals")
+    topic.publish(frame(spark, "payload binary", []))
+    assert {"kafka.client.id": "producer", "minPartitions": "64"}.items() <= connector.given.items()
+    index.append(verdicts)
+    assert connector.given["es.net.http.auth.pass"] == "made-up"
+    assert "made-up" not in repr(index)
+
+
 @pytest.fixture
 def answer_with(monkeypatch):
     """Sets the answer to every HTTP request, and returns the list in which requests are noted."""
@@ -132,7 +146,7 @@ def test_a_real_teacher_is_rate_limited_and_the_stand_in_is_not(spark):
     with overridden(spark, {f"spark.tickertone.teacher{k}": v for k, v in chosen.items()}):
         backend = configured_backend(spark, "teacher", STAND_IN)
     assert backend.call == ChatService(URL, "big")
-    assert backend.policy == CallPolicy(calls_per_second=10, threads=4)
+    assert backend.policy == CallPolicy(calls_per_second=10, threads=4, rows_per_instalment=3000)
 
 
 def test_a_model_can_be_any_importable_function_but_must_be_named(spark):

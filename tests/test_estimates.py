@@ -9,6 +9,7 @@ from tickertone.plans.dashboard import author_estimates, author_sketches
 from tickertone.plans.posts import frequent_cashtags
 from tickertone.queries import dashboard, distillation, monitoring, news, posts, scoring
 from tickertone.queries import sql_parts as sql
+from tickertone.session import overridden
 
 
 def grouped(rows: list[tuple]) -> dict:
@@ -114,15 +115,26 @@ def test_an_article_is_emitted_at_most_once_per_horizon(spark, data_dir):
     assert all(1 <= n <= allowed[uuid] for uuid, n in emitted.items())
 
 
-def test_batch_scoring_gives_the_signals_of_the_stream(spark, data_dir):
+def test_batch_scoring_gives_the_signals_of_the_stream(spark, data_dir, caplog):
     scored = scoring.score_topic_with_language_model(spark, data_dir)
     streamed = sql_values(data_dir, scoring.STREAM_COMPANY_SIGNALS_SQL)
     assert values(scored.drop("reasoning", "status", "model")) == streamed
     assert set(values(scored, "model")) == {("stand-in",)}
+    assert "word-list stand-in" in caplog.text
+
+
+def test_the_topic_is_scored_by_the_model_that_the_session_names(spark, data_dir):
+    model = "tests.doubles:gloomy_model"
+    with overridden(spark, {"spark.tickertone.model": model}):
+        scored = scoring.score_topic_with_language_model(spark, data_dir)
+    tagged = sql_values(data_dir, posts.FILTER_CASHTAG_POSTS_SQL)
+    expected = [(msg_id, "DOOM", model) for msg_id, *_ in tagged]
+    assert values(scored, "msg_id", "ticker", "model") == expected
 
 
 def test_augmentation_covers_every_non_blank_text(spark, data_dir):
-    audit = distillation.augment_corpus_with_teacher_model(spark, data_dir)
+    with overridden(spark, {"spark.tickertone.teacher": "tests.doubles:obedient_teacher"}):
+        audit = distillation.augment_corpus_with_teacher_model(spark, data_dir)
     non_blank = [row[:1] for row in sql_values(data_dir, scoring.RENDER_PROMPTS_SQL)]
     assert values(audit, "text_id") == non_blank
     assert set(values(audit.where("added_tickers != ''"), "n_companies")) == {(1,)}

@@ -4,8 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.doubles import Spy
-from tests.support import at, frame, message, values
+from tests.doubles import Spy, unreachable
+from tests.support import at, frame, message, sighting, values
 from tickertone.jobs import signals
 from tickertone.models.stand_ins import WordListModel, WordListScorer
 from tickertone.operators.calls import CallPolicy
@@ -68,7 +68,7 @@ def test_copies_of_a_text_share_one_call(spark, tmp_path):
 def test_a_stop_costs_only_the_instalment_in_hand(spark, folder, tmp_path, monkeypatch):
     texts = frame(spark, "corpus_texts", [(n, "train", f"text {n}") for n in range(30)])
     model = Spy(WordListModel(), tmp_path)
-    generator, append = Generator(model, CallPolicy(instalments=3)), AppendTable.append
+    generator, append = Generator(model, CallPolicy(rows_per_instalment=10)), AppendTable.append
 
     def append_and_stop(table, rows):
         append(table, rows)
@@ -77,7 +77,7 @@ def test_a_stop_costs_only_the_instalment_in_hand(spark, folder, tmp_path, monke
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(AppendTable, "append", append_and_stop)
         signals.store_completions(texts, generator, folder / "completions")
-    assert 0 < len(model.noted()) < 15
+    assert 0 < len(model.noted()) <= 10
     stored = signals.store_completions(texts, generator, folder / "completions")
     assert stored.read().count() == len(model.noted()) == 30
 
@@ -86,3 +86,42 @@ def test_failed_calls_do_not_pull_the_daily_mean_toward_zero(spark):
     rows = frame(spark, "post_messages", [message(1, "$AAA wins"), message(2, "$AAA " + "x" * 20)])
     days = signals.daily_sentiment(rows, WordListScorer(max_chars=10))
     assert values(days, "ticker", "n_posts", "mean_score") == [("AAA", 1, 0.25)]
+
+
+@pytest.mark.parametrize("answer", [{}, {"ticker": "OTHER"}, {"ticker": "ERROR"}])
+def test_a_post_counts_for_its_first_cashtag_whatever_the_scorer_names(spark, answer):
+    rows = frame(spark, "post_messages", [message(1, "$AAA or $BBB"), message(2, "$ERROR")])
+    days = signals.daily_sentiment(rows, lambda text: {**answer, "sentiment": 0.5})
+    assert values(days, "ticker", "mean_score") == [("AAA", 0.5), ("ERROR", 0.5)]
+
+
+def test_a_headline_is_scored_without_its_price_trend(spark, folder, tmp_path):
+    scorer = Spy(lambda text: {"ticker": "OTHER", "sentiment": -1}, tmp_path)
+    feed = frame(spark, "news_feed", [sighting("a", 0, title="wins")])
+    bars, watchlist = frame(spark, "price_bars", []), frame(spark, "watchlist", [("AAA", 0)])
+    days = signals.news_to_sentiment(feed, bars, watchlist, scorer, folder)
+    assert values(days, "ticker", "mean_score") == [("AAA", -1)]
+    assert scorer.noted() == ["AAA - wins"]
+
+
+def test_a_healthy_rerun_fills_every_failed_post_once(spark, folder, tmp_path):
+    messages, index = frame(spark, "post_messages", MESSAGES), FolderIndex(folder / "index")
+    for _ in range(2):
+        signals.score_messages(messages, Generator(unreachable), index, folder)
+    failure = "backend_error", "ConnectionError: the model is down"
+    assert values(index.read(), "status", "error") == [failure]
+
+    model = Spy(WordListModel(), tmp_path)
+    for _ in range(2):
+        signals.score_messages(messages, Generator(model), index, folder)
+        index.compact()
+    assert len(model.noted()) == 1
+    indexed = values(index.read(), "llm_ticker", "chain_of_thought", "error")
+    assert indexed == [("AAA", "counted", None), ("BBB", "counted", None)]
+
+
+def test_a_stored_failure_gives_way_to_a_later_answer(spark, folder):
+    texts = frame(spark, "corpus_texts", [(1, "train", "short"), (2, "train", "far too long")])
+    for model in (unreachable, WordListModel(max_chars=5)):
+        stored = signals.store_completions(texts, Generator(model), folder).read()
+    assert values(stored, "text_id", "completion") == [(1, "<think>counted</think>[]"), (2, None)]

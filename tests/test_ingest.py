@@ -2,8 +2,10 @@
 
 import json
 import math
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -11,7 +13,8 @@ import pytest
 
 from tests.doubles import Spy, list_news
 from tests.support import at, frame, sighting, values
-from tickertone.jobs.ingest import NewsIngest, poll_news, poll_prices
+from tickertone.jobs.ingest import NewsIngest, Provider, poll_news, poll_prices
+from tickertone.sources.stored import MergeTable
 from tickertone.sources.topics import FolderTopic
 
 
@@ -94,3 +97,40 @@ def test_a_stop_during_publishing_loses_and_repeats_nothing(
         run("ab")
     run("bc")
     assert [post["post_id"] for post in published(ingest)] == ["a", "b", "c"]
+
+
+def test_a_provider_is_read_under_its_own_field_names(spark, watchlist, ingest, folder):
+    def prices(ticker: str) -> list[dict]:
+        closes = {"AAA": [100, 101]}[ticker]
+        return [{"Date": date(2024, 10, day), "Close": x} for day, x in enumerate(closes, 1)]
+
+    def news(ticker: str) -> list[dict]:
+        return [{"uuid": ticker, "provider.time": 7}] if ticker in ("AAA", "BBB") else []
+
+    names = {"publish_time": "provider.time", "close_price": "Close", "trade_date": "Date"}
+    ingest.poll(Provider(news, prices, names), watchlist, folder / "landing")
+    assert values(ingest.published(), "epoch_s", "text") == [
+        (7, "$AAA -  | Current Market Context: Up 1.00% today"),
+        (7, "$BBB -  | Current Market Context: Trend unavailable"),
+    ]
+    bars = spark.read.parquet((folder / "landing" / "price_bars").path)
+    assert bars.where("call_error LIKE 'KeyError%'").count() == 3
+    with pytest.raises(ValueError, match="closing"):
+        Provider(news, prices, {"closing": "Close"})
+
+
+def test_old_ids_are_looked_up_only_in_their_own_buckets(spark, watchlist, ingest, monkeypatch):
+    ingest, bars = replace(ingest, recent_loads=2), frame(spark, "price_bars", [])
+    buckets, read_slices_of = [], MergeTable.read_slices_of
+
+    def note(table, rows):
+        found = read_slices_of(table, rows)
+        buckets.append(len({Path(file).parent for file in found.inputFiles()}))
+        return found
+
+    monkeypatch.setattr(MergeTable, "read_slices_of", note)
+    for poll_seq, uuids in enumerate(["abcdefgh", "hi", "abj", "abjk"]):
+        feed = [sighting(uuid, poll_seq, item_pos=ord(uuid)) for uuid in uuids]
+        ingest.run(frame(spark, "news_feed", feed), bars, watchlist)
+    assert "".join(post["post_id"] for post in published(ingest)) == "abcdefghijk"
+    assert buckets == [2, 0]

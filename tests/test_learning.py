@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, lines_in, values
 from tickertone.jobs import learning
-from tickertone.models.linear import PRICE_FEATURES, DirectionForecaster, StudentScorer
+from tickertone.models.linear import PRICE_FEATURES, DirectionForecaster, Fitting, StudentScorer
 from tickertone.plans.distillation import with_teacher_target
 from tickertone.queries import distillation, market, monitoring, posts, scoring
 from tickertone.sources.tables import read_table
@@ -48,6 +48,13 @@ def test_the_student_beats_the_mean_without_seeing_validation_replies(
     again = learning.train_student(corpus.repartition(5), blind, folder)
     assert values(again.predictions, "text_id", "predicted") == values(scored.drop("target"))
     assert again.metrics["train_mean_abs_error"] > 0
+    assert again.metrics["converged"]
+
+
+def test_a_fit_that_is_cut_short_says_so(folder, corpus, replies, caplog):
+    hasty = Fitting(max_iterations=2, n_text_features=512)
+    assert not learning.train_student(corpus, replies, folder, hasty).metrics["converged"]
+    assert "has not converged" in caplog.text
 
 
 def test_mined_texts_leave_validation_and_a_stopped_loop_resumes(
@@ -63,7 +70,7 @@ def test_mined_texts_leave_validation_and_a_stopped_loop_resumes(
 
     learning.improve_student(corpus, replies, folder, n_cycles=2)
     trained, train = [], StudentScorer.train
-    monkeypatch.setattr(StudentScorer, "train", lambda texts: trained.append(1) or train(texts))
+    monkeypatch.setattr(StudentScorer, "train", lambda *given: trained.append(1) or train(*given))
     resumed = learning.improve_student(corpus, replies, folder, n_cycles=3)
     assert len(trained) == 1
     assert values(resumed, *history.columns) == values(history)

@@ -118,11 +118,28 @@ def test_a_side_is_broadcast_only_within_the_limit(spark, monkeypatch, limit, is
     history, load = spark.range(2_000_000), frame(spark, "id bigint", [(10,), (12,), (19,)])
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         looked_up = joins.join_lookup(history, load, ["id"])
-        narrowed = joins.narrowed_to(history, load, "id")
         assert ("Broadcast" in final_plan(looked_up)) == is_broadcast
-        assert ("Broadcast" in final_plan(narrowed)) == is_broadcast
     assert values(looked_up) == values(load)
-    assert set(values(load)) <= set(values(narrowed)) <= set(zip(range(10, 20)))
+
+
+def test_a_lookup_too_large_to_broadcast_divides_hot_and_null_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    rows = spark.range(30_000).selectExpr("id", "nullif(id % 2, 1) AS key")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, unaided):
+        joined = joins.join_lookup(rows, frame(spark, "key long, n int", [(0, 7)]), ["key"], "left")
+        found, tasks = zip(*values(joined.select("n", F.spark_partition_id())))
+    assert Counter(found) == {7: 15_000, None: 15_000}
+    assert max(Counter(tasks).values()) < 7500
+
+
+@pytest.mark.parametrize(("max_words", "max_passing"), [(1000, 3000), (2, 200_000)])
+def test_a_narrowed_history_keeps_every_wanted_row(spark, monkeypatch, max_words, max_passing):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", max_words)
+    load = spark.range(50_000).selectExpr("int(id % 1000 * 200) AS id")
+    narrowed = values(joins.narrowed_to(spark.range(2_000_000), load, "id"))
+    assert set(narrowed) >= set(zip(range(0, 200_000, 200)))
+    assert len(narrowed) <= max_passing
 
 
 def test_a_summary_join_splits_a_hot_key(spark):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.awkward import ANSWERS
 from tests.support import at, frame, values
-from tickertone.operators.parsing import with_json, with_object
-from tickertone.plans import posts, scoring
+from tickertone.functions.json_values import Member
+from tickertone.operators.parsing import is_json, with_object, with_objects
+from tickertone.plans import completions, posts, scoring
 
 INVALID = object()
 DOCUMENT = '{"a":"x\\n\\u00e9","b":[1,-2.5e3,{"c":null}],"skipped":{"d":"y","e":[true]}}'
@@ -46,13 +47,50 @@ def test_values_are_accepted_exactly_when_python_accepts_them(spark, documents):
     rows = frame(spark, "text string", zip(documents))
     valid = {text for text in documents if parse(text) is not INVALID}
     assert len(valid) > 500
-    assert accepted(with_json(rows, "value", "text")) == valid
+    assert {text for (text,) in values(rows.where(is_json("text")))} == valid
 
 
 def test_objects_are_accepted_exactly_when_python_accepts_them(spark, documents):
     rows = frame(spark, "text string", zip(documents))
     objects = {text for text in documents if isinstance(parse(text), dict)}
-    assert accepted(with_object(rows, "value", "text", "a string, b variant")) == objects
+    assert accepted(with_object(rows, "value", "text", ["a", "b"])) == objects
+
+
+def test_lists_of_objects_are_accepted_exactly_when_python_accepts_them(spark, documents):
+    def is_listed(value) -> bool:
+        elements = value if isinstance(value, list) else [value]
+        return all(isinstance(element, dict) for element in elements)
+
+    texts = {*documents, *(f" [{{}},{text}]" for text in documents), "{},{}", "{}],[{}", "[null]"}
+    parsed = with_objects(frame(spark, "text string", zip(texts)), "value", "text", ["a", "b"])
+    assert accepted(parsed) == {text for text in texts if is_listed(parse(text))}
+
+
+def test_a_member_keeps_its_json_text_and_the_last_of_its_name_counts(spark):
+    cases = {
+        '{"a":700.0}': ("700.0", 700.0),
+        '{"a":"700.0"}': ("700.0", None),
+        '{"a":{"b":1,"a":2,"a":"3"}}': ('{"b":1,"a":2,"a":"3"}', None),
+        '{"a":"first", "\\u0061" :\n-2}': ("-2", -2.0),
+        '{"a":1,"a":null}': (None, None),
+        '{"a":"\\"a\\":1","\\"a":true}': ('"a":1', None),
+        '{"a":false}': ("false", None),
+    }
+    parsed = with_object(frame(spark, "text string", zip(cases)), "value", "text", ["a"])
+    member = Member("value", "a")
+    found = values(parsed.select("text", member.as_text(), member.as_number()))
+    assert {row[0]: row[1:] for row in found} == cases
+
+
+def test_very_deep_and_very_long_members_are_valid(spark):
+    deep = "[" * 1100 + '"]",1' + "]" * 1100
+    extras = deep, f'"{"x" * 21_000_000}"', "9" * 2000
+    bodies = [f'{{"ticker":"A","sentiment":1,"reasoning":"r","more":{more}}}' for more in extras]
+    replies = frame(spark, "model_replies", enumerate([*bodies, f"[{deep},2,3]"]))
+    statuses = values(scoring.with_verdict(replies, "completion"), "msg_id", "status")
+    assert statuses == list(enumerate(["ok", "ok", "ok", "format_error"]))
+    analysed = values(completions.analyses(replies), "msg_id", "n_signals")
+    assert analysed == list(enumerate([1, 1, 1, 3]))
 
 
 def test_verdict_defaults_and_failures(spark):

@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import plan_of
+from tests.support import final_plan, plan_of
 from tickertone.queries import catalog
 from tickertone.session import overridden
 
@@ -35,7 +36,8 @@ SHUFFLES = {
     "cashtag_model_agreement": 3,
     "completion_format_report": 3,
     "top_sentiment_movers": 3,
-    "sentiment_moving_avg": 4,
+    "compare_model_versions": 5,
+    "sentiment_moving_avg": 7,
 }
 
 
@@ -58,9 +60,34 @@ def test_a_report_stays_in_the_jvm_and_is_never_gathered(plan, name):
     assert_native_and_spread_out(plan(name), SHUFFLES[name])
 
 
-def test_fractional_times_add_one_level_of_windows(plan, data_dir):
-    name = "sentiment_moving_avg"
-    assert_native_and_spread_out(plan(name, data_dir), 2 * SHUFFLES[name])
+def test_a_moving_average_reads_the_table_twice_whatever_its_times(spark, data_dir, data_root):
+    for tables in (data_dir, str(data_root / "sf0.01")):
+        assert final_plan(QUERIES["sentiment_moving_avg"].run(spark, tables)).count("FileScan") == 2
+
+
+def test_the_latest_score_of_a_ticker_is_found_without_sorting(plan):
+    assert "Sort" not in plan("ticker_sentiment")
+
+
+def test_a_backtest_computes_its_quotes_and_trades_once(plan):
+    text = plan("backtest_signals_by_source")
+    assert "Scan parquet" not in text
+    assert_native_and_spread_out(text, 5)
+
+
+@pytest.mark.parametrize(
+    "name", ["decode_posts", "backfill_company_signals", "score_topic_with_language_model"]
+)
+def test_a_job_with_several_outputs_decodes_each_message_once(plan, data_root, monkeypatch, name):
+    written, start_writing = [], DataFrameWriter.__init__
+
+    def note(writer, rows) -> None:
+        written.append(plan_of(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note)
+    plans = plan(name, str(data_root / "sf0.001")) + "".join(written)
+    assert plans.count("post_messages.parquet") == 1
 
 
 def test_only_the_authors_of_surging_hours_are_shuffled(plan):
@@ -84,8 +111,3 @@ def test_a_message_is_parsed_once_and_filtered_before_its_one_call(plan):
     before_call, _ = re.split(r"\(\d+\) ArrowEvalPython", text)
     assert before_call.count("from_json(") == 1
     assert "[A-Z]{1,5}" in before_call
-
-
-def test_a_large_input_reaches_the_scorer_without_a_shuffle(plan, monkeypatch):
-    monkeypatch.setattr("tickertone.session.SMALL_BYTES_PER_CORE", 1)
-    assert "RoundRobin" not in plan("daily_sentiment_from_topic")

@@ -1,16 +1,18 @@
-"""Every ready-made query against the SQL statement beside it."""
+"""Every ready-made query against the SQL statement beside it, and on empty tables."""
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_side_by_side, run_sql
+from tickertone.operators import joins
 from tickertone.queries import catalog
 from tickertone.schemas import TABLES
-from tickertone.session import overridden
+from tickertone.session import SQL_SETTINGS
 
 QUERIES = catalog()
 STATED_IN_SQL = [name for name, query in QUERIES.items() if query.sql]
 
+# None of the library's settings, and no help from broadcasts or adaptive execution.
 UNUSUAL_SESSION = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.ansi.enabled": "false",
@@ -20,43 +22,32 @@ UNUSUAL_SESSION = {
 }
 
 
-def assert_equals_its_sql(spark, name: str, data_dir: str) -> None:
-    query = QUERIES[name]
-    assert_same_table(query.run(spark, data_dir).toArrow(), run_sql(data_dir, query.sql))
+@pytest.fixture(scope="module", params=["usual", "unusual"])
+def results(request, spark, data_dir) -> dict:
+    """The unusual run also takes every path that is otherwise kept for large tables."""
+    runs = {name: (QUERIES[name].run, data_dir) for name in STATED_IN_SQL}
+    if request.param == "usual":
+        return run_side_by_side(spark, runs, SQL_SETTINGS)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+        patch.setattr(joins, "MAX_FILTER_WORDS", 16)
+        return run_side_by_side(spark, runs, UNUSUAL_SESSION)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(data_root, tmp_path_factory) -> str:
+def results_on_empty_tables(spark, data_root, tmp_path_factory) -> dict:
     folder = tmp_path_factory.mktemp("empty")
     for name in TABLES:
         schema = pq.read_schema(data_root / "sf0.001" / f"{name}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
-    return str(folder)
+    return run_side_by_side(spark, {name: (QUERIES[name].run, str(folder)) for name in QUERIES})
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_equals_its_sql(spark, name, data_dir)
+def test_query_equals_its_sql(results, data_dir, name):
+    assert_same_table(results[name].result(), run_sql(data_dir, QUERIES[name].sql))
 
 
-@pytest.mark.parametrize(
-    "name", ["sentiment_moving_avg", "sentiment_around_news", "backtest_signals_by_source"]
-)
-def test_the_shorter_plan_for_whole_seconds_equals_the_sql_too(spark, data_root, name):
-    assert_equals_its_sql(spark, name, str(data_root / "sf0.01"))
-
-
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_settings_and_size_limits_do_not_change_the_result(spark, data_dir, monkeypatch, name):
-    monkeypatch.setattr("tickertone.operators.joins.MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr("tickertone.operators.joins.MIN_NARROWED_BYTES", 0)
-    monkeypatch.setattr("tickertone.session.SMALL_BYTES_PER_CORE", 1)
-    with overridden(spark, UNUSUAL_SESSION):
-        assert_equals_its_sql(spark, name, data_dir)
-
-
-@pytest.mark.thorough
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name].run(spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(results_on_empty_tables, name):
+    assert results_on_empty_tables[name].result().num_rows == 0

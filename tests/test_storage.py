@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import MANY_RANGES, at, frame, lines_in, values
 from tickertone.session import overridden
 from tickertone.sources import jsonl
-from tickertone.sources.stored import AppendTable, MergeTable, SnapshotTable, inventory
+from tickertone.sources.files import Folder
+from tickertone.sources.stored import AppendTable, FoldedTable, MergeTable, SnapshotTable, inventory
 from tickertone.sources.tables import read_as, split_into_loads
 
 ROW = "id bigint, name string"
@@ -57,6 +58,45 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, folder):
         assert (1, "new") in values(table.read())
 
 
+def test_a_late_load_lists_nothing_and_takes_one_job_like_the_first(spark, folder, monkeypatch):
+    table, rows = AppendTable(folder, ROW), frame(spark, "name string", [("a",)])
+    for listing in ("children", "last_child"):
+        monkeypatch.delattr(Folder, listing)
+    context = spark.sparkContext
+    for number in range(12):
+        context.setJobGroup(f"numbered-{number}", "one load")
+        table.append_numbered(rows, "id", f"load-{number % 10}")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [context.statusTracker().getJobIdsForGroup(f"numbered-{n}") for n in range(12)]
+    assert list(map(len, jobs)) == [1] * 10 + [0] * 2
+    assert len(set(values(table.read(), "id"))) == 10
+
+
+def test_a_stop_just_before_the_rename_leaves_the_load_undone(spark, folder, monkeypatch):
+    table, rows, move_to = AppendTable(folder, ROW), frame(spark, ROW, [(1, "a")]), Folder.move_to
+
+    def stop_at_the_load(source, target):
+        if target.name.startswith("load="):
+            raise KeyboardInterrupt
+        move_to(source, target)
+
+    table.append(rows, "first")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move_to", stop_at_the_load)
+        table.append(rows, "second")
+    names = "third", "second", "first", "second"
+    assert [table.append(rows, name) for name in names] == [True, True, False, False]
+
+
+def test_folded_loads_are_no_longer_read(spark, folder):
+    table = FoldedTable(folder, ROW, slice_by=F.col("id") % 2)
+    for number in range(7):
+        table.append(frame(spark, ROW, [(number, "a")]))
+        table.fold(min_loads=3)
+    assert values(table.read(), "id") == list(zip(range(7)))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2 + 1
+
+
 def test_a_merge_rewrites_only_the_slices_it_touches(spark, folder):
     table = MergeTable(folder, ROW, slice_by=F.expr("id div 10"))
     table.upsert(frame(spark, ROW, [(1, "a"), (11, "b"), (12, "c")]), ["id"])

@@ -13,17 +13,18 @@ from pyspark.errors import StreamingQueryException
 
 from tests.doubles import Spy
 from tests.support import at, document, frame, message, sighting, values
-from tickertone.models.stand_ins import WordListScorer
+from tickertone.models.stand_ins import WordListModel, WordListScorer
 from tickertone.plans import scoring, trends
+from tickertone.plans.completions import Generator
 from tickertone.plans.dashboard import usable
 from tickertone.schemas import NEWS_FEED, POST_MESSAGES, SERVICE_RESPONSES, SIGNAL_DOCS
 from tickertone.session import overridden
 from tickertone.sources.index import FolderIndex
 from tickertone.sources.stored import AppendTable
 from tickertone.sources.topics import FolderTopic
-from tickertone.streaming.news import start_dedup, start_polling
+from tickertone.streaming.news import start_dedup, start_polling, too_late
 from tickertone.streaming.runs import Run, replay, run_until_signalled
-from tickertone.streaming.signals import UnscoredWatch, start_indexing
+from tickertone.streaming.signals import MessageLedger, UnscoredWatch, start_indexing
 from tickertone.streaming.views import SpikeAlerts, WindowView
 
 
@@ -63,20 +64,46 @@ def test_a_replayed_batch_is_neither_scored_nor_indexed_twice(spark, folder, tmp
     assert values(spark.read.parquet(quarantine.path), "payload") == [(b"{",)]
 
 
-def test_a_window_counts_a_replayed_batch_once_and_takes_late_rows(folder):
-    view = WindowView(folder / "view")
-    first, late = [document(1, 1.0), document(2, 1.0, event_time=at(days=40))], [document(3, 0.0)]
-    play(folder, SIGNAL_DOCS, view.start, first, late, crash_first=True)
-    windows = values(view.table.read(), "window_start", "n_signals", "mean_score")
-    assert windows == [(at(), 2, 0.5), (at(days=40), 1, 1.0)]
+def test_a_stop_between_the_ledger_and_the_index_repeats_no_call(folder, tmp_path, monkeypatch):
+    model, index = Spy(WordListModel(10), tmp_path), FolderIndex(folder / "index")
+    ledger = MessageLedger(folder / "ledger")
+    start = partial(ledger.start, complete=Generator(model).complete_texts, index=index)
+    first = [message(1, "$AAA wins"), message(2, "no cashtag"), (3, at(), b"{")]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(FolderIndex, "append")
+        play(folder, POST_MESSAGES, start, first)
+    play(folder, POST_MESSAGES, start, [message(4, "$AAA is too long")])
+    assert len(model.noted()) == 2
+    assert values(ledger.outcomes.read(), "msg_id", "outcome", "payload") == [
+        (1, "answered", None),
+        (2, "no_cashtag", None),
+        (3, "corrupt", b"{"),
+        (4, "backend_error", None),
+    ]
+    assert values(index.read(), "msg_id", "llm_ticker", "chain_of_thought", "error") == [
+        (1, "AAA", "counted", None),
+        (4, None, None, "ValueError: the text is longer than 10 characters"),
+    ]
+
+
+def test_a_window_counts_a_replayed_batch_once_and_takes_late_rows_without_state(folder):
+    view = WindowView(folder / "view", recent_loads=2)
+    first = [document(1, 1.0), document(2, 1.0, event_time=at(days=40))]
+    late = [document(3, 0.0)], [document(4, 0.0), document(5, 1.0)]
+    ended = play(folder, SIGNAL_DOCS, view.start, first, *late, crash_first=True)
+    windows = values(view.read(), "window_start", "n_signals", "mean_score")
+    assert windows == [(at(), 4, 0.5), (at(days=40), 1, 1.0)]
+    assert values(view.panes.read_recent(), "n_signals") == [(2,)]
+    assert not ended.lastProgress.stateOperators
 
 
 def test_ids_survive_a_crash_and_expire_after_the_horizon(folder):
     emitted = AppendTable(folder / "emitted", NEWS_FEED)
     start = partial(start_dedup, emitted=emitted, horizon=timedelta(hours=10))
     loads = [sighting("a", 0)] * 3, [sighting("a", 9), sighting("b", 30)], [sighting("a", 31)]
-    play(folder, NEWS_FEED, start, *loads, crash_first=True)
+    play(folder, NEWS_FEED, start, *loads, [sighting("late", 2)], crash_first=True)
     assert values(emitted.read(), "uuid", "poll_seq") == [("a", 0), ("a", 31), ("b", 30)]
+    assert values(too_late(emitted).read(), "uuid") == [("late",)]
 
 
 def test_spike_alerts_equal_the_batch_rule_on_shuffled_arrivals(spark, folder):
@@ -108,12 +135,14 @@ def test_a_call_in_a_later_batch_still_answers_its_post(spark, folder):
     watch, run = UnscoredWatch(folder / "flags"), Run(folder / "checkpoint")
     posts = [message(1, "$AAA"), message(2, "$AAA")], [message(3, "$AAA", at(hours=5))]
     answers = [(0, at(), 5, 200)], [(1, at(minutes=10), 5, 200), (9, at(hours=5), 5, 200)]
+    posts, answers = [*posts, [message(4, "$AAA")]], [*answers, [(2, at(), 5, 200)]]
     ended = replay(
         partial(watch.start, topic.messages.read_stream(), calls.read_stream(), run),
         (topic.messages, [frame(spark, POST_MESSAGES, load) for load in posts]),
         (calls, [frame(spark, SERVICE_RESPONSES, load) for load in answers]),
     )
     assert values(watch.flags.read(), "msg_id", "reason") == [(2, "no_call")]
+    assert values(watch.too_late.read()) == [(2, None, at()), (4, at(), None)]
     watch.finish(ended, topic.read(), calls.read())
     assert values(watch.flags.read(), "msg_id", "reason") == [(2, "no_call"), (3, "no_call")]
 
@@ -128,14 +157,16 @@ def test_only_the_first_start_skips_the_backlog(spark, folder, start, first_deli
     assert values(delivered.read(), "payload") == payloads[first_delivered:]
 
 
-def test_a_small_replay_keeps_its_state_in_few_partitions(spark, folder):
+@pytest.mark.parametrize("partitions", [None, 3])
+def test_state_has_a_partition_for_each_core_or_as_many_as_asked(spark, folder, partitions):
     inbox, emitted = (AppendTable(folder / name, NEWS_FEED) for name in ("inbox", "emitted"))
-    start = partial(start_dedup, inbox.read_stream(), emitted, Run(folder / "checkpoint"))
+    run = Run(folder / "checkpoint", state_partitions=partitions)
+    start = partial(start_dedup, inbox.read_stream(), emitted, run)
     with overridden(spark, {"spark.sql.shuffle.partitions": "5000"}):
         ended = replay(start, (inbox, [frame(spark, NEWS_FEED, [sighting("a", 0)])]))
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
     (state,) = ended.lastProgress.stateOperators
-    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert state.numShufflePartitions == (partitions or spark.sparkContext.defaultParallelism)
 
 
 def test_a_backlog_of_plain_files_is_skipped_too(spark, folder):

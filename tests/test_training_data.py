@@ -6,8 +6,9 @@ import math
 import pytest
 import tokenizers
 
-from tests.doubles import Spy
-from tests.support import frame, header_example, lines_in, sql_values, values
+from tests.doubles import Spy, gloomy_model, obedient_teacher, unreachable
+from tests.support import MANY_RANGES, frame, header_example, lines_in, sql_values, values
+from tickertone.functions.chat import CHATML, HEADER
 from tickertone.jobs import datasets, teaching
 from tickertone.models.stand_ins import WordListModel, WordListTeacher
 from tickertone.models.tokens import file_tokenizer, python_tokenizer
@@ -15,6 +16,9 @@ from tickertone.operators.calls import CallPolicy
 from tickertone.plans import distillation
 from tickertone.plans.completions import Generator
 from tickertone.queries import examples
+from tickertone.session import overridden
+from tickertone.sources.jsonl import read_lines
+from tickertone.sources.manifests import follow_manifest
 
 UNLIMITED = CallPolicy()
 
@@ -48,7 +52,7 @@ def test_labelling_again_sends_only_the_texts_that_failed(spark, folder, tmp_pat
 
 def test_a_lone_company_gets_its_most_frequent_rival(spark, folder):
     texts = corpus(spark, "$AAA wins", "$ZZZ", "$AAA or $CCC", "$CCC or $AAA", "$AAA or $BBB", " ")
-    replies = teaching.augment_texts(texts, WordListTeacher(), folder, UNLIMITED).read()
+    replies = teaching.augment_texts(texts, obedient_teacher, folder, UNLIMITED).read()
     audit = distillation.augmentation_audit(texts, replies)
     assert values(audit, "text_id", "added_tickers") == list(enumerate(["CCC", "", "", "", ""]))
     assert set(values(audit, "outcome", "unrated_tickers")) == {("kept", "")}
@@ -82,6 +86,8 @@ def test_packing_tokenizes_each_text_once_and_quarantines_bad_lines(spark, folde
     assert (packed.n_examples, packed.n_blocks) == (3, 2)
     blocks = [json.loads(line)["text"] for line in lines_in(folder / "packed")]
     assert blocks == ["abc\nde\n", "f\n"]
+    listed = values(follow_manifest(folder, "text string"), "line_no", "text")
+    assert listed == list(enumerate(blocks))
     assert sorted(filter(None, sum(count_characters.noted(), []))) == ["abc", "de", "f"]
     quarantined = datasets.quarantine_table(folder).read()
     assert values(quarantined) == [(1, "valid", '{"text":"cut', "invalid_json")]
@@ -127,6 +133,60 @@ def test_a_checkpoint_never_sees_the_answer_and_is_asked_once(spark, folder, tmp
     assert ["0.125" in prompt for prompt in model.noted()] == [False, False]
 
 
+def test_what_is_distilled_can_be_mined(spark, folder):
+    texts = corpus(spark, "$AAA wins", "$DOOM weak weak weak")
+    replies = teaching.label_texts(texts, WordListTeacher(), folder / "labels", UNLIMITED).read()
+    lines = read_lines(teaching.distill(texts, replies, folder).dataset.folder, "valid")
+    answers = datasets.answer_validation(lines, Generator(gloomy_model), folder / "answers")
+    mined = datasets.mine(lines, answers.read(), folder)
+    assert mined.n_tested == 2
+    assert values(mined.hard_negatives, "dialect", "failure") == [("chatml", "missing_ticker")]
+
+
+def test_a_failed_call_and_a_changed_prompt_are_asked_again(spark, folder, tmp_path):
+    model, unchanged = Spy(WordListModel(), tmp_path), header_example("flat", 0)
+    runs = [(unreachable, "wins", 1), (model, "wins", 1), (model, "weak", -1)]
+    for student, word, truth in runs:
+        lines = example_lines(spark, unchanged, header_example(f"{word} " * 4, truth))
+        answers = datasets.answer_validation(lines, Generator(student), folder / "answers")
+    assert (model.noted("max_tokens"), model.noted("temperature")) == ([150] * 3, [0] * 3)
+    mined = datasets.mine(lines, answers.read(), folder)
+    assert (mined.n_tested, mined.n_mined) == (2, 0)
+
+
+def test_a_build_keeps_to_one_instruction(spark, folder):
+    inputs = corpus(spark, "a"), frame(spark, "teacher_replies", REPLIES), folder
+    packed = teaching.distill_and_pack(*inputs, instruction="Be brief.")
+    assert packed.read().first().text.startswith("<|im_start|>system\nBe brief.<|im_end|>")
+    assert folder.read_json("manifest.json")["instruction"] == "Be brief."
+    with pytest.raises(ValueError, match="Be brief"):
+        teaching.distill_and_pack(*inputs)
+
+
+def test_a_trainer_follows_the_manifest_to_the_last_whole_release(spark, folder, tmp_path):
+    def chat(dialect, *contents: str) -> str:
+        return "".join(map(dialect.turn, ["system", "user", "assistant"], contents))
+
+    regular = [f"<|begin_of_text|>{chat(HEADER, 'old', f'${n} <', '\\')}" for n in range(50)]
+    irregular = chat(CHATML, "old", "asked"), chat(CHATML, "old", "a <| b", ""), regular[0] + " "
+    texts = [json.dumps({"text": text}) for text in [*regular, *irregular]]
+    lines = example_lines(spark, *texts, "cut", split_name="train")
+    with overridden(spark, MANY_RANGES):
+        for instruction in ("first", "second $1"):
+            datasets.release(lines, folder, instruction)
+    with pytest.raises(Exception, match="cut short"):
+        datasets.release(lines.where("raise_error('cut short') IS NULL"), folder, "third")
+
+    manifest = json.loads((tmp_path / "manifest.json").read_text())
+    files = [(tmp_path / name).read_text() for name in manifest["splits"]["train"]]
+    released = [json.loads(line)["text"] for file in files for line in file.splitlines()]
+    assert manifest["instruction"] == "second $1"
+    assert len(files) > 4
+    assert released == [chat(CHATML, "second $1", f"${n} <", "\\") for n in range(50)]
+    reasons = values(datasets.quarantine_table(folder).read(), "reason")
+    assert reasons == [("invalid_json",), *[("irregular",)] * 3]
+
+
 def test_a_new_split_keeps_copies_together_and_ignores_ids(spark, data_dir, folder):
     assigned = values(examples.split_train_valid(spark, data_dir))
     expected_ids = [row[0] for row in sql_values(data_dir, examples.COUNT_EXAMPLE_TOKENS_SQL)]

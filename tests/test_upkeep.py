@@ -9,6 +9,7 @@ from tests.doubles import Spy
 from tests.support import at, document, frame, sighting, values
 from tickertone.jobs import upkeep
 from tickertone.models.stand_ins import WordListScorer
+from tickertone.sources.stored import MergeTable
 
 in_either_order = pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])
 
@@ -62,6 +63,48 @@ def test_a_late_signal_corrects_its_day_and_a_rerun_resumes(spark, folder):
     assert values(days) == [("AAA", date(2024, 10, 1), 2, 0.5, 1, at(days=30))]
 
 
+ROWS = {
+    "price_bars": [(n, "AAA", date(2024, 10, 1 + n // 2), at(), n % 3) for n in range(9)],
+    "news_feed": [sighting(f"article-{n % 2}", n) for n in range(9)],
+    "signal_docs": [document(n, n / 8, indexed_at=at(days=n // 2)) for n in range(9)],
+}
+
+
+@pytest.mark.parametrize(
+    ("kind", "table"),
+    [
+        (upkeep.DailyCloses, "price_bars"),
+        (upkeep.SeenArticles, "news_feed"),
+        (upkeep.CleanIndex, "signal_docs"),
+        (upkeep.DailySentiment, "signal_docs"),
+    ],
+)
+def test_repeats_stops_and_moved_borders_change_nothing(spark, folder, monkeypatch, kind, table):
+    whole, pieced, rows = kind(folder / "whole"), kind(folder / "pieced"), ROWS[table]
+    loads = [rows[:3], rows[3:5], rows[4:7], rows[2:6], rows[6:]]
+    apply(spark, pieced, table, loads, (0, 0, 1))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(MergeTable, "_replace")
+        apply(spark, pieced, table, loads, (2,))
+    for number in (3, 4):
+        apply(spark, pieced, table, loads, (number,))
+    assert values(pieced.read()) == values(apply(spark, whole, table, [rows], (0,)))
+
+
+@pytest.mark.parametrize(
+    ("whole_verdict", "expected"),
+    [(False, ("BBB", "No reasoning provided.")), (True, ("OTHER", "why"))],
+)
+def test_a_repair_takes_only_the_score_unless_told(spark, folder, whole_verdict, expected):
+    index = upkeep.RepairableIndex(folder)
+    index.apply(frame(spark, "signal_docs", [document(1, llm_ticker="ERROR", text="$BBB")]), "copy")
+    verdict = {"ticker": "OTHER", "sentiment": 1, "reasoning": "why"}
+    for _ in range(2):
+        index.repair(lambda text: verdict, whole_verdict=whole_verdict)
+    found = values(index.read(), "sentiment_score", "llm_ticker", "llm_reasoning")
+    assert found == [(1, *expected)]
+
+
 def test_a_repair_calls_the_scorer_only_for_broken_documents(spark, folder, tmp_path):
     docs = [
         document(1, 0.0, llm_ticker="ERROR", text="$BBB wins"),
@@ -72,6 +115,7 @@ def test_a_repair_calls_the_scorer_only_for_broken_documents(spark, folder, tmp_
     index, scorer = upkeep.RepairableIndex(folder / "index"), Spy(WordListScorer(10), tmp_path)
     index.apply(frame(spark, "signal_docs", docs), "copy")
     index.repair(scorer)
+    assert (index.table.versions.count(), index.repairs.read().count()) == (1, 1)
     assert sorted(scorer.noted()) == ["$BBB fails once more", "$BBB wins"]
     assert values(index.read(), "signal_id", "llm_ticker", "sentiment_score", "repaired") == [
         (1, "BBB", 0.25, True),

@@ -27,10 +27,13 @@ COMMANDS = (
     signals.ingest,
     signals.stream_ingest,
     signals.stream_index,
+    signals.stream_outcomes,
+    signals.compact_index,
     signals.score,
     signals.backfill,
     signals.news_to_sentiment,
     signals.stream_view,
+    signals.windows,
     signals.watch_scoring,
     signals.merge,
     signals.repair,
@@ -39,6 +42,7 @@ COMMANDS = (
     training.distill_and_pack,
     training.check_examples,
     training.resplit,
+    training.release,
     training.pack,
     training.mine,
     training.reinject,

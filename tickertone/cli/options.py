@@ -36,6 +36,7 @@ HELP = {
     "replies": "the table of the model's recorded replies",
     "split": "the split of the corpus",
     "start": "where a first start begins in the topic",
+    "state_partitions": "partitions of the stream's state, fixed at its first start; one per core",
     "strict": "turn down bad input instead of letting it pass; see the description",
     "table": "folder of the maintained table",
     "temperature": "the model's sampling temperature",
@@ -47,5 +48,6 @@ HELP = {
     "valid_one_in": "one in this many distinct texts goes to validation",
     "view": "the live view to keep",
     "watchlist": "the watchlist table",
+    "whole_verdict": "take the scorer's ticker and reasoning too, and not only its score",
     "work": "folder for the tables between input and result",
 }

@@ -10,19 +10,20 @@ from pyspark.sql import SparkSession
 from tickertone.cli.reports import deliver
 from tickertone.functions.chat import STUDENT_INSTRUCTION
 from tickertone.jobs import signals, upkeep
-from tickertone.jobs.ingest import NewsIngest, poll_next_sweep
+from tickertone.jobs.ingest import FETCH_POLICY, NewsIngest, Provider
 from tickertone.models.linear import StudentScorer
-from tickertone.models.settings import configured_backend
+from tickertone.models.settings import configured_backend, configured_policy
 from tickertone.plans import completions, scoring
 from tickertone.plans.completions import Generator
+from tickertone.session import settings_under
 from tickertone.sources.files import Folder
-from tickertone.sources.index import open_index
+from tickertone.sources.index import FolderIndex, open_index
 from tickertone.sources.tables import follow, read_as
 from tickertone.sources.topics import Start, open_topic, read_messages
 from tickertone.streaming import views
 from tickertone.streaming.news import POLLING_INTERVAL, start_ingest, start_polling
 from tickertone.streaming.runs import Run, run_until_signalled
-from tickertone.streaming.signals import UnscoredWatch, start_indexing
+from tickertone.streaming.signals import MessageLedger, UnscoredWatch, start_indexing
 
 POLLING_S = POLLING_INTERVAL.total_seconds()
 TRIGGER_S = 10.0
@@ -43,13 +44,27 @@ def poll(
     price_fetcher: str,
     landing: str,
     every: float = POLLING_S,
+    topic: str | None = None,
 ) -> None:
-    """Fetch news and prices for every watched ticker, sweep after sweep."""
-    fetchers = resolve_name(news_fetcher), resolve_name(price_fetcher)
+    """Fetch news and prices for every watched ticker, sweep after sweep.
+
+    With --topic, each sweep's new articles are published at once. Where the provider has a name of
+    its own for a column, set it as spark.tickertone.provider.field.<column>.
+    """
+    provider = Provider(
+        resolve_name(news_fetcher),
+        resolve_name(price_fetcher),
+        settings_under(spark, "provider.field"),
+        configured_policy(spark, "provider", FETCH_POLICY),
+    )
     folder = Folder(spark, landing)
 
     def sweep() -> None:
-        poll_next_sweep(read_as(spark, watchlist, "watchlist"), *fetchers, folder)
+        tickers = read_as(spark, watchlist, "watchlist")
+        if topic:
+            NewsIngest(open_topic(spark, topic), folder / "outbox").poll(provider, tickers, folder)
+        else:
+            provider.sweep(tickers, folder)
 
     if every:
         run_until_signalled(start_polling(sweep, folder / "checkpoint", timedelta(seconds=every)))
@@ -127,6 +142,32 @@ def stream_index(
     run_until_signalled(start_indexing(messages, to_signals, target, run, set_aside))
 
 
+def stream_outcomes(
+    spark: SparkSession,
+    topic: str,
+    index: str,
+    output: str,
+    checkpoint: str,
+    start: Start = "latest",
+    every: float = TRIGGER_S,
+    instruction: str = STUDENT_INSTRUCTION,
+) -> None:
+    """Index a topic with spark.tickertone.model, and record where every message ended.
+
+    The record has the raw completion, its chain of thought or error, and a corrupt message's bytes.
+    """
+    generator = Generator.of(configured_backend(spark, "model"), instruction=instruction)
+    run, ledger = _run(spark, checkpoint, every), MessageLedger(Folder(spark, output))
+    messages = open_topic(spark, topic).subscribe(run.checkpoint, start)
+    target = open_index(spark, index)
+    run_until_signalled(ledger.start(messages, generator.complete_texts, target, run))
+
+
+def compact_index(spark: SparkSession, index: str) -> None:
+    """Gather the loads of an index folder by date. This can run beside the stream that fills it."""
+    FolderIndex(Folder(spark, index)).compact()
+
+
 def score(
     spark: SparkSession,
     messages: str,
@@ -179,7 +220,7 @@ def news_to_sentiment(
 
 def stream_view(
     spark: SparkSession,
-    view: Literal["hourly", "moving-average", "latest", "spikes"],
+    view: Literal["windows", "latest", "spikes"],
     docs: str,
     output: str,
     checkpoint: str,
@@ -189,8 +230,8 @@ def stream_view(
 ) -> None:
     """Keep a live view of the signal index.
 
-    Without --lateness, windows stay open for good and spike alerts wait ten minutes.
-    The view `latest` needs --watchlist.
+    Windows count a signal however late it is; `windows` shows them. Spike alerts wait for
+    --lateness, or ten minutes. The view `latest` needs --watchlist.
     """
     folder, run = Folder(spark, output), _run(spark, checkpoint, every)
     waiting = {} if lateness is None else {"lateness": timedelta(minutes=lateness)}
@@ -201,10 +242,15 @@ def stream_view(
     elif view == "spikes":
         job = views.SpikeAlerts(folder, **waiting)
     else:
-        job = views.WindowView(folder, timedelta(hours=1 if view == "hourly" else 6), **waiting)
+        job = views.WindowView(folder)
     run_until_signalled(job.start(follow(Folder(spark, docs), "signal_docs"), run))
 
 
+def windows(spark: SparkSession, table: str, hours: int = 1, output: str | None = None) -> None:
+    """Show or export hourly scores, or a moving average, from what `stream-view` keeps."""
+    deliver(views.WindowView(Folder(spark, table), timedelta(hours=hours)).read(), output)
+
+
 def watch_scoring(
     spark: SparkSession,
     topic: str,
@@ -214,9 +260,10 @@ def watch_scoring(
     start: Start = "latest",
     every: float = TRIGGER_S,
     lateness: float = 10.0,
+    state_partitions: int | None = None,
 ) -> None:
     """Flag each cashtag post that the scoring service did not answer within ten minutes."""
-    run = _run(spark, checkpoint, every)
+    run = Run(Folder(spark, checkpoint), timedelta(seconds=every), state_partitions)
     messages = open_topic(spark, topic).subscribe(run.checkpoint, start)
     responses = follow(Folder(spark, calls), "service_responses")
     watch = UnscoredWatch(Folder(spark, output), lateness=timedelta(minutes=lateness))
@@ -238,11 +285,13 @@ def merge(
     deliver(target.read(), output)
 
 
-def repair(spark: SparkSession, table: str, output: str | None = None) -> None:
+def repair(
+    spark: SparkSession, table: str, output: str | None = None, whole_verdict: bool = False
+) -> None:
     """Score the failed documents of an `index-copy` table again with spark.tickertone.scorer."""
     index = upkeep.RepairableIndex(Folder(spark, table))
     scorer = configured_backend(spark, "scorer")
-    index.repair(scorer.call, scorer.policy)
+    index.repair(scorer.call, scorer.policy, whole_verdict)
     deliver(index.read(), output)
 
 

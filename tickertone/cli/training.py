@@ -2,18 +2,19 @@
 
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.functions.chat import STUDENT_INSTRUCTION
 from tickertone.jobs import datasets, learning, teaching
 from tickertone.models.settings import configured_backend
 from tickertone.models.tokens import Tokenizer, file_tokenizer, whitespace_tokenizer
-from tickertone.plans import evaluation
+from tickertone.plans.completions import Generator
 from tickertone.plans.distillation import TEACHER_TEMPERATURE, first_texts, in_split
-from tickertone.plans.evaluation import ONE_SENTIMENT, PER_COMPANY, SHIPPED_ITERATION, TOLERANCE
+from tickertone.plans.evaluation import SHIPPED_ITERATION, TOLERANCE
 from tickertone.plans.examples import MAX_TOKENS
 from tickertone.sources.files import Folder
 from tickertone.sources.jsonl import read_lines
+from tickertone.sources.manifests import MANIFEST
 from tickertone.sources.tables import read_as
 
 Report = dict[str, Any]
@@ -70,6 +71,7 @@ def distill_and_pack(
     output: str,
     tokenizer: str | None = None,
     max_tokens: int = MAX_TOKENS,
+    instruction: str = STUDENT_INSTRUCTION,
 ) -> Report:
     """Distil the training split and pack it by shard. A rerun reuses finished stages."""
     packed = teaching.distill_and_pack(
@@ -78,6 +80,7 @@ def distill_and_pack(
         Folder(spark, output),
         _tokenizer(tokenizer),
         max_tokens,
+        instruction,
     )
     return {"packed": packed.versions.latest().path}
 
@@ -96,6 +99,16 @@ def resplit(spark: SparkSession, examples: str, output: str, valid_one_in: int =
     return dict(assigned.groupBy("new_split").count().collect())
 
 
+def release(
+    spark: SparkSession, train: str, valid: str, output: str, instruction: str = STUDENT_INSTRUCTION
+) -> Report:
+    """Rewrite both files under the serving instruction, and list them in <output>/manifest.json."""
+    folder = Folder(spark, output)
+    datasets.release(_both_splits(spark, train, valid), folder, instruction)
+    quarantined = datasets.quarantine_table(folder).read().count()
+    return {"manifest": (folder / MANIFEST).path, "quarantined": quarantined}
+
+
 def pack(
     spark: SparkSession,
     train: str,
@@ -103,13 +116,15 @@ def pack(
     tokenizer: str | None = None,
     max_tokens: int = MAX_TOKENS,
     strict: bool = False,
+    instruction: str | None = None,
 ) -> Report:
     """Pack training examples, in order, into blocks, and replace <output>/packed by them.
 
     Unreadable lines go to <output>/quarantine, or with --strict fail the job.
+    <output>/manifest.json lists the packed files.
     """
     lines, folder = read_lines(Folder(spark, train), "train"), Folder(spark, output)
-    packed = datasets.pack(lines, folder, _tokenizer(tokenizer), max_tokens, strict)
+    packed = datasets.pack(lines, folder, _tokenizer(tokenizer), max_tokens, strict, instruction)
     path = packed.dataset.versions.latest().path
     return {"examples": packed.n_examples, "blocks": packed.n_blocks, "packed": path}
 
@@ -120,7 +135,6 @@ def mine(
     output: str,
     replies: str | None = None,
     iteration: int = SHIPPED_ITERATION,
-    per_company: bool = False,
     tolerance: float = TOLERANCE,
 ) -> Report:
     """Replace <output>/hard_negatives by the validation examples that a checkpoint fails.
@@ -129,12 +143,13 @@ def mine(
     spark.tickertone.model is asked, and its answers are kept in <output>/student_replies.
     """
     lines, folder = read_lines(Folder(spark, valid), "valid"), Folder(spark, output)
-    rubric = PER_COMPANY if per_company else ONE_SENTIMENT
     if replies is None:
-        student = evaluation.student_under_test(configured_backend(spark, "model"), rubric)
-        datasets.answer_validation(lines, student, folder / "student_replies", iteration, rubric)
-    answers = read_as(spark, replies or (folder / "student_replies").path, "student_replies")
-    mined = datasets.mine(lines, answers, folder, iteration, rubric, tolerance)
+        student = Generator.of(configured_backend(spark, "model"))
+        asked = datasets.answer_validation(lines, student, folder / "student_replies", iteration)
+        answers = asked.attempts.read()
+    else:
+        answers = _student_replies(spark, replies)
+    mined = datasets.mine(lines, answers, folder, iteration, tolerance=tolerance)
     return {"tested": mined.n_tested, "mined": mined.n_mined}
 
 
@@ -145,17 +160,10 @@ def reinject(
     replies: str,
     output: str,
     iteration: int = SHIPPED_ITERATION,
-    per_company: bool = False,
 ) -> Report:
     """Write the next <output>/train and <output>/valid, with hard negatives moved to training."""
-    training = read_lines(Folder(spark, train), "train")
-    moved = datasets.reinject(
-        training.unionByName(read_lines(Folder(spark, valid), "valid")),
-        read_as(spark, replies, "student_replies"),
-        Folder(spark, output),
-        iteration,
-        PER_COMPANY if per_company else ONE_SENTIMENT,
-    )
+    lines, answers = _both_splits(spark, train, valid), _student_replies(spark, replies)
+    moved = datasets.reinject(lines, answers, Folder(spark, output), iteration)
     return {"moved": moved.where("is_hard").count()}
 
 
@@ -176,5 +184,16 @@ def improve_student(
     return {"mined": history.where("mined").count()}
 
 
+def _both_splits(spark: SparkSession, train: str, valid: str) -> DataFrame:
+    training = read_lines(Folder(spark, train), "train")
+    return training.unionByName(read_lines(Folder(spark, valid), "valid"))
+
+
+def _student_replies(spark: SparkSession, path: str) -> DataFrame:
+    """Any `student_replies` table. One that `mine` has filled also knows its prompts."""
+    own = datasets.student_answers(Folder(spark, path)).attempts
+    return own.read() if own.loads.latest() else read_as(spark, path, "student_replies")
+
+
 def _tokenizer(path: str | None) -> Tokenizer:
     return file_tokenizer(path) if path else whitespace_tokenizer

@@ -1,5 +1,6 @@
 """Chat prompts, chat examples and think blocks."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -16,6 +17,7 @@ TEACHER_INSTRUCTION = (
 # The markers that the models were trained with.
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
+TEXT_START = "<|begin_of_text|>"
 INPUT_LABEL = "Input: "
 AUGMENTED_LABEL = "[Augmented Text]"
 THINK_START = "<think>"
@@ -25,11 +27,21 @@ THINK_BLOCK = f"(?s){THINK_START}(.*?){THINK_END}"
 
 @dataclass(frozen=True)
 class Dialect:
-    """A chat format, by how it opens the assistant's turn and how it ends a turn."""
+    """A chat format, by how it opens the assistant's turn, ends a turn and parts two turns."""
 
     name: str
     opener: str
     end_marker: str
+    separator: str = ""
+
+    def turn(self, role: str, content: str) -> str:
+        return self.opener.replace("assistant", role) + content + self.end_marker + self.separator
+
+    def regular_chat(self) -> str:
+        """A pattern for exactly a system, a user and an assistant turn, each content a group."""
+        turns = "".join(self.turn(role, "CONTENT") for role in ("system", "user", "assistant"))
+        no_marker = r"((?:[^<]++|<(?!\|))*+)"
+        return rf"\A(?:{re.escape(TEXT_START)})?{re.escape(turns).replace('CONTENT', no_marker)}\z"
 
     def prompt(self, example: Column | str) -> Column:
         """The example through its first assistant opener."""
@@ -40,7 +52,7 @@ class Dialect:
         return F.replace(between_markers(example, self.opener), F.lit(self.end_marker))
 
 
-CHATML = Dialect("chatml", f"{TURN_START}assistant\n", TURN_END)
+CHATML = Dialect("chatml", f"{TURN_START}assistant\n", TURN_END, "\n")
 HEADER = Dialect("header", "<|start_header_id|>assistant<|end_header_id|>\n\n", "<|eot_id|>")
 
 
@@ -62,6 +74,16 @@ def render_example(
     return F.concat(render_prompt(text, instruction), answer, F.lit(f"{TURN_END}\n"))
 
 
+def in_serving_layout(example: Column | str, instruction: str = STUDENT_INSTRUCTION) -> Column:
+    """A regular chat of either dialect as ChatML under this instruction; null for any other."""
+    exchange = CHATML.turn("user", "$2") + CHATML.turn("assistant", "$3")
+    rewritten = (
+        F.when(F.regexp_like(example, F.lit(pattern)), F.regexp_replace(example, pattern, exchange))
+        for pattern in (CHATML.regular_chat(), HEADER.regular_chat())
+    )
+    return F.concat(F.lit(CHATML.turn("system", instruction)), F.coalesce(*rewritten))
+
+
 def has_turn_marker(text: Column | str) -> Column:
     """Whether the text would break out of its turn, since texts are not escaped."""
     return F.contains(text, F.lit(TURN_START)) | F.contains(text, F.lit(TURN_END))

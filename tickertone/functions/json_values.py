@@ -1,54 +1,56 @@
-"""Typed access to parsed JSON.
+"""Typed access to the members of an object that `operators.parsing` has parsed."""
 
-Values are variants. An absent member is SQL null, while JSON `null` is a value of its own.
-"""
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# Ends the name of what the parser adds to a text. Whoever wrote the data cannot imitate it.
+MARK = f"_{secrets.token_hex(6)}"
 
-def as_object(value: Column | str, schema: str = "") -> Column:
-    """A struct of the members in `schema`; null unless the value is an object."""
-    return F.try_variant_get(value, "$", f"struct<{schema}>")
 
+class Member:
+    """One member. Of several with its name, it is the last.
 
-def as_array(value: Column | str, schema: str = "") -> Column:
-    """`as_object` of every element; null unless the value is an array."""
-    return F.try_variant_get(value, "$", f"array<struct<{schema}>>")
+    The parser reads its value as text, and beside it how that value began: with nothing for a
+    string, with the whole of a number, and with the first character of anything else.
+    """
 
+    def __init__(self, parsed: Column | str, name: str):
+        parsed = F.col(parsed) if isinstance(parsed, str) else parsed
+        self._value, self._start = parsed[name], parsed[name + MARK]
 
-def is_object(value: Column | str) -> Column:
-    return as_object(value).isNotNull()
+    def is_present(self) -> Column:
+        """True for a JSON null too."""
+        return self._start.isNotNull()
 
+    def is_string(self) -> Column:
+        return self._start == ""
 
-def is_string(value: Column | str) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+    def as_text(self) -> Column:
+        """A string's content, null for JSON null, and the JSON text of anything else."""
+        unmarked = F.regexp_replace(self._value, f'"[a-z_]+{MARK}":"[^"]*",', "")
+        return (
+            F.when(self._start.isin("{", "["), unmarked)
+            .when(self._start.isin("", "n", "t", "f"), self._value)
+            .otherwise(self._start)
+        )
 
+    def as_string(self) -> Column:
+        """A string's content; null for any other value."""
+        return F.when(self.is_string(), self._value)
 
-def as_text(value: Column | str) -> Column:
-    """A string's content, null for JSON null, and the JSON text of anything else."""
-    return F.try_variant_get(value, "$", "string")
+    def as_integer(self) -> Column:
+        """A JSON integer that fits 64 bits; null for quoted and fractional numbers too."""
+        return self._start.try_cast("long")
 
+    def as_number(self) -> Column:
+        """A JSON number as a double; null for quoted numbers too."""
+        return self._start.try_cast("double")
 
-def as_string(value: Column | str) -> Column:
-    """A string's content; null for any other value."""
-    return F.when(is_string(value), as_text(value))
-
-
-def as_integer(value: Column | str) -> Column:
-    """A JSON integer that fits 64 bits; null for quoted and fractional numbers too."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
-
-
-def as_number(value: Column | str) -> Column:
-    """A JSON number as a double; null for quoted numbers too."""
-    merely_castable = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(~merely_castable, F.try_variant_get(value, "$", "double"))
-
-
-def as_lenient_number(value: Column | str) -> Column:
-    """A JSON number, or a string that holds a decimal number, as a double."""
-    quoted = as_string(value)
-    return F.coalesce(as_number(value), F.when(quoted.rlike(DECIMAL_NUMBER), quoted.cast("double")))
+    def as_lenient_number(self) -> Column:
+        """A JSON number, or a string that holds a decimal number, as a double."""
+        quoted = F.when(self.as_string().rlike(DECIMAL_NUMBER), self._value.cast("double"))
+        return F.coalesce(self.as_number(), quoted)

@@ -52,6 +52,11 @@ def headline_ticker(text: Column | str) -> Column:
     return F.substr(before_marker(text, TITLE_SEPARATOR), F.lit(2))
 
 
+def bare_headline(text: Column | str) -> Column:
+    """A headline post without its dollar sign and its market context: `TICKER - title`."""
+    return F.substr(F.regexp_replace(text, CONTEXT_SUFFIX, ""), F.lit(2))
+
+
 def context_direction(text: Column | str) -> Column:
     """`up`, `down` or `unavailable`; null unless the text ends in a market context."""
     word = F.regexp_extract(text, CONTEXT_SUFFIX, 1)

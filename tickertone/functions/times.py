@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.numbers import floor_div, floor_to
 
 SECOND_US = 1_000_000
+MINUTE_US = 60 * SECOND_US
 HOUR_S = 3600
 DAY_S = 24 * HOUR_S
 LAST_SECOND_OF_9999 = 253_402_300_799

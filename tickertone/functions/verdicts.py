@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickertone.functions.json_values import as_text
+from tickertone.functions.json_values import Member
+from tickertone.schemas import SIGNAL
 
 # What the index holds in place of an absent member and of a failed call.
 UNKNOWN_TICKER = "UNKNOWN"
@@ -11,6 +12,9 @@ NO_REASONING = "No reasoning provided."
 ERROR_TICKER = "ERROR"
 FAILURE_REASONING = "API Failure"
 
+# The status of a post for which the model could not be reached.
+BACKEND_ERROR = "backend_error"
+
 
 def verdict_columns(signal: Column, score: Column) -> dict[str, Column]:
     """`ticker`, `sentiment`, `reasoning` and `status` of a signal whose sentiment reads as `score`.
@@ -19,11 +23,13 @@ def verdict_columns(signal: Column, score: Column) -> dict[str, Column]:
     Absent members get their defaults, as `defaulted`. Scores beyond -1 and 1 are kept,
     as `out_of_range`. Everything else is `ok`.
     """
-    ticker, sentiment, reasoning = signal["ticker"], signal["sentiment"], signal["reasoning"]
-    failed = signal.isNull() | (sentiment.isNotNull() & score.isNull())
+    ticker, sentiment, reasoning = (Member(signal, name) for name in SIGNAL)
+    failed = signal.isNull() | (sentiment.is_present() & score.isNull())
+    is_complete = ticker.is_present() & sentiment.is_present() & reasoning.is_present()
 
-    def text_of(member: Column, on_failure: str, default: str) -> Column:
-        return F.when(failed, on_failure).when(member.isNull(), default).otherwise(as_text(member))
+    def text_of(member: Member, on_failure: str, default: str) -> Column:
+        fallback = F.when(failed, on_failure).when(~member.is_present(), default)
+        return fallback.otherwise(member.as_text())
 
     return {
         "ticker": text_of(ticker, ERROR_TICKER, UNKNOWN_TICKER),
@@ -31,7 +37,7 @@ def verdict_columns(signal: Column, score: Column) -> dict[str, Column]:
         "reasoning": text_of(reasoning, FAILURE_REASONING, NO_REASONING),
         "status": (
             F.when(failed, "format_error")
-            .when(ticker.isNull() | sentiment.isNull() | reasoning.isNull(), "defaulted")
+            .when(~is_complete, "defaulted")
             .when(F.abs(score) > 1, "out_of_range")
             .otherwise("ok")
         ),
@@ -41,3 +47,21 @@ def verdict_columns(signal: Column, score: Column) -> dict[str, Column]:
 def names_no_company(ticker: Column) -> Column:
     """Whether the ticker is what a failed call or an answer without one leaves behind."""
     return ticker.isin(ERROR_TICKER, UNKNOWN_TICKER)
+
+
+def ratings(signals: Column | str) -> Column:
+    """Each parsed signal's `ticker`, if it is a string, and `sentiment`, if it is a number."""
+
+    def rating(signal: Column) -> Column:
+        return F.struct(
+            Member(signal, "ticker").as_string().alias("ticker"),
+            Member(signal, "sentiment").as_number().alias("sentiment"),
+        )
+
+    return F.transform(signals, rating)
+
+
+def first_score(rated: str, ticker: Column) -> Column:
+    """The sentiment of the first of the `ratings` in a column that names the ticker, or null."""
+    place = F.array_position(f"{rated}.ticker", ticker).cast("int")
+    return F.get(f"{rated}.sentiment", place - 1)

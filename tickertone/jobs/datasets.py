@@ -5,26 +5,34 @@ JSON Lines files.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone import schemas
+from tickertone.functions.chat import STUDENT_INSTRUCTION
 from tickertone.models.tokens import Tokenizer, whitespace_tokenizer
 from tickertone.operators.packing import pack_sequence
 from tickertone.plans import evaluation, examples
 from tickertone.plans.completions import Generator
 from tickertone.plans.distillation import in_split
-from tickertone.plans.evaluation import ONE_SENTIMENT, SHIPPED_ITERATION, TOLERANCE, Rubric
+from tickertone.plans.evaluation import ALL_RUBRICS, SHIPPED_ITERATION, TOLERANCE, Rubric
 from tickertone.session import checkpoint
+from tickertone.sources.commits import Commits
 from tickertone.sources.files import Folder
 from tickertone.sources.jsonl import replace_lines
-from tickertone.sources.stored import AppendTable, SnapshotTable
-from tickertone.sources.tables import split_into_loads
+from tickertone.sources.manifests import write_manifest
+from tickertone.sources.replies import Replies
+from tickertone.sources.stored import SnapshotTable
+from tickertone.staging import workspace
 
 logger = logging.getLogger(__name__)
 
+SPLITS = ("train", "valid")
+
 _PACKED_BLOCK = """
     block_no bigint, first_example_id bigint, n_examples bigint, n_tokens bigint, text string
 """
@@ -68,7 +76,7 @@ def screen_lines(lines: DataFrame, output: Folder, strict: bool = False) -> None
 
 def write_splits(assigned: DataFrame, output: Folder) -> None:
     """Replace `<output>/train` and `<output>/valid` by the lines with that `new_split`."""
-    for name in ("train", "valid"):
+    for name in SPLITS:
         lines = assigned.where(F.col("new_split") == name)
         replace_lines(lines, output / name, order=("split_name", "example_id"))
 
@@ -86,11 +94,13 @@ def pack(
     tokenizer: Tokenizer = whitespace_tokenizer,
     max_tokens: int = examples.MAX_TOKENS,
     strict: bool = False,
+    instruction: str | None = None,
 ) -> Packed:
     """Replace `<output>/packed` by the examples packed in order into blocks of `max_tokens`.
 
     A first pass keeps only each example's size, and the bad lines. Blocks are laid out from the
     sizes, and a second pass moves each text to its block. No text is tokenized twice.
+    `<output>/manifest.json` lists the files, and names the examples' `instruction` if it is given.
     """
     counted = examples.with_token_counts(examples.parse_lines(lines), tokenizer)
     is_bad = F.col("status") != "ok"
@@ -103,25 +113,55 @@ def pack(
     n_blocks = last_block + 1 if n_examples else 0
     dataset = SnapshotTable(output / "packed", _PACKED_BLOCK, "json")
     dataset.replace(examples.packed_blocks(examples.readable(lines), placed, n_blocks))
+    write_manifest(output, {"train": dataset.versions.latest()}, instruction)
     logger.info("packed %d examples into %d blocks", n_examples, n_blocks)
     return Packed(dataset, n_examples, n_blocks)
 
 
+def release(lines: DataFrame, output: Folder, instruction: str = STUDENT_INSTRUCTION) -> None:
+    """Hand the trainer the `train` and `valid` examples, as the model will be prompted in service.
+
+    Every chat is rewritten as ChatML under `instruction`. Unreadable lines and irregular chats are
+    quarantined. `<output>/manifest.json` changes last, so a stop leaves the previous release whole.
+    """
+    versions, in_release = Commits(output, "version"), F.col("split_name").isin(*SPLITS)
+    with workspace(lines.sparkSession, "release") as work, versions.add() as staging:
+        rewritten = work.store(examples.for_serving(lines.where(in_release), instruction))
+        quarantine_table(output).replace(rewritten.where(F.isnotnull("reason")))
+        for name in SPLITS:
+            records = in_split(rewritten, name).where(F.isnull("reason")).orderBy("example_id")
+            records.select("example_id", "text").write.json((staging / name).path)
+    write_manifest(output, {name: versions.latest() / name for name in SPLITS}, instruction)
+
+
+def student_answers(folder: Folder) -> Replies:
+    """A `student_replies` table in which every row also says which prompt it answers."""
+    schema = f"{schemas.STUDENT_REPLIES}, call_error string, prompt_digest bigint"
+    return Replies(folder, schema, ("example_id", "iteration", "prompt_digest"))
+
+
 def answer_validation(
     lines: DataFrame,
     student: Generator,
     output: Folder,
     iteration: int = SHIPPED_ITERATION,
-    rubric: Rubric = ONE_SENTIMENT,
-) -> AppendTable:
-    """Add a live checkpoint's answers to a `student_replies` table, unless it has them already."""
-    table = AppendTable(output, f"{schemas.STUDENT_REPLIES}, call_error string")
-    answered = table.read().where(F.col("iteration") == iteration)
-    for part in split_into_loads(lines, "example_id", student.policy.instalments):
-        pending = examples.readable(part.join(answered, "example_id", "left_anti"))
-        answers = evaluation.answer_examples(pending, student, rubric)
-        table.append(answers.withColumn("iteration", F.lit(iteration)))
-    return table
+    rubrics: Sequence[Rubric] = ALL_RUBRICS,
+) -> Replies:
+    """Have a live checkpoint answer each gradable example, in its dialect and without randomness.
+
+    An example is asked again only if its call failed or its prompt has changed.
+    """
+    replies = student_answers(output)
+    for rubric, own in evaluation.by_rubric(examples.readable(lines), rubrics):
+        sampler = replace(student, max_tokens=rubric.max_tokens, temperature=0.0)
+        requests = own.where(F.isnotnull("truth")).select(
+            "example_id",
+            F.lit(iteration).alias("iteration"),
+            rubric.prompt_digest().alias("prompt_digest"),
+            rubric.dialect.prompt("text").alias("prompt"),
+        )
+        replies.fill(requests, partial(sampler.complete_prompts, prompt="prompt"), student.policy)
+    return replies
 
 
 def mine(
@@ -129,14 +169,14 @@ def mine(
     replies: DataFrame,
     output: Folder,
     iteration: int = SHIPPED_ITERATION,
-    rubric: Rubric = ONE_SENTIMENT,
+    rubrics: Sequence[Rubric] = ALL_RUBRICS,
     tolerance: float = TOLERANCE,
 ) -> Mined:
     """Replace `<output>/hard_negatives` by the lines on which a checkpoint fails, unchanged."""
     parsed = examples.parse_lines(lines)
-    graded = checkpoint(evaluation.grade_checkpoint(parsed, replies, iteration, rubric, tolerance))
+    graded = checkpoint(evaluation.grade_checkpoint(parsed, replies, iteration, rubrics, tolerance))
     reason = F.when(F.isnull("text"), F.col("status")).otherwise("no_truth")
-    quarantine_table(output).replace(graded.where(F.isnull("truth")).withColumn("reason", reason))
+    quarantine_table(output).replace(graded.where("NOT gradable").withColumn("reason", reason))
 
     hard_negatives = graded.where(F.isnotnull("failure"))
     replace_lines(hard_negatives, output / "hard_negatives")
@@ -150,7 +190,7 @@ def reinject(
     replies: DataFrame,
     output: Folder,
     iteration: int = SHIPPED_ITERATION,
-    rubric: Rubric = ONE_SENTIMENT,
+    rubrics: Sequence[Rubric] = ALL_RUBRICS,
 ) -> DataFrame:
     """Write the next version of both splits, with a checkpoint's hard negatives moved to training.
 
@@ -158,7 +198,7 @@ def reinject(
     """
     first_version = examples.readable(lines)
     training, validation = in_split(first_version, "train"), in_split(first_version, "valid")
-    graded = evaluation.grade_checkpoint(validation, replies, iteration, rubric)
+    graded = evaluation.grade_checkpoint(validation, replies, iteration, rubrics)
     moved = checkpoint(evaluation.with_hard_examples_moved(training, graded))
     write_splits(moved, output)
     return moved

@@ -1,28 +1,41 @@
 """Polling the providers, and publishing every new article as a post."""
 
 import json
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone import schemas
-from tickertone.functions.json_values import as_object
 from tickertone.models.interfaces import NewsFetcher, PriceFetcher
 from tickertone.operators import bloom
 from tickertone.operators.calls import CallPolicy, with_reply
+from tickertone.operators.joins import narrowed_to
+from tickertone.operators.reduce import union_all
 from tickertone.plans import news, posts
+from tickertone.session import checkpoint
 from tickertone.sources.files import Folder
-from tickertone.sources.stored import AppendTable, SnapshotTable
+from tickertone.sources.stored import AppendTable, FoldedTable, SnapshotTable
 from tickertone.sources.topics import Topic
 
-FETCH_POLICY = CallPolicy(timeout_s=30, tasks=8)
-
-_ARTICLE = "item_pos int, uuid string, title string, publish_time bigint, publisher string"
-_BAR = "trade_date date, close_price double"
+FETCH_POLICY = CallPolicy(timeout_s=30)
+
+_ARTICLE = {
+    "item_pos": "int",
+    "uuid": "string",
+    "title": "string",
+    "publish_time": "bigint",
+    "publisher": "string",
+}
+_BAR = {"trade_date": "date", "close_price": "double"}
+_PRICES = f"{schemas.PRICE_BARS}, call_error string"
 _LISTING = f"{schemas.NEWS_FEED}, watch_pos int, call_error string"
-_OUTBOX = "uuid string, post_id string, epoch_s bigint, source string, text string, author string"
+_OUTBOX = """
+    uuid string, post_id string, epoch_s bigint, source string, text string, author string,
+    fetched_at timestamp
+"""
 _DELIVERED = "_delivered"
 
 
@@ -32,17 +45,20 @@ def poll_news(
     landing: Folder,
     poll_seq: int,
     policy: CallPolicy = FETCH_POLICY,
+    field_names: Mapping[str, str] | None = None,
+    at: datetime | None = None,
 ) -> AppendTable:
     """Land one sweep of listings as `news_feed` rows, asking once for each watched ticker.
 
     A ticker whose fetch fails or lists nothing leaves one row with `item_pos` -1 and no article,
-    which ingestion ignores. A sweep that has landed is not fetched again.
+    which ingestion ignores. A sweep that has landed is not fetched again. `field_names` gives the
+    provider's name for each column that it calls otherwise, and `at` dates the sweep, if not now.
     """
-    listed = _fetch(watchlist, fetcher, _ARTICLE, poll_seq, policy).withColumns(
+    listed = _fetch(watchlist, fetcher, _fields(_ARTICLE, field_names), policy).withColumns(
         {"item_pos": F.coalesce("item_pos", "place", F.lit(-1)), "watch_pos": F.col("pos")}
     )
     table = AppendTable(landing, _LISTING)
-    table.append(listed, f"sweep-{poll_seq}")
+    table.append(_dated(listed, poll_seq, at), f"sweep-{poll_seq}")
     return table
 
 
@@ -52,48 +68,75 @@ def poll_prices(
     landing: Folder,
     poll_seq: int,
     policy: CallPolicy = FETCH_POLICY,
+    field_names: Mapping[str, str] | None = None,
+    at: datetime | None = None,
 ) -> AppendTable:
-    """Land one sweep of `price_bars` rows. A failed fetch costs the ticker its trend, no more."""
-    bars = _fetch(watchlist, fetcher, _BAR, poll_seq, policy).where(F.isnotnull("trade_date"))
-    table = AppendTable(landing, schemas.PRICE_BARS)
-    table.append(bars, f"sweep-{poll_seq}")
+    """Land one sweep of `price_bars` rows, like `poll_news`.
+
+    A failed fetch leaves a row with its `call_error` and no date. It costs the ticker its trend.
+    """
+    bars = _fetch(watchlist, fetcher, _fields(_BAR, field_names), policy)
+    bars = bars.where(F.isnotnull("trade_date") | F.isnotnull("call_error"))
+    table = AppendTable(landing, _PRICES)
+    table.append(_dated(bars, poll_seq, at), f"sweep-{poll_seq}")
     return table
 
 
-def poll_next_sweep(
-    watchlist: DataFrame,
-    news_fetcher: NewsFetcher,
-    price_fetcher: PriceFetcher,
-    landing: Folder,
-    policy: CallPolicy = FETCH_POLICY,
-) -> None:
-    """Land one more sweep in `<landing>/price_bars` and `<landing>/news_feed`.
+@dataclass(frozen=True)
+class Provider:
+    """Where news and prices come from, how it names their fields, and how it is called."""
 
-    Prices land first, so that whoever sees a sweep's news also finds its trends.
-    """
-    poll_seq = AppendTable(landing / "news_feed", _LISTING).loads.count()
-    poll_prices(watchlist, price_fetcher, landing / "price_bars", poll_seq, policy)
-    poll_news(watchlist, news_fetcher, landing / "news_feed", poll_seq, policy)
+    news: NewsFetcher
+    prices: PriceFetcher
+    field_names: Mapping[str, str] = field(default_factory=dict)
+    policy: CallPolicy = FETCH_POLICY
+
+    def __post_init__(self) -> None:
+        if unknown := self.field_names.keys() - _ARTICLE.keys() - _BAR.keys():
+            raise ValueError(f"there are no columns {sorted(unknown)} that a provider could fill")
+
+    def sweep(
+        self, watchlist: DataFrame, landing: Folder, at: datetime | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Land one more sweep in `<landing>/news_feed` and `<landing>/price_bars`, and read it.
+
+        Prices land first, so that whoever sees a sweep's news also finds its trends.
+        """
+        poll_seq = AppendTable(landing / "news_feed", _LISTING).loads.count()
+        how = poll_seq, self.policy, self.field_names, at
+        bars = poll_prices(watchlist, self.prices, landing / "price_bars", *how)
+        feed = poll_news(watchlist, self.news, landing / "news_feed", *how)
+        return feed.read_load(feed.loads.latest()), bars.read_load(bars.loads.latest())
+
+
+def _fields(columns: Mapping[str, str], field_names: Mapping[str, str] | None) -> list[Column]:
+    """Going through variants takes a number in whatever form the provider's client gives it."""
+    names = {column: (field_names or {}).get(column, column) for column in columns}
+    return [
+        F.try_variant_get("item", f'$["{names[column]}"]', kind).alias(column)
+        for column, kind in columns.items()
+    ]
 
 
 def _fetch(
-    watchlist: DataFrame, fetcher: Callable, schema: str, poll_seq: int, policy: CallPolicy
+    watchlist: DataFrame, fetcher: Callable, fields: list[Column], policy: CallPolicy
 ) -> DataFrame:
     def listing_of(ticker: str) -> str:
         return json.dumps(list(fetcher(ticker)), default=str)
 
-    # Going through variants takes a number in whatever form the provider's client gives it.
     items = F.from_json("listing", "array<variant>")
-    sweep = {"poll_seq": F.lit(poll_seq).cast("long"), "fetched_at": F.current_timestamp()}
     return (
         with_reply(watchlist, "listing", "ticker", listing_of, policy)
         .select("*", F.posexplode_outer(items).alias("place", "item"))
-        .withColumn("item", as_object("item", schema))
-        .select("ticker", "pos", "call_error", "place", "item.*")
-        .withColumns(sweep)
+        .select("ticker", "pos", "call_error", "place", *fields)
     )
 
 
+def _dated(fetched: DataFrame, poll_seq: int, at: datetime | None) -> DataFrame:
+    time = F.lit(at) if at else F.current_timestamp()
+    return fetched.withColumns({"poll_seq": F.lit(poll_seq).cast("long"), "fetched_at": time})
+
+
 @dataclass(frozen=True)
 class NewsIngest:
     """Publishes each watched article once, however often it is run on overlapping feeds.
@@ -101,29 +144,64 @@ class NewsIngest:
     New posts are first committed to an outbox, which is also the record of the ids seen, and are
     published from there. A stop between the two steps loses nothing: the next run starts by
     delivering what is still owed.
+
+    A load of the outbox also notes the old articles that were listed again, so the recent loads
+    recognize nearly all repeats. Only the other ids are looked up among the older ones, which are
+    folded into hash buckets after every `recent_loads` loads.
     """
 
     topic: Topic
     outbox_folder: Folder
+    recent_loads: int = 240
 
     @property
     def outbox(self) -> AppendTable:
         return AppendTable(self.outbox_folder, _OUTBOX)
 
+    @property
+    def seen_ids(self) -> FoldedTable:
+        return FoldedTable(
+            self.outbox_folder,
+            "uuid string",
+            slice_by=F.xxhash64("uuid"),
+            reduce=DataFrame.distinct,
+        )
+
+    def published(self) -> DataFrame:
+        """Every post so far, with its article's `uuid` and the time at which it was fetched."""
+        return self.outbox.read().where(F.isnotnull("text"))
+
     def run(
         self, feed: DataFrame, bars: DataFrame, watchlist: DataFrame, load_id: str | None = None
     ) -> None:
         """Publish the feed's watched articles that have not been published before."""
         self._deliver()
-        seen = self.outbox.read_for(feed, "uuid")
-        unseen = news.first_sightings(feed, watchlist).join(seen, "uuid", "left_anti")
-        self.outbox.append(news.headline_posts(unseen, bars), load_id)
+        articles = news.first_sightings(feed, watchlist)
+        seen = self.seen_among(feed) if self.outbox.loads.latest() else self.seen_ids.read()
+        new_posts = news.headline_posts(articles.join(seen, "uuid", "left_anti"), bars)
+        self.outbox.append(union_all(new_posts, seen), load_id)
         self._deliver()
+        self.seen_ids.fold(self.recent_loads)
+
+    def poll(
+        self, provider: Provider, watchlist: DataFrame, landing: Folder, at: datetime | None = None
+    ) -> None:
+        """Make one sweep, and publish its new articles. `landing` keeps every call's outcome."""
+        self.run(*provider.sweep(watchlist, landing, at), watchlist)
+
+    def seen_among(self, feed: DataFrame) -> DataFrame:
+        """Each `uuid` of the feed that has been published."""
+        ids, listed = self.seen_ids, checkpoint(feed.select("uuid").distinct())
+        known = narrowed_to(ids.read_recent(), listed, "uuid").distinct()
+        if ids.folded.versions.latest():
+            others = checkpoint(listed.join(known, "uuid", "left_anti"))
+            known = known.union(narrowed_to(ids.folded.read_slices_of(others), others, "uuid"))
+        return checkpoint(listed.join(known, "uuid", "left_semi"))
 
     def _deliver(self) -> None:
         load = self.outbox.loads.latest()
         if load and not load.contains(_DELIVERED):
-            payloads = posts.encode(self.outbox.read_load(load))
+            payloads = posts.encode(self.outbox.read_load(load).where(F.isnotnull("text")))
             self.topic.publish(payloads, load.name.replace("=", "-"))
             load.write_bytes(_DELIVERED, b"")
 

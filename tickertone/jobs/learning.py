@@ -8,7 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.models.linear import LABELS, DirectionForecaster, SentimentClassifier, StudentScorer
+from tickertone.models.linear import (
+    LABELS,
+    DirectionForecaster,
+    Fitting,
+    SentimentClassifier,
+    StudentScorer,
+)
 from tickertone.plans import distillation, market
 from tickertone.plans.distillation import in_split
 from tickertone.plans.evaluation import TOLERANCE
@@ -24,43 +30,56 @@ _JUDGED_TEXT = f"{_RATED_TEXT}, predicted double, mined boolean"
 
 @dataclass(frozen=True)
 class Trained:
-    """A model's predictions on held-out rows, and how well it did."""
+    """A model's predictions on held-out rows, how well it did, and whether it `converged`."""
 
     predictions: DataFrame
     metrics: dict[str, float | None]
 
 
-def train_student(corpus: DataFrame, replies: DataFrame, model_folder: Folder) -> Trained:
+def train_student(
+    corpus: DataFrame, replies: DataFrame, model_folder: Folder, fitting: Fitting = Fitting()
+) -> Trained:
     """Learn the teacher's scores from the training texts and score the validation texts."""
     texts = checkpoint(distillation.with_teacher_target(corpus, replies))
-    StudentScorer.train(in_split(texts, "train").where(F.isnotnull("target"))).save(model_folder)
+    fitted = StudentScorer.train(in_split(texts, "train").where(F.isnotnull("target")), fitting)
+    fitted.save(model_folder)
     scored = StudentScorer.load(model_folder).predict(texts)
     error = F.abs(F.col("predicted") - F.col("target"))
     errors = (
         F.avg(F.when(F.col("split_name") == name, error)).alias(f"{name}_mean_abs_error")
         for name in ("train", "valid")
     )
-    return _report(in_split(scored, "valid"), scored.agg(*errors))
+    return _report(in_split(scored, "valid"), scored.agg(*errors), fitted.converged)
 
 
-def train_classifier(corpus: DataFrame, model_folder: Folder) -> Trained:
+def train_classifier(
+    corpus: DataFrame, model_folder: Folder, fitting: Fitting = Fitting()
+) -> Trained:
     """Learn the annotators' labels from the training texts and label the validation texts."""
     texts = corpus.where(F.isnotnull("text"))
     labelled = in_split(texts, "train").where(F.col("human_label").isin(*LABELS))
-    SentimentClassifier.train(labelled).save(model_folder)
+    fitted = SentimentClassifier.train(labelled, fitting)
+    fitted.save(model_folder)
     scored = SentimentClassifier.load(model_folder).predict(in_split(texts, "valid"))
-    return _report(scored, scored.selectExpr("avg(int(predicted_label = human_label)) AS accuracy"))
+    accuracy = scored.selectExpr("avg(int(predicted_label = human_label)) AS accuracy")
+    return _report(scored, accuracy, fitted.converged)
 
 
 def train_forecaster(
-    signals: DataFrame, bars: DataFrame, test_from: date, model_folder: Folder
+    signals: DataFrame,
+    bars: DataFrame,
+    test_from: date,
+    model_folder: Folder,
+    fitting: Fitting = Fitting(),
 ) -> Trained:
     """Learn the direction of the next close from moves completed before `test_from`; test after."""
     cases = checkpoint(market.sentiment_days(signals, bars))
-    DirectionForecaster.train(cases.where(F.col("next_date") < test_from)).save(model_folder)
+    fitted = DirectionForecaster.train(cases.where(F.col("next_date") < test_from), fitting)
+    fitted.save(model_folder)
     later = cases.where(F.col("trade_date") >= test_from)
     scored = DirectionForecaster.load(model_folder).predict(later)
-    return _report(scored, scored.selectExpr("avg(int((prob_up > 0.5) = went_up)) AS accuracy"))
+    accuracy = scored.selectExpr("avg(int((prob_up > 0.5) = went_up)) AS accuracy")
+    return _report(scored, accuracy, fitted.converged)
 
 
 def improve_student(
@@ -69,6 +88,7 @@ def improve_student(
     output: Folder,
     n_cycles: int = 3,
     tolerance: float = TOLERANCE,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Train, move the validation texts that the student misses into training, and repeat.
 
@@ -86,7 +106,7 @@ def improve_student(
         predictions = SnapshotTable(output / name / "predictions", _JUDGED_TEXT)
         hard_negatives = SnapshotTable(output / name / "hard_negatives", _RATED_TEXT, "json")
         if not predictions.versions.has(name):
-            student = StudentScorer.train(training)
+            student = StudentScorer.train(training, fitting)
             predictions.replace(student.predict(validation).withColumn("mined", missed), name)
         judged = predictions.read()
         hard_negatives.replace(judged.where("mined"), name)
@@ -96,7 +116,7 @@ def improve_student(
     return reduce(DataFrame.unionByName, history)
 
 
-def _report(predictions: DataFrame, metrics: DataFrame) -> Trained:
-    values = metrics.first().asDict()
+def _report(predictions: DataFrame, metrics: DataFrame, converged: bool) -> Trained:
+    values = {**metrics.first().asDict(), "converged": converged}
     logger.info("model quality: %s", values)
     return Trained(predictions, values)

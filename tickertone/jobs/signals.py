@@ -1,9 +1,13 @@
 """From stored messages to the signal index."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone import schemas
+from tickertone.functions.market import bare_headline
 from tickertone.jobs.ingest import NewsIngest
 from tickertone.models.interfaces import Scorer
 from tickertone.models.settings import SCORER_POLICY
@@ -12,15 +16,16 @@ from tickertone.plans import completions, dashboard, market, posts, scoring
 from tickertone.plans.completions import Generator
 from tickertone.sources.files import Folder
 from tickertone.sources.index import FolderIndex, Index
+from tickertone.sources.replies import Replies
 from tickertone.sources.stored import AppendTable
-from tickertone.sources.tables import split_into_loads
 from tickertone.sources.topics import FolderTopic, Topic
+from tickertone.staging import workspace
 
 
-def quarantine_corrupt(messages: DataFrame, quarantine: Folder) -> AppendTable:
+def quarantine_corrupt(decoded: DataFrame, quarantine: Folder) -> AppendTable:
     """Keep each undecodable message once, with its original bytes."""
     table = AppendTable(quarantine, schemas.POST_MESSAGES)
-    table.append_missing(posts.corrupt_messages(messages), "msg_id")
+    table.append_missing(decoded.where("corrupt"), "msg_id")
     return table
 
 
@@ -42,30 +47,40 @@ def backfill_index(
     messages: DataFrame, replies: DataFrame, index: Index, quarantine: Folder
 ) -> None:
     """Index one signal per company from recorded model output. A rerun adds no duplicates."""
-    quarantine_corrupt(messages, quarantine)
-    index.append(completions.recorded_signals(index.without_indexed(messages), replies))
+    with _unindexed_posts(messages, index, quarantine) as tagged:
+        index.append(completions.recorded_signals(tagged, replies))
 
 
 def score_messages(messages: DataFrame, generator: Generator, index: Index, work: Folder) -> None:
     """Prompt the model with every cashtag post, and index the signals.
 
-    The raw output is stored before it is parsed, so a rerun pays for no call twice and the index
-    can be rebuilt from `<work>/model_replies` without the model.
+    The raw output is stored before it is parsed, so a rerun pays for no answer twice and the index
+    can be rebuilt from `<work>/model_replies` without the model. A rerun after an outage asks again
+    for the posts whose call failed, and their signals take the place of the failure.
     """
-    replies = AppendTable(work / "model_replies", schemas.MODEL_REPLIES)
-    for part in split_into_loads(messages, "msg_id", generator.policy.instalments):
-        unanswered = posts.cashtag_posts(replies.without_stored(part, "msg_id"))
-        replies.append(generator.complete_texts(unanswered.select("msg_id", "text")))
-    backfill_index(messages, replies.read(), index, work / "quarantine")
-
-
-def store_completions(texts: DataFrame, generator: Generator, output: Folder) -> AppendTable:
-    """Store the model's raw output or error for each non-blank text that has none stored yet."""
-    table = AppendTable(output, "text_id bigint, completion string, call_error string")
-    for part in split_into_loads(texts, "text_id", generator.policy.instalments):
-        pending = completions.non_blank(table.without_stored(part, "text_id"))
-        table.append(generator.complete_texts(pending.select("text_id", "text")))
-    return table
+    replies = Replies(work / "model_replies", schemas.MODEL_REPLIES, ("msg_id",))
+    with _unindexed_posts(messages, index, work / "quarantine") as tagged:
+        replies.fill(tagged.select("msg_id", "text"), generator.complete_texts, generator.policy)
+        recorded = replies.attempts.read_for(tagged, "msg_id")
+        index.append(completions.recorded_signals(tagged, recorded))
+
+
+@contextmanager
+def _unindexed_posts(messages: DataFrame, index: Index, quarantine: Folder) -> Iterator[DataFrame]:
+    """The cashtag posts that the index lacks. Each message is decoded once, and bad ones kept."""
+    with workspace(messages.sparkSession, "decoded") as work:
+        decoded = posts.decode(index.without_indexed(messages))
+        decoded = work.store(decoded.where(F.col("corrupt") | posts.is_tagged()))
+        quarantine_corrupt(decoded, quarantine)
+        yield decoded.where(~F.col("corrupt")).drop("payload")
+
+
+def store_completions(texts: DataFrame, generator: Generator, output: Folder) -> Replies:
+    """Store the model's raw output or error for each non-blank text that has no answer yet."""
+    replies = Replies(output, "text_id bigint, completion string, call_error string", ("text_id",))
+    wanted = completions.non_blank(texts).select("text_id", "text")
+    replies.fill(wanted, generator.complete_texts, generator.policy)
+    return replies
 
 
 def news_to_sentiment(
@@ -76,9 +91,13 @@ def news_to_sentiment(
     work: Folder,
     policy: CallPolicy = SCORER_POLICY,
 ) -> DataFrame:
-    """Run polled news through `<work>/topic` and `<work>/index` to a daily view per ticker."""
+    """Run polled news through `<work>/topic` and `<work>/index` to a daily view per ticker.
+
+    The scorer sees each headline without its price trend, so that the view can compare the two.
+    """
     topic, index = FolderTopic(work / "topic"), FolderIndex(work / "index")
     NewsIngest(topic, work / "outbox").run(feed, bars, watchlist)
     headlines = posts.decode(index.without_indexed(topic.read())).drop("payload")
-    index.append(scoring.as_only_signal(scoring.score(headlines, scorer, policy)))
+    scored = scoring.score(headlines, scorer, policy, bare_headline("text"))
+    index.append(scoring.as_only_signal(scored))
     return market.daily_headline_sentiment(index.read())

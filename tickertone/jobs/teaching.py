@@ -11,13 +11,13 @@ from tickertone.functions.chat import STUDENT_INSTRUCTION, TEACHER_INSTRUCTION
 from tickertone.models.interfaces import Teacher
 from tickertone.models.settings import TEACHER_POLICY
 from tickertone.models.tokens import Tokenizer, whitespace_tokenizer
-from tickertone.operators.calls import CallPolicy
+from tickertone.operators.calls import CallPolicy, in_instalments
 from tickertone.plans import completions, distillation, examples
 from tickertone.plans.distillation import TEACHER_TEMPERATURE, in_split
 from tickertone.session import cached
 from tickertone.sources.files import Folder
+from tickertone.sources.manifests import write_manifest
 from tickertone.sources.stored import AppendTable, SnapshotTable
-from tickertone.sources.tables import split_into_loads
 
 logger = logging.getLogger(__name__)
 
@@ -55,11 +55,14 @@ def label_texts(
     Texts that already have a reply with a think tag there are not sent again.
     """
     table = AppendTable(output, schemas.TEACHER_REPLIES)
-    done = table.read().where(distillation.skip_reason().isNull())
-    for part in split_into_loads(texts, "text_id", policy.instalments):
-        requests = distillation.with_messages(part.join(done, "text_id", "left_anti"), instruction)
+
+    def ask(part: DataFrame) -> None:
+        requests = distillation.with_messages(part, instruction)
         replies = distillation.ask_teacher(requests, teacher, policy, temperature)
         table.append_numbered(replies, "reply_id")
+
+    done = table.read().where(distillation.skip_reason().isNull())
+    in_instalments(texts.join(done, "text_id", "left_anti"), policy, ask)
     return table
 
 
@@ -128,13 +131,11 @@ def distill(
     skipped = AppendTable(
         output / "skipped", "reply_id bigint, text_id bigint, reason string, call_error string"
     )
-    reasons = distillation.with_rejection(replies, strict).drop("response")
-    with cached(reasons.join(wanted, "text_id", "left_semi")) as processed:
-        skipped.append_missing(processed.where(F.isnotnull("reason")), "reply_id")
-        by_reason = dict(processed.groupBy("reason").count().collect())
-
-    rendered = distillation.training_examples(replies, instruction, strict)
-    dataset.append_missing(rendered.join(wanted.select("text_id"), "text_id"), "text_id")
+    own_replies = replies.join(wanted, "text_id", "left_semi")
+    with cached(distillation.with_rejection(own_replies, strict)) as judged:
+        skipped.append_missing(judged.where(F.isnotnull("reason")), "reply_id")
+        dataset.append_missing(distillation.training_examples(judged, instruction), "text_id")
+        by_reason = dict(judged.groupBy("reason").count().collect())
 
     n_processed = sum(by_reason.values())
     by_reason.pop(None, None)
@@ -148,11 +149,15 @@ def distill_and_pack(
     output: Folder,
     tokenizer: Tokenizer = whitespace_tokenizer,
     max_tokens: int = examples.MAX_TOKENS,
+    instruction: str = STUDENT_INSTRUCTION,
 ) -> SnapshotTable:
     """Distil the training split and pack it by shard into `<output>/packed`.
 
     One output folder is one build: a stage that has finished there is not run again.
+    `<output>/manifest.json` lists the packed files.
     """
+    if (built_with := output.remember("_instruction.json", lambda: instruction)) != instruction:
+        raise ValueError(f"{output.path} holds a build under the instruction {built_with!r}")
     dataset = _example_dataset(output)
     packed = SnapshotTable(
         output / "packed",
@@ -160,11 +165,12 @@ def distill_and_pack(
         "json",
     )
     if not dataset.loads.latest():
-        distill(corpus, replies, output)
+        distill(corpus, replies, output, instruction=instruction)
     if not packed.versions.latest():
         rendered = dataset.read().withColumnRenamed("text_id", "example_id")
         counted = examples.with_token_counts(rendered, tokenizer)
         packed.replace(examples.packed_shards(counted, max_tokens))
+    write_manifest(output, {"train": packed.versions.latest()}, instruction)
     return packed
 
 

@@ -2,9 +2,10 @@
 
 `apply` takes a load and its id. A load whose id has been applied is skipped, so a job that was
 stopped is simply run again, and a stop during a merge leaves the previous table in place.
+Loads may also overlap: rows are told apart by the columns in `KEY`, and each counts once.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +14,25 @@ from tickertone import schemas
 from tickertone.functions.market import is_valid_price
 from tickertone.functions.numbers import floor_div
 from tickertone.functions.times import utc_day, week_number
+from tickertone.functions.verdicts import names_no_company
 from tickertone.models.interfaces import Scorer
 from tickertone.models.settings import SCORER_POLICY
 from tickertone.operators.calls import CallPolicy
 from tickertone.plans import dashboard, incremental, news, prices, scoring
-from tickertone.session import cached, checkpoint
+from tickertone.sources.commits import load_id_of
 from tickertone.sources.files import Folder
 from tickertone.sources.stored import AppendTable, MergeTable
 
 IDS_PER_SLICE = 100_000_000
 
+_DOCUMENT_KEY = ("indexed_at", "signal_id")
+
 
 class DailyCloses:
     """One close per ticker and date, revised by later fetches. Invalid bars are set aside."""
 
+    KEY = ("poll_seq", "ticker", "trade_date")
+
     def __init__(self, folder: Folder):
         self.table = MergeTable(
             folder / "closes",
@@ -39,7 +45,7 @@ class DailyCloses:
     def apply(self, bars: DataFrame, load_id: str) -> None:
         """Merge a load of price fetches, in any order."""
         is_valid = is_valid_price("close_price")
-        self.invalid_bars.append(bars.where(~is_valid), load_id)
+        self.invalid_bars.append_missing(bars.where(~is_valid), *self.KEY, load_id=load_id)
         self.table.merge(bars.where(is_valid), prices.daily_closes, load_id)
 
     def read(self) -> DataFrame:
@@ -50,10 +56,11 @@ class SeenArticles:
     """A register of every article id, with when, how often and under what it was listed.
 
     Articles are filed by the week in which they were first seen, so a load rewrites only the weeks
-    whose articles it lists. The keys of the sightings counted so far are kept beside the register,
-    so overlapping loads count once.
+    whose articles it lists.
     """
 
+    KEY = tuple(news.SIGHTING)
+
     def __init__(self, folder: Folder):
         self.table = MergeTable(
             folder / "register",
@@ -65,20 +72,19 @@ class SeenArticles:
             slice_by=week_number(utc_day("first_seen")),
         )
         self.counted = AppendTable(
-            folder / "counted", "poll_seq bigint, ticker string, item_pos int"
+            folder / "counted",
+            "poll_seq bigint, ticker string, item_pos int, fetched_at timestamp, uuid string,"
+            " title string",
         )
 
     def apply(self, feed: DataFrame, load_id: str) -> None:
-        """Merge a load of sightings. After a stop, repeat this load before any other."""
-        if self.counted.loads.has(load_id):
-            return
-        sightings = news.identified(feed).select(*news.SIGHTING, "fetched_at", "uuid", "title")
-        known = self.counted.read_for(feed, "poll_seq")
-        new = sightings.dropDuplicates(news.SIGHTING).join(known, news.SIGHTING, "left_anti")
-        with cached(new):
-            entries = incremental.register_entries(new)
-            self.table.merge(entries, incremental.combine_register_entries, load_id, find_by="uuid")
-            self.counted.append(new, load_id)
+        """Merge a load of sightings."""
+        sightings = news.identified(feed).dropDuplicates(news.SIGHTING)
+        _count_once(sightings, self.KEY, load_id, self.counted, self._merge)
+
+    def _merge(self, sightings: DataFrame, load_id: str) -> None:
+        entries = incremental.register_entries(sightings)
+        self.table.merge(entries, incremental.combine_register_entries, load_id, find_by="uuid")
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -94,6 +100,8 @@ class SeenArticles:
 class CleanIndex:
     """The signal index without replays: each post keeps the documents of one write."""
 
+    KEY = _DOCUMENT_KEY
+
     def __init__(self, folder: Folder):
         post_range = floor_div(F.col("post_no"), IDS_PER_SLICE)
         self.table = MergeTable(folder, schemas.SIGNAL_DOCS, slice_by=post_range)
@@ -109,6 +117,8 @@ class CleanIndex:
 class DailySentiment:
     """Sentiment per ticker and day. A late signal corrects the day on which it was posted."""
 
+    KEY = _DOCUMENT_KEY
+
     def __init__(self, folder: Folder):
         self.table = MergeTable(
             folder,
@@ -116,12 +126,19 @@ class DailySentiment:
             " last_indexed_at timestamp",
             slice_by=week_number("day"),
         )
+        self.counted = AppendTable(
+            folder / "_counted",
+            "indexed_at timestamp, signal_id bigint, ticker string, event_time timestamp,"
+            " score double",
+        )
 
     def apply(self, docs: DataFrame, load_id: str) -> None:
-        """Add a load of index documents that no other load holds."""
-        combine = incremental.combine_daily_totals
-        with cached(combine(incremental.daily_contributions(dashboard.usable(docs)))) as totals:
-            self.table.merge(totals, combine, load_id)
+        """Add a load of index documents."""
+        _count_once(dashboard.usable(docs), self.KEY, load_id, self.counted, self._merge)
+
+    def _merge(self, signals: DataFrame, load_id: str) -> None:
+        totals = incremental.daily_contributions(signals)
+        self.table.merge(totals, incremental.combine_daily_totals, load_id)
 
     def read(self) -> DataFrame:
         mean_score = (F.col("score_sum") / F.col("n_signals")).alias("mean_score")
@@ -131,32 +148,75 @@ class DailySentiment:
 
 
 class RepairableIndex:
-    """A copy of the signal index whose failed documents can be scored again in place."""
+    """A copy of the signal index whose failed documents can be scored again.
+
+    Failures lie all over an index, so the new verdicts are stored apart and laid over them on
+    reading. A repair writes only as many rows as it changes, and no text.
+    """
+
+    KEY = _DOCUMENT_KEY
 
     def __init__(self, folder: Folder):
-        self.table = MergeTable(
-            folder,
-            f"{schemas.SIGNAL_DOCS}, repaired boolean",
-            slice_by=floor_div(F.col("signal_id"), IDS_PER_SLICE),
+        id_range = floor_div(F.col("signal_id"), IDS_PER_SLICE)
+        self.table = MergeTable(folder, schemas.SIGNAL_DOCS, slice_by=id_range)
+        self.repairs = AppendTable(
+            folder / "_repairs",
+            "signal_id bigint, llm_ticker string, sentiment_score float, llm_reasoning string",
         )
 
     def apply(self, docs: DataFrame, load_id: str) -> None:
         """Copy in a load of documents."""
-        self.table.upsert(docs.withColumn("repaired", F.lit(False)), ["signal_id"], load_id)
+        self.table.upsert(docs, ["signal_id"], load_id)
 
-    def repair(self, scorer: Scorer, policy: CallPolicy = SCORER_POLICY) -> None:
+    def repair(
+        self, scorer: Scorer, policy: CallPolicy = SCORER_POLICY, whole_verdict: bool = False
+    ) -> None:
         """Call the scorer for the documents that need it, and update just those."""
-        repaired = scoring.repairs(self.read(), scorer, policy).withColumn("repaired", F.lit(True))
-        self.table.upsert(checkpoint(repaired), ["signal_id"])
+        unrepaired = self.table.read().join(self.repairs.read(), "signal_id", "left_anti")
+        self.repairs.append(scoring.repairs(unrepaired, scorer, policy, whole_verdict))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        docs, repairs = self.table.read(), self.repairs.read()
+        verdict = repairs.drop("signal_id").columns
+        failed, repaired = names_no_company(docs.llm_ticker).eqNullSafe(True), F.isnotnull("new")
+        updates = {n: F.when(repaired, F.col("new")[n]).otherwise(F.col(n)) for n in verdict}
+        mended = (
+            docs.where(failed)
+            .join(repairs.select("signal_id", F.struct(verdict).alias("new")), "signal_id", "left")
+            .withColumns({**updates, "repaired": repaired})
+        )
+        sound = docs.where(~failed).withColumn("repaired", F.lit(False))
+        return sound.unionByName(mended.drop("new"))
 
 
 Maintained = DailyCloses | SeenArticles | CleanIndex | DailySentiment | RepairableIndex
 
 
 def apply_loads(target: Maintained, loads: Iterable[DataFrame]) -> None:
-    """Apply a fixed series of loads, going on from the first that has not been applied."""
-    for number, load in enumerate(loads):
-        target.apply(load, f"series-{number}")
+    """Apply the loads that have not been applied yet. Each is named after the keys of its rows."""
+    digest = F.count("*"), F.sum(F.hash(*target.KEY)), F.bit_xor(F.xxhash64(*target.KEY))
+    for load in loads:
+        target.apply(load, load.agg(F.concat_ws("-", *map(F.hex, digest))).first()[0])
+
+
+def _count_once(
+    rows: DataFrame,
+    key: tuple[str, ...],
+    load_id: str,
+    counted: AppendTable,
+    merge: Callable[[DataFrame, str], None],
+) -> None:
+    """Hand `merge` the rows that no earlier load held, for a table that adds its rows up.
+
+    They are first committed to `counted` and merged from there, so a stop between the two steps is
+    made good by whatever load comes next. Of earlier loads, only rows within this one's range of
+    the first key are read: none, if loads follow each other.
+    """
+
+    def merge_latest() -> None:
+        if load := counted.loads.latest():
+            merge(counted.read_load(load), load_id_of(load))
+
+    merge_latest()
+    counted.append_missing(rows, *key, load_id=load_id)
+    merge_latest()

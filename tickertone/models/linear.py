@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +17,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions.numbers import finite
 from tickertone.functions.text import CASHTAG, words
 from tickertone.session import checkpoint
 from tickertone.sources.commits import Commits
@@ -27,15 +28,26 @@ logger = logging.getLogger(__name__)
 # Bearish, bullish and neutral.
 LABELS = (0, 1, 2)
 
-N_TEXT_FEATURES = 1 << 15
-MAX_ITERATIONS = 20
 DECIMALS = 6
 
 PRICE_FEATURES = ("mean_score", "net_bullish", "log_signals", "change_pct")
-MAX_PRICE_FEATURE = 25.0
 
 
-def with_text_features(rows: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Fitting:
+    """How a model is fitted.
+
+    tolerance: a fit has converged once a step improves its loss by less than this share.
+    max_iterations: a fit that has not converged by then ends with a warning.
+    n_text_features: the size of the space into which words are hashed.
+    """
+
+    tolerance: float = 1e-4
+    max_iterations: int = 200
+    n_text_features: int = 1 << 15
+
+
+def with_text_features(rows: DataFrame, n_features: int) -> DataFrame:
     """Add the hashed words of `text` as `features`.
 
     Targets rate the first company, so words after a second cashtag are features of their own.
@@ -46,14 +58,14 @@ def with_text_features(rows: DataFrame) -> DataFrame:
     rest = F.regexp_replace(F.coalesce(F.get(clauses, 2), F.lit("")), CASHTAG, " ")
     terms = F.concat(words(lead), F.transform(words(rest), lambda word: F.concat(word, F.lit("+"))))
     hashing = HashingTF(
-        inputCol="_terms", outputCol="features", numFeatures=N_TEXT_FEATURES, binary=True
+        inputCol="_terms", outputCol="features", numFeatures=n_features, binary=True
     )
     return hashing.transform(rows.withColumn("_terms", terms)).drop("_terms")
 
 
 def _with_price_features(cases: DataFrame) -> DataFrame:
-    """Add `features`, bounded so that one wrong price cannot outweigh all other cases."""
-    names = {f"_{name}": _within(F.zeroifnull(name), MAX_PRICE_FEATURE) for name in PRICE_FEATURES}
+    """Add `features`, on a scale on which one wrong price cannot outweigh all other cases."""
+    names = {f"_{name}": F.asinh(F.zeroifnull(finite(name))) for name in PRICE_FEATURES}
     assembler = VectorAssembler(inputCols=list(names), outputCol="features")
     return assembler.transform(cases.withColumns(names))
 
@@ -64,9 +76,20 @@ def _within(value: Column, bound: float) -> Column:
 
 @dataclass(frozen=True)
 class _LinearModel:
+    """`converged` is known only for a model that has just been trained."""
+
     model: Model
+    converged: bool | None = None
     model_class: ClassVar[type]
 
+    @classmethod
+    def _fit(cls, learner: Estimator, rows: DataFrame, fitting: Fitting) -> Self:
+        model = learner.setTol(fitting.tolerance).setMaxIter(fitting.max_iterations).fit(rows)
+        converged = model.summary.totalIterations < fitting.max_iterations
+        if not converged:
+            logger.warning("%s has not converged in %d steps", cls.__name__, fitting.max_iterations)
+        return cls(model, converged)
+
     def save(self, folder: Folder) -> None:
         """Store the model as the folder's newest version."""
         with Commits(folder, "version").add() as staging:
@@ -99,14 +122,14 @@ class StudentScorer(_LinearModel):
     model_class = LinearRegressionModel
 
     @classmethod
-    def train(cls, texts: DataFrame) -> Self:
-        learner = LinearRegression(solver="l-bfgs", regParam=0.02, maxIter=MAX_ITERATIONS)
-        return cls(learner.fit(_training_set(with_text_features(texts), "target", [0])))
+    def train(cls, texts: DataFrame, fitting: Fitting = Fitting()) -> Self:
+        rows = _training_set(with_text_features(texts, fitting.n_text_features), "target", [0])
+        return cls._fit(LinearRegression(solver="l-bfgs", regParam=0.02), rows, fitting)
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `predicted`."""
         limited = _within(F.round("prediction", DECIMALS), 1.0)
-        scored = self.model.transform(with_text_features(texts))
+        scored = self.model.transform(with_text_features(texts, self.model.numFeatures))
         return scored.select(*texts.columns, limited.alias("predicted"))
 
 
@@ -116,14 +139,15 @@ class SentimentClassifier(_LinearModel):
     model_class = LogisticRegressionModel
 
     @classmethod
-    def train(cls, texts: DataFrame) -> Self:
-        learner = LogisticRegression(family="multinomial", regParam=0.02, maxIter=MAX_ITERATIONS)
-        return cls(learner.fit(_training_set(with_text_features(texts), "human_label", LABELS)))
+    def train(cls, texts: DataFrame, fitting: Fitting = Fitting()) -> Self:
+        featured = with_text_features(texts, fitting.n_text_features)
+        learner = LogisticRegression(family="multinomial", regParam=0.02)
+        return cls._fit(learner, _training_set(featured, "human_label", LABELS), fitting)
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `predicted_label`, and its probability as `confidence`."""
         probability = F.round(F.array_max(vector_to_array(F.col("probability"))), DECIMALS)
-        return self.model.transform(with_text_features(texts)).select(
+        return self.model.transform(with_text_features(texts, self.model.numFeatures)).select(
             *texts.columns,
             F.col("prediction").cast("int").alias("predicted_label", metadata={}),
             F.greatest(probability, F.lit(1 / len(LABELS))).alias("confidence"),
@@ -136,9 +160,9 @@ class DirectionForecaster(_LinearModel):
     model_class = LogisticRegressionModel
 
     @classmethod
-    def train(cls, cases: DataFrame) -> Self:
-        learner = LogisticRegression(family="binomial", regParam=0.05, maxIter=MAX_ITERATIONS)
-        return cls(learner.fit(_training_set(_with_price_features(cases), "went_up", [0, 1])))
+    def train(cls, cases: DataFrame, fitting: Fitting = Fitting()) -> Self:
+        rows = _training_set(_with_price_features(cases), "went_up", [0, 1])
+        return cls._fit(LogisticRegression(family="binomial", regParam=0.05), rows, fitting)
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add `prob_up`."""

@@ -3,7 +3,7 @@
 `spark.tickertone.<role>` is an HTTP URL or the `module:attribute` of a callable. A URL may come
 with `spark.tickertone.<role>.name` (the served model) and `spark.tickertone.<role>.apiKeyVariable`.
 The fields of the `CallPolicy` are set by `.timeoutSeconds`, `.callsPerSecond`, `.threads`,
-`.tasks`, `.rowsPerCall` and `.instalments`.
+`.tasks`, `.rowsPerCall` and `.rowsPerInstalment`.
 """
 
 import logging
@@ -23,7 +23,7 @@ STAND_IN = "stand-in"
 
 SCORER_POLICY = CallPolicy(timeout_s=10)
 MODEL_POLICY = CallPolicy()
-TEACHER_POLICY = CallPolicy(calls_per_second=10)
+TEACHER_POLICY = CallPolicy(calls_per_second=10, rows_per_instalment=3000)
 
 _ROLES = {
     "scorer": (ScoringService, WordListScorer, SCORER_POLICY),
@@ -37,7 +37,7 @@ _POLICY_SETTINGS = {
     "threads": ("threads", int),
     "tasks": ("tasks", int),
     "rowsPerCall": ("rows_per_call", int),
-    "instalments": ("instalments", int),
+    "rowsPerInstalment": ("rows_per_instalment", int),
 }
 
 
@@ -62,15 +62,20 @@ def configured_backend(spark: SparkSession, role: str, default: str | None = Non
     if address is None:
         raise MissingBackendError(f"set {key} to a URL, to module:attribute, or to {STAND_IN}")
     if address == STAND_IN:
-        logger.info("the %s is a word-list stand-in; set %s to use a real one", role, key)
-        name, call, policy = STAND_IN, stand_in(), replace(policy, calls_per_second=None)
+        logger.warning("the %s is a word-list stand-in; set %s to use a real one", role, key)
+        name, call, policy = STAND_IN, stand_in(), CallPolicy(policy.timeout_s)
     elif address.startswith(("http://", "https://")):
         served = spark.conf.get(f"{key}.name", None)
         name = served or client.__name__
         call = client(address, served, spark.conf.get(f"{key}.apiKeyVariable", None))
     else:
         name, call = address, resolve_name(address)
+    return Backend(name, call, configured_policy(spark, role, policy))
+
+
+def configured_policy(spark: SparkSession, role: str, policy: CallPolicy) -> CallPolicy:
+    """`policy` with whatever the session sets for the role."""
     for setting, (field, parse) in _POLICY_SETTINGS.items():
-        if value := spark.conf.get(f"{key}.{setting}", None):
+        if value := spark.conf.get(f"spark.tickertone.{role}.{setting}", None):
             policy = replace(policy, **{field: parse(value)})
-    return Backend(name, call, policy)
+    return policy

@@ -60,21 +60,13 @@ class WordListModel:
 
 @dataclass(frozen=True)
 class WordListTeacher:
-    """A teacher that rates every cashtag and refuses texts without one.
-
-    If the instruction suggests a competitor by its cashtag, it adds that company to the text and
-    gives it the opposite score.
-    """
+    """A teacher that rates every cashtag and refuses texts without one. It extends no text."""
 
     def __call__(self, messages: Sequence[Mapping[str, str]], *, temperature: float) -> str:
-        instruction, user_input = (message["content"] or "" for message in messages)
-        text = user_input.removeprefix(chat.INPUT_LABEL)
+        text = (messages[-1]["content"] or "").removeprefix(chat.INPUT_LABEL)
         scores = _scores(text)
         if not scores:
             raise ValueError("the text names no company")
-        if competitor := _CASHTAG.search(instruction):
-            scores.setdefault(competitor[1], 0.0 - word_score(text))
-            text = f"{text} Its competitor {competitor[0]} moves the other way."
         return f"{chat.AUGMENTED_LABEL}\n{text}\n{_THOUGHT}\n{_signal_array(scores)}"
 
 

@@ -4,7 +4,6 @@ A call that raises or takes too long becomes an error on its own row and never f
 A row's call is not retried, although Spark repeats the calls of a task whose executor is lost.
 """
 
-import math
 import threading
 import time
 from collections import deque
@@ -18,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.session import ship_package, spread
+from tickertone.session import ship_package
+from tickertone.staging import workspace
 
 _OUTCOME_TYPE = pa.struct([("reply", pa.string()), ("call_error", pa.string())])
 
@@ -30,10 +30,10 @@ class CallPolicy:
     timeout_s: seconds after which a call counts as failed; None waits for ever.
     calls_per_second: the limit over all tasks together; None is no limit.
     threads: calls in flight per task. Raise it for remote models.
-    tasks: spread the rows over this many tasks first. None does so only for a small input.
+    tasks: the tasks among which the rows are divided; None is one for each core of the cluster.
     rows_per_call: for models that batch. The function then takes and returns lists of up to this
         length. The rows of a failed list are tried singly, so that a bad row fails alone.
-    instalments: the parts in which a job stores its replies. A stop costs only the part in hand.
+    rows_per_instalment: how many replies a job stores at a time. A stop costs no more calls.
     """
 
     timeout_s: float | None = None
@@ -41,7 +41,7 @@ class CallPolicy:
     threads: int = 1
     tasks: int | None = None
     rows_per_call: int | None = None
-    instalments: int = 1
+    rows_per_instalment: int = 100_000
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
@@ -57,14 +57,11 @@ def with_reply(
     Every action on the result makes the calls again, so store it before using it twice.
     """
     ship_package(rows.sparkSession)
-    tasks = policy.tasks
-    if policy.calls_per_second and not tasks:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, math.ceil(policy.calls_per_second))
+    tasks = policy.tasks or rows.sparkSession.sparkContext.defaultParallelism
 
     @F.arrow_udf("reply string, call_error string")
     def call_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pacer = _Pacer(policy.calls_per_second, tasks or 1, TaskContext.get().partitionId())
+        pacer = _Pacer(policy.calls_per_second, tasks, TaskContext.get().partitionId())
 
         def call_each(requests: Sequence) -> list:
             return _Calls(call, requests, policy, pacer).run()
@@ -79,13 +76,32 @@ def with_reply(
     # Catalyst would otherwise repeat the call in every filter that looks at its outcome.
     outcome = call_rows.asNondeterministic()(request)
     return (
-        (rows.repartition(tasks) if tasks else spread(rows))
+        rows.repartition(tasks)
         .withColumn("_outcome", outcome)
         .withColumns({name: F.col("_outcome.reply"), "call_error": F.col("_outcome.call_error")})
         .drop("_outcome")
     )
 
 
+def in_instalments(rows: DataFrame, policy: CallPolicy, ask: Callable[[DataFrame], Any]) -> None:
+    """Hand `rows` to `ask`, which makes and stores their calls, in parts of bounded size.
+
+    The rows are computed once, and each part reads only its own files.
+    """
+    limit, file = policy.rows_per_instalment, F.col("_metadata.file_name")
+    with workspace(rows.sparkSession, "pending-calls") as work:
+        pending = work.store(rows, maxRecordsPerFile=limit)
+        parts, room = [], 0
+        for name, n_rows in sorted(pending.groupBy(file).count().collect()):
+            if n_rows > room:
+                parts.append([])
+                room = limit
+            parts[-1].append(name)
+            room -= n_rows
+        for names in parts:
+            ask(pending.where(file.isin(names)))
+
+
 def _call_in_lists(call_each: Callable[[list], list], requests: list, size: int) -> Iterator:
     lists = [list(part) for part in batched(requests, size)]
     for asked, answer in zip(lists, call_each(lists)):

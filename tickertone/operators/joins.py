@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.session import checkpoint, estimated_bytes
+from tickertone.operators import bloom
+from tickertone.session import checkpoint
 
 # Only keys and a few numbers are ever broadcast, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
-# A history below this size costs less to shuffle than to narrow.
-MIN_NARROWED_BYTES = 8 << 20
+# A filter of 16 MB. It is sharp for eight million keys, and lets more pass the more it is given.
+MAX_FILTER_WORDS = 1 << 21
 
 # One for each bit of a long.
 _N_SALTS = 64
@@ -28,9 +29,14 @@ def join_lookup(
     """Join a table that is derived from large ones but usually small, such as a row per ticker.
 
     The planner would take it for large and shuffle `rows`, so it is computed and counted first.
+    If it is too large to broadcast, the join is salted.
     """
     lookup = checkpoint(lookup)
-    return rows.join(broadcast_if_few(lookup, lookup.count()), list(key), how)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    content = F.struct(*rows.columns)
+    salts = rows.groupBy(*key).agg(F.bit_or(salt_bit(content)).alias("salts"))
+    return join_back(rows, lookup.join(salts, list(key)), key, content, how)
 
 
 def join_summary(
@@ -44,12 +50,18 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(key), how)
 
 
-def salt_bit(row_id: str) -> Column:
+def salt_bit(row_id: Column | str) -> Column:
     """A number in which only the bit of the row's salt is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), _salt(row_id))
 
 
-def join_back(rows: DataFrame, summary: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+def join_back(
+    rows: DataFrame,
+    summary: DataFrame,
+    key: Sequence[str],
+    row_id: Column | str,
+    how: str = "inner",
+) -> DataFrame:
     """Give each row the aggregate of its own group, with a hot group divided among many tasks.
 
     `summary` has a column `salts`, the `bit_or` of its group's `salt_bit(row_id)`. A summary row is
@@ -60,24 +72,24 @@ def join_back(rows: DataFrame, summary: DataFrame, key: Sequence[str], row_id: s
         .where(F.getbit("salts", "_salt") == 1)
         .drop("salts")
     )
-    return rows.withColumn("_salt", _salt(row_id)).join(copies, [*key, "_salt"]).drop("_salt")
+    return rows.withColumn("_salt", _salt(row_id)).join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def narrowed_to(history: DataFrame, load: DataFrame, key: str) -> DataFrame:
     """A part of `history` that holds every row sharing its `key` with a row of `load`.
 
-    This keeps the cost of a small load from growing with all that came before it. The load's range
-    of keys reaches the scan of `history`, and a load of few rows also filters it there by key.
+    This keeps what a load shuffles from growing with all that came before it. The load's range of
+    keys reaches the scan of `history`, and a Bloom filter of its keys thins out what is read.
     """
-    if estimated_bytes(history) < MIN_NARROWED_BYTES:
-        return history
-    n_rows, lowest, highest = load.agg(F.count(key), F.min(key), F.max(key)).first()
+    keys = load.select(F.col(key).cast(history.schema[key].dataType))
+    n_keys, lowest, highest = keys.agg(F.approx_count_distinct(key), F.min(key), F.max(key)).first()
+    n_words = min(bloom.words_needed(n_keys), MAX_FILTER_WORDS)
+    words = F.broadcast(bloom.build_filter(keys, key, n_words))
     in_range = history.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if n_rows > MAX_BROADCAST_ROWS:
-        return in_range
-    return in_range.join(F.broadcast(load.select(key).dropna()), key, "left_semi")
+    checked = bloom.with_membership(in_range, key, words, n_words, "_wanted")
+    return checked.where("_wanted").drop("_wanted")
 
 
-def _salt(row_id: str) -> Column:
+def _salt(row_id: Column | str) -> Column:
     # pmod counts as nullable, and the null check would keep the two sides from sharing a shuffle.
     return F.xxhash64(row_id).bitwiseAND(_N_SALTS - 1).cast("int")

@@ -1,24 +1,27 @@
-"""Strict JSON parsing, done once per row.
+"""Strict JSON parsing, done once per row and by the same rule in every session.
 
-Spark's parsers ignore whatever follows the first value of a text. Each text is therefore parsed
+Spark's parser ignores whatever follows the first value of a text. Each text is therefore parsed
 inside an array that ends in a guard: the guard comes second only if the text is one value and no
-more.
+more. Members are read through `functions.json_values.Member`. Those that nobody asks for are
+checked but never built, however long or deep they are.
 """
 
-import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.json_values import as_array, as_object
+from tickertone.functions.json_values import MARK
 
-# Unknown to whoever wrote the data, so that no text can imitate the end of its own enclosure.
-_GUARD = secrets.randbits(62)
+_GUARD = f'{{"{MARK}":true}}'
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 _STRICT = {
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
     "columnNameOfCorruptRecord": "damaged",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 
 
@@ -31,34 +34,84 @@ def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
-    """Add the text parsed as a variant; null unless it is exactly one strict JSON value."""
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_GUARD}]")))
-    is_one_value = F.try_variant_get(name, "$[1]", "bigint") == _GUARD
-    value = F.when(is_one_value, F.try_variant_get(name, "$[0]", "variant"))
-    return with_evaluated(rows, name, enclosed).withColumn(name, value)
+def with_object(
+    rows: DataFrame, name: str, text: Column | str, members: Sequence[str]
+) -> DataFrame:
+    """Add the text with these `members` parsed; null unless it is one strict JSON object."""
+    parsed = with_evaluated(rows, name, _enclosed(_marked(text, members), _struct(members), _GUARD))
+    value, guard = (F.get(F.col(name)[MARK], place) for place in (0, 1))
+    return parsed.withColumn(name, F.when(F.col(name)["damaged"].isNull() & guard[MARK], value))
 
 
-def with_object(rows: DataFrame, name: str, text: Column | str, schema: str) -> DataFrame:
-    """Add a struct of the members in `schema`; null unless the text is one strict JSON object.
+def with_objects(
+    rows: DataFrame, name: str, text: Column | str, members: Sequence[str]
+) -> DataFrame:
+    """Add the text as a list of parsed objects. One object gives a list of one.
 
-    A member is declared as `string`, which takes any other value as its JSON text, or as `variant`
-    where its JSON type matters. Members outside the schema are checked but never built.
+    Anything but one strict JSON object, or one array of only objects, gives null.
     """
-    guard = str(_GUARD)
-    enclosed = F.concat(F.lit(f'{{"{guard}":['), text, F.lit(f',{{"{guard}":true}}]}}'))
-    enclosure = f"`{guard}` array<struct<{schema}, `{guard}` boolean>>, damaged string"
-    values = F.col(name)[guard]
-    is_one_object = F.col(name)["damaged"].isNull() & F.get(values, 1)[guard]
-    parsed = with_evaluated(rows, name, F.from_json(enclosed, enclosure, _STRICT))
-    return parsed.withColumn(name, F.when(is_one_object, F.get(values, 0)))
+    as_given = opens_with("_json", "[")
+    listed = F.when(as_given, F.col("_json")).otherwise(F.concat(F.lit("["), "_json", F.lit("]")))
+    enclosed = _enclosed(listed, f"array<{_struct(members)}>", f"[{_GUARD}]")
+    parsed = with_evaluated(rows.withColumn("_json", _marked(text, members)), name, enclosed)
+    objects, guard = (F.get(F.col(name)[MARK], place) for place in (0, 1))
+    is_sound = (
+        F.col(name)["damaged"].isNull()
+        & F.get(guard, 0)[MARK]
+        & ((F.size(objects) == 1) | as_given)
+        & (F.size(F.array_compact(objects)) == F.size(objects))
+    )
+    return with_evaluated(parsed, name, F.when(is_sound, objects)).drop("_json")
+
+
+def is_json(text: Column | str) -> Column:
+    """Whether the text is one strict JSON value of any kind. This takes two parses.
+
+    Only a single value can stand both as a member and as the content of an array.
+    """
+    alone, listed = (
+        F.concat(F.lit(f'{{"value":{before}'), text, F.lit(f'{after},"{MARK}":true}}'))
+        for before, after in (("", ""), ("[", "]"))
+    )
+    ends = (F.from_json(form, f"{MARK} boolean", _STRICT)[MARK] for form in (alone, listed))
+    return F.isnotnull(next(ends)) & F.isnotnull(next(ends))
+
+
+def opens_with(text: Column | str, brackets: str) -> Column:
+    """Whether a JSON text starts with these brackets, white space aside."""
+    return F.regexp_like(text, F.lit(r"\A" + "".join(_SPACE + "\\" + one for one in brackets)))
+
+
+def array_length(text: Column | str) -> Column:
+    """The number of elements of a valid JSON array that is not empty, however deep it is."""
+    outline = F.regexp_replace(text, rf'{_STRING}|[^"\[\]{{}},]++', "")
+
+    def step(so_far: Column, symbol: Column) -> Column:
+        depth = so_far[0] + symbol.isin("[", "{").cast("int") - symbol.isin("]", "}").cast("int")
+        return F.array(depth, so_far[1] + ((symbol == ",") & (depth == 1)).cast("int"))
+
+    return F.aggregate(F.split(outline, ""), F.lit([0, 1]), step)[1]
 
 
-def with_object_list(rows: DataFrame, name: str, value: Column | str, schema: str) -> DataFrame:
-    """Add a parsed value as a list of structs.
+def _marked(text: Column | str, members: Sequence[str]) -> Column:
+    """The text with a further member before each of `members`, which says how its value begins.
 
-    One object gives a list of one. Anything but an object or an array of objects gives null.
+    Inside a string every quote is escaped, so only names match. No broken text is mended by this.
     """
-    elements = F.coalesce(as_array(value, schema), F.array(as_object(value, schema)))
-    only_objects = F.forall(name, lambda element: element.isNotNull())
-    return with_evaluated(rows, name, elements).withColumn(name, F.when(only_objects, F.col(name)))
+    names = "|".join("".join(map(_plain_or_escaped, name)) for name in members)
+    pattern = rf'"(?<!\\")({names})"{_SPACE}:{_SPACE}(?=([-+.0-9eE]++|[^"\\]?))'
+    return F.regexp_replace(text, pattern, f'"$1{MARK}":"$2","$1":')
+
+
+def _plain_or_escaped(letter: str) -> str:
+    return rf"(?:{letter}|\\u(?i:{ord(letter):04x}))"
+
+
+def _struct(members: Sequence[str]) -> str:
+    fields = "".join(f"`{name}` string, `{name}{MARK}` string, " for name in members)
+    return f"struct<{fields}{MARK} boolean>"
+
+
+def _enclosed(text: Column, kind: str, guard: str) -> Column:
+    enclosure = F.concat(F.lit(f'{{"{MARK}":['), text, F.lit(f",{guard}]}}"))
+    return F.from_json(enclosure, f"{MARK} array<{kind}>, damaged string", _STRICT)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SKETCHES_PER_GROUP = 16_384
+SKETCH_LANES = 1024
 
 
 def first_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -19,13 +19,13 @@ def last_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str])
     return _pick(rows, key, order, F.max_by)
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in no more tasks than a sketch aggregate should have. Nothing is shuffled.
+def sketch_lane() -> Column:
+    """A further grouping key, with which a group's sketches are merged in two levels.
 
-    A group's sketches, one from each task, are merged by a single task. With one task per file
-    split, that would be gigabytes for a frequent key.
+    Every task makes a sketch of each group. Merged by one task, those of a frequent key would be
+    gigabytes.
     """
-    return rows.coalesce(MAX_SKETCHES_PER_GROUP)
+    return (F.spark_partition_id() % SKETCH_LANES).alias("lane")
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

@@ -5,21 +5,16 @@ one stretch of time. Its size is thus bounded by the number of distinct times th
 hold, however hot the key and however dense the burst.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import floor_to
-from tickertone.functions.times import SECOND_US
 from tickertone.operators.reduce import union_all
 
 
-def in_whole_seconds(rows: DataFrame, instant: str) -> bool:
-    """Whether no instant has a fraction, so that an hour holds at most 3,600 distinct ones."""
-    return rows.where(F.unix_micros(instant) % SECOND_US != 0).count() == 0
-
-
 def as_of_join(rows: DataFrame, facts: DataFrame, key: str, stretches: Sequence[int]) -> DataFrame:
     """Give each row its key's latest facts up to and including its time, however old they are.
 
@@ -66,49 +61,43 @@ def trailing_totals(
     A point asks for the totals at its time by having a `salt`; others only add their `value`.
     The span holds the key's values after `at - span`, or from then if `closed`, up to `at`.
 
-    `stretch` divides `span`, so every span is the end of one stretch, some whole ones, and the
-    start of another. The cheapest choice is the span itself, which leaves no whole ones between.
+    `stretch` is shortened until it divides `span`. Every span is then the end of one stretch, some
+    whole ones, and the start of another, which opens with the totals of the whole ones.
     """
-    if span % stretch:
-        raise ValueError(f"a span of {span} is no multiple of the stretch {stretch}")
-    edges = _edge_totals(points, key, span, stretch, closed)
-    if stretch == span:
-        return edges
-    start = floor_to(F.col("at"), stretch)
-    per_stretch = union_all(
-        points.select(key, (start + stretch).alias("at"), "value"),
-        points.select(key, start.alias("at"), "salt"),
-    )
-    between = trailing_totals(per_stretch, key, span - stretch, span - stretch).selectExpr(
-        key, "at AS start", "n AS n_between", "total AS total_between"
+    stretch = math.gcd(span, stretch)
+    instants = points.groupBy(key, "at").agg(
+        F.count("value").alias("n"), F.sum("value").alias("total"), F.bit_or("salt").alias("salts")
     )
-    return (
-        edges.withColumn("start", start)
-        .join(between, [key, "start"])
-        .selectExpr(key, "at", "n + n_between AS n", "total + total_between AS total", "salts")
+    stretches = instants.groupBy(key, floor_to(F.col("at"), stretch).alias("at")).agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.bit_or("salts").alias("salts")
     )
+    whole = _edge_totals(_lent(stretches), key, span, span, with_start=False, with_end=False)
+    openings = whole.drop("salts").withColumn("_own", F.lit(True))
+    edges = union_all(_lent(instants), openings)
+    return _edge_totals(edges, key, span, stretch, with_start=closed, with_end=True)
 
 
-def _edge_totals(points: DataFrame, key: str, span: int, stretch: int, closed: bool) -> DataFrame:
+def _lent(instants: DataFrame) -> DataFrame:
+    """Each instant for its own stretch and, if it has values, for the one a span later."""
+    return instants.withColumn("_own", F.explode(F.lit([True, False]))).where("_own OR n > 0")
+
+
+def _edge_totals(
+    instants: DataFrame, key: str, span: int, stretch: int, with_start: bool, with_end: bool
+) -> DataFrame:
     """The totals of the two partial stretches of each span.
 
     Each stretch borrows the instants of the one a span earlier. One running sum goes up its own
     instants and one comes down the borrowed ones, so the work is linear however full a span is.
     """
-    instants = points.groupBy(key, "at").agg(
-        F.count("value").alias("n"), F.sum("value").alias("total"), F.bit_or("salt").alias("salts")
-    )
     own, offset = F.col("_own"), F.col("_offset")
     start = floor_to(F.col("at"), stretch)
-    placed = (
-        instants.withColumn("_own", F.explode(F.lit([True, False])))
-        .where(own | (F.col("n") > 0))
-        .withColumn("_stretch", F.when(own, start).otherwise(start + span))
-        .withColumn("_offset", F.col("at") - start)
+    placed = instants.withColumns(
+        {"_stretch": F.when(own, start).otherwise(start + span), "_offset": F.col("at") - start}
     )
     window, first = Window.partitionBy(key, "_stretch"), Window.unboundedPreceding
-    up_to_offset = window.orderBy(offset).rangeBetween(first, 0)
-    down_to_offset = window.orderBy(offset.desc()).rangeBetween(first, 0 if closed else -1)
+    up_to_offset = window.orderBy(offset).rangeBetween(first, 0 if with_end else -1)
+    down_to_offset = window.orderBy(offset.desc()).rangeBetween(first, 0 if with_start else -1)
 
     def over_edges(name: str) -> Column:
         from_own = F.sum(F.when(own, F.col(name))).over(up_to_offset)

@@ -1,5 +1,6 @@
 """Prompting a language model, and turning what it writes into signals."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Self
@@ -9,20 +10,32 @@ from pyspark.sql import functions as F
 
 from tickertone import schemas
 from tickertone.functions import chat
-from tickertone.functions.json_values import as_array, as_lenient_number, as_string, is_object
+from tickertone.functions.json_values import Member
 from tickertone.functions.text import distinct_cashtags, has_content
 from tickertone.functions.times import utc_day
-from tickertone.functions.verdicts import verdict_columns
+from tickertone.functions.verdicts import BACKEND_ERROR, verdict_columns
 from tickertone.models.interfaces import LanguageModel
 from tickertone.models.settings import MODEL_POLICY, Backend
 from tickertone.operators.calls import CallPolicy, with_reply
-from tickertone.operators.parsing import with_evaluated, with_json, with_object_list
-from tickertone.plans.posts import cashtag_posts
-
-# What an analysis says in place of a missing think block, and before unparsable output.
+from tickertone.operators.parsing import (
+    array_length,
+    is_json,
+    opens_with,
+    with_evaluated,
+    with_object,
+    with_objects,
+)
+from tickertone.operators.reduce import union_all
+from tickertone.plans.posts import cashtag_posts, is_tagged, tagged
+
+# What an analysis says for a missing think block or reply, and before unparsable output.
 NO_THOUGHT = "No reasoning generated."
+NO_REPLY = "no reply"
 FORMAT_ERROR = "LLM Format Error. Raw output: "
 
+# Adds `completion` and `call_error` to posts.
+type Complete = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Generator:
@@ -66,46 +79,80 @@ def with_prompts(texts: DataFrame, instruction: str = chat.STUDENT_INSTRUCTION)
 
 def analyses(replies: DataFrame) -> DataFrame:
     """Each reply's chain of thought and signals, or its error, with an HTTP-like `status`."""
-    remainders = with_evaluated(
-        replies.distinct(), "remainder", chat.without_thoughts("completion")
-    )
-    answered, is_json = F.col("completion").isNotNull(), F.col("value").isNotNull()
-    thought = F.coalesce(chat.first_thought("completion"), F.lit(NO_THOUGHT))
-    n_signals = F.coalesce(F.array_size(as_array("value")), is_object("value").cast("int"))
-    format_error = F.concat(F.lit(FORMAT_ERROR), "remainder")
-    return with_json(remainders, "value", "remainder").select(
+    other_json = F.when(opens_with("remainder", "["), array_length("remainder")).otherwise(0)
+    n_signals = F.coalesce(F.array_size("signals"), F.when(is_json("remainder"), other_json))
+    counted = with_evaluated(with_signals(replies.distinct()), "n_signals", n_signals)
+    answered, is_valid = F.isnotnull("completion"), F.isnotnull("n_signals")
+    return counted.select(
         "msg_id",
         F.when(answered, 200).otherwise(500).alias("status"),
-        F.when(answered, thought).alias("chain_of_thought"),
-        F.when(is_json, F.col("remainder")).when(answered, "[]").alias("signals_json"),
-        F.when(answered, n_signals).alias("n_signals"),
-        F.when(~answered, F.col("call_error")).when(~is_json, format_error).alias("error"),
+        _chain_of_thought().alias("chain_of_thought"),
+        F.when(is_valid, F.col("remainder")).when(answered, "[]").alias("signals_json"),
+        F.when(answered, F.zeroifnull("n_signals")).alias("n_signals"),
+        F.when(~answered, F.col("call_error")).when(~is_valid, _format_error()).alias("error"),
     )
 
 
 def with_signals(rows: DataFrame, completion: Column | str = "completion") -> DataFrame:
-    """Add the `signals` that follow the think blocks; null unless they are well-formed JSON."""
-    parsed = with_json(rows, "signals", chat.without_thoughts(completion))
-    return with_object_list(parsed, "signals", "signals", schemas.SIGNAL)
+    """Add the `remainder` without think blocks, and its `signals`; null unless well-formed."""
+    rows = with_evaluated(rows, "remainder", chat.without_thoughts(completion))
+    return with_objects(rows, "signals", "remainder", schemas.SIGNAL)
+
+
+def with_unwrapped_signals(rows: DataFrame, answer: str) -> DataFrame:
+    """Add the `signals` of an answer: its member of that name if it has one, or else itself.
+
+    An answer with that member is also added as `envelope`.
+    """
+    may_name_it = F.col(answer).contains("signals") | F.col(answer).contains(r"\u00")
+    parsed = with_object(rows, "envelope", F.when(may_name_it, F.col(answer)), schemas.ENVELOPE)
+    inner = Member("envelope", "signals")
+    content = F.when(~inner.is_present(), F.col(answer)).when(~inner.is_string(), inner.as_text())
+    return with_objects(parsed, "signals", content, schemas.SIGNAL)
+
+
+def with_analysis(completed: DataFrame) -> DataFrame:
+    """Add each completion's `signals` and `chain_of_thought`, and the `error` if it has none."""
+    error = F.when(F.isnull("completion"), F.coalesce("call_error", F.lit(NO_REPLY)))
+    error = error.when(F.isnull("signals"), _format_error())
+    notes = {"chain_of_thought": _chain_of_thought(), "error": error}
+    return with_signals(completed).withColumns(notes).drop("remainder")
+
+
+def with_recorded_completions(posts: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add `completion` and `call_error` from each post's replies. An answer beats a failure."""
+    outcome = (F.max(name).alias(name) for name in ("completion", "call_error"))
+    return posts.join(replies.groupBy("msg_id").agg(*outcome), "msg_id", "left")
+
+
+def message_outcomes(decoded: DataFrame, complete: Complete) -> DataFrame:
+    """Every decoded message with the `outcome` in which it ended, and any analysis on the way.
+
+    That is `corrupt`, `no_cashtag`, `backend_error`, `format_error` or `answered`.
+    """
+    asked = with_analysis(complete(tagged(decoded))).withColumns(
+        {"outcome": _failure().otherwise("answered"), "n_signals": F.array_size("signals")}
+    )
+    reason = F.when(F.col("corrupt"), "corrupt").otherwise("no_cashtag")
+    passed_over = decoded.where(~is_tagged()).withColumn("outcome", reason)
+    return union_all(asked.drop("signals"), passed_over).fillna({"n_signals": 0})
 
 
 def unpack_verdict(rows: DataFrame, signal: str) -> DataFrame:
     """Replace a column of parsed signals by `ticker`, `sentiment`, `reasoning` and `status`."""
-    scored = with_evaluated(rows, "_score", as_lenient_number(F.col(signal)["sentiment"]))
+    scored = with_evaluated(rows, "_score", Member(signal, "sentiment").as_lenient_number())
     verdict = verdict_columns(F.col(signal), F.col("_score"))
     return scored.withColumns(verdict).drop(signal, "_score")
 
 
-def company_signals(completed: DataFrame) -> DataFrame:
-    """One row per signal in each `completion`.
+def company_signals(analysed: DataFrame) -> DataFrame:
+    """One row for each of the `signals` that were read from a `completion`.
 
     A completion without signals still gives one row, with `signal_pos` -1, no verdict, and the
     reason as its `status`, so that failures can be counted.
     """
-    each = (
-        with_signals(completed)
-        .withColumn("_outcome", _outcome())
-        .select("*", F.posexplode_outer("signals").alias("signal_pos", "_signal"))
+    each = analysed.withColumn("_outcome", _outcome()).select(
+        "*", F.posexplode_outer("signals").alias("signal_pos", "_signal")
     )
     is_signal = F.isnotnull("signal_pos")
     verdict = {key: F.when(is_signal, F.col(key)) for key in ("ticker", "sentiment", "reasoning")}
@@ -120,13 +167,12 @@ def company_signals(completed: DataFrame) -> DataFrame:
 
 def live_signals(messages: DataFrame, generator: Generator) -> DataFrame:
     """The company signals of each cashtag post, from prompting the model with it."""
-    return company_signals(generator.complete_texts(cashtag_posts(messages)))
+    return company_signals(with_analysis(generator.complete_texts(cashtag_posts(messages))))
 
 
-def recorded_signals(messages: DataFrame, replies: DataFrame) -> DataFrame:
-    """The same from each message's recorded reply, a missing one counting as failed."""
-    recorded = replies.select("msg_id", "completion").dropDuplicates(["msg_id"])
-    return company_signals(cashtag_posts(messages).join(recorded, "msg_id", "left"))
+def recorded_signals(posts: DataFrame, replies: DataFrame) -> DataFrame:
+    """The company signals of each post from its recorded reply. A missing one counts as failed."""
+    return company_signals(with_analysis(with_recorded_completions(posts, replies)))
 
 
 def format_report(messages: DataFrame, replies: DataFrame) -> DataFrame:
@@ -151,8 +197,8 @@ def format_report(messages: DataFrame, replies: DataFrame) -> DataFrame:
 
 def cashtag_agreement(posts: DataFrame, replies: DataFrame) -> DataFrame:
     """Per ticker, how often the post tagged it, the model named it, or both."""
-    tagged = posts.where("has_text").select("msg_id", distinct_cashtags("text").alias("tagged"))
-    tickers = F.transform("signals", lambda signal: as_string(signal["ticker"]))
+    tags = posts.where("has_text").select("msg_id", distinct_cashtags("text").alias("tagged"))
+    tickers = F.transform("signals", lambda signal: Member(signal, "ticker").as_string())
     named = (
         with_signals(replies)
         .where(F.col("signals").isNotNull())
@@ -162,7 +208,7 @@ def cashtag_agreement(posts: DataFrame, replies: DataFrame) -> DataFrame:
     is_tagged = F.array_contains("tagged", F.col("ticker"))
     is_named = F.array_contains("named", F.col("ticker"))
     return (
-        tagged.join(named, "msg_id")
+        tags.join(named, "msg_id")
         .withColumn("ticker", F.explode(F.array_union("tagged", "named")))
         .groupBy("ticker")
         .agg(
@@ -173,10 +219,18 @@ def cashtag_agreement(posts: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def _failure() -> Column:
+    return F.when(F.isnull("completion"), BACKEND_ERROR).when(F.isnull("signals"), "format_error")
+
+
 def _outcome() -> Column:
-    return (
-        F.when(F.col("completion").isNull(), "backend_error")
-        .when(F.col("signals").isNull(), "format_error")
-        .when(F.size("signals") == 0, "empty")
-        .otherwise("ok")
-    )
+    return _failure().when(F.size("signals") == 0, "empty").otherwise("ok")
+
+
+def _chain_of_thought() -> Column:
+    thought = F.coalesce(chat.first_thought("completion"), F.lit(NO_THOUGHT))
+    return F.when(F.isnotnull("completion"), thought)
+
+
+def _format_error() -> Column:
+    return F.concat(F.lit(FORMAT_ERROR), "remainder")

@@ -7,18 +7,20 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.market import is_valid_price
 from tickertone.functions.numbers import floor_div
-from tickertone.functions.text import WORD
+from tickertone.functions.text import WORD, first_cashtag
 from tickertone.functions.times import SECOND_US, micros, utc_day
 from tickertone.functions.verdicts import names_no_company
+from tickertone.operators.joins import join_lookup
 from tickertone.operators.ordering import with_running_max
 from tickertone.operators.parsing import with_evaluated
-from tickertone.operators.reduce import for_sketching, union_all
+from tickertone.operators.reduce import sketch_lane, union_all
 from tickertone.plans import news
 
 SIGNAL_COLUMNS = ("signal_id", "ticker", "event_time", "score")
@@ -28,6 +30,7 @@ UNKNOWN_SOURCE = "unknown"
 SKETCH_PRECISION = 14
 
 _WHOLE = "(?<![a-z]){}(?![a-z])"
+_UNTAGGED_WORD = f"(?<![a-z$]){WORD}"
 
 
 def usable(docs: DataFrame) -> DataFrame:
@@ -60,18 +63,21 @@ def score_statistics(count_name: str = "n_signals") -> list[Column]:
 
 def ticker_summary(signals: DataFrame) -> DataFrame:
     """Each ticker's overall and most recent sentiment."""
+    # Ordered by one number instead of a struct, the rows can be hashed and need not be sorted.
+    instant = F.unix_micros("event_time").cast("decimal(19,0)")
+    recency = instant * F.lit(Decimal(1 << 64)) + F.col("signal_id")
     return signals.groupBy("ticker").agg(
         *score_statistics(),
         F.max("event_time").alias("latest_time"),
-        F.max_by("score", F.struct("event_time", "signal_id")).alias("latest_score"),
+        F.max_by("score", recency).alias("latest_score"),
     )
 
 
 def daily_post_sentiment(scored: DataFrame) -> DataFrame:
-    """Score statistics per ticker and day, over the scored posts whose call succeeded."""
-    rated = scored.where(~names_no_company(F.col("ticker")) & F.col("sentiment").between(-1, 1))
+    """Score statistics per first cashtag and day, over the posts that got a score from -1 to 1."""
+    rated = scored.where((F.col("status") != "format_error") & F.col("sentiment").between(-1, 1))
     days = rated.withColumnRenamed("sentiment", "score").groupBy(
-        "ticker", utc_day("event_time").alias("day")
+        first_cashtag("text").alias("ticker"), utc_day("event_time").alias("day")
     )
     return days.agg(*score_statistics("n_posts"))
 
@@ -94,13 +100,16 @@ def drilldown(signals: DataFrame) -> DataFrame:
     return figures.select("depth", *figures.drop("depth").columns)
 
 
-def score_bands(signals: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Each ticker's 5th, 50th and 95th score percentile, within 1 / `accuracy` in rank."""
-    percentiles = F.percentile_approx("score", [0.05, 0.5, 0.95], accuracy)
+def score_bands(signals: DataFrame, sketch_size: int = 2000) -> DataFrame:
+    """Each ticker's 5th, 50th and 95th score percentile, within about 3 / `sketch_size` in rank."""
+    sketch = F.expr(f"kll_sketch_agg_double(score, {sketch_size}) AS sketch")
+    merged = f"kll_merge_agg_double(sketch, {sketch_size})"
+    percentiles = F.expr(f"kll_sketch_get_quantile_double({merged}, array(0.05D, 0.5D, 0.95D))")
     return (
-        for_sketching(signals)
+        signals.groupBy("ticker", sketch_lane())
+        .agg(F.count("*").alias("n_signals"), sketch)
         .groupBy("ticker")
-        .agg(F.count("*").alias("n_signals"), percentiles.alias("p"))
+        .agg(F.sum("n_signals").alias("n_signals"), percentiles.alias("p"))
         .selectExpr("ticker", "n_signals", "p[0] AS p05", "p[1] AS p50", "p[2] AS p95")
     )
 
@@ -110,10 +119,12 @@ def author_sketches(signals: DataFrame) -> DataFrame:
     # The sketch skips empty strings, and an empty name is an author too.
     author = F.concat(F.lit("@"), "author")
     month = F.trunc(utc_day("event_time"), "month")
-    months = for_sketching(signals).groupBy("ticker", month.alias("month"))
-    return months.agg(
+    lanes = signals.groupBy("ticker", month.alias("month"), sketch_lane()).agg(
         F.count("*").alias("n_signals"), F.hll_sketch_agg(author, SKETCH_PRECISION).alias("authors")
     )
+    return lanes.groupBy("ticker", "month").agg(
+        F.sum("n_signals").alias("n_signals"), F.hll_union_agg("authors").alias("authors")
+    )
 
 
 def author_estimates(sketches: DataFrame) -> DataFrame:
@@ -164,6 +175,36 @@ def search(signals: DataFrame, query: Search) -> DataFrame:
     return found.where(occurrences(query.none_of) == 0).select(*SIGNAL_COLUMNS, "n_hits", "text")
 
 
+def driver_terms(signals: DataFrame, n_places: int = 10, min_signals: int = 3) -> DataFrame:
+    """The words that most set a ticker's bullish or bearish signals apart from all its signals.
+
+    A word in the share f of the one and b of the other weighs (f - b) * f / b. Cashtags are no
+    words.
+    """
+    members = {"bullish": F.col("score") > 0, "bearish": F.col("score") < 0, "all": F.lit(True)}
+    counts = F.struct(*(F.count_if(is_in).alias(name) for name, is_in in members.items()))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_UNTAGGED_WORD), 0))
+    uses = signals.withColumn("word", F.explode(words)).groupBy("ticker", "word")
+    sizes = signals.groupBy("ticker").agg(counts.alias("size"))
+    groups = join_lookup(uses.agg(counts.alias("n")), sizes, ["ticker"]).selectExpr(
+        "ticker",
+        "word",
+        "n.all AS n_ticker",
+        "n.all / size.all AS base",
+        """stack(2, 'bullish', n.bullish, size.bullish, 'bearish', n.bearish, size.bearish)
+            AS (direction, n_group, group_size)""",
+    )
+    share, base = F.try_divide("n_group", "group_size"), F.col("base")
+    by_weight = Window.partitionBy("ticker", "direction").orderBy(-F.round("weight", 9), "word")
+    return (
+        groups.where((F.col("n_group") >= min_signals) & (share > base))
+        .withColumn("weight", (share - base) * share / base)
+        .withColumn("place", F.row_number().over(by_weight))
+        .where(F.col("place") <= n_places)
+        .select("ticker", "direction", "place", "word", "n_group", "n_ticker", "weight")
+    )
+
+
 def coverage(
     watchlist: DataFrame, feed: DataFrame, bars: DataFrame, signals: DataFrame
 ) -> DataFrame:

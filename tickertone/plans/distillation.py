@@ -2,11 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions import chat
-from tickertone.functions.json_values import as_number, as_string
+from tickertone.functions.json_values import Member
 from tickertone.functions.text import (
     after_marker,
     before_marker,
@@ -18,7 +18,8 @@ from tickertone.models.interfaces import Teacher
 from tickertone.models.settings import TEACHER_POLICY
 from tickertone.operators.calls import CallPolicy, with_reply
 from tickertone.operators.joins import join_lookup
-from tickertone.operators.parsing import with_evaluated, with_json
+from tickertone.operators.ordering import with_position
+from tickertone.operators.parsing import is_json, opens_with, with_evaluated, with_object
 from tickertone.operators.reduce import first_row
 from tickertone.plans.completions import with_signals
 
@@ -32,11 +33,12 @@ def in_split(rows: DataFrame, split_name: str) -> DataFrame:
 def first_texts(corpus: DataFrame, split_name: str = "train", count: int = 500) -> DataFrame:
     """The first `count` texts of a split in corpus order, numbered from 0.
 
-    Each task keeps only its own first `count`, and only the `count` taken are numbered together.
+    Only ids are sorted, and in many tasks, so `count` may be as large as the split.
     """
-    taken = in_split(corpus, split_name).select("text_id", "text").orderBy("text_id").limit(count)
-    row_no = F.row_number().over(Window.orderBy("text_id")) - 1
-    return taken.select("text_id", row_no.alias("row_no"), "text")
+    texts = in_split(corpus, split_name).select("text_id", "text")
+    numbered = with_position(texts.select("text_id"), ["text_id"], "row_no")
+    taken = join_lookup(texts, numbered.where(F.col("row_no") < count), ["text_id"])
+    return taken.select("text_id", F.col("row_no").cast("int"), "text")
 
 
 def with_messages(
@@ -120,12 +122,10 @@ def with_rejection(replies: DataFrame, strict: bool) -> DataFrame:
     return judge_replies(replies).select(*replies.columns, reason)
 
 
-def training_examples(
-    replies: DataFrame, instruction: str = chat.STUDENT_INSTRUCTION, strict: bool = False
-) -> DataFrame:
-    """Each text's first reply that is not skipped, rendered as a chat example in `text`."""
-    accepted = with_rejection(replies, strict).where(F.isnull("reason"))
-    earliest = first_row(accepted.drop("call_error", "reason"), ["text_id"], ["reply_id"])
+def training_examples(judged: DataFrame, instruction: str = chat.STUDENT_INSTRUCTION) -> DataFrame:
+    """Each text's first reply that has no `reason` against it, as a chat example in `text`."""
+    accepted = judged.where(F.isnull("reason")).select("text_id", "reply_id", "response")
+    earliest = first_row(accepted, ["text_id"], ["reply_id"])
     example = chat.render_example("input", "answer", instruction)
     return with_input_and_answer(earliest).select("text_id", "reply_id", example.alias("text"))
 
@@ -168,7 +168,7 @@ def outcome_report(corpus: DataFrame, replies: DataFrame) -> DataFrame:
 def augmentation_audit(texts: DataFrame, replies: DataFrame) -> DataFrame:
     """For each reply, whether the teacher did as asked: the companies it added and left unrated."""
     named, augmented = distinct_cashtags("text").alias("named"), distinct_cashtags("input")
-    rated = F.transform("signals", lambda signal: as_string(signal["ticker"]))
+    rated = F.transform("signals", lambda signal: Member(signal, "ticker").as_string())
     judged = judge_replies(replies).join(texts.select("text_id", named), "text_id")
     return judged.select(
         "text_id",
@@ -184,10 +184,12 @@ def augmentation_audit(texts: DataFrame, replies: DataFrame) -> DataFrame:
 
 def with_teacher_target(corpus: DataFrame, replies: DataFrame) -> DataFrame:
     """The non-null texts with `target`: the first company's score in their first rated reply."""
-    answers = with_json(replies, "answer", strip(after_marker("response", chat.THINK_END)))
-    score = as_number(F.try_variant_get("answer", "$[0].sentiment", "variant"))
+    answers = replies.withColumn("answer", strip(after_marker("response", chat.THINK_END)))
+    is_signal_list = opens_with("answer", "[{") & is_json("answer")
+    first = F.when(is_signal_list, F.get_json_object("answer", "$[0]"))
     targets = (
-        with_evaluated(answers, "target", score)
+        with_object(answers, "first", first, ["sentiment"])
+        .withColumn("target", Member("first", "sentiment").as_number())
         .where(F.col("target").between(-1, 1))
         .groupBy("text_id")
         .agg(F.min_by("target", "reply_id").alias("target"))

@@ -3,19 +3,19 @@
 Header examples have one true sentiment. ChatML examples have one for each company.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone import schemas
-from tickertone.functions.chat import CHATML, HEADER, Dialect, without_thoughts
-from tickertone.functions.json_values import as_number, as_string
+from tickertone.functions.chat import CHATML, HEADER, Dialect
+from tickertone.functions.json_values import Member
 from tickertone.functions.text import strip
-from tickertone.models.settings import Backend
-from tickertone.operators.parsing import with_evaluated, with_json, with_object_list
-from tickertone.plans.completions import Generator
+from tickertone.functions.verdicts import first_score, ratings
+from tickertone.operators.parsing import is_json, with_evaluated, with_object
+from tickertone.operators.reduce import union_all
+from tickertone.plans.completions import with_signals
 
 TOLERANCE = 0.5
 SHIPPED_ITERATION = 200
@@ -45,7 +45,27 @@ class Rubric:
         """Each example and checkpoint that has a completion, once, with `predicted`."""
         answered = replies.where(F.isnotnull("completion"))
         parsed = self.read(answered, "predicted", strip("completion"))
-        return parsed.select("example_id", "iteration", "is_json", "predicted").distinct()
+        asked = ["prompt_digest"] if "prompt_digest" in replies.columns else []
+        return parsed.select("example_id", "iteration", "is_json", "predicted", *asked).distinct()
+
+    def prompt_digest(self) -> Column:
+        """Tells the answer to an example's prompt from that to an earlier one with the same id."""
+        return F.xxhash64(self.dialect.prompt("text"))
+
+    def grade(self, examples: DataFrame, replies: DataFrame, tolerance: float) -> DataFrame:
+        """Add `predicted`, `gradable`, `tested` and `failure` to examples that have a `truth`."""
+        predictions = self.predictions(replies).withColumnRenamed("example_id", "answers_id")
+        is_answer = F.col("example_id") == F.col("answers_id")
+        if "prompt_digest" in replies.columns:
+            is_answer &= F.col("prompt_digest") == self.prompt_digest()
+        grades = {
+            "dialect": F.lit(self.dialect.name),
+            "gradable": F.isnotnull("truth"),
+            "tested": is_tested(),
+            "failure": self.failure(tolerance),
+        }
+        graded = examples.join(predictions, is_answer, "left").withColumns(grades)
+        return graded.select(*examples.columns, "predicted", *grades)
 
     def failure(self, tolerance: float = TOLERANCE) -> Column:
         """How a prediction fails; null if it passes, or if truth or prediction is missing."""
@@ -61,9 +81,12 @@ def is_tested() -> Column:
 
 
 def _read_sentiment(rows: DataFrame, name: str, answer: Column) -> DataFrame:
-    parsed = with_json(rows, "_answer", answer).withColumn("is_json", F.isnotnull("_answer"))
-    sentiment = as_number(F.try_variant_get("_answer", "$.sentiment", "variant"))
-    return with_evaluated(parsed, name, sentiment).drop("_answer")
+    parsed = with_object(rows.withColumn("_answer", answer), name, "_answer", ["sentiment"])
+    read = {
+        "is_json": F.isnotnull(name) | is_json("_answer"),
+        name: Member(name, "sentiment").as_number(),
+    }
+    return parsed.withColumns(read).drop("_answer")
 
 
 def _sentiment_mismatch(tolerance: float) -> Column:
@@ -71,25 +94,18 @@ def _sentiment_mismatch(tolerance: float) -> Column:
 
 
 def _read_ratings(rows: DataFrame, name: str, answer: Column) -> DataFrame:
-    def rating(signal: Column) -> Column:
-        ticker, sentiment = as_string(signal["ticker"]), as_number(signal["sentiment"])
-        return F.struct(ticker.alias("ticker"), sentiment.alias("sentiment"))
-
     def is_complete(rated: Column) -> Column:
         return rated["ticker"].isNotNull() & rated["sentiment"].isNotNull()
 
-    parsed = with_json(rows, name, without_thoughts(answer))
-    parsed = parsed.withColumn("is_json", F.isnotnull(name))
-    listed = with_object_list(parsed, name, name, schemas.SIGNAL)
-    rated = with_evaluated(listed, name, F.transform(name, rating))
-    return rated.withColumn(name, F.when(F.forall(name, is_complete), F.col(name)))
+    parsed = with_evaluated(with_signals(rows, answer), name, ratings("signals"))
+    read = {
+        "is_json": F.isnotnull(name) | is_json("remainder"),
+        name: F.when(F.forall(name, is_complete), F.col(name)),
+    }
+    return parsed.withColumns(read).drop("signals", "remainder")
 
 
 def _ratings_mismatch(tolerance: float) -> Column:
-    def first_score(ratings: str, ticker: Column) -> Column:
-        place = F.array_position(f"{ratings}.ticker", ticker).cast("int")
-        return F.get(f"{ratings}.sentiment", place - 1)
-
     def is_off(ticker: Column) -> Column:
         return F.abs(first_score("predicted", ticker) - first_score("truth", ticker)) > tolerance
 
@@ -100,35 +116,38 @@ def _ratings_mismatch(tolerance: float) -> Column:
 
 ONE_SENTIMENT = Rubric(HEADER, _read_sentiment, _sentiment_mismatch, max_tokens=150)
 PER_COMPANY = Rubric(CHATML, _read_ratings, _ratings_mismatch, max_tokens=300)
+ALL_RUBRICS = (ONE_SENTIMENT, PER_COMPANY)
 
 
-def student_under_test(model: Backend, rubric: Rubric = ONE_SENTIMENT) -> Generator:
-    """The model as it is sampled for a test, without randomness."""
-    return Generator.of(model, max_tokens=rubric.max_tokens, temperature=0.0)
+def by_rubric(examples: DataFrame, rubrics: Sequence[Rubric]) -> Iterator[tuple[Rubric, DataFrame]]:
+    """Each rubric with the examples whose `truth` it is the first to read.
 
-
-def answer_examples(examples: DataFrame, student: Generator, rubric: Rubric) -> DataFrame:
-    """Have a live checkpoint answer the prompt of each example that the rubric can grade."""
-    gradable = rubric.with_truth(examples).where(F.isnotnull("truth"))
-    prompts = gradable.select("example_id", rubric.dialect.prompt("text").alias("prompt"))
-    return student.complete_prompts(prompts, "prompt").drop("prompt")
+    The last also gets those that none can read, with a null `truth`.
+    """
+    *earlier, last = rubrics
+    for rubric in earlier:
+        read = rubric.with_truth(examples)
+        yield rubric, read.where(F.isnotnull("truth"))
+        examples = read.where(F.isnull("truth")).drop("truth")
+    yield last, last.with_truth(examples)
 
 
 def grade_checkpoint(
     examples: DataFrame,
     replies: DataFrame,
     iteration: int = SHIPPED_ITERATION,
-    rubric: Rubric = ONE_SENTIMENT,
+    rubrics: Sequence[Rubric] = ALL_RUBRICS,
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Every example with `truth`, `predicted`, `tested` and `failure` for one checkpoint."""
-    predictions = rubric.predictions(replies.where(F.col("iteration") == iteration))
-    return (
-        rubric.with_truth(examples)
-        .join(predictions, "example_id", "left")
-        .withColumns({"tested": is_tested(), "failure": rubric.failure(tolerance)})
-        .drop("iteration", "is_json")
-    )
+    """Every example with `gradable`, `tested` and `failure` for one checkpoint.
+
+    Under a single rubric it also has that rubric's `truth` and `predicted`.
+    """
+    replies = replies.where(F.col("iteration") == iteration)
+    parts = [rubric.grade(own, replies, tolerance) for rubric, own in by_rubric(examples, rubrics)]
+    if len(parts) == 1:
+        return parts[0]
+    return union_all(*(part.drop("truth", "predicted") for part in parts))
 
 
 def errors_by_checkpoint(examples: DataFrame, replies: DataFrame) -> DataFrame:

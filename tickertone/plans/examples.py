@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone import schemas
-from tickertone.functions.chat import CHATML, HEADER, Dialect
-from tickertone.functions.json_values import as_string
+from tickertone.functions.chat import CHATML, HEADER, Dialect, in_serving_layout
+from tickertone.functions.json_values import Member
 from tickertone.functions.numbers import floor_div
 from tickertone.models.tokens import Tokenizer, whitespace_tokenizer
 from tickertone.operators.packing import pack_shards
-from tickertone.operators.parsing import with_evaluated, with_json, with_object
+from tickertone.operators.parsing import is_json, with_evaluated, with_object
 
 MAX_TOKENS = 2048
 SHARD_SIZE = 1000
@@ -22,15 +22,13 @@ MAX_BLOCKS_PER_TASK = 16_384
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `text`, `n_members`, and `status`: `ok`, `no_text` or `invalid_json`."""
     is_object = F.isnotnull("_record")
-    is_json = is_object | F.isnotnull("_other")
-    status = F.when(F.isnotnull("text"), "ok").when(is_json, "no_text").otherwise("invalid_json")
+    status = F.when(F.isnotnull("text"), "ok").when(is_object | is_json("raw_line"), "no_text")
     n_members = F.when(is_object, F.size(F.array_distinct(F.json_object_keys("raw_line"))))
     records = with_object(lines, "_record", "raw_line", schemas.EXAMPLE)
-    values = with_json(records, "_other", F.when(~is_object, F.col("raw_line")))
     return (
-        with_evaluated(values, "text", as_string(F.col("_record")["text"]))
-        .withColumns({"status": status, "n_members": n_members})
-        .drop("_record", "_other")
+        with_evaluated(records, "text", Member("_record", "text").as_string())
+        .withColumns({"status": status.otherwise("invalid_json"), "n_members": n_members})
+        .drop("_record")
     )
 
 
@@ -65,6 +63,14 @@ def with_turns(examples: DataFrame) -> DataFrame:
     )
 
 
+def for_serving(lines: DataFrame, instruction: str) -> DataFrame:
+    """Each line's example as `text` in the serving layout, or its `raw_line` and a `reason`."""
+    rewritten = with_evaluated(parse_lines(lines), "text", in_serving_layout("text", instruction))
+    reason = F.when(F.col("status") != "ok", F.col("status")).when(F.isnull("text"), "irregular")
+    bad_line = F.when(F.isnull("text"), F.col("raw_line")).alias("raw_line")
+    return rewritten.select("example_id", "split_name", "text", reason.alias("reason"), bad_line)
+
+
 def with_new_split(examples: DataFrame, valid_one_in: int = 6) -> DataFrame:
     """Add `new_split` by a hash of the text, so copies stay together and reruns agree."""
     is_valid = F.pmod(F.xxhash64("text"), F.lit(valid_one_in)) == 0
@@ -85,18 +91,23 @@ def packed_blocks(examples: DataFrame, placed: DataFrame, n_blocks: int) -> Data
     """The blocks of a `pack_sequence` in order, each with its examples' texts joined.
 
     Blocks are numbered without gaps, so they are dealt out in ranges without a pass to sample them.
+    Texts are joined shard by shard first, since any number of empty examples fit into one block.
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
     per_task = min(n_blocks // cores + 1, MAX_BLOCKS_PER_TASK)
-    item = F.struct("example_id", "n_tokens", "text")
+    texts = F.array_join(F.sort_array(F.collect_list(F.struct("example_id", "text")))["text"], "")
+    sizes = (F.sum(name).alias(name) for name in ("n_examples", "n_tokens"))
+    joined = F.min("example_id").alias("example_id"), *sizes, texts.alias("text")
     return (
-        examples.select("example_id", "text")
+        examples.selectExpr("example_id", r"text || '\n' AS text", "1 AS n_examples")
         .join(placed, "example_id")
         .withColumn("task", floor_div(F.col("block_no"), per_task).cast("int"))
         .repartitionById(max(1, math.ceil(n_blocks / per_task)), "task")
+        .groupBy("task", "block_no", floor_div(F.col("example_id"), SHARD_SIZE))
+        .agg(*joined)
         .groupBy("task", "block_no")
-        .agg(F.sort_array(F.collect_list(item)).alias("items"))
-        .select("block_no", F.col("items.example_id")[0].alias("first_example_id"), *_contents())
+        .agg(*joined)
+        .selectExpr("block_no", "example_id AS first_example_id", "n_examples", "n_tokens", "text")
         .sortWithinPartitions("block_no")
     )
 

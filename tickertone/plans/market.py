@@ -12,17 +12,15 @@ from tickertone.functions.market import (
     headline_ticker,
     percent_change,
 )
-from tickertone.functions.numbers import floor_to
-from tickertone.functions.times import HOUR_S, SECOND_US, micros
+from tickertone.functions.times import MINUTE_US, micros
 from tickertone.operators.joins import join_back, salt_bit
 from tickertone.operators.reduce import union_all
-from tickertone.operators.timeline import as_of_join, in_whole_seconds, trailing_totals
+from tickertone.operators.timeline import as_of_join, trailing_totals
 from tickertone.plans import prices, trends
+from tickertone.session import checkpoint
 
 MAX_DAYS_TO_NEXT_CLOSE = 4
 
-_QUOTE_STRETCH_US = 6 * HOUR_S * SECOND_US
-
 
 def sentiment_days(signals: DataFrame, bars: DataFrame) -> DataFrame:
     """Each close that has signals on its day and a next close soon after.
@@ -83,8 +81,8 @@ def backtest_by_source(
         .groupBy("source", "ticker", F.unix_micros("event_time").alias("at"), side)
         .agg(F.count("*").alias("n"))
     )
-    by_second = in_whole_seconds(signals, "event_time") and micros(holding) % SECOND_US == 0
-    priced = _with_entry_and_exit(trades, bars, micros(holding), micros(max_quote_age), by_second)
+    trades, quotes = checkpoint(trades), checkpoint(prices.quotes(bars))
+    priced = _with_entry_and_exit(trades, quotes, micros(holding), micros(max_quote_age))
 
     n, move = F.col("n"), percent_change(F.col("entry.price"), F.col("exit.price"))
     gain = F.when(F.col("entry.poll_seq") != F.col("exit.poll_seq"), move * F.col("side"))
@@ -98,15 +96,13 @@ def backtest_by_source(
 
 
 def _with_entry_and_exit(
-    trades: DataFrame, bars: DataFrame, holding_us: int, max_age_us: int, by_second: bool
+    trades: DataFrame, quotes: DataFrame, holding_us: int, max_age_us: int
 ) -> DataFrame:
     """Add the quotes in force at each trade's time and after the holding time, unless too old.
 
-    As an exit, a quote is dated back by the holding time, so that one lookup finds both. Trades
-    made `by_second` need only the last quote of each second.
+    As an exit, a quote is dated back by the holding time, so that one lookup finds both.
     """
     at, delays = F.col("at"), {"entry": 0, "exit": holding_us}
-    quotes = prices.quotes(bars, SECOND_US if by_second else 1)
     legs = (
         quotes.select("ticker", (at - delay).alias("at"), F.col("quote").alias(leg))
         for leg, delay in delays.items()
@@ -116,8 +112,7 @@ def _with_entry_and_exit(
         quote = F.col(leg)["value"]
         return F.when(at + delays[leg] - quote["fetched_us"] <= max_age_us, quote)
 
-    stretches = [_QUOTE_STRETCH_US] if by_second else [SECOND_US, _QUOTE_STRETCH_US]
-    joined = as_of_join(trades, union_all(*legs), "ticker", stretches)
+    joined = as_of_join(trades, union_all(*legs), "ticker", [MINUTE_US])
     return joined.withColumns({leg: fresh(leg) for leg in delays})
 
 
@@ -163,11 +158,8 @@ def around_news(
     Articles are never paired with signals: both sides are read from running totals.
     """
     at, n, span_us = F.col("at"), F.col("n"), micros(span)
-    last_before, stretch = F.unix_micros("fetched_at") - 1, SECOND_US
-    if in_whole_seconds(signals, "event_time") and span_us % SECOND_US == 0:
-        # No signal lies between two pick-ups within one second, so they can share their totals.
-        last_before, stretch = floor_to(last_before, SECOND_US), span_us
-    articles = articles.select("uuid", "ticker", "fetched_at", last_before.alias("at"))
+    last_before = F.unix_micros("fetched_at") - 1
+    articles = checkpoint(articles.select("uuid", "ticker", "fetched_at", last_before.alias("at")))
     ends = F.explode(F.array(at, at + span_us))
     points = union_all(
         signals.selectExpr("ticker", "unix_micros(event_time) AS at", "score AS value"),
@@ -175,7 +167,7 @@ def around_news(
     )
     # A span lies before the articles picked up at its end, and after those at its start.
     sides = F.posexplode(F.array(at, at - span_us)).alias("side", "at")
-    totals = trailing_totals(points, "ticker", span_us, stretch)
+    totals = trailing_totals(points, "ticker", span_us, MINUTE_US)
     spans = totals.select("ticker", sides, "n", "total", "salts")
     figures = [
         F.max(F.when(F.col("side") == number, value)).alias(f"{figure}_{side}")

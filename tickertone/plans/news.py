@@ -53,6 +53,7 @@ def headline_posts(articles: DataFrame, bars: DataFrame, source: str = NEWS_SOUR
         F.lit(source).alias("source"),
         headline_text("ticker", "title", trend_label("change_pct")).alias("text"),
         F.coalesce("publisher", F.lit(DEFAULT_AUTHOR)).alias("author"),
+        "fetched_at",
     )
 
 

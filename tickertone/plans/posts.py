@@ -1,14 +1,14 @@
 """Topic messages and the five-field posts in them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone import schemas
-from tickertone.functions.json_values import as_integer, as_text, is_string
+from tickertone.functions.json_values import Member
 from tickertone.functions.text import cashtags, distinct_cashtags, has_cashtag
 from tickertone.functions.times import from_epoch_seconds
-from tickertone.operators.parsing import with_evaluated, with_object
-from tickertone.operators.reduce import for_sketching
+from tickertone.operators.parsing import with_object
+from tickertone.operators.reduce import sketch_lane
 
 POST_COLUMNS = ("post_id", "epoch_s", "source", "text", "author")
 
@@ -18,22 +18,25 @@ def decode(messages: DataFrame) -> DataFrame:
 
     A message is corrupt, and its post all null, unless its payload is UTF-8 for exactly one JSON
     object. A timestamp that is no JSON integer is null and leaves the other columns intact.
+    Only a corrupt message keeps its `payload`.
     """
-    post = F.col("_post")
+    content = F.try_validate_utf8(F.col("payload").cast("string"))
+    post_id, timestamp, source, text, author = (Member("_post", name) for name in schemas.POST)
     typed = F.struct(
-        post.isNull().alias("corrupt"),
-        post["post_id"].alias("post_id"),
-        as_integer(post["timestamp"]).alias("epoch_s"),
-        post["source"].alias("source"),
-        as_text(post["text"]).alias("text"),
-        post["author"].alias("author"),
-        is_string(post["text"]).alias("has_text"),
-    )
-    return (
-        with_evaluated(_with_post(messages), "_post", typed)
-        .select(*messages.columns, "_post.*")
-        .withColumn("event_time", from_epoch_seconds(F.col("epoch_s")))
+        F.isnull("_post").alias("corrupt"),
+        post_id.as_text().alias("post_id"),
+        timestamp.as_integer().alias("epoch_s"),
+        source.as_text().alias("source"),
+        text.as_text().alias("text"),
+        author.as_text().alias("author"),
+        text.is_string().alias("has_text"),
     )
+    derived = {
+        "event_time": from_epoch_seconds(F.col("epoch_s")),
+        "payload": F.when(F.col("corrupt"), F.col("payload")),
+    }
+    parsed = with_object(messages, "_post", content, schemas.POST)
+    return parsed.select(*messages.columns, F.inline(F.array(typed))).withColumns(derived)
 
 
 def encode(posts: DataFrame) -> DataFrame:
@@ -43,15 +46,19 @@ def encode(posts: DataFrame) -> DataFrame:
     return members.select(message.cast("binary").alias("payload"))
 
 
-def cashtag_posts(messages: DataFrame) -> DataFrame:
-    """The decoded messages that are worth a model call: those whose text has a cashtag."""
-    tagged = decode(messages).where(F.col("has_text") & has_cashtag("text"))
-    return tagged.drop("payload", "corrupt", "has_text")
+def is_tagged() -> Column:
+    """Whether a decoded message is worth a model call, because its text has a cashtag."""
+    return (F.col("has_text") & has_cashtag("text")).eqNullSafe(True)
+
 
+def tagged(decoded: DataFrame) -> DataFrame:
+    """The posts with a cashtag among decoded messages."""
+    return decoded.where(is_tagged()).drop("payload", "corrupt", "has_text")
 
-def corrupt_messages(messages: DataFrame) -> DataFrame:
-    """The messages that hold no post, unchanged."""
-    return _with_post(messages).where(F.isnull("_post")).drop("_post")
+
+def cashtag_posts(messages: DataFrame) -> DataFrame:
+    """The posts with a cashtag among raw messages."""
+    return tagged(decode(messages))
 
 
 def distinct_posts(messages: DataFrame) -> DataFrame:
@@ -79,16 +86,15 @@ def frequent_cashtags(posts: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     n_counters, cut = round(100 / min_share), 0.9 * min_share
     mentions = posts.select(F.explode(distinct_cashtags("text")).alias("ticker"))
-    top = F.call_function("approx_top_k", "ticker", F.lit(round(2 / min_share)), F.lit(n_counters))
+    sketch = F.expr(f"approx_top_k_accumulate(ticker, {n_counters}) AS sketch")
+    merged = f"approx_top_k_combine(sketch, {n_counters})"
+    top = F.expr(f"approx_top_k_estimate({merged}, {round(2 / min_share)}) AS top")
     return (
-        for_sketching(mentions)
-        .agg(top.alias("top"), F.count("*").alias("total"))
+        mentions.groupBy(sketch_lane())
+        .agg(sketch, F.count("*").alias("total"))
+        .groupBy(F.lit("all"))
+        .agg(top, F.sum("total").alias("total"))
         .select(F.inline("top"), "total")
         .toDF("ticker", "approx_mentions", "total_mentions")
         .where(F.col("approx_mentions") >= cut * F.col("total_mentions"))
     )
-
-
-def _with_post(messages: DataFrame) -> DataFrame:
-    content = F.try_validate_utf8(F.col("payload").cast("string"))
-    return with_object(messages, "_post", content, schemas.POST)

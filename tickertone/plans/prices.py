@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.market import is_valid_price, percent_change, trend_label
-from tickertone.functions.numbers import floor_to
 from tickertone.operators.joins import join_lookup
 from tickertone.operators.reduce import last_row
 
@@ -77,17 +76,12 @@ def fetch_changes(bars: DataFrame) -> DataFrame:
     return bars.groupBy(FETCH).agg(F.when(has_two_dates, change).alias("change_pct"))
 
 
-def quotes(bars: DataFrame, step_us: int) -> DataFrame:
-    """Each ticker's last `quote` in every step of time, with the end of that step as `at`.
-
-    A quote is the price that a fetch saw: that of its bar with the latest date, if it is valid.
-    """
+def quotes(bars: DataFrame) -> DataFrame:
+    """Each fetch's `quote`, made `at` its time: the price of its latest bar, if that is valid."""
     newest = bars.groupBy(FETCH).agg(
         F.unix_micros(F.max_by("fetched_at", "trade_date")).alias("fetched_us"),
         F.max_by("close_price", "trade_date").alias("price"),
     )
-    return (
-        newest.where(is_valid_price("price"))
-        .groupBy("ticker", floor_to(F.col("fetched_us") + (step_us - 1), step_us).alias("at"))
-        .agg(F.max(F.struct("fetched_us", "poll_seq", "price")).alias("quote"))
+    return newest.where(is_valid_price("price")).selectExpr(
+        "ticker", "fetched_us AS at", "struct(fetched_us, poll_seq, price) AS quote"
     )

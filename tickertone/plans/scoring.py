@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone import schemas
+from tickertone.functions.json_values import Member
 from tickertone.functions.text import first_cashtag, has_cashtag
 from tickertone.functions.verdicts import NO_REASONING, UNKNOWN_TICKER, names_no_company
 from tickertone.models.interfaces import Scorer
@@ -14,7 +15,12 @@ from tickertone.models.settings import SCORER_POLICY
 from tickertone.operators.calls import CallPolicy, with_reply
 from tickertone.operators.joins import join_back, salt_bit
 from tickertone.operators.parsing import with_object
-from tickertone.plans.completions import company_signals, unpack_verdict
+from tickertone.plans.completions import (
+    FORMAT_ERROR,
+    company_signals,
+    unpack_verdict,
+    with_unwrapped_signals,
+)
 from tickertone.plans.posts import cashtag_posts
 from tickertone.session import checkpoint
 
@@ -26,19 +32,23 @@ def with_verdict(rows: DataFrame, body: Column | str) -> DataFrame:
     return unpack_verdict(with_object(rows, "_signal", body, schemas.SIGNAL), "_signal")
 
 
-def score(rows: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY) -> DataFrame:
+def score(
+    rows: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY, text: Column | str = "text"
+) -> DataFrame:
     """Call the scorer once for each `text`; add its verdict and `call_error`."""
-    return with_verdict(_with_answer(rows, "_body", scorer, policy), "_body").drop("_body")
+    return with_verdict(_with_answer(rows, "_body", scorer, policy, text), "_body").drop("_body")
 
 
-def _with_answer(rows: DataFrame, name: str, scorer: Scorer, policy: CallPolicy) -> DataFrame:
+def _with_answer(
+    rows: DataFrame, name: str, scorer: Scorer, policy: CallPolicy, text: Column | str = "text"
+) -> DataFrame:
     """Answers come back as JSON, so that live and recorded calls are read by the same rules."""
 
     def ask(request: str | list[str] | None) -> str | list[str]:
         answer = scorer(request)
         return list(map(_to_json, answer)) if policy.rows_per_call else _to_json(answer)
 
-    return with_reply(rows, name, "text", ask, policy)
+    return with_reply(rows, name, text, ask, policy)
 
 
 def score_each_text_once(
@@ -59,21 +69,27 @@ def score_each_text_once(
     return join_back(copies, verdicts, ["digest"], "msg_id").drop("digest")
 
 
-def repairs(docs: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY) -> DataFrame:
-    """The index documents with a failure or default ticker, scored again.
+def repairs(
+    docs: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY, whole_verdict: bool = False
+) -> DataFrame:
+    """A new verdict for each `signal_id` that has a failure or default ticker.
 
-    Documents without a cashtag, and those whose call fails again, are left out.
+    It is the scorer's score for the text's first cashtag. With `whole_verdict`, the scorer's own
+    ticker and reasoning count where it gives them. Documents without a cashtag, and those whose
+    call fails again, are left out.
     """
     broken = docs.where(names_no_company(F.col("llm_ticker")) & has_cashtag("text"))
-    rescored = score(broken, scorer, policy).where(F.col("status") != "format_error")
-    named = F.nullif("ticker", F.lit(UNKNOWN_TICKER))
-    return rescored.withColumns(
-        {
-            "llm_ticker": F.coalesce(named, first_cashtag("text")),
-            "sentiment_score": F.col("sentiment").cast("float"),
-            "llm_reasoning": F.col("reasoning"),
-        }
-    ).select(docs.columns)
+    rescored = score(broken.select("signal_id", "text"), scorer, policy)
+    ticker, reasoning = first_cashtag("text"), F.lit(NO_REASONING)
+    if whole_verdict:
+        ticker = F.coalesce(F.nullif("ticker", F.lit(UNKNOWN_TICKER)), ticker)
+        reasoning = F.col("reasoning")
+    return rescored.where(F.col("status") != "format_error").select(
+        "signal_id",
+        ticker.alias("llm_ticker"),
+        F.col("sentiment").cast("float").alias("sentiment_score"),
+        reasoning.alias("llm_reasoning"),
+    )
 
 
 def live_verdicts(
@@ -92,9 +108,14 @@ def live_service_signals(
     `error` counts as a format error.
     """
     answered = _with_answer(cashtag_posts(messages), "completion", scorer, policy)
-    error, signals = (F.get_json_object("completion", f"$.{name}") for name in ("error", "signals"))
-    content = F.when(error.isNotNull(), "").otherwise(F.coalesce(signals, "completion"))
-    return company_signals(answered.withColumn("completion", content))
+    reported = Member("envelope", "error").as_text()
+    unreadable = F.when(F.isnull("signals"), F.concat(F.lit(FORMAT_ERROR), "completion"))
+    analysis = {
+        "signals": F.when(reported.isNull(), F.col("signals")),
+        "chain_of_thought": Member("envelope", "chain_of_thought").as_text(),
+        "error": F.coalesce("call_error", reported, unreadable),
+    }
+    return company_signals(with_unwrapped_signals(answered, "completion").withColumns(analysis))
 
 
 def student_verdicts(messages: DataFrame, student: StudentScorer) -> DataFrame:
@@ -106,4 +127,4 @@ def student_verdicts(messages: DataFrame, student: StudentScorer) -> DataFrame:
 
 def as_only_signal(scored: DataFrame) -> DataFrame:
     """Posts with one verdict each, in the form that the index takes."""
-    return scored.withColumn("signal_pos", F.lit(0))
+    return scored.withColumn("signal_pos", F.lit(0)).withColumnRenamed("call_error", "error")

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone import schemas
+from tickertone.functions.chat import without_thoughts
 from tickertone.functions.times import utc_day, utc_hour
+from tickertone.functions.verdicts import first_score, ratings
 from tickertone.operators.joins import narrowed_to
-from tickertone.operators.parsing import with_json, with_object, with_object_list
-from tickertone.plans.completions import unpack_verdict
+from tickertone.operators.parsing import with_evaluated, with_object
+from tickertone.plans.completions import unpack_verdict, with_unwrapped_signals
 from tickertone.plans.posts import cashtag_posts
 from tickertone.plans.scoring import as_only_signal, with_verdict
 
@@ -27,8 +29,9 @@ def call_failure() -> Column:
 
 def recorded_verdicts(messages: DataFrame, responses: DataFrame) -> DataFrame:
     """One signal for each cashtag post from its call; a missing call counts as failed."""
-    calls = narrowed_to(responses, messages, "msg_id").where(call_failure().isNull())
-    answers = calls.select("msg_id", "body").dropDuplicates(["msg_id"])
+    body = F.when(call_failure().isNull(), F.col("body")).alias("body")
+    calls = narrowed_to(responses, messages, "msg_id")
+    answers = calls.select("msg_id", body, call_failure().alias("call_error")).distinct()
     answered = cashtag_posts(messages).join(answers, "msg_id", "left")
     return as_only_signal(with_verdict(answered, "body").drop("body"))
 
@@ -36,12 +39,47 @@ def recorded_verdicts(messages: DataFrame, responses: DataFrame) -> DataFrame:
 def service_signals(responses: DataFrame) -> DataFrame:
     """One row per signal in each answer, be it one object, a list, or an envelope around either."""
     answers = responses.where(F.col("status_code") == 200).select("msg_id", "body").distinct()
-    content = F.coalesce(F.try_variant_get("body", "$.signals", "variant"), "body")
-    listed = with_object_list(with_json(answers, "body", "body"), "body", content, schemas.SIGNAL)
-    each = listed.select("msg_id", F.posexplode("body").alias("signal_pos", "signal"))
+    listed = with_unwrapped_signals(answers, "body")
+    each = listed.select("msg_id", F.posexplode("signals").alias("signal_pos", "signal"))
     return unpack_verdict(each, "signal")
 
 
+def model_comparison(responses: DataFrame, replies: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Per ticker, which of the served model and a candidate scored it, and how far they part.
+
+    Only messages that both answered with well-formed signals count. An answer's score for a ticker
+    is the first that it gives as a JSON number from -1 to 1.
+    """
+    answered = responses.where(F.col("status_code") == 200)
+    remainders = with_evaluated(replies, "body", without_thoughts("completion"))
+    both = _scores(answered, "served").join(_scores(remainders, "candidate"), "msg_id")
+    tickers = F.explode(F.array_union("served.ticker", "candidate.ticker"))
+    scores = (first_score(side, F.col("ticker")).alias(side) for side in ("served", "candidate"))
+    served, candidate = F.col("served"), F.col("candidate")
+    shift = candidate - served
+    return (
+        both.withColumn("ticker", tickers)
+        .select("ticker", *scores)
+        .groupBy("ticker")
+        .agg(
+            F.count(shift).alias("n_both"),
+            F.count_if(candidate.isNull()).alias("n_served_only"),
+            F.count_if(served.isNull()).alias("n_candidate_only"),
+            F.count_if(F.abs(shift) > tolerance).alias("n_apart"),
+            F.count_if(F.signum(served) * F.signum(candidate) < 0).alias("n_flipped"),
+            F.round(F.avg(shift), 12).alias("mean_shift"),
+        )
+    )
+
+
+def _scores(answers: DataFrame, name: str) -> DataFrame:
+    def is_usable(rated: Column) -> Column:
+        return rated["ticker"].isNotNull() & rated["sentiment"].between(-1, 1)
+
+    readable = with_unwrapped_signals(answers, "body").where(F.isnotnull("signals"))
+    return readable.select("msg_id", F.filter(ratings("signals"), is_usable).alias(name)).distinct()
+
+
 def service_health(responses: DataFrame) -> DataFrame:
     """Per hour, the calls by outcome and the speed of those that were answered."""
     body_outcome = F.when(F.isnotnull("body"), "answered").otherwise("bad_body")

@@ -11,11 +11,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.times import HOUR_S, SECOND_US, interval, micros, utc_day, utc_hour
+from tickertone.functions.numbers import floor_to
+from tickertone.functions.times import HOUR_S, MINUTE_US, interval, micros, utc_day, utc_hour
 from tickertone.operators.joins import join_back, join_lookup, salt_bit
 from tickertone.operators.ordering import with_preceding
-from tickertone.operators.timeline import in_whole_seconds, trailing_totals
-from tickertone.plans.dashboard import SIGNAL_COLUMNS, score_statistics
+from tickertone.operators.timeline import trailing_totals
+from tickertone.plans.dashboard import SIGNAL_COLUMNS
 
 # After this many halvings a double is exactly zero.
 _HALVINGS_TO_ZERO = 1075
@@ -33,14 +34,34 @@ def daily(signals: DataFrame, *more: Column) -> DataFrame:
     return days.agg(F.count("*").alias("n_signals"), F.avg("score").alias("mean_score"), *more)
 
 
-def windowed(signals: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
-    """Score statistics per ticker in tumbling or sliding windows; works on streams too."""
-    window = F.window("event_time", interval(length), interval(slide))
-    return (
-        signals.groupBy("ticker", window)
-        .agg(*score_statistics())
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window")
+def panes(signals: DataFrame, length: timedelta) -> DataFrame:
+    """Per ticker and stretch of time, totals that `combine_panes` can add later signals to."""
+    start = F.timestamp_micros(floor_to(F.unix_micros("event_time"), micros(length)))
+    scores = (F.col("score").alias(name) for name in ("score_sum", "min_score", "max_score"))
+    alone = signals.select("ticker", start.alias("start"), F.lit(1).alias("n_signals"), *scores)
+    return combine_panes(alone)
+
+
+def combine_panes(totals: DataFrame, by: Column | str = "start") -> DataFrame:
+    """One row of totals per ticker and pane, or per ticker and anything coarser."""
+    return totals.groupBy("ticker", by).agg(
+        F.sum("n_signals").alias("n_signals"),
+        F.sum("score_sum").alias("score_sum"),
+        F.min("min_score").alias("min_score"),
+        F.max("max_score").alias("max_score"),
+    )
+
+
+def windowed(totals: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
+    """Score statistics per ticker in tumbling or sliding windows, from panes that divide both."""
+    return combine_panes(totals, F.window("start", interval(length), interval(slide))).selectExpr(
+        "ticker",
+        "window.start AS window_start",
+        "window.end AS window_end",
+        "n_signals",
+        "score_sum / n_signals AS mean_score",
+        "min_score",
+        "max_score",
     )
 
 
@@ -67,8 +88,7 @@ def moving_average(signals: DataFrame, span: timedelta = timedelta(hours=6)) ->
     """Each signal with its ticker's mean score over the trailing span, both ends included."""
     timed = signals.select(*SIGNAL_COLUMNS, F.unix_micros("event_time").alias("at"))
     points = timed.withColumns({"value": F.col("score"), "salt": salt_bit("signal_id")})
-    stretch = micros(span) if in_whole_seconds(signals, "event_time") else SECOND_US
-    totals = trailing_totals(points, "ticker", micros(span), stretch, closed=True)
+    totals = trailing_totals(points, "ticker", micros(span), MINUTE_US, closed=True)
     return join_back(timed, totals, ["ticker", "at"], "signal_id").selectExpr(
         *SIGNAL_COLUMNS, "n AS n_window", "total / n AS moving_avg"
     )

@@ -62,6 +62,38 @@ WHERE score <= -0.5 AND n_hits > 0 AND {sql.count_words("content", "'despite'")}
 """
 
 
+def sentiment_driver_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each ticker's bullish and bearish signals by the ten words that set them apart.
+
+    A word qualifies if three signals of the group have it, and it is more common there than among
+    all of the ticker's signals.
+    """
+    return dashboard.driver_terms(usable(read_table(spark, data_dir, "signal_docs")))
+
+
+SENTIMENT_DRIVER_TERMS_SQL = f"""
+WITH {sql.SIGNALS},
+sized AS (
+    SELECT ticker, text,
+        CASE WHEN score > 0 THEN 'bullish' WHEN score < 0 THEN 'bearish' END AS direction,
+        count(*) OVER (PARTITION BY ticker) AS ticker_size,
+        count(*) OVER (PARTITION BY ticker, sign(score)) AS group_size
+    FROM signals),
+counted AS (
+    SELECT ticker, direction, word, count(*) AS n_group,
+        (sum(count(*)) OVER (PARTITION BY ticker, word))::BIGINT AS n_ticker,
+        n_group / min(group_size) AS f, n_ticker / min(ticker_size) AS b
+    FROM (SELECT *, unnest(list_distinct({sql.words("text", "[$]?[a-z]+")})) AS word FROM sized)
+    WHERE word NOT LIKE '$%' GROUP BY ticker, direction, word)
+SELECT ticker, direction,
+    (row_number() OVER (PARTITION BY ticker, direction ORDER BY round(weight, 9) DESC, word))::INT
+        AS place,
+    word, n_group, n_ticker, weight
+FROM (SELECT *, (f - b) * f / b AS weight FROM counted)
+WHERE direction IS NOT NULL AND n_group >= 3 AND f > b QUALIFY place <= 10
+"""
+
+
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every ticker whether it is watched and has news, prices and signals.
 

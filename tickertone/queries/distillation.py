@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.chat import TEACHER_INSTRUCTION
+from tickertone.functions.chat import STUDENT_INSTRUCTION, TEACHER_INSTRUCTION
 from tickertone.jobs import learning, teaching
 from tickertone.models.settings import STAND_IN, configured_backend
 from tickertone.plans import distillation
@@ -95,8 +95,8 @@ FROM corpus_texts WHERE split_name = 'train'
 def augment_corpus_with_teacher_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Have the session's teacher add competitors and rate every company, for the whole corpus.
 
-    The teacher is the one that `spark.tickertone.teacher` names, or else the stand-in. The column
-    `teacher` says which it was.
+    The teacher is the one that `spark.tickertone.teacher` names, or else the stand-in, which rates
+    companies but adds none. The column `teacher` says which it was.
     """
     backend = configured_backend(spark, "teacher", STAND_IN)
     corpus, folder = read_table(spark, data_dir, "corpus_texts"), scratch_folder(spark, "augmented")
@@ -155,14 +155,17 @@ GROUP BY text_id, text HAVING count(*) FILTER (contains(response, '<think>')) =
 """
 
 
-def distill_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def distill_training_set(
+    spark: SparkSession, data_dir: str, instruction: str = STUDENT_INSTRUCTION
+) -> DataFrame:
     """Build the student's training file, as chat examples, from the teacher's replies.
 
     Each text takes its earliest reply with a think tag. What precedes the tag is the student's
     input, and the reasoning and signals are the answer to learn.
     """
     corpus, replies = _corpus_and_replies(spark, data_dir)
-    distilled = teaching.distill(corpus, replies, scratch_folder(spark, "distilled"))
+    folder = scratch_folder(spark, "distilled")
+    distilled = teaching.distill(corpus, replies, folder, instruction=instruction)
     return distilled.dataset.read().withColumnRenamed("text", "example")
 
 
@@ -190,13 +193,16 @@ SELECT text_id, example FROM ({DISTILL_TRAINING_SET_SQL})
 """
 
 
-def corpus_to_packed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_to_packed_blocks(
+    spark: SparkSession, data_dir: str, instruction: str = STUDENT_INSTRUCTION
+) -> DataFrame:
     """Go from corpus and teacher replies to packed training shards in one run.
 
     A shard is a range of 1,000 text ids. Its examples fill blocks of 2,048 tokens in order.
     """
     corpus, replies = _corpus_and_replies(spark, data_dir)
-    return teaching.distill_and_pack(corpus, replies, scratch_folder(spark, "shards")).read()
+    folder = scratch_folder(spark, "shards")
+    return teaching.distill_and_pack(corpus, replies, folder, instruction=instruction).read()
 
 
 _DISTILLED_ITEMS = f"""

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.jobs import datasets
 from tickertone.models.settings import STAND_IN, configured_backend
 from tickertone.plans import evaluation, examples, training_runs
+from tickertone.plans.completions import Generator
 from tickertone.plans.distillation import in_split
+from tickertone.plans.evaluation import ONE_SENTIMENT, PER_COMPANY
 from tickertone.queries import sql_parts as sql
 from tickertone.session import scratch_folder
 from tickertone.sources.tables import read_table
@@ -42,7 +44,7 @@ def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     student's answer, ready to be trained on.
     """
     lines, replies = _validation_and_replies(spark, data_dir)
-    mined = datasets.mine(lines, replies, scratch_folder(spark, "mined"))
+    mined = datasets.mine(lines, replies, scratch_folder(spark, "mined"), rubrics=[ONE_SENTIMENT])
     return mined.hard_negatives.select("example_id", "failure", "truth", "predicted", "text")
 
 
@@ -53,26 +55,6 @@ WHERE iteration = 200 AND failure IS NOT NULL
 """
 
 
-def evaluate_and_mine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Have the session's model answer the validation examples, and mine those that it fails."""
-    work, model = scratch_folder(spark, "evaluated"), configured_backend(spark, "model", STAND_IN)
-    lines = in_split(read_table(spark, data_dir, "example_lines"), "valid")
-    student = evaluation.student_under_test(model)
-    replies = datasets.answer_validation(lines, student, work / "student_replies")
-    mined = datasets.mine(lines, replies.read(), work)
-    return mined.hard_negatives.select("example_id", "failure", "truth", "predicted", "text")
-
-
-EVALUATE_AND_MINE_SQL = f"""
-WITH student_replies AS (
-    WITH {sql.EXAMPLES}
-    SELECT example_id, 200 AS iteration,
-        printf('{{"sentiment":%.2f}}', {sql.word_score("prompt")}) AS completion
-    FROM (SELECT *, string_split(text, {sql.HEADER_OPENER})[1] AS prompt FROM examples))
-SELECT * FROM ({MINE_HARD_NEGATIVES_SQL})
-"""
-
-
 def mine_multi_ticker_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine hard negatives among multi-company examples, comparing sentiment per ticker.
 
@@ -81,7 +63,7 @@ def mine_multi_ticker_negatives(spark: SparkSession, data_dir: str) -> DataFrame
     """
     lines, replies = _validation_and_replies(spark, data_dir)
     folder = scratch_folder(spark, "mined-per-company")
-    mined = datasets.mine(lines, replies, folder, rubric=evaluation.PER_COMPANY)
+    mined = datasets.mine(lines, replies, folder, rubrics=[PER_COMPANY])
     return mined.hard_negatives.select("example_id", "failure", "text")
 
 
@@ -117,6 +99,39 @@ WHERE t.well_formed AND failure IS NOT NULL
 """
 
 
+def evaluate_and_mine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Have the session's model answer the validation examples, and mine those that it fails.
+
+    Each example is asked and graded in its own chat dialect.
+    """
+    work, model = scratch_folder(spark, "evaluated"), configured_backend(spark, "model", STAND_IN)
+    lines = in_split(read_table(spark, data_dir, "example_lines"), "valid")
+    replies = datasets.answer_validation(lines, Generator.of(model), work / "student_replies")
+    mined = datasets.mine(lines, replies.attempts.read(), work)
+    return mined.hard_negatives.select("example_id", "dialect", "failure", "text")
+
+
+EVALUATE_AND_MINE_SQL = rf"""
+WITH {sql.EXAMPLES},
+one_sentiment AS (
+    WITH student_replies AS (
+        SELECT example_id, 200 AS iteration,
+            printf('{{"sentiment":%.2f}}', {sql.word_score("prompt")}) AS completion
+        FROM (SELECT *, string_split(text, {sql.HEADER_OPENER})[1] AS prompt FROM examples))
+    FROM (WITH {_GRADES} FROM grades)),
+per_company AS (
+    WITH student_replies AS (
+        SELECT example_id, 200 AS iteration, {sql.word_score_signals("input")} AS completion
+        FROM (
+            SELECT *, regexp_replace(string_split(text, {sql.CHATML_OPENER})[1],
+                '(?s)^.*?<\|im_start\|>user\nInput: ', '') AS input
+            FROM examples ANTI JOIN one_sentiment USING (example_id)))
+    FROM ({MINE_MULTI_TICKER_NEGATIVES_SQL}))
+SELECT example_id, 'header' AS dialect, failure, text FROM one_sentiment WHERE failure IS NOT NULL
+UNION ALL SELECT example_id, 'chatml', failure, text FROM per_company
+"""
+
+
 def reinject_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the next version of the example files, with the hard negatives moved to training.
 
@@ -126,6 +141,7 @@ def reinject_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "example_lines"),
         read_table(spark, data_dir, "student_replies"),
         scratch_folder(spark, "second-version"),
+        rubrics=[ONE_SENTIMENT],
     )
     return moved.select("example_id", "new_split", "is_hard", "text")
 

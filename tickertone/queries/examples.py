@@ -1,8 +1,11 @@
 """Queries on the files of chat examples."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.chat import STUDENT_INSTRUCTION
 from tickertone.jobs import datasets
 from tickertone.models.tokens import Tokenizer, whitespace_tokenizer
 from tickertone.plans import examples
@@ -10,6 +13,7 @@ from tickertone.plans.distillation import in_split
 from tickertone.queries import sql_parts as sql
 from tickertone.session import scratch_folder
 from tickertone.sources import jsonl
+from tickertone.sources.manifests import follow_manifest
 from tickertone.sources.tables import read_table
 
 
@@ -67,6 +71,45 @@ def split_train_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("example_id", "new_split", "text")
 
 
+def release_trainer_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    instructions: Sequence[str] = ("Rate the text.", STUDENT_INSTRUCTION),
+) -> DataFrame:
+    """Release the training and validation files, and read them as a trainer would.
+
+    Each instruction makes one release to the same path, with every regular chat rewritten as the
+    model will be prompted in service. The manifest there leads to the last release alone.
+    """
+    lines, folder = read_table(spark, data_dir, "example_lines"), scratch_folder(spark, "release")
+    for instruction in instructions:
+        datasets.release(lines, folder, instruction)
+    return follow_manifest(folder, jsonl.EXAMPLE_RECORD)
+
+
+def _exchange(turn: str) -> str:
+    """The three contents, if the text has three turns of this pattern."""
+    turns = "".join(turn.replace("ROLE", role) for role in ("system", "user", "assistant"))
+    pattern = rf"'(?s)^(?:<\|begin_of_text\|>)?{turns}$'"
+    contents = f"regexp_extract(text, {pattern}, ['system', 'asked', 'answer'])"
+    return f"CASE WHEN regexp_matches(text, {pattern}) THEN {contents} END"
+
+
+RELEASE_TRAINER_DATASET_SQL = f"""
+WITH {sql.EXAMPLES},
+chats AS (
+    SELECT split_name, example_id, unnest(coalesce(
+        {_exchange(r"<\|im_start\|>ROLE\n(.*?)<\|im_end\|>\n")},
+        {_exchange(r"<\|start_header_id\|>ROLE<\|end_header_id\|>\n\n(.*?)<\|eot_id\|>")}))
+    FROM examples WHERE split_name IN ('train', 'valid'))
+SELECT split_name, row_number() OVER (PARTITION BY split_name ORDER BY example_id) - 1 AS line_no,
+    example_id,
+    '<|im_start|>system\nRate each company.<|im_end|>\n<|im_start|>user\n' || asked
+        || '<|im_end|>\n<|im_start|>assistant\n' || answer || '<|im_end|>\n' AS text
+FROM chats WHERE NOT contains(system || ' ' || asked || ' ' || answer, '<|')
+"""
+
+
 def split_prompt_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each example into the prompt that the model sees and the answer it should give."""
     turns = examples.with_turns(_examples(spark, data_dir))

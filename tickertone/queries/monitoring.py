@@ -98,6 +98,50 @@ SELECT * EXCLUDE (signal) FROM ({sql.verdicts("listed")})
 """
 
 
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the served model with a candidate on the same posts, before replacing it.
+
+    Per ticker, this counts who scored it. Where both did, it counts the scores that lie over 0.5
+    apart or on opposite sides of zero, and gives the candidate's mean shift.
+    """
+    return service.model_comparison(
+        read_table(spark, data_dir, "service_responses"),
+        read_table(spark, data_dir, "model_replies"),
+    )
+
+
+COMPARE_MODEL_VERSIONS_SQL = f"""
+WITH {sql.REPLIES},
+answers AS (
+    SELECT msg_id, is_served, {sql.object_list("content")} AS objects
+    FROM (
+        SELECT *, if(json_exists(parsed, '$.signals'), parsed -> '$.signals', parsed) AS content
+        FROM (
+            SELECT DISTINCT msg_id, true AS is_served, {sql.strict_json("body")} AS parsed
+            FROM service_responses WHERE status_code = 200
+            UNION ALL SELECT msg_id, false, parsed FROM replies))
+    WHERE objects IS NOT NULL QUALIFY count(*) OVER (PARTITION BY msg_id) = 2),
+rated AS (
+    SELECT *, {sql.string("signal", "$.ticker")} AS ticker,
+        {sql.number("signal", "$.sentiment")} AS score
+    FROM (
+        SELECT msg_id, is_served, generate_subscripts(objects, 1) AS place,
+            unnest(objects) AS signal
+        FROM answers)),
+pairs AS (
+    SELECT ticker, arg_min(score, place) FILTER (is_served) AS served,
+        arg_min(score, place) FILTER (NOT is_served) AS candidate
+    FROM rated WHERE ticker IS NOT NULL AND score BETWEEN -1 AND 1 GROUP BY msg_id, ticker)
+SELECT ticker, count(candidate - served) AS n_both,
+    count(*) FILTER (candidate IS NULL) AS n_served_only,
+    count(*) FILTER (served IS NULL) AS n_candidate_only,
+    count(*) FILTER (abs(candidate - served) > 0.5) AS n_apart,
+    count(*) FILTER (sign(served) * sign(candidate) < 0) AS n_flipped,
+    round(avg(candidate - served), 12) AS mean_shift
+FROM pairs GROUP BY ticker
+"""
+
+
 def scoring_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show hour by hour how many scoring calls time out or fail, and how fast the rest are.
 

@@ -1,14 +1,16 @@
 """Queries on the news feed."""
 
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.jobs.ingest import NewsIngest, SeenFilter, poll_news
+from tickertone.jobs.ingest import NewsIngest, Provider, SeenFilter, poll_news
 from tickertone.jobs.signals import news_to_sentiment
 from tickertone.jobs.upkeep import SeenArticles, apply_loads
+from tickertone.models.interfaces import Scorer
 from tickertone.models.stand_ins import WordListScorer
 from tickertone.operators.calls import CallPolicy
 from tickertone.plans import news, prices
@@ -24,6 +26,11 @@ from tickertone.streaming.runs import Run, replay
 
 _INGEST_TABLES = ("news_feed", "price_bars", "watchlist")
 
+SWEEP_TIMES = tuple(datetime(2024, *day, tzinfo=UTC) for day in [(11, 14), (11, 15), (12, 1)])
+
+# What a widely used provider calls the columns that it does not name as the tables do.
+PROVIDER_FIELDS = {"publish_time": "providerPublishTime", "close_price": "Close"}
+
 
 def poll_news_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep the watchlist through a fetcher, so that one ticker's failure stops no other.
@@ -59,7 +66,7 @@ def ingest_news_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "ingest")
     ingest = NewsIngest(FolderTopic(work / "topic"), work / "outbox")
     ingest.run(*(read_table(spark, data_dir, name) for name in _INGEST_TABLES))
-    return ingest.outbox.read()
+    return ingest.published().drop("fetched_at")
 
 
 _TRENDED_ARTICLES = f"""{sql.ARTICLES},
@@ -98,13 +105,63 @@ def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         every=None,
     )
     replay(start, (landing, split_into_loads(read_table(spark, data_dir, "news_feed"), "poll_seq")))
-    return ingest.outbox.read()
+    return ingest.published().drop("fetched_at")
 
 
 STREAM_NEWS_INGEST_SQL = INGEST_NEWS_TO_TOPIC_SQL
 
 
-def news_to_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_provider_to_topic(
+    spark: SparkSession,
+    data_dir: str,
+    sweep_times: Sequence[datetime] = SWEEP_TIMES,
+    field_names: Mapping[str, str] = PROVIDER_FIELDS,
+    provider: Provider | None = None,
+) -> DataFrame:
+    """Run the live producer: ask a provider for prices and news, and publish each new article.
+
+    Without a `provider`, each sweep is answered with what had last been fetched before its time,
+    under the provider's `field_names`. The producer is started anew for every sweep.
+    """
+    work, watchlist = scratch_folder(spark, "producer"), read_table(spark, data_dir, "watchlist")
+    start = partial(NewsIngest, FolderTopic(work / "topic"), work / "outbox")
+
+    def played_back(at: datetime) -> Provider:
+        fetchers = []
+        for table in ("news_feed", "price_bars"):
+            earlier = read_table(spark, data_dir, table).where(F.col("fetched_at") < at)
+            folder = scratch_folder(spark, "recorded")
+            fetchers.append(recorded_fetcher(prices.latest_fetches(earlier), folder, field_names))
+        return Provider(*fetchers, field_names)
+
+    for at in sorted(sweep_times):
+        start().poll(provider or played_back(at), watchlist, work / "landing", at)
+    published = start().published().withColumnRenamed("fetched_at", "swept_at")
+    return published.select("uuid", "swept_at", "post_id", "epoch_s", "author", "text")
+
+
+def _as_swept(table: str) -> str:
+    return f"""{table} AS (
+    SELECT fetched.* REPLACE (epoch_us(swept_at) AS poll_seq, swept_at AS fetched_at)
+    FROM main.{table} fetched JOIN sweeps ON fetched.fetched_at < swept_at
+    QUALIFY fetched.poll_seq = max(fetched.poll_seq) OVER (PARTITION BY ticker, swept_at))"""
+
+
+POLL_PROVIDER_TO_TOPIC_SQL = f"""
+WITH sweeps AS (
+    SELECT (unnest(['2024-11-14', '2024-11-15', '2024-12-01']) || ' 00:00:00+00')::TIMESTAMPTZ
+        AS swept_at),
+{_as_swept("news_feed")}, {_as_swept("price_bars")}, {_TRENDED_ARTICLES}
+SELECT uuid, fetched_at AS swept_at, left(uuid, 8) AS post_id, epoch_s,
+    coalesce(publisher, 'Financial Reporter') AS author,
+    concat('$', ticker, ' - ', title, ' | Current Market Context: ', {sql.trend("change")}) AS text
+FROM trended
+"""
+
+
+def news_to_ticker_sentiment(
+    spark: SparkSession, data_dir: str, scorer: Scorer = WordListScorer()
+) -> DataFrame:
     """Run polled news through topic and index to daily sentiment with market context.
 
     A post counts on the day of its publication. `n_up` and `n_down` count the price trends it
@@ -112,7 +169,7 @@ def news_to_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed, bars, watchlist = (read_table(spark, data_dir, name) for name in _INGEST_TABLES)
     work = scratch_folder(spark, "news-sentiment")
-    return news_to_sentiment(feed, bars, watchlist, WordListScorer(), work)
+    return news_to_sentiment(feed, bars, watchlist, scorer, work)
 
 
 NEWS_TO_TICKER_SENTIMENT_SQL = f"""

@@ -13,6 +13,7 @@ from tickertone.session import scratch_folder
 from tickertone.sources.stored import AppendTable
 from tickertone.sources.tables import read_table, split_into_loads
 from tickertone.sources.topics import FolderTopic, Start
+from tickertone.staging import store_result
 from tickertone.streaming.runs import Run, replay
 
 
@@ -22,9 +23,9 @@ def decode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     The quarantine keeps the original bytes, so that messages can be replayed once their producer
     has been understood.
     """
-    messages = read_table(spark, data_dir, "post_messages")
-    quarantine_corrupt(messages, scratch_folder(spark, "corrupt-messages"))
-    return posts.decode(messages).select(
+    decoded = store_result(posts.decode(read_table(spark, data_dir, "post_messages")), "decoded")
+    quarantine_corrupt(decoded, scratch_folder(spark, "corrupt-messages"))
+    return decoded.select(
         "msg_id", "corrupt", "post_id", "epoch_s", "event_time", "source", "text", "author"
     )
 
@@ -55,7 +56,8 @@ def republish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(scratch_folder(spark, "republished"))
     republish(read_table(spark, data_dir, "post_messages"), topic)
     n_members = F.size(F.json_object_keys(F.col("payload").cast("string")))
-    return posts.decode(topic.read()).select(*posts.POST_COLUMNS, n_members.alias("n_members"))
+    messages = topic.read().withColumn("n_members", n_members)
+    return posts.decode(messages).select(*posts.POST_COLUMNS, "n_members")
 
 
 REPUBLISH_POSTS_SQL = f"""

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.chat import STUDENT_INSTRUCTION
 from tickertone.jobs import signals
@@ -12,6 +13,7 @@ from tickertone.models.interfaces import Scorer
 from tickertone.models.linear import StudentScorer
 from tickertone.models.settings import STAND_IN, configured_backend
 from tickertone.models.stand_ins import WordListModel, WordListScorer
+from tickertone.operators.joins import narrowed_to
 from tickertone.plans import completions, posts, scoring, service
 from tickertone.plans.completions import Generator
 from tickertone.plans.distillation import in_split, with_teacher_target
@@ -21,7 +23,7 @@ from tickertone.sources.index import FolderIndex
 from tickertone.sources.tables import read_table, split_into_loads
 from tickertone.sources.topics import FolderTopic
 from tickertone.streaming.runs import Run, replay
-from tickertone.streaming.signals import start_indexing
+from tickertone.streaming.signals import MessageLedger, start_indexing
 
 _COMPANY_SIGNAL = ("msg_id", "signal_pos", "post_id", "event_time", "ticker", "sentiment")
 
@@ -31,7 +33,8 @@ def daily_sentiment_from_topic(
 ) -> DataFrame:
     """Give the daily average sentiment per ticker, straight from raw messages.
 
-    Only posts with a cashtag and a time go to the scorer. They count on the day they were posted.
+    Only posts with a cashtag and a time go to the scorer. Each counts for its first cashtag, on the
+    day it was posted, unless its call failed.
     """
     return signals.daily_sentiment(read_table(spark, data_dir, "post_messages"), scorer)
 
@@ -157,7 +160,9 @@ FROM answered WHERE coalesce(len(objects), 0) = 0
 """
 
 
-def score_topic_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_topic_with_language_model(
+    spark: SparkSession, data_dir: str, instruction: str = STUDENT_INSTRUCTION
+) -> DataFrame:
     """Score every cashtag post with the session's language model and index the signals.
 
     The model is the one that `spark.tickertone.model` names, or else the stand-in. The column
@@ -166,7 +171,7 @@ def score_topic_with_language_model(spark: SparkSession, data_dir: str) -> DataF
     work, backend = scratch_folder(spark, "scoring"), configured_backend(spark, "model", STAND_IN)
     index = FolderIndex(work / "index")
     messages = read_table(spark, data_dir, "post_messages")
-    signals.score_messages(messages, Generator.of(backend), index, work)
+    signals.score_messages(messages, Generator.of(backend, instruction=instruction), index, work)
     model = F.lit(backend.name).alias("model")
     return index.read_signals().select(*_COMPANY_SIGNAL, "reasoning", "status", model)
 
@@ -225,13 +230,50 @@ FROM (SELECT *, {sql.distinct_cashtags("text")} AS tags FROM tagged)
 """
 
 
+def stream_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account live for every topic message, with the model's chain of thought and error text.
+
+    A message ends as `corrupt`, `no_cashtag`, `backend_error`, `format_error` or `answered`. The
+    model's output is played back from its recorded replies, and the same stream fills the index.
+    """
+    replies = read_table(spark, data_dir, "model_replies")
+
+    def complete(tagged: DataFrame) -> DataFrame:
+        return completions.with_recorded_completions(tagged, narrowed_to(replies, tagged, "msg_id"))
+
+    ledger = MessageLedger(scratch_folder(spark, "message-outcomes"))
+    _replay_into_index(spark, data_dir, complete, ledger.start)
+    outcomes = ledger.outcomes.read()
+    return outcomes.select("msg_id", "outcome", "n_signals", "chain_of_thought", "error")
+
+
+STREAM_MESSAGE_OUTCOMES_SQL = f"""
+WITH {sql.POSTS}, {sql.REPLIES}
+SELECT msg_id,
+    CASE WHEN corrupt THEN 'corrupt'
+        WHEN (has_text AND regexp_matches(text, {sql.CASHTAG})) IS NOT TRUE THEN 'no_cashtag'
+        WHEN completion IS NULL THEN 'backend_error' WHEN objects IS NULL THEN 'format_error'
+        ELSE 'answered' END AS outcome,
+    if(outcome = 'answered', len(objects), 0)::INT AS n_signals,
+    CASE WHEN outcome IN ('format_error', 'answered') THEN
+        if(reasoned, {sql.strip(f"regexp_extract(completion, {sql.THINK_BLOCK}, 1)")},
+            'No reasoning generated.') END AS chain_of_thought,
+    CASE outcome WHEN 'backend_error' THEN coalesce(call_error, 'no reply')
+        WHEN 'format_error' THEN 'LLM Format Error. Raw output: ' || remainder END AS error
+FROM posts LEFT JOIN replies USING (msg_id)
+"""
+
+
 def _replay_into_index(
-    spark: SparkSession, data_dir: str, to_signals: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    plan: Callable[[DataFrame], DataFrame],
+    start: Callable[..., StreamingQuery] = start_indexing,
 ) -> FolderIndex:
     work = scratch_folder(spark, "index-stream")
     topic, run = FolderTopic(work / "topic"), Run(work / "checkpoint")
     index = FolderIndex(work / "index")
     messages = topic.subscribe(run.checkpoint, "earliest")
     loads = split_into_loads(read_table(spark, data_dir, "post_messages"), "appended_at")
-    replay(partial(start_indexing, messages, to_signals, index, run), (topic.messages, loads))
+    replay(partial(start, messages, plan, index, run), (topic.messages, loads))
     return index

@@ -51,9 +51,9 @@ def utc_hour(instant: str) -> str:
     return f"to_timestamp(floor(epoch({instant}) / 3600) * 3600)"
 
 
-def words(text: str) -> str:
+def words(text: str, pattern: str = "[a-z]+") -> str:
     """Unicode lower-cases a dotted capital I to `i` and a combining dot; DuckDB drops the dot."""
-    return f"regexp_extract_all(lower(replace({text}, chr(304), 'i' || chr(775))), '[a-z]+')"
+    return f"regexp_extract_all(lower(replace({text}, chr(304), 'i' || chr(775))), '{pattern}')"
 
 
 def count_words(text: str, wanted: str) -> str:

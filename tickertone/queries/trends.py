@@ -146,7 +146,7 @@ def stream_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     view = WindowView(scratch_folder(spark, "hourly-view"))
     _replay_index(spark, data_dir, "indexed_at", view.start)
-    return view.table.read().drop("window_end")
+    return view.read().drop("window_end")
 
 
 STREAM_TICKER_SENTIMENT_SQL = f"""
@@ -161,7 +161,7 @@ def stream_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live six-hour moving average per ticker, advancing every hour."""
     view = WindowView(scratch_folder(spark, "moving-view"), timedelta(hours=6))
     _replay_index(spark, data_dir, "indexed_at", view.start)
-    return view.table.read().selectExpr(
+    return view.read().selectExpr(
         "ticker", "window_start", "window_end", "n_signals", "mean_score AS moving_avg"
     )
 

@@ -1,9 +1,9 @@
 """The declared schemas of the JSON records and of the input tables."""
 
-# A member is a variant where its JSON type, or the difference between null and absent, matters.
-POST = "post_id string, timestamp variant, source string, text variant, author string"
-SIGNAL = "ticker variant, sentiment variant, reasoning variant"
-EXAMPLE = "text variant"
+POST = ("post_id", "timestamp", "source", "text", "author")
+SIGNAL = ("ticker", "sentiment", "reasoning")
+ENVELOPE = ("signals", "chain_of_thought", "error")
+EXAMPLE = ("text",)
 
 WATCHLIST = "ticker string, pos int"
 

@@ -15,9 +15,6 @@ from tickertone.sources.files import Folder
 
 PACKAGE = "tickertone"
 
-# Below this, a table has too few file splits to keep all cores busy.
-SMALL_BYTES_PER_CORE = 8 << 20
-
 # Recommended, not required: jobs run in any session. These take effect only at its start.
 CONTEXT_SETTINGS = {
     "spark.app.name": PACKAGE,
@@ -37,7 +34,6 @@ SQL_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 _shipping = threading.Lock()
@@ -82,19 +78,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's rough estimate of a table's size. Nothing is computed for it."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Divide a small table among all cores, ahead of work that is slow for each row.
-
-    A table of a few files is read by a few tasks. A large one keeps its partitioning.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = not rows.isStreaming and estimated_bytes(rows) < cores * SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+def settings_under(spark: SparkSession, name: str) -> dict[str, str]:
+    """The settings that start with `spark.tickertone.<name>.`, without that prefix."""
+    prefix = f"spark.{PACKAGE}.{name}."
+    settings = spark.conf.getAll.items()
+    return {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,7 +16,8 @@ class Commits:
 
     A write goes to a hidden staging folder and is published by one rename, so readers never see
     half of it, and the load id in the name tells a restarted job what it has already done.
-    A folder takes one writer at a time.
+    Small files in `_log` name every commit by its number and by its id, so that none of this has
+    to list the earlier commits. A folder takes one writer at a time.
     """
 
     folder: Folder
@@ -23,33 +25,53 @@ class Commits:
 
     def has(self, load_id: str | None) -> bool:
         """Whether a load of this id has been committed. One without an id never has."""
-        if load_id is None:
+        if load_id is None or not (latest := self.latest()):
             return False
-        return self.folder.last_child(self._name("[0-9]" * 9, load_id)) is not None
+        return load_id_of(latest) == load_id or self._log.contains(f"id-{load_id}")
 
     def latest(self) -> Folder | None:
-        return self.folder.last_child(f"{self.kind}=*")
+        return next(self.newest_first(), None)
 
     def count(self) -> int:
-        """How many commits there have been, which is the number of the next."""
-        last = self.latest()
-        return int(last.name.removeprefix(f"{self.kind}=").partition("_")[0]) + 1 if last else 0
+        """The number of the next commit. One that was cut short can leave a gap."""
 
-    def newest_first(self) -> Iterator[Folder]:
-        for number in reversed(range(self.count())):
-            if commit := self.folder.last_child(f"{self.kind}={number:09d}_*"):
-                yield commit
+        def is_free(number: int) -> bool:
+            return not self._log.contains(str(number))
+
+        bound = 0
+        while not is_free(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_free)
+
+    def newest_first(self, since: int = 0) -> Iterator[Folder]:
+        """The commits from the number `since` on."""
+        for number in reversed(range(since, self.count())):
+            if self.folder.contains(name := self._log.read_json(str(number))):
+                yield self.folder / name
 
     @contextmanager
     def add(self, load_id: str | None = None) -> Iterator[Folder]:
         """Yield a folder to write to, and publish it if the block finishes."""
-        token = uuid.uuid4().hex
-        target = self.folder / self._name(f"{self.count():09d}", load_id or token)
+        if load_id is not None and not re.fullmatch(r"[A-Za-z0-9._-]+", load_id):
+            raise ValueError(f"a load id holds letters, digits, '.', '_' and '-', not {load_id!r}")
+        token, number = uuid.uuid4().hex, self.count()
+        name = f"{self.kind}={number:09d}_{load_id or token}"
         staging = self.folder / "_staging" / token
         yield staging
-        staging.move_to(target)
+        # An id is logged by the next commit, since only the rename makes its own certain.
+        if previous := self.latest():
+            self._log.remember(f"id-{load_id_of(previous)}", lambda: previous.name)
+        self._log.write_json(str(number), name)
+        staging.move_to(self.folder / name)
 
-    def _name(self, number: str, load_id: str) -> str:
-        if not re.fullmatch(r"[A-Za-z0-9._-]+", load_id):
-            raise ValueError(f"a load id holds letters, digits, '.', '_' and '-', not {load_id!r}")
-        return f"{self.kind}={number}_{load_id}"
+    @property
+    def _log(self) -> Folder:
+        return self.folder / "_log"
+
+
+def number_of(commit: Folder) -> int:
+    return int(commit.name.partition("=")[2].partition("_")[0])
+
+
+def load_id_of(commit: Folder) -> str:
+    return commit.name.partition("_")[2]

@@ -64,17 +64,23 @@ class Folder:
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file, which appears whole or not at all."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
-        stream = self._file_system.create(draft._hadoop_path, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-        draft.move_to(self / name)
+        self._draft(content).move_to(self / name)
 
     def write_json(self, name: str, value: Any) -> None:
         self.write_bytes(name, json.dumps(value).encode())
 
+    def update_json(self, name: str, value: Any) -> None:
+        """Give a small file new content by one rename, so that nobody reads half of it."""
+        draft, target = self._draft(json.dumps(value, indent=1).encode()), self / name
+        if not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
+            # Some file systems rename onto an existing file only through their newer interface.
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            system = self._file_system
+            context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+            context.rename(draft._hadoop_path, target._hadoop_path, options)
+
     def read_json(self, name: str) -> Any:
         stream = self._file_system.open((self / name)._hadoop_path)
         try:
@@ -88,6 +94,15 @@ class Folder:
             self.write_json(name, first_value())
         return self.read_json(name)
 
+    def _draft(self, content: bytes) -> "Folder":
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        stream = self._file_system.create(draft._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return draft
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -1,31 +1,41 @@
 """The signal index that dashboards read: a table by event date, or an Elasticsearch index.
 
-Both take decoded posts with a `signal_pos`, `ticker`, `sentiment`, `reasoning` and `status`.
+Both take decoded posts with a `signal_pos`, `ticker`, `sentiment`, `reasoning` and `status`, and
+with a `chain_of_thought` and an `error` where these are known.
 A document holds the verdict under the names that dashboards know, and its time as `@timestamp`.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import utc_day
+from tickertone.functions.verdicts import BACKEND_ERROR
 from tickertone.schemas import SIGNAL_DOCS
+from tickertone.session import settings_under
 from tickertone.sources.files import Folder
-from tickertone.sources.stored import AppendTable
+from tickertone.sources.stored import FoldedTable
 
 _UNCHANGED = ("msg_id", "signal_pos", "post_id", "source", "author", "text", "sentiment", "status")
 
+_OPTIONAL = {"chain_of_thought": "string", "error": "string", "retried": "boolean"}
+
 _STORED_DOCUMENT = f"""
     {SIGNAL_DOCS}, `@timestamp` timestamp, msg_id bigint, signal_pos int, post_id string,
-    sentiment double, status string, event_date date
+    sentiment double, status string, chain_of_thought string, error string, retried boolean,
+    event_date date
 """
 
 
 def _documents(signals: DataFrame) -> DataFrame:
+    absent = _OPTIONAL.keys() - signals.columns
+    signals = signals.withColumns({name: F.lit(None).cast(_OPTIONAL[name]) for name in absent})
     return signals.select(
         *_UNCHANGED,
+        *_OPTIONAL,
         F.col("event_time").alias("@timestamp"),
         F.current_timestamp().alias("indexed_at"),
         F.col("ticker").alias("llm_ticker"),
@@ -39,6 +49,8 @@ class FolderIndex:
     """An index kept as Parquet files, partitioned by `event_date`.
 
     Its folder is a `signal_docs` table with some more columns, so every view can read it.
+    A post for which the model could not be reached leaves a placeholder without a ticker, which
+    `read` hides once a later run has indexed the post's signals.
     """
 
     folder: Folder
@@ -49,14 +61,27 @@ class FolderIndex:
         documents = _documents(signals).withColumns(
             {"post_no": F.col("msg_id"), "event_time": time, "event_date": utc_day(time)}
         )
-        self._table.append_numbered(documents.hint("rebalance", "event_date"), "signal_id", load_id)
+        documents = documents.where(F.isnull("retried") | (F.col("status") != BACKEND_ERROR))
+        by_date = documents.hint("rebalance", "event_date")
+        self._table.append_numbered(by_date, "signal_id", load_id, retried=F.col("retried"))
 
     def without_indexed(self, messages: DataFrame) -> DataFrame:
-        """The messages that can be indexed without creating duplicates."""
-        return self._table.without_stored(messages, "msg_id")
+        """The messages that have no document, or, marked as `retried`, only a placeholder."""
+        retried = F.bool_and(F.col("status") == BACKEND_ERROR).alias("retried")
+        indexed = self._table.read_for(messages, "msg_id").groupBy("msg_id").agg(retried)
+        return messages.join(indexed, "msg_id", "left").where("retried IS NOT FALSE")
+
+    def compact(self) -> None:
+        """Gather the loads so far by date, so that `read` no longer lists each of them."""
+        self._table.fold()
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        docs = self._table.read()
+        if not self._table.highest().get("retried"):
+            return docs
+        is_placeholder = F.col("status") == BACKEND_ERROR
+        unanswered = docs.where(is_placeholder).join(docs.where("retried"), "msg_id", "left_anti")
+        return docs.where(~is_placeholder).unionByName(unanswered)
 
     def read_signals(self) -> DataFrame:
         """The documents under the names with which they were appended."""
@@ -64,8 +89,9 @@ class FolderIndex:
         return self.read().withColumnsRenamed(names)
 
     @property
-    def _table(self) -> AppendTable:
-        return AppendTable(self.folder, _STORED_DOCUMENT, partition_by="event_date")
+    def _table(self) -> FoldedTable:
+        day = F.unix_date("event_date")
+        return FoldedTable(self.folder, _STORED_DOCUMENT, partition_by="event_date", slice_by=day)
 
 
 @dataclass(frozen=True)
@@ -74,16 +100,21 @@ class SearchIndex:
 
     nodes: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, signals: DataFrame, load_id: str | None = None) -> None:
-        """Index the documents under ids made of their key, so a load needs no id of its own."""
+        """Index the documents under ids made of their key, so a load needs no id of its own.
+
+        A placeholder has the id of its post's first signal, which later takes its place.
+        """
         options = {
             "es.nodes": self.nodes,
             "es.resource": self.name,
             "es.index.auto.create": "true",
             "es.mapping.id": "doc_id",
+            **self.options,
         }
-        doc_id = F.concat_ws(":", "msg_id", "signal_pos")
+        doc_id = F.concat_ws(":", "msg_id", F.greatest("signal_pos", F.lit(0)))
         documents = _documents(signals).withColumn("doc_id", doc_id)
         writer = documents.write.format("org.elasticsearch.spark.sql").mode("append")
         writer.options(**options).save()
@@ -96,9 +127,15 @@ class SearchIndex:
 Index = FolderIndex | SearchIndex
 
 
-def open_index(spark: SparkSession, address: str) -> Index:
-    """The index at `es://host:port[,host:port]/name`, or in any other path."""
+def open_index(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+) -> Index:
+    """The index at `es://host:port[,host:port]/name`, or in any other path.
+
+    The connector is given each setting `spark.tickertone.index.<option>`, and `options`.
+    """
     parts = urlsplit(address)
     if parts.scheme == "es":
-        return SearchIndex(parts.netloc, parts.path.strip("/"))
+        options = {**settings_under(spark, "index"), **(options or {})}
+        return SearchIndex(parts.netloc, parts.path.strip("/"), options)
     return FolderIndex(Folder(spark, address))

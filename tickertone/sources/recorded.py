@@ -1,6 +1,6 @@
 """A provider played back from earlier fetches, for running the polling jobs offline."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
 
@@ -15,12 +15,15 @@ ROWS_PER_FILE = 20_000
 Fetcher = Callable[[str], list[dict[str, Any]]]
 
 
-def recorded_fetcher(fetched: DataFrame, folder: Folder) -> Fetcher:
+def recorded_fetcher(
+    fetched: DataFrame, folder: Folder, field_names: Mapping[str, str] | None = None
+) -> Fetcher:
     """A fetcher that answers with a ticker's rows of `fetched`, and fails if there are none.
 
-    The rows are stored in a new folder, sorted so that each lookup reads little of it.
+    Like a provider, it omits null fields, and calls columns by its own `field_names`. The rows are
+    stored in a new folder, sorted so that each lookup reads little of it.
     """
-    items = fetched.drop("poll_seq", "fetched_at")
+    items = fetched.drop("poll_seq", "fetched_at").withColumnsRenamed(dict(field_names or {}))
     by_ticker = items.orderBy("ticker", *items.drop("ticker").columns)
     by_ticker.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder.path)
     return LoadOnWorker(partial(_open_recordings, folder.uri))
@@ -33,6 +36,7 @@ def _open_recordings(uri: str) -> Fetcher:
         rows = recordings.to_table(filter=pyarrow.dataset.field("ticker") == ticker)
         if not rows:
             raise LookupError(f"nothing is recorded for {ticker}")
-        return rows.drop_columns("ticker").to_pylist()
+        records = rows.drop_columns("ticker").to_pylist()
+        return [{name: x for name, x in record.items() if x is not None} for record in records]
 
     return fetch

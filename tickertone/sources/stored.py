@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.operators.joins import broadcast_if_few, narrowed_to
-from tickertone.sources.commits import Commits
+from tickertone.sources.commits import Commits, load_id_of, number_of
 from tickertone.sources.files import Folder
 
 MAX_SLICES = 4096
@@ -57,26 +57,47 @@ class AppendTable(_Table):
     def loads(self) -> Commits:
         return Commits(self.folder, "load")
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
-        """Add `rows` as one load."""
+    def append(
+        self,
+        rows: DataFrame,
+        load_id: str | None = None,
+        where: Column | bool = True,
+        **tracked: Column,
+    ) -> bool:
+        """Add the `rows` that meet a condition as one load.
+
+        The greatest value of each `tracked` number, over all `rows`, is kept for `highest`.
+        """
         if self.loads.has(load_id):
             return False
+        highest, seen = self.highest(), Observation()
+        if tracked:
+            rows = rows.observe(seen, *(F.max(tracked[name]).alias(name) for name in tracked))
         with self.loads.add(load_id) as staging:
-            self._write(rows, staging, self.partition_by)
+            self._write(rows.where(F.lit(where)), staging, self.partition_by)
+            for name in tracked:
+                if (value := seen.get[name]) is not None:
+                    highest[name] = max(value, highest.get(name, value))
+            if highest:
+                staging.write_json(NOTES_FILE, highest)
         return True
 
-    def append_missing(self, rows: DataFrame, key: str) -> None:
+    def highest(self) -> dict[str, int]:
+        """The greatest value so far of each number that loads have tracked. No row is read."""
+        return _notes(self.loads.latest()) or {}
+
+    def append_missing(self, rows: DataFrame, *key: str, load_id: str | None = None) -> None:
         """Add the rows whose key the table does not hold yet."""
-        self.append(rows.join(self.read(), key, "left_anti"))
+        if not self.loads.has(load_id):
+            self.append(self.without_stored(rows, *key), load_id)
 
-    def append_numbered(self, rows: DataFrame, id_column: str, load_id: str | None = None) -> None:
+    def append_numbered(
+        self, rows: DataFrame, id_column: str, load_id: str | None = None, **tracked: Column
+    ) -> None:
         """Add `rows` with new ids, which are higher than all earlier ones but have gaps."""
-        highest = (
-            self.read_load(load).agg(F.max(id_column)).first()[0]
-            for load in self.loads.newest_first()
-        )
-        first_id = next((value for value in highest if value is not None), 0) + 1
-        self.append(rows.withColumn(id_column, F.monotonically_increasing_id() + first_id), load_id)
+        new_id = F.monotonically_increasing_id() + self.highest().get(id_column, 0) + 1
+        tracked[id_column] = F.col(id_column)
+        self.append(rows.withColumn(id_column, new_id), load_id, **tracked)
 
     def read(self) -> DataFrame:
         return self._read(self.folder) if self.loads.latest() else self._read()
@@ -85,9 +106,9 @@ class AppendTable(_Table):
         """As much of the table as a join with `load` on `key` needs."""
         return narrowed_to(self.read(), load, key) if self.loads.latest() else self._read()
 
-    def without_stored(self, load: DataFrame, key: str) -> DataFrame:
-        """The rows of `load` whose key the table does not hold."""
-        return load.join(self.read_for(load, key), key, "left_anti")
+    def without_stored(self, load: DataFrame, *key: str) -> DataFrame:
+        """The rows of `load` whose key the table does not hold. Its first part narrows the scan."""
+        return load.join(self.read_for(load, key[0]), list(key), "left_anti")
 
     def read_load(self, load: Folder) -> DataFrame:
         return self._read(load)
@@ -126,8 +147,7 @@ class SnapshotTable(_Table):
 
     def notes(self) -> Any:
         """The notes stored with the latest version, or None."""
-        latest = self.versions.latest()
-        return latest.read_json(NOTES_FILE) if latest and latest.contains(NOTES_FILE) else None
+        return _notes(self.versions.latest())
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -180,6 +200,10 @@ class MergeTable(_Table):
     def read(self) -> DataFrame:
         return self._read_slices(range(MAX_SLICES))
 
+    def read_slices_of(self, rows: DataFrame) -> DataFrame:
+        """The slices in which these rows would lie. No other is listed or read."""
+        return self._read_slices(self._rows_per_slice(rows))
+
     @property
     def _slice_no(self) -> Column:
         return F.pmod(F.coalesce(self.slice_by, F.lit(0)), F.lit(MAX_SLICES)).cast("int")
@@ -205,6 +229,44 @@ class MergeTable(_Table):
             staging.write_json(SLICES_FILE, {"kept": kept, "written": written})
 
 
+@dataclass(frozen=True, kw_only=True)
+class FoldedTable(AppendTable):
+    """An appended table whose loads are folded into a merged one from time to time.
+
+    A load so costs only its own rows, and a reader lists only the slices and the recent loads.
+    `reduce` combines rows, and must give the same result however they are grouped for it.
+    """
+
+    slice_by: Column
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    @property
+    def folded(self) -> MergeTable:
+        return MergeTable(self.folder / "_folded", self.schema, slice_by=self.slice_by)
+
+    def fold(self, min_loads: int = 1) -> None:
+        """Merge the recent loads into the slices, if there are that many."""
+        if self.loads.count() - self._n_folded() >= min_loads and (recent := self._recent()):
+            self.folded.merge(self._read(*recent), self.reduce, str(number_of(recent[0]) + 1))
+
+    def read_recent(self) -> DataFrame:
+        """The rows that have not been folded yet."""
+        return self._read(*self._recent()) if self._n_folded() else super().read()
+
+    def read(self) -> DataFrame:
+        n_folded = self._n_folded()
+        rows = self.read_recent().union(self.folded.read()) if n_folded else super().read()
+        # Had another job folded in between, the two parts would overlap.
+        return self.reduce(rows) if n_folded == self._n_folded() else self.read()
+
+    def _n_folded(self) -> int:
+        version = self.folded.versions.latest()
+        return int(load_id_of(version)) if version else 0
+
+    def _recent(self) -> list[Folder]:
+        return list(self.loads.newest_first(self._n_folded()))
+
+
 def inventory(table: Folder) -> tuple[list[Folder], list[Folder]]:
     """The folders that make up a replaced or merged table now, and its needless versions."""
     versions = table.children("version=*")
@@ -216,6 +278,10 @@ def inventory(table: Folder) -> tuple[list[Folder], list[Folder]]:
     return current, [version for version in versions[:-1] if version.name not in needed]
 
 
+def _notes(commit: Folder | None) -> Any:
+    return commit.read_json(NOTES_FILE) if commit and commit.contains(NOTES_FILE) else None
+
+
 def _holders(version: Folder | None) -> dict[int, str]:
     """For each slice of a merged table's version, the name of the version that wrote it."""
     if version is None:

@@ -3,7 +3,9 @@
 Either kind delivers rows of `msg_id`, `appended_at` and `payload`.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import partial
 from typing import Any, Literal
 from urllib.parse import urlsplit
 
@@ -11,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.schemas import POST_MESSAGES
+from tickertone.session import settings_under
 from tickertone.sources.files import Folder
-from tickertone.sources.stored import AppendTable
+from tickertone.sources.stored import AppendTable, SnapshotTable
 from tickertone.sources.tables import read_as
 
 Start = Literal["latest", "earliest"]
@@ -45,22 +48,30 @@ class FolderTopic:
     def subscribe(self, checkpoint: Folder, start: Start = "latest") -> DataFrame:
         """Follow the topic. `start` applies only to the first start with this checkpoint.
 
-        The backlog is ruled out by the names of its loads or files, so it is never read.
+        A backlog of loads is ruled out by name, so it is never read. The names of another
+        program's files can be many, and are kept as a table beside the checkpoint.
         """
         if start not in ("latest", "earliest"):
             raise ValueError(f"start is 'latest' or 'earliest', not {start!r}")
-        backlog = checkpoint.remember("backlog.json", self._backlog if start == "latest" else dict)
+        old_files = SnapshotTable(checkpoint / "backlog", "file_name string")
+        note_backlog = partial(self._note_backlog, old_files) if start == "latest" else dict
+        backlog = checkpoint.remember("backlog.json", note_backlog)
         stream = self.messages.read_stream(
             backlog.get("last_load"), maxFilesPerTrigger=self.max_files_per_batch
         )
-        if files := backlog.get("files"):
-            return stream.where(~F.col("_metadata.file_name").isin(files))
+        if backlog.get("has_files"):
+            named = stream.select("*", "_metadata.file_name")
+            return named.join(old_files.read(), "file_name", "left_anti").drop("file_name")
         return stream
 
-    def _backlog(self) -> dict[str, Any]:
+    def _note_backlog(self, old_files: SnapshotTable) -> dict[str, Any]:
         if last_load := self.messages.loads.latest():
             return {"last_load": last_load.name}
-        return {"files": [file.name for file in self.folder.children("*.parquet")]}
+        if not self.folder.last_child("*.parquet"):
+            return {}
+        files = self.folder.spark.read.format("binaryFile").load(self.folder.path)
+        old_files.replace(files.select("_metadata.file_name"))
+        return {"has_files": True}
 
 
 @dataclass(frozen=True)
@@ -70,6 +81,7 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_messages_per_batch: int = 10_000_000
 
     def publish(self, payloads: DataFrame, load_id: str | None = None) -> None:
@@ -91,7 +103,7 @@ class KafkaTopic:
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def _options(self, **options: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **options}
+        return {"kafka.bootstrap.servers": self.servers, **options, **self.options}
 
 
 Topic = FolderTopic | KafkaTopic
@@ -107,11 +119,18 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or in any other path."""
+def open_topic(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+) -> Topic:
+    """The topic at `kafka://host:port[,host:port]/name`, or in any other path.
+
+    The connector is given each setting `spark.tickertone.topic.<option>`, and `options`, such as
+    `kafka.client.id`, `kafka.sasl.jaas.config` or `minPartitions`.
+    """
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"))
+        options = {**settings_under(spark, "topic"), **(options or {})}
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), options)
     return FolderTopic(Folder(spark, address))
 
 

@@ -1,6 +1,7 @@
 """Continuous work on the news feed."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from tickertone.plans import news
 from tickertone.sources.files import Folder
 from tickertone.sources.stored import AppendTable
 from tickertone.streaming.dedup import once_ever, once_within
+from tickertone.streaming.late import LateRows
 from tickertone.streaming.runs import Run
 
 POLLING_INTERVAL = timedelta(seconds=60)
@@ -51,8 +53,15 @@ def start_dedup(
     """Append one sighting of each article to `emitted`, forgetting ids after any `horizon`.
 
     The horizon runs on fetch time, so a headline that was published long ago still gets through.
+    A sighting that arrives more than the horizon late cannot be judged, and goes to `too_late`.
     """
     articles = news.identified(feed)
     if horizon is None:
-        return run.start(once_ever(articles, "uuid"), emitted.append)
-    return run.start(once_within(articles, "uuid", "fetched_at", horizon), emitted.append)
+        return run.start_stateful(once_ever(articles, "uuid"), emitted.append)
+    first = once_within(articles, "uuid", "fetched_at", horizon)
+    return LateRows(too_late(emitted), ["fetched_at"], horizon).start(articles, first, emitted, run)
+
+
+def too_late(emitted: AppendTable) -> AppendTable:
+    """The sightings that came too late for the stream that fills `emitted`."""
+    return replace(emitted, folder=emitted.folder / "_too_late")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.times import interval
-from tickertone.session import SMALL_BYTES_PER_CORE, estimated_bytes, overridden
+from tickertone.session import overridden
 from tickertone.sources.files import Folder
 from tickertone.sources.stored import AppendTable
 
@@ -25,11 +25,14 @@ _POLL_S = 0.2
 class Run:
     """Where a stream keeps its progress, and how often it looks for new input.
 
-    Without `every`, the stream works through what has arrived and then stops.
+    Without `every`, the stream works through what has arrived and then stops. Every partition
+    of a stream's state writes files in every batch, so `state_partitions` defaults to one for each
+    core. The first start fixes their number for good.
     """
 
     checkpoint: Folder
     every: timedelta | None = None
+    state_partitions: int | None = None
 
     def start(self, stream: DataFrame, write: Write, mode: str = "append") -> StreamingQuery:
         """Hand each micro-batch to `write`, with a load id that is the same if it is replayed.
@@ -53,6 +56,15 @@ class Run:
             .start()
         )
 
+    def start_stateful(
+        self, stream: DataFrame, write: Write, mode: str = "append"
+    ) -> StreamingQuery:
+        """Like `start`, for a stream that keeps state."""
+        spark = stream.sparkSession
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        with overridden(spark, {_PARTITIONS: str(partitions)}):
+            return self.start(stream, write, mode)
+
 
 def stop_after_batch(query: StreamingQuery) -> None:
     """Stop a stream once the micro-batch in hand, if any, has been written."""
@@ -92,22 +104,9 @@ def replay(
     the job is started from its checkpoint and runs until it has caught up.
     """
     inboxes, histories = zip(*feeds)
-    spark = inboxes[0].folder.spark
-    partitions = {_PARTITIONS: str(_state_partitions([loads[0] for loads in histories]))}
     for arrivals in zip(*histories, strict=True):
         for inbox, load in zip(inboxes, arrivals):
             inbox.append(load)
-        with overridden(spark, partitions):
-            query = start()
+        query = start()
         query.awaitTermination()
     return query
-
-
-def _state_partitions(loads: Sequence[DataFrame]) -> int:
-    """The session's shuffle partitions, or fewer if the loads and the cores cannot fill them.
-
-    Every partition of a stream's state writes files in every batch, and none is ever coalesced.
-    """
-    spark = loads[0].sparkSession
-    filled = sum(map(estimated_bytes, loads)) // SMALL_BYTES_PER_CORE
-    return min(int(spark.conf.get(_PARTITIONS)), max(spark.sparkContext.defaultParallelism, filled))

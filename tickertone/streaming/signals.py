@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.times import interval
-from tickertone.plans import posts, service
+from tickertone.operators.reduce import union_all
+from tickertone.plans import completions, posts, service
+from tickertone.plans.completions import Complete
 from tickertone.schemas import POST_MESSAGES
+from tickertone.session import cached
 from tickertone.sources.files import Folder
 from tickertone.sources.index import Index
 from tickertone.sources.stored import AppendTable
 from tickertone.streaming.dedup import once_within
+from tickertone.streaming.late import LateRows
 from tickertone.streaming.runs import Run
 
 _CALL_COLUMNS = ("msg_id", "called_at", "elapsed_ms", "status_code")
@@ -35,18 +39,55 @@ def start_indexing(
 
     def write(batch: DataFrame, load_id: str) -> None:
         if quarantine:
-            AppendTable(quarantine, POST_MESSAGES).append(posts.corrupt_messages(batch), load_id)
+            corrupt = posts.decode(batch).where("corrupt")
+            AppendTable(quarantine, POST_MESSAGES).append(corrupt, load_id)
         index.append(to_signals(batch), load_id)
 
     return run.start(messages, write)
 
 
+@dataclass(frozen=True)
+class MessageLedger:
+    """Indexes a model's signals, and accounts for every message of the topic on the way.
+
+    Each message gets one row of `outcomes`: where it ended, the raw completion with its chain of
+    thought or error, and the bytes of a corrupt one. The index is filled from those rows, so a
+    restart between the two writes calls the model for nothing again, and both always agree.
+    """
+
+    folder: Folder
+
+    @property
+    def outcomes(self) -> AppendTable:
+        schema = f"""
+            {POST_MESSAGES}, outcome string, n_signals int, chain_of_thought string, error string,
+            completion string, post_id string, event_time timestamp, source string, author string,
+            text string
+        """
+        return AppendTable(self.folder, schema)
+
+    def start(
+        self, messages: DataFrame, complete: Complete, index: Index, run: Run
+    ) -> StreamingQuery:
+        """`complete` gets the cashtag posts; `Generator.complete_texts` is such a function."""
+
+        def write(batch: DataFrame, load_id: str) -> None:
+            with cached(posts.decode(batch)) as decoded:
+                self.outcomes.append(completions.message_outcomes(decoded, complete), load_id)
+            stored = self.outcomes.read_load(self.outcomes.loads.latest())
+            asked = stored.where(~F.col("outcome").isin("corrupt", "no_cashtag"))
+            index.append(completions.company_signals(completions.with_signals(asked)), load_id)
+
+        return run.start(messages, write)
+
+
 @dataclass(frozen=True)
 class UnscoredWatch:
     """Flags each cashtag post that had no successful scoring call by the deadline.
 
     Either stream may be out of order by `lateness`. The join holds a post only until its deadline
-    has passed on both streams, so its state does not grow with time.
+    has passed on both streams, so its state does not grow with time. Messages and calls that are
+    later than that are noted in `too_late`, since their flags may be missing or wrong.
     """
 
     folder: Folder
@@ -59,11 +100,19 @@ class UnscoredWatch:
             self.folder, "msg_id bigint, appended_at timestamp, called_at timestamp, reason string"
         )
 
+    @property
+    def too_late(self) -> AppendTable:
+        schema = "msg_id bigint, appended_at timestamp, called_at timestamp"
+        return AppendTable(self.folder / "_too_late", schema)
+
     def start(self, messages: DataFrame, responses: DataFrame, run: Run) -> StreamingQuery:
         """Join the two streams and append to `flags`."""
         arrivals = _arrivals(messages).withWatermark("appended_at", interval(self.lateness))
         calls = once_within(responses.select(*_CALL_COLUMNS), "msg_id", "called_at", self.lateness)
-        return run.start(service.unscored_posts(arrivals, calls, self.deadline), self.flags.append)
+        flagged = service.unscored_posts(arrivals, calls, self.deadline)
+        inputs = messages.select("msg_id", "appended_at"), responses.select("msg_id", "called_at")
+        late = LateRows(self.too_late, ["appended_at", "called_at"], self.lateness)
+        return late.start(union_all(*inputs), flagged, self.flags, run)
 
     def finish(self, ended: StreamingQuery, messages: DataFrame, responses: DataFrame) -> None:
         """Judge the posts that a stream was still waiting on when its inputs ended for good.

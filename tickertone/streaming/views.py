@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertone.functions.times import interval, micros, utc_day, week_number
+from tickertone.functions.times import micros, utc_day
 from tickertone.plans import trends
 from tickertone.plans.dashboard import SIGNAL_COLUMNS, usable
 from tickertone.session import cached
 from tickertone.sources.files import Folder
-from tickertone.sources.stored import AppendTable, MergeTable, SnapshotTable
+from tickertone.sources.stored import AppendTable, FoldedTable, MergeTable, SnapshotTable
 from tickertone.streaming.runs import Run
 
 _SIGNAL = "signal_id bigint, ticker string, event_time timestamp, score double"
@@ -20,32 +20,41 @@ _SIGNAL = "signal_id bigint, ticker string, event_time timestamp, score double"
 
 @dataclass(frozen=True)
 class WindowView:
-    """Score statistics per ticker and window, of which each batch updates the changed rows.
+    """Score statistics per ticker and window, in which a signal counts however late it is.
 
-    Without `lateness` a signal counts however late it is, at the price of one state row per ticker
-    and window for good. With it, windows close and their state is dropped.
+    The stream keeps no state. Each batch appends the totals of the panes, one `slide` long, that
+    it has signals for. These are folded into one row per pane after every `recent_loads` batches,
+    and windows are put together from the panes on reading.
     """
 
     folder: Folder
     length: timedelta = timedelta(hours=1)
     slide: timedelta = timedelta(hours=1)
-    lateness: timedelta | None = None
+    recent_loads: int = 100
+
+    def __post_init__(self) -> None:
+        if self.length % self.slide:
+            raise ValueError("the length of a window must be a multiple of its slide")
 
     @property
-    def table(self) -> MergeTable:
-        return MergeTable(
+    def panes(self) -> FoldedTable:
+        return FoldedTable(
             self.folder,
-            "ticker string, window_start timestamp, window_end timestamp, n_signals bigint,"
-            " mean_score double, min_score double, max_score double",
-            slice_by=week_number(utc_day("window_start")),
+            "ticker string, start timestamp, n_signals bigint, score_sum double,"
+            " min_score double, max_score double",
+            slice_by=F.unix_date(utc_day("start")),
+            reduce=trends.combine_panes,
         )
 
     def start(self, docs: DataFrame, run: Run) -> StreamingQuery:
-        signals = usable(docs)
-        if self.lateness is not None:
-            signals = signals.withWatermark("event_time", interval(self.lateness))
-        windows = trends.windowed(signals, self.length, self.slide)
-        return _start_upserting(windows, self.table, ["ticker", "window_start"], run)
+        return run.start(usable(docs).select("ticker", "event_time", "score"), self._take)
+
+    def read(self) -> DataFrame:
+        return trends.windowed(self.panes.read(), self.length, self.slide)
+
+    def _take(self, signals: DataFrame, load_id: str) -> None:
+        self.panes.append(trends.panes(signals, self.slide), load_id)
+        self.panes.fold(self.recent_loads)
 
 
 @dataclass(frozen=True)
@@ -74,17 +83,11 @@ class LatestBoard:
             .agg(newest.alias("newest"), F.count("*").alias("n_signals"))
             .select("ticker", "newest.*", "n_signals")
         )
-        return _start_upserting(board, self.table, ["ticker"], run)
-
+        return run.start_stateful(board, self._take, mode="update")
 
-def _start_upserting(
-    aggregated: DataFrame, table: MergeTable, key: list[str], run: Run
-) -> StreamingQuery:
-    def upsert(changed: DataFrame, load_id: str) -> bool:
+    def _take(self, changed: DataFrame, load_id: str) -> bool:
         with cached(changed):
-            return table.upsert(changed, key, load_id)
-
-    return run.start(aggregated, upsert, mode="update")
+            return self.table.upsert(changed, ["ticker"], load_id)
 
 
 @dataclass(frozen=True)
