@@ -85,13 +85,9 @@ class _Points:
     def __init__(self, rows: pa.Table):
         vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         vectors, numbers = np.unique(vectors, axis=0, return_inverse=True)
-        pairs = pa.table({"id": rows["vec_id"], "number": numbers})
-        pairs = pairs.group_by("id", use_threads=False).aggregate([("number", "min")])
-        pairs = pairs.sort_by([("number_min", "ascending"), ("id", "ascending")])
-        numbers = pairs["number_min"].to_numpy()
-        starts = run_offsets(numbers)[:-1]
-        vectors = vectors[numbers[starts]]
-        self.ids = np.split(pairs["id"].to_numpy(), starts[1:])
+        ids = rows["vec_id"].to_numpy()
+        order = np.lexsort((ids, numbers))
+        self.ids = np.split(ids[order], run_offsets(numbers[order])[1:-1])
         # Scaling by a power of two changes no cosine, and keeps squares from overflowing.
         self.vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
         self.norms = np.sqrt((self.vectors**2).sum(axis=1))
@@ -115,10 +111,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
     has_direction = F.exists(vector, lambda component: component != 0)
-    return rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction).select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        vector.alias("embedding"),
-        F.size(vector).alias("length"),
+    return (
+        rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
+        .groupBy(F.col("vec_id").cast("long").alias("vec_id"), F.size(vector).alias("length"))
+        .agg(F.min(vector).alias("embedding"))
     )
 
 
