@@ -133,7 +133,8 @@ def test_the_topic_is_scored_by_the_model_that_the_session_names(spark, data_dir
 
 
 def test_augmentation_covers_every_non_blank_text(spark, data_dir):
-    with overridden(spark, {"spark.tickertone.teacher": "tests.doubles:obedient_teacher"}):
+    chosen = {"teacher": "tests.doubles:obedient_teacher", "teacher.callsPerSecond": "10000"}
+    with overridden(spark, {f"spark.tickertone.{key}": value for key, value in chosen.items()}):
         audit = distillation.augment_corpus_with_teacher_model(spark, data_dir)
     non_blank = [row[:1] for row in sql_values(data_dir, scoring.RENDER_PROMPTS_SQL)]
     assert values(audit, "text_id") == non_blank

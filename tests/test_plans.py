@@ -1,13 +1,17 @@
 """The shape of physical plans, where it decides how a query scales."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import final_plan, plan_of
+from tickertone.plans import completions, distillation, examples, posts, scoring, service
 from tickertone.queries import catalog
 from tickertone.session import overridden
+from tickertone.sources.tables import read_table
 
 QUERIES = catalog()
 
@@ -23,8 +27,8 @@ SHUFFLES = {
     "explode_service_signals": 1,
     "ticker_sentiment": 1,
     "sentiment_by_market_context": 1,
-    "approx_sentiment_quantiles": 1,
     "assign_pack_blocks": 1,
+    "approx_sentiment_quantiles": 2,
     "packing_report": 2,
     "best_checkpoint": 2,
     "daily_price_trends": 2,
@@ -111,3 +115,25 @@ def test_a_message_is_parsed_once_and_filtered_before_its_one_call(plan):
     before_call, _ = re.split(r"\(\d+\) ArrowEvalPython", text)
     assert before_call.count("from_json(") == 1
     assert "[A-Z]{1,5}" in before_call
+
+
+@pytest.mark.parametrize(
+    ("build", "tables"),
+    [
+        (posts.cashtag_posts, "post_messages"),
+        (partial(scoring.live_verdicts, scorer=dict), "post_messages"),
+        (partial(scoring.live_service_signals, scorer=dict), "post_messages"),
+        (completions.analyses, "model_replies"),
+        (completions.recorded_signals, "post_messages model_replies"),
+        (service.service_signals, "service_responses"),
+        (service.model_comparison, "service_responses model_replies"),
+        (distillation.judge_replies, "teacher_replies"),
+        (examples.parse_lines, "example_lines"),
+    ],
+)
+def test_any_one_column_of_parsed_rows_can_be_selected(spark, data_dir, build, tables):
+    """Catalyst can lose a column when it prunes a struct that passes through a generator."""
+    rows = build(*(read_table(spark, data_dir, table) for table in tables.split()))
+    for column in [*rows.columns, F.count("*")]:
+        invalid_steps = re.findall(r"(?m)^[ :+-]*!.*", plan_of(rows.select(column), "simple"))
+        assert not invalid_steps

@@ -102,13 +102,15 @@ def with_signals(rows: DataFrame, completion: Column | str = "completion") -> Da
 def with_unwrapped_signals(rows: DataFrame, answer: str) -> DataFrame:
     """Add the `signals` of an answer: its member of that name if it has one, or else itself.
 
-    An answer with that member is also added as `envelope`.
+    Such an envelope can also give a `chain_of_thought` and an `error`.
     """
     may_name_it = F.col(answer).contains("signals") | F.col(answer).contains(r"\u00")
     parsed = with_object(rows, "envelope", F.when(may_name_it, F.col(answer)), schemas.ENVELOPE)
     inner = Member("envelope", "signals")
     content = F.when(~inner.is_present(), F.col(answer)).when(~inner.is_string(), inner.as_text())
-    return with_objects(parsed, "signals", content, schemas.SIGNAL)
+    notes = {name: Member("envelope", name).as_text() for name in ("chain_of_thought", "error")}
+    unwrapped = parsed.withColumns({"signals": content, **notes}).drop("envelope")
+    return with_objects(unwrapped, "signals", "signals", schemas.SIGNAL)
 
 
 def with_analysis(completed: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone import schemas
-from tickertone.functions.json_values import Member
 from tickertone.functions.text import first_cashtag, has_cashtag
 from tickertone.functions.verdicts import NO_REASONING, UNKNOWN_TICKER, names_no_company
 from tickertone.models.interfaces import Scorer
@@ -108,12 +107,10 @@ def live_service_signals(
     `error` counts as a format error.
     """
     answered = _with_answer(cashtag_posts(messages), "completion", scorer, policy)
-    reported = Member("envelope", "error").as_text()
     unreadable = F.when(F.isnull("signals"), F.concat(F.lit(FORMAT_ERROR), "completion"))
     analysis = {
-        "signals": F.when(reported.isNull(), F.col("signals")),
-        "chain_of_thought": Member("envelope", "chain_of_thought").as_text(),
-        "error": F.coalesce("call_error", reported, unreadable),
+        "signals": F.when(F.isnull("error"), F.col("signals")),
+        "error": F.coalesce("call_error", "error", unreadable),
     }
     return company_signals(with_unwrapped_signals(answered, "completion").withColumns(analysis))
 

@@ -66,7 +66,7 @@ class Commits:
 
     @property
     def _log(self) -> Folder:
-        return self.folder / "_log"
+        return self.folder / "_log" / self.kind
 
 
 def number_of(commit: Folder) -> int:
