@@ -14,6 +14,7 @@ HELP = {
     "examples": "JSON Lines file or dataset of chat examples",
     "feed": "the news_feed table",
     "first": "take only this many texts from the start of the split",
+    "hours": "the length of a window, one of which starts every hour",
     "index": "the signal index: a folder, or es://host:port/name",
     "instruction": "the student's system turn",
     "iteration": "the training checkpoint that is tested",

@@ -17,7 +17,7 @@ from tickertone.functions.times import utc_day, week_number
 from tickertone.functions.verdicts import names_no_company
 from tickertone.models.interfaces import Scorer
 from tickertone.models.settings import SCORER_POLICY
-from tickertone.operators.calls import CallPolicy
+from tickertone.operators.calls import CallPolicy, in_instalments
 from tickertone.plans import dashboard, incremental, news, prices, scoring
 from tickertone.sources.commits import load_id_of
 from tickertone.sources.files import Folder
@@ -172,8 +172,12 @@ class RepairableIndex:
         self, scorer: Scorer, policy: CallPolicy = SCORER_POLICY, whole_verdict: bool = False
     ) -> None:
         """Call the scorer for the documents that need it, and update just those."""
-        unrepaired = self.table.read().join(self.repairs.read(), "signal_id", "left_anti")
-        self.repairs.append(scoring.repairs(unrepaired, scorer, policy, whole_verdict))
+
+        def rescore(part: DataFrame) -> None:
+            self.repairs.append(scoring.repairs(part, scorer, policy, whole_verdict))
+
+        broken = scoring.repairable(self.table.read())
+        in_instalments(broken.join(self.repairs.read(), "signal_id", "left_anti"), policy, rescore)
 
     def read(self) -> DataFrame:
         docs, repairs = self.table.read(), self.repairs.read()

@@ -68,17 +68,21 @@ def score_each_text_once(
     return join_back(copies, verdicts, ["digest"], "msg_id").drop("digest")
 
 
+def repairable(docs: DataFrame) -> DataFrame:
+    """The `signal_id` and `text` of documents with a failure or default ticker, and a cashtag."""
+    broken = docs.where(names_no_company(F.col("llm_ticker")) & has_cashtag("text"))
+    return broken.select("signal_id", "text")
+
+
 def repairs(
     docs: DataFrame, scorer: Scorer, policy: CallPolicy = SCORER_POLICY, whole_verdict: bool = False
 ) -> DataFrame:
-    """A new verdict for each `signal_id` that has a failure or default ticker.
+    """A new verdict for each `repairable` document whose call does not fail again.
 
     It is the scorer's score for the text's first cashtag. With `whole_verdict`, the scorer's own
-    ticker and reasoning count where it gives them. Documents without a cashtag, and those whose
-    call fails again, are left out.
+    ticker and reasoning count where it gives them.
     """
-    broken = docs.where(names_no_company(F.col("llm_ticker")) & has_cashtag("text"))
-    rescored = score(broken.select("signal_id", "text"), scorer, policy)
+    rescored = score(docs, scorer, policy)
     ticker, reasoning = first_cashtag("text"), F.lit(NO_REASONING)
     if whole_verdict:
         ticker = F.coalesce(F.nullif("ticker", F.lit(UNKNOWN_TICKER)), ticker)
