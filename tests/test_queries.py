@@ -1,5 +1,7 @@
 """Every ready-made query against the SQL statement beside it, and on empty tables."""
 
+from functools import cache
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -21,6 +23,8 @@ UNUSUAL_SESSION = {
     "spark.sql.shuffle.partitions": "3",
 }
 
+expected_result = cache(run_sql)
+
 
 @pytest.fixture(scope="module", params=["usual", "unusual"])
 def results(request, spark, data_dir) -> dict:
@@ -45,7 +49,7 @@ def results_on_empty_tables(spark, data_root, tmp_path_factory) -> dict:
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_equals_its_sql(results, data_dir, name):
-    assert_same_table(results[name].result(), run_sql(data_dir, QUERIES[name].sql))
+    assert_same_table(results[name].result(), expected_result(data_dir, QUERIES[name].sql))
 
 
 @pytest.mark.parametrize("name", QUERIES)

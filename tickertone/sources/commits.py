@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from tickertone.sources.files import Folder
 
@@ -64,7 +65,7 @@ class Commits:
         self._log.write_json(str(number), name)
         staging.move_to(self.folder / name)
 
-    @property
+    @cached_property
     def _log(self) -> Folder:
         return self.folder / "_log" / self.kind
 

@@ -53,7 +53,7 @@ class _Table:
 class AppendTable(_Table):
     """A table that grows by whole loads. Any Spark reader can read its folder as it is."""
 
-    @property
+    @cached_property
     def loads(self) -> Commits:
         return Commits(self.folder, "load")
 
@@ -127,7 +127,7 @@ class AppendTable(_Table):
 class SnapshotTable(_Table):
     """A table that is replaced as a whole. The latest version's folder is the table."""
 
-    @property
+    @cached_property
     def versions(self) -> Commits:
         return Commits(self.folder, "version")
 
@@ -161,7 +161,7 @@ class MergeTable(_Table):
 
     slice_by: Column
 
-    @property
+    @cached_property
     def versions(self) -> Commits:
         return Commits(self.folder, "version")
 
@@ -240,7 +240,7 @@ class FoldedTable(AppendTable):
     slice_by: Column
     reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    @property
+    @cached_property
     def folded(self) -> MergeTable:
         return MergeTable(self.folder / "_folded", self.schema, slice_by=self.slice_by)
 
