@@ -64,9 +64,10 @@ def write_token_files(
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     tokenize = partial(_tokenize, Path(tokenizer_file).read_text("utf-8"), end_id)
     schema = f"{_DOCUMENTS}, n_ids long, ids binary, token array<long>, count array<long>"
-    blocks = map_texts(ordered, tokenize, schema).withColumn("part", F.spark_partition_id())
+    # A DataFrame takes this setting when it is made, not when it is computed.
     with overridden(spark, RELEASE_SHUFFLES):
-        blocks = checkpoint(blocks)
+        blocks = map_texts(ordered, tokenize, schema).withColumn("part", F.spark_partition_id())
+    blocks = checkpoint(blocks)
 
     # One row for each token of the vocabulary, and one number for each partition.
     counts = blocks.select(F.inline(F.arrays_zip("token", "count")))
