@@ -21,7 +21,7 @@ from tickertone.llm.secret_scan import RULES, SecretScan
 from tickertone.llm.sharding import assign_shards, shard_of
 from tickertone.llm.tables import read_corpus_table, texts_of
 from tickertone.llm.token_files import read_token_files, write_token_files
-from tickertone.operators.joins import join_lookup
+from tickertone.operators.joins import broadcast_if_few
 from tickertone.session import scratch_folder
 
 N_SHARDS = 16
@@ -43,7 +43,8 @@ def trained_quality_filter(spark: SparkSession, data_dir: str) -> QualityFilter:
     """A filter that trusts all documents that are labelled good and not toxic."""
     labels = read_corpus_table(spark, data_dir, "labels")
     good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    trusted = join_lookup(_documents(spark, data_dir), good, ["doc_id"], "left_semi")
+    good = broadcast_if_few(good, good.count())
+    trusted = _documents(spark, data_dir).join(good, "doc_id", "left_semi")
     return QualityFilter(PerplexityModel.fit(trusted))
 
 
