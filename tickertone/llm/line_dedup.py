@@ -8,6 +8,8 @@ is missed, and no bucket is expanded into all its pairs. Union-find then joins t
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,13 +59,15 @@ class LineDedup:
 
         That one is named by `kept_doc_id` and `kept_line_no`.
         """
-        lines = _lines(docs)
         with workspace(docs.sparkSession, "line-dedup") as work:
-            places = work.store(lines.drop("line"))
-            members = with_root(places, self._components(lines, places, work), "id")
+            places = work.store(_lines(docs).drop("line"))
+            tally = F.count("*").alias("copies"), F.min("doc_id").alias("doc_id")
+            distinct = work.store(places.groupBy("id").agg(*tally))
+            repeated = _repeated(distinct, self._components(docs, distinct, work))
+            members = work.store(join_counts(places, repeated, "id"))
             place = F.struct("doc_id", "text_hash", "line_no")
-            first = members.groupBy("root").agg(F.min(place).alias("kept"), F.count("*").alias("n"))
-            later = join_counts(members, first.where("n > 1"), "root").where(place != F.col("kept"))
+            first = members.groupBy("root").agg(F.min(place).alias("kept"))
+            later = join_counts(members, first, "root").where(place != F.col("kept"))
             kept = (F.col("kept")[name].alias(f"kept_{name}") for name in ("doc_id", "line_no"))
             return store_result(later.select("doc_id", "text_hash", "line_no", *kept), "lines")
 
@@ -96,10 +100,12 @@ class LineDedup:
         kept = with_evaluated(self.shortened(docs), "text", F.col("text")).where(~emptied)
         return kept.select(row.alias("row")).select("row.*")
 
-    def _components(self, lines: DataFrame, places: DataFrame, work: Workspace) -> DataFrame:
-        followers = work.store(_followers(work.store(self._signatures(lines)), places, work))
-        wanted = followers.select(F.explode(F.array("a", "b")).alias("id")).hint("shuffle_hash")
-        texts = work.store(lines.select("id", "line").join(wanted, "id", "left_semi").distinct())
+    def _components(self, docs: DataFrame, distinct: DataFrame, work: Workspace) -> DataFrame:
+        signatures = work.store(self._signatures(_lines(docs)))
+        banded = signatures.select("id", F.explode("bands").alias("band"))
+        shared = banded.groupBy("band").count().where("count > 1")
+        buckets = work.store(join_counts(banded, shared, "band").join(distinct, "id"))
+        followers, texts = _followers(buckets), work.store(_texts_of_lines(docs, buckets))
 
         needed_later = {name: F.when(F.col("crowded"), F.col(name)) for name in ("added", "lost")}
         compared = work.store(self._compared(followers, texts).withColumns(needed_later))
@@ -125,10 +131,12 @@ class LineDedup:
             ),
         )
         shingle = F.substring("wide", F.col("start"), 4 * self.shingle_chars)
+        # Catalyst takes this seed for random, and so does not hash again in the filter below.
+        seed = F.col("base") + 0 * F.spark_partition_id()
         hashed = (
             wide.select("id", "wide", F.inline(per_turn))
             .withColumn("start", F.explode(self._starts(F.col("wide"))))
-            .select("id", "base", "bound", F.xxhash64("base", shingle).alias("hash"))
+            .select("id", "base", "bound", F.xxhash64(seed, shingle).alias("hash"))
         )
         value = F.col("base").bitwiseOR(F.shiftrightunsigned("hash", 64 - _HASH_BITS))
         place = F.col("hash").bitwiseAND(0xFFFFFF) % n_places
@@ -150,14 +158,15 @@ class LineDedup:
             .groupBy(F.col("b").alias("node"))
             .agg(F.max(F.struct("copies", "a"))["a"].alias("root"))
         )
-        followers = with_root(compared.where("crowded"), roots, "b")
-        divided = followers.groupBy("a").agg((F.min("root") != F.max("root")).alias("divided"))
         departures, size = F.concat("added", "lost"), F.col("size")
         need = jaccard_need(size, self.percent) + (F.size(departures) - size) / 2
-        sets = join_counts(followers, divided.where("divided"), "a").select(
+        followers = with_root(compared.where("crowded"), roots, "b").select(
             F.col("b").alias("id"), "a", "root", need.alias("need"), departures.alias("elements")
         )
-        postings = work.store(shared_postings(work.store(sets)).drop("a"))
+        if_divided = F.when(F.min("root") != F.max("root"), F.min("need"))
+        divided = followers.groupBy("a").agg(if_divided.alias("least_need")).dropna()
+        postings = shared_postings(work.store(join_counts(followers, divided, "a")))
+        postings = work.store(postings.where("room >= need + least_need").drop("a", "least_need"))
         pairs = possible_pairs(work.store(unsettled(postings)))
         return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -203,19 +212,35 @@ def _lines(docs: DataFrame) -> DataFrame:
     hashed = with_evaluated(identified, "text_hash", F.xxhash64("text"))
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = hashed.select("doc_id", "text_hash", numbered)
-    trimmed = with_evaluated(lines, "line", F.btrim("line", F.lit(_PADDING)))
+    trimmed = with_evaluated(lines, "line", _trimmed(F.col("line")))
     return trimmed.where(F.col("line") != "").withColumn("id", F.xxhash64("line"))
 
 
-def _followers(signatures: DataFrame, places: DataFrame, work: Workspace) -> DataFrame:
+def _trimmed(line: Column) -> Column:
+    """Trimming walks the whole line, so it is tried only where an end needs it."""
+    is_padded = reduce(or_, (line.startswith(char) | line.endswith(char) for char in _PADDING))
+    return F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
+
+
+def _texts_of_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `line` of each wanted `id`. It is taken from one `doc_id`, so a common one is not hot."""
+    wanted = wanted.select("doc_id", "id").distinct().hint("shuffle_hash")
+    lines = _lines(texts_of(docs).join(wanted, "doc_id", "left_semi"))
+    return lines.join(wanted, ["doc_id", "id"], "left_semi").select("id", "line").distinct()
+
+
+def _repeated(distinct: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `root` of each line `id` that has copies or links."""
+    linked = roots.select(F.explode(F.array("node", "root")).alias("id"), "root")
+    copied = distinct.where("copies > 1").select("id", F.col("id").alias("root"))
+    return linked.union(copied).groupBy("id").agg(F.min("root").alias("root"))
+
+
+def _followers(buckets: DataFrame) -> DataFrame:
     """Each leader `a`, with its `copies`, and each other line `b` of its buckets.
 
     `crowded` says whether `b` shares one of these buckets with a third line.
     """
-    banded = signatures.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").count().where("count > 1")
-    copies = places.groupBy("id").agg(F.count("*").alias("copies"))
-    buckets = work.store(join_counts(banded, shared, "band").join(copies, "id"))
     leaders = buckets.groupBy("band").agg(F.max(F.struct("copies", "id")).alias("leader"))
     return (
         join_counts(buckets, leaders, "band")
