@@ -5,13 +5,16 @@ from collections import Counter
 from itertools import product
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import CLASHING, documents, prose
 from tests.support import frame, values
-from tickertone.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey
+from tickertone.llm import queries
+from tickertone.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, surprisals
 from tickertone.llm.quality import PerplexityModel, QualityFilter
+from tickertone.llm.tables import read_corpus_table
 from tickertone.llm.word_classes import START, shapes_of
 
 TRUSTED = [(n, prose(n, 150, lang), lang) for lang in ("en", "de") for n in range(40)]
@@ -44,7 +47,7 @@ class TextbookModel:
         return tuple(found) if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def trigrams_of(tokens: list[int]) -> list[tuple]:
+def trigrams_of(tokens: list) -> list[tuple]:
     padded = [START, START, *tokens]
     return list(zip(padded, padded[1:], padded[2:]))
 
@@ -55,29 +58,39 @@ def model(spark) -> PerplexityModel:
 
 
 def test_the_tables_give_the_textbook_chances_which_add_up_to_one(spark):
-    def packed(gram: tuple) -> int:
-        return gram[0] << 10 | gram[1] << 5 | gram[2]
-
     text = Random(0).choices(range(1, 30), [1 / rank**1.5 for rank in range(1, 30)], k=1500)
     counts = Counter(trigrams_of(text))
-    rows = [(0, packed(gram), count) for gram, count in counts.items()]
-    tables = KneserNey.estimate(frame(spark, "model int, gram long, count long", rows), 3, 5, [31])
+    schema = "model int, token_0 long, token_1 long, token_2 long, count long"
+    rows = [(0, *gram, count) for gram, count in counts.items()]
+    tables = KneserNey.estimate(frame(spark, schema, rows), 3, [31])
     asked = list(product([1, 9, 31], [2, 31], range(1, 32)))
-    wanted = frame(spark, "model int, gram long", [(0, packed(gram)) for gram in asked])
-    found = [math.exp(-surprisal) for *_, surprisal in values(tables.surprisals(wanted))]
+    found = np.exp(-surprisals(0, list(np.array(asked).T), tables.entries.toArrow())[0]).tolist()
     assert found == pytest.approx(list(map(TextbookModel(counts, 31).chance, asked)), rel=1e-5)
     assert sum(found) == pytest.approx(6, rel=1e-5)
 
 
 def test_a_perplexity_is_the_mean_over_the_whole_text(spark, model):
-    vocabulary, text = model.tokenizer.vocabularies["de"], prose(999, 300, "de")
+    trusted, text = [text for _, text, lang in TRUSTED if lang == "de"], prose(999, 300, "de")
+
+    def shape(word: str) -> tuple:
+        return "shape", shapes_of(pa.array([word]))[0].as_py()
+
+    seen = Counter(" ".join(trusted).split())
+    words = {word for word in seen if seen[word] > 1}
+    shapes = {form for form, n in Counter(map(shape, seen.keys() - words)).items() if n > 1}
+
+    def token(before: str | None, word: str) -> str | tuple:
+        if word == before:
+            return ("repeat",)
+        return word if word in words else shape(word) if shape(word) in shapes else ("unknown",)
 
     def grams(text: str) -> list[tuple]:
-        return trigrams_of(vocabulary.tokenize(pa.array([text]))[0].tolist())
+        return trigrams_of(list(map(token, [None, *text.split()], text.split())))
 
-    counts = Counter(gram for _, known, lang in TRUSTED if lang == "de" for gram in grams(known))
-    textbook, spelling = TextbookModel(counts, len(vocabulary) - 1), vocabulary.spelling_costs()
-    nats = sum(spelling[gram[-1]] - math.log(textbook.chance(gram)) for gram in grams(text))
+    counts = Counter(gram for known in trusted for gram in grams(known))
+    textbook = TextbookModel(counts, len(words) + len(shapes) + 2)
+    nats = math.log1p(len(seen) - len(words)) * sum(gram[-1] not in words for gram in grams(text))
+    nats -= sum(math.log(textbook.chance(gram)) for gram in grams(text))
     scored = model.score(documents(spark, [(1, text, "de")])).first()
     assert (scored.n_words, scored.log_perplexity) == (300, pytest.approx(nats / 300, rel=1e-5))
 
@@ -95,6 +108,29 @@ def test_unseen_clean_texts_stay_and_junk_goes(spark, model):
     assert set(kept.select(CLASHING).first()) == {"extra"}
 
 
+def test_gibberish_content_words_go_even_among_the_trusted_texts(spark):
+    def text(seed: int, letters: str) -> str:
+        random = Random(seed)
+        stems = ("".join(random.choices(letters, k=3)) for _ in range(50))
+        return " ".join(f"{random.choice(['the', 'of', 'a'])} {s}ing {s}er" for s in stems)
+
+    # Made-up texts, in which each of 2,000 content words is far below a thousandth of all words.
+    clean = [(n, text(n, "aeioulmnst"), "en") for n in range(300)]
+    gibberish = [(n, text(n, "bcfgjkqvxz"), "en") for n in range(300, 305)]
+    quality = QualityFilter(PerplexityModel.fit(documents(spark, clean[:120])))
+    kept = quality.keep_good(documents(spark, clean + gibberish))
+    assert values(kept, "doc_id") == [(n,) for n in range(300)]
+
+
+def test_copies_among_the_trusted_sample_documents_do_not_let_junk_pass(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    verdicts = queries.perplexity_quality(spark, data_dir)
+    judged = values(verdicts.join(labels, "doc_id"), "quality", "keep")
+    assert np.mean([keep for quality, keep in judged if quality == 1]) > 0.99
+    assert np.mean([keep for quality, keep in judged if quality == 0]) < 0.02
+
+
 def test_without_trusted_text_nothing_is_judged(spark):
     quality = QualityFilter(PerplexityModel.fit(documents(spark, [])))
     verdicts = quality.verdicts(documents(spark, [(1, "$$$", "en")]))

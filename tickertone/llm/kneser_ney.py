@@ -1,90 +1,153 @@
 """Interpolated modified Kneser-Ney models (Chen and Goodman, 1998), as tables of counts.
 
-Many models share the tables, told apart by the number `model`. An n-gram is one long, `gram`,
-with `bits` bits for each token and the last token lowest. The tables are only ever joined, so no
+Many models share the tables, told apart by the number `model`. An n-gram has a column for each of
+its tokens, and is looked up by a 64-bit hash of them. The tables are only ever joined, so no
 machine has to hold a model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.staging import store_result
+from tickertone.staging import store_result, workspace
 
 # For counts of 1, 2 and more, where a text is too small or too uniform to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_XXHASH_SEED = 42
+_XXHASH_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
+
 
 @dataclass(frozen=True)
 class KneserNey:
-    """`grams` has the discounted count of each n-gram, at every `level` from 1 to `order`.
+    """`entries` has a row for each n-gram and each context that was seen, under its `key`.
 
-    `contexts` has each context's `total` count, and what discounting took from it, `freed`.
+    An n-gram has its `surprisal`, and a longest one also `held_out`: what that would be had it
+    never been seen. A context has `backoff`, the nats that it adds to an unseen follower.
     """
 
-    order: int
-    bits: int
-    vocabulary_sizes: Sequence[int]
-    grams: DataFrame
-    contexts: DataFrame
+    entries: DataFrame
 
     @classmethod
     def estimate(
-        cls, occurrences: DataFrame, order: int, bits: int, vocabulary_sizes: Sequence[int]
+        cls, occurrences: DataFrame, order: int, vocabulary_sizes: Sequence[int]
     ) -> "KneserNey":
-        """From `model`, `gram` and `count` of the longest n-grams, which may be partial counts."""
-        if order * bits > 63:
-            raise ValueError(f"{order} tokens of {bits} bits do not fit into one long")
-        longest = occurrences.groupBy("model", "gram").agg(F.sum("count").alias("count"))
-        levels = [store_result(longest, "ngram-counts").withColumn("level", F.lit(order))]
-        for level in range(order - 1, 0, -1):
-            # A shorter n-gram counts once for each different token that precedes it.
-            shorter = levels[-1].groupBy("model", _last(F.lit(level), bits).alias("gram")).count()
-            levels.append(shorter.withColumn("level", F.lit(level)))
-        counts = reduce(DataFrame.union, levels)
-
-        # One row for each model and level.
-        discounts = counts.groupBy("model", "level").agg(_discounts().alias("by_count"))
-        discount = F.col("by_count")[F.least(F.col("count"), F.lit(3)).cast("int") - 1]
-        grams = counts.join(F.broadcast(discounts), ["model", "level"])
-        grams = store_result(grams.withColumn("discount", discount).drop("by_count"), "ngrams")
-        context = F.shiftright("gram", bits).alias("context")
-        sums = F.sum("count").alias("total"), F.sum("discount").alias("freed")
-        contexts = store_result(grams.groupBy("model", "level", context).agg(*sums), "contexts")
-        kept = grams.selectExpr("model", "level", "gram AS suffix", "count - discount AS kept")
-        return cls(order, bits, vocabulary_sizes, kept, contexts)
-
-    def surprisals(self, wanted: DataFrame) -> DataFrame:
-        """For distinct `model` and `gram`: minus the natural log of the last token's chance."""
-        level = F.explode(F.sequence(F.lit(1), F.lit(self.order))).alias("level")
-        terms = (
-            wanted.select("model", "gram", level)
-            .withColumn("suffix", _last(F.col("level"), self.bits))
-            .withColumn("context", F.shiftright("suffix", self.bits))
-            .join(self.contexts, ["model", "level", "context"])
-            .join(self.grams, ["model", "level", "suffix"], "left")
-        )
-        term = F.struct(
-            "level",
-            (F.coalesce("kept", F.lit(0.0)) / F.col("total")).cast("float").alias("own"),
-            (F.col("freed") / F.col("total")).cast("float").alias("weight"),
-        )
-        # A context that was never seen has no term, and passes the shorter one's chance on.
-        chance = F.aggregate(
-            F.sort_array(F.collect_list(term)),
-            1.0 / F.lit(list(self.vocabulary_sizes)).cast("array<int>")[F.col("model")],
-            lambda shorter, term: term["own"] + term["weight"] * shorter,
-        )
-        return terms.groupBy("model", "gram").agg((-F.log(chance)).cast("float").alias("surprisal"))
-
-
-def _last(n_tokens: Column, bits: int) -> Column:
-    dropped = F.call_function("shiftleft", F.lit(-1).cast("long"), n_tokens * bits)
-    return F.col("gram").bitwiseAND(F.bitwise_not(dropped))
+        """From `model`, `token_columns` and `count` of the longest n-grams, maybe in parts."""
+        tokens, entries = token_columns(order), []
+        uniform = 1.0 / F.lit(list(vocabulary_sizes)).cast("array<long>")[F.col("model")]
+        with workspace(occurrences.sparkSession, "ngram-counts") as work:
+            longest = occurrences.groupBy("model", *tokens).agg(F.sum("count").alias("count"))
+            levels = [work.store(longest)]
+            for first in range(1, order):
+                # A shorter n-gram counts once for each different token that precedes it.
+                levels.append(work.store(levels[-1].groupBy("model", *tokens[first:]).count()))
+
+            shorter = None
+            for level, counts in enumerate(reversed(levels), 1):
+                gram = ["model", *tokens[-level:]]
+                discounts = work.store(counts.groupBy("model").agg(_discounts().alias("by_count")))
+                grams = counts.join(F.broadcast(discounts), "model")
+                freed = F.sum(_discount(F.col("count"))).alias("freed")
+                contexts = grams.groupBy(gram[:-1]).agg(F.sum("count").alias("total"), freed)
+                contexts = work.store(contexts)
+                grams, weight = grams.join(contexts, gram[:-1]), F.col("freed") / F.col("total")
+                if shorter is None:
+                    grams = grams.withColumns({"shorter": uniform, "shorter_held_out": uniform})
+                    weight *= uniform
+                else:
+                    grams = grams.join(shorter, ["model", *gram[2:]])
+                chance, held_out = _chances(F.lit(0) if level == order else F.col("count") - 1)
+                if level < order:
+                    chances = chance.alias("shorter"), held_out.alias("shorter_held_out")
+                    grams = shorter = work.store(grams.select(*gram, *chances))
+                    chance, held_out = F.col("shorter"), None
+                seen = _entries(grams, gram, surprisal=chance, held_out=held_out)
+                unseen = _entries(contexts, gram[:-1], backoff=weight)
+                entries.append(store_result(seen.union(unseen), "ngrams"))
+        return cls(reduce(DataFrame.union, entries))
+
+
+def token_columns(order: int) -> list[str]:
+    return [f"token_{place}" for place in range(order)]
+
+
+def wanted_keys(model: int, grams: Sequence[np.ndarray]) -> Iterator[pa.Array]:
+    """The distinct keys that `surprisals` looks up. `grams` has an array for each token column."""
+    yield pc.unique(_keys(model, grams))
+    for first in range(1, len(grams) + 1):
+        ends = _keys(model, grams[first:]), _keys(model, grams[first - 1 : -1])
+        yield pc.unique(pa.chunked_array(ends))
+
+
+def surprisals(
+    model: int, grams: Sequence[np.ndarray], entries: pa.Table
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minus the natural log of each last token's chance, as counted and as held out."""
+
+    def look_up(name: str, keys: np.ndarray) -> pa.Table:
+        filled = entries.filter(entries[name].is_valid())
+        return filled.take(pc.index_in(keys, filled["key"]))
+
+    nats = pa.array(np.zeros(len(grams[0])))
+    for first in reversed(range(len(grams))):
+        backoff = look_up("backoff", _keys(model, grams[first:-1]))["backoff"]
+        seen = look_up("surprisal", _keys(model, grams[first:]))
+        # A context that was never seen passes the shorter one's chance on.
+        nats = pc.coalesce(seen["surprisal"], nats.to_numpy() + backoff.fill_null(0).to_numpy())
+    return nats.to_numpy(), pc.coalesce(seen["held_out"], nats).to_numpy()
+
+
+def _keys(model: int, tokens: Sequence[np.ndarray]) -> np.ndarray:
+    """What Spark's `xxhash64` gives for the model and the tokens as longs."""
+
+    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+        return values << np.uint64(bits) | values >> np.uint64(64 - bits)
+
+    p1, p2, p3, p4, p5 = map(np.uint64, _XXHASH_PRIMES)
+    keys = np.array([_XXHASH_SEED], np.uint64)
+    for values in (np.array([model], np.int64), *tokens):
+        keys = (keys + p5 + np.uint64(8)) ^ (rotated(values.view(np.uint64) * p2, 31) * p1)
+        keys = rotated(keys, 27) * p1 + p4
+        keys = (keys ^ keys >> np.uint64(33)) * p2
+        keys = (keys ^ keys >> np.uint64(29)) * p3
+        keys ^= keys >> np.uint64(32)
+    return keys.view(np.int64)
+
+
+def _entries(rows: DataFrame, key: list[str], **chances: Column | None) -> DataFrame:
+    nats = (
+        (-F.log(F.lit(chances.get(name)))).cast("float").alias(name)
+        for name in ("surprisal", "held_out", "backoff")
+    )
+    return rows.select(F.xxhash64(*(F.col(name).cast("long") for name in key)).alias("key"), *nats)
+
+
+def _chances(rest: Column) -> tuple[Column, Column]:
+    """The chance of an n-gram's last token, as counted and if its count were only `rest`."""
+    count, total, freed = F.col("count"), F.col("total"), F.col("freed")
+    chance = (count - _discount(count) + freed * F.col("shorter")) / total
+    # The shorter n-gram loses a count only if this one disappears.
+    shorter = F.when(rest == 0, F.col("shorter_held_out")).otherwise(F.col("shorter"))
+    freed += _discount(rest) - _discount(count)
+    held_out = F.try_divide(rest - _discount(rest) + freed * shorter, total - count + rest)
+    return chance, F.coalesce(held_out, shorter)
+
+
+def _discount(count: Column) -> Column:
+    return F.coalesce(F.get("by_count", F.least(count, F.lit(3)).cast("int") - 1), F.lit(0.0))
 
 
 def _discounts() -> Column:

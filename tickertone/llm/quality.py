@@ -1,9 +1,10 @@
 """Judge documents by their perplexity under an n-gram model of trusted text in their language.
 
-The model stays in tables. Documents are tokenized into blocks, each block asks once for each of
-its distinct n-grams, and joins with the count tables answer (Brants et al., 2007).
+The model stays in tables, its vocabulary too. Documents are gathered into blocks, each block asks
+once for each of its distinct words and then n-grams, and joins answer (Brants et al., 2007).
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,72 +20,79 @@ from tickertone.llm.batches import (
     as_lists,
     compress_ids,
     decompress_ids,
+    map_batches,
     map_texts,
     offsets_of,
     sums_of,
 )
-from tickertone.llm.kneser_ney import KneserNey
+from tickertone.llm.kneser_ney import KneserNey, surprisals, token_columns, wanted_keys
 from tickertone.llm.tables import texts_of, without_ids
-from tickertone.llm.word_classes import Vocabulary, packed_ngrams, shapes_of
-from tickertone.llm.words import split_words
-from tickertone.staging import store_result, workspace
+from tickertone.llm.word_classes import FIRST_WORD, UNKNOWN, ngrams, shapes_of, tokens_of
+from tickertone.llm.words import Words, split_words
+from tickertone.staging import Workspace, store_result, workspace
 
-# With the bound on a vocabulary, this bounds what is collected and sent to the tasks.
+# A few numbers for each language are all that is collected and sent to the tasks.
 MAX_LANGUAGES = 1024
 
-MIN_TOKEN_COUNT = 5
+# Words that were seen only once stand in for the unseen ones, and so teach the model the shapes.
+MIN_TOKEN_COUNT = 2
 TOKENS_PER_BLOCK = 4_000_000
 
 _NO_MODEL = -1
-_BLOCKS = (
-    "lang string, model int, doc_ids array<long>, lengths array<long>, tokens binary, "
-    "gram array<long>, count array<long>"
+_ROWS_PER_BATCH = 100_000
+_TEXTS = "lang string, doc_ids array<long>, lengths array<long>, codes binary"
+_WORD_BLOCKS = f"{_TEXTS}, word array<long>, shape array<long>, n array<long>"
+_TOKEN_BLOCKS = f"{_TEXTS}, block long, tokens array<long>"
+_SCORES = (
+    "doc_id long, lang string, model int, n_words long, log_perplexity double, held_out double"
 )
-_SCORES = "doc_id long, lang string, model int, n_words long, log_perplexity double"
 
 
 @dataclass(frozen=True)
 class PerplexityModel:
-    """A Kneser-Ney model for each language that has enough trusted text."""
+    """A Kneser-Ney model for each language that has enough trusted text.
 
-    tokenizer: "_Tokenizer"
+    `vocabulary` has the `token` of each `lang` and `form`, which is the hash of a word or shape.
+    """
+
+    vocabulary: DataFrame
+    scorer: "_Scorer"
     counts: KneserNey
 
     @classmethod
-    def fit(
-        cls, trusted: DataFrame, order: int = 3, min_share: float = 1e-3, min_words: int = 1000
-    ) -> "PerplexityModel":
+    def fit(cls, trusted: DataFrame, order: int = 3, min_words: int = 1000) -> "PerplexityModel":
         """Count over all `trusted` texts. A null `lang` is a language of its own.
 
-        A word or shape is a token if it makes up `min_share` of its language's words, so there
-        are at most `2 / min_share` tokens. A language needs `min_words` words to get a model.
+        Every word that occurs more than once in its language is a token, however many there are,
+        and every n-gram is kept. A language needs `min_words` words to get a model.
         """
-        texts = texts_of(trusted, "lang")
-        tokenizer = _Tokenizer(order, _vocabularies(texts, min_share, min_words))
-        occurrences = map_texts(texts, tokenizer.blocks, _BLOCKS).select(
-            "model", F.inline(F.arrays_zip("gram", "count"))
-        )
-        # The start token is never predicted.
-        sizes = [len(vocabulary) - 1 for vocabulary in tokenizer.vocabularies.values()]
-        return cls(tokenizer, KneserNey.estimate(occurrences, order, tokenizer.bits, sizes))
+        with workspace(trusted.sparkSession, "trusted") as work:
+            blocks = _stored_blocks(trusted, work)
+            vocabulary, languages = _vocabulary(blocks, min_words, work)
+            scorer = _Scorer(order, languages)
+            blocks = _tokenized(blocks, vocabulary, work)
+            tokens = ", ".join(f"{name} long" for name in token_columns(order))
+            grams = map_batches(blocks, scorer.occurrences, f"model int, {tokens}")
+            sizes = [language.n_tokens for language in languages.values()]
+            counts = KneserNey.estimate(grams.withColumn("count", F.lit(1)), order, sizes)
+        return cls(vocabulary, scorer, counts)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: `doc_id`, `lang`, its `model`, `n_words` and `log_perplexity` per word.
 
-        That is null for a text without words, and for a language without a model.
+        That is null for a text without words, and for a language without a model. `held_out` is
+        the same with each n-gram in turn left out of the model, so that trusted texts and their
+        copies score like new ones.
         """
-        tokenizer = self.tokenizer
+        scorer = self.scorer
         with workspace(docs.sparkSession, "perplexity") as work:
-            blocks = map_texts(texts_of(docs, "lang"), tokenizer.blocks, _BLOCKS).drop("count")
-            blocks = work.store(blocks.withColumn("block", F.monotonically_increasing_id()))
-            asked = blocks.selectExpr("block AS asker", "model", "explode(gram) AS gram")
-            known = work.store(self.counts.surprisals(asked.select("model", "gram").distinct()))
-            answers = asked.join(known.hint("shuffle_hash"), ["model", "gram"]).drop("model")
+            with workspace(docs.sparkSession, "words") as words:
+                blocks = _tokenized(_stored_blocks(docs, words), self.vocabulary, work)
+            asked = map_batches(blocks, scorer.questions, "asker long, key long")
             scores = (
-                blocks.drop("gram")
-                .groupBy("block")
-                .cogroup(answers.groupBy("asker"))
-                .applyInArrow(lambda block, answered: tokenizer.score(block, answered), _SCORES)
+                blocks.groupBy("block")
+                .cogroup(asked.join(self.counts.entries, "key").groupBy("asker"))
+                .applyInArrow(lambda block, answers: scorer.score(block, answers), _SCORES)
             )
             return store_result(scores, "perplexities")
 
@@ -97,6 +105,7 @@ class QualityFilter:
     copies counted once: it lies `spreads` times as far above the median as `low_quantile` lies
     below it. Junk only thickens the upper tail, so a clean corpus loses nothing and a dirty one
     does not raise its own limit. A text under `steady_words` words is noisier and gets more room.
+    All perplexities here are the held-out ones, since the model knows trusted texts by heart.
 
     Every row is judged on its own. A null or blank text is rejected. A document is kept unjudged if
     its language has no model or fewer than `min_documents` distinct scores.
@@ -112,9 +121,9 @@ class QualityFilter:
         """For every row: `doc_id`, `lang`, `n_words`, `perplexity`, `max_perplexity` and `keep`."""
         scores = self.model.score(docs)
         # Rounding bounds the number of values that the exact quantiles have to count.
-        quantiles = F.percentile(F.round("log_perplexity", 3), [self.low_quantile, 0.5])
+        quantiles = F.percentile(F.round("held_out", 3), [self.low_quantile, 0.5])
         usual = (
-            scores.select("model", "log_perplexity")
+            scores.select("model", "held_out")
             .dropna()
             .distinct()
             .groupBy("model")
@@ -123,12 +132,12 @@ class QualityFilter:
         )
         noise = F.sqrt(F.greatest(F.try_divide(F.lit(self.steady_words), "n_words"), F.lit(1.0)))
         limit = F.col("median") + self.spreads * noise * (F.col("median") - F.col("low"))
-        keep = F.coalesce(F.col("log_perplexity") <= limit, F.col("n_words") > 0)
+        keep = F.coalesce(F.col("held_out") <= limit, F.col("n_words") > 0)
         return scores.join(F.broadcast(usual), "model", "left").select(
             "doc_id",
             "lang",
             "n_words",
-            F.exp("log_perplexity").alias("perplexity"),
+            F.exp("held_out").alias("perplexity"),
             F.exp(limit).alias("max_perplexity"),
             keep.alias("keep"),
         )
@@ -139,58 +148,64 @@ class QualityFilter:
 
 
 @dataclass(frozen=True)
-class _Tokenizer:
-    """The part of the model that travels to the tasks. A language's place is its model's number."""
+class _Language:
+    """A model's number, the tokens it predicts, and the nats to say which word a shape means."""
+
+    model: int
+    n_tokens: int
+    spelling_cost: float
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The part of the model that travels to the tasks, where it works on blocks of tokens."""
 
     order: int
-    vocabularies: dict[str | None, Vocabulary]
-
-    @property
-    def bits(self) -> int:
-        return max(map(len, self.vocabularies.values()), default=1).bit_length()
-
-    def blocks(self, batches: Batches) -> Iterator[list]:
-        """The tokens of many documents of one language, with their distinct n-grams."""
-        waiting, n_tokens = defaultdict(list), 0
-        for lang, rows in _by_language(batches):
-            tokens, offsets = self._vocabulary(lang).tokenize(rows["text"])
-            waiting[lang].append((rows["doc_id"], np.diff(offsets), tokens))
-            n_tokens += len(tokens) + len(rows)
-            if n_tokens >= TOKENS_PER_BLOCK:
-                yield from map(self._block, waiting, waiting.values())
-                waiting, n_tokens = defaultdict(list), 0
-        yield from map(self._block, waiting, waiting.values())
+    languages: dict[str | None, _Language]
+
+    def occurrences(self, batches: Batches) -> Iterator[list]:
+        """The model and the tokens of every n-gram."""
+        for model, block in self._modelled(batches):
+            yield from _in_batches(pa.scalar(model, pa.int32()), *self._ngrams(block))
+
+    def questions(self, batches: Batches) -> Iterator[list]:
+        """Each block's number, with each key that it needs of the model."""
+        for model, block in self._modelled(batches):
+            for keys in wanted_keys(model, self._ngrams(block)):
+                yield from _in_batches(block["block"][0], keys)
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """The documents of one block, given the surprisal of each of its n-grams."""
-        lang, model, doc_ids, lengths, content = (column[0] for column in block.columns[:5])
-        lengths, tokens = lengths.values.to_numpy(), decompress_ids(content.as_py())
-        mean = pa.nulls(len(lengths), pa.float64())
-        if len(answers):
-            offsets = offsets_of(lengths)
-            last_tokens = answers["gram"].to_numpy() & (1 << self.bits) - 1
-            spelling = self._vocabulary(lang.as_py()).spelling_costs()[last_tokens]
-            grams = packed_ngrams(tokens, offsets, self.order, self.bits)
-            places = pc.index_in(grams, answers["gram"]).to_numpy()
-            nats = sums_of((answers["surprisal"].to_numpy() + spelling)[places], offsets, float)
-            mean = pa.array(nats / np.maximum(lengths, 1), mask=lengths == 0)
+        """The documents of one block, given the model's entries for its keys."""
+        lang, lengths = block["lang"][0], block["lengths"][0].values.to_numpy()
+        language = self.languages.get(lang.as_py(), _Language(_NO_MODEL, 0, 0.0))
+        means = [pa.nulls(len(lengths), pa.float64())] * 2
+        if len(answers) and lengths.any():
+            grams, offsets = self._ngrams(block), offsets_of(lengths)
+            spelling = language.spelling_cost * (grams[-1] < FIRST_WORD)
+            both = surprisals(language.model, grams, answers.drop_columns("asker"))
+            sums = (sums_of(nats + spelling, offsets, float) for nats in both)
+            means = [pa.array(nats / np.maximum(lengths, 1), mask=lengths == 0) for nats in sums]
+        model = pa.scalar(language.model, pa.int32())
         constants = (pa.repeat(value, len(lengths)) for value in (lang, model))
-        columns = doc_ids.values, *constants, lengths, mean
-        return pa.table(columns, ["doc_id", "lang", "model", "n_words", "log_perplexity"])
+        names = ["doc_id", "lang", "model", "n_words", "log_perplexity", "held_out"]
+        return pa.table([block["doc_ids"][0].values, *constants, lengths, *means], names)
+
+    def _modelled(self, batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            for row, lang in enumerate(batch["lang"].to_pylist()):
+                if lang in self.languages:
+                    yield self.languages[lang].model, batch.slice(row, 1)
 
-    def _vocabulary(self, lang: str | None) -> Vocabulary:
-        return self.vocabularies.get(lang, Vocabulary([], [], 0))
+    def _ngrams(self, block: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+        distinct, lengths = (block[name][0].values.to_numpy() for name in ("tokens", "lengths"))
+        codes, offsets = decompress_ids(block["codes"][0].as_py()), offsets_of(lengths)
+        return ngrams(tokens_of(distinct, codes, offsets), offsets, self.order)
 
-    def _block(self, lang: str | None, parts: list[tuple]) -> list:
-        doc_ids, lengths, tokens = zip(*parts)
-        lengths, tokens = np.concatenate(lengths), np.concatenate(tokens)
-        model, grams = _NO_MODEL, np.zeros(0, np.int64)
-        if lang in self.vocabularies:
-            model = list(self.vocabularies).index(lang)
-            grams = packed_ngrams(tokens, offsets_of(lengths), self.order, self.bits)
-        lists = pa.concat_arrays(doc_ids), lengths, *pc.value_counts(grams).flatten()
-        doc_ids, lengths, distinct, counts = (as_lists(x, [0, len(x)]) for x in lists)
-        return [[lang], [model], doc_ids, lengths, [compress_ids(tokens)], distinct, counts]
+
+def _in_batches(constant: pa.Scalar, *columns: np.ndarray | pa.Array) -> Iterator[list]:
+    for first in range(0, len(columns[0]), _ROWS_PER_BATCH):
+        parts = [column[first : first + _ROWS_PER_BATCH] for column in columns]
+        yield [pa.repeat(constant, len(parts[0])), *parts]
 
 
 def _by_language(batches: Batches) -> Iterator[tuple[str | None, pa.RecordBatch]]:
@@ -200,42 +215,79 @@ def _by_language(batches: Batches) -> Iterator[tuple[str | None, pa.RecordBatch]
             yield lang, batch.filter(pc.equal(languages.indices, number))
 
 
-def _count_forms(batches: Batches) -> Iterator[tuple]:
-    """How often each word and each shape occurs, for one language of one batch at a time."""
+def _stored_blocks(docs: DataFrame, work: Workspace) -> DataFrame:
+    blocks = map_texts(texts_of(docs, "lang"), _word_blocks, _WORD_BLOCKS)
+    return work.store(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _word_blocks(batches: Batches) -> Iterator[list]:
+    """Many documents of one language, as `codes` into their distinct words."""
+    waiting, n_tokens = defaultdict(list), 0
     for lang, rows in _by_language(batches):
         words = split_words(rows["text"])
-        shapes = shapes_of(words.distinct).dictionary_encode()
-        of_shapes = shapes.dictionary, shapes.indices.to_numpy().take(words.codes)
-        for is_shape, (forms, codes) in enumerate([(words.distinct, words.codes), of_shapes]):
-            constants = pa.scalar(lang, pa.string()), bool(is_shape)
-            counts = np.bincount(codes, minlength=len(forms))
-            yield *(pa.repeat(value, len(forms)) for value in constants), forms, counts
-
-
-def _vocabularies(texts: DataFrame, min_share: float, min_words: int) -> dict:
-    """The vocabulary of each language that has enough words."""
-    counts = map_texts(texts, _count_forms, "lang string, is_shape boolean, form string, n long")
-    with workspace(texts.sparkSession, "vocabulary") as work:
-        counts = counts.groupBy("lang", "is_shape", "form").agg(F.sum("n").alias("n"))
-        counts = work.store(counts.where("n > 0"))
-        totals = work.store(
-            counts.where("NOT is_shape")
-            .groupBy(F.col("lang").alias("language"))
-            .agg(F.sum("n").alias("n_words"), F.count("*").alias("n_distinct"))
-            .where(F.col("n_words") >= min_words)
-        )
-        if totals.count() > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-        frequent = (
-            counts.join(F.broadcast(totals), F.col("lang").eqNullSafe(F.col("language")))
-            .where(F.col("n") >= F.greatest(F.col("n_words") * min_share, F.lit(MIN_TOKEN_COUNT)))
-            .toArrow()
-            .sort_by([("lang", "ascending"), ("n", "descending"), ("form", "ascending")])
-        )
-    forms = defaultdict(lambda: ([], []))
-    for row in frequent.to_pylist():
-        forms[row["lang"], row["n_distinct"]][row["is_shape"]].append(row["form"])
-    return {
-        lang: Vocabulary(shapes, words, n_distinct - len(words))
-        for (lang, n_distinct), (words, shapes) in forms.items()
+        waiting[lang].append((rows["doc_id"], words))
+        n_tokens += len(words.codes) + len(rows)
+        if n_tokens >= TOKENS_PER_BLOCK:
+            yield from map(_word_block, waiting, waiting.values())
+            waiting, n_tokens = defaultdict(list), 0
+    yield from map(_word_block, waiting, waiting.values())
+
+
+def _word_block(lang: str | None, parts: list[tuple]) -> list:
+    doc_ids, texts = zip(*parts)
+    firsts = offsets_of([len(words.distinct) for words in texts])
+    merged = Words.of(pa.concat_arrays([words.distinct for words in texts]), firsts)
+    codes = np.concatenate([merged.codes[at + words.codes] for at, words in zip(firsts, texts)])
+    each, whole = np.arange(len(merged.distinct)), offsets_of([len(merged.distinct)])
+    lists = (
+        pa.concat_arrays(doc_ids),
+        np.concatenate([np.diff(words.offsets) for words in texts]),
+        Words(merged.distinct, each, whole).hashes().view(np.int64),
+        # Inverted, so that the shape `a` is not the word `a`.
+        ~Words.of(shapes_of(merged.distinct), whole).hashes().view(np.int64),
+        np.bincount(codes, minlength=len(each)),
+    )
+    doc_ids, lengths, *forms = (as_lists(x, [0, len(x)]) for x in lists)
+    return [[lang], doc_ids, lengths, [compress_ids(codes)], *forms]
+
+
+def _tokenized(blocks: DataFrame, vocabulary: DataFrame, work: Workspace) -> DataFrame:
+    """The blocks with the `tokens` of their distinct words."""
+    form = F.explode(F.concat("word", F.array_distinct("shape"))).alias("form")
+    asked = blocks.select(F.col("block").alias("asker"), "lang", form)
+    known = vocabulary.withColumnsRenamed({"lang": "language", "form": "known"})
+    same = F.col("lang").eqNullSafe(F.col("language")) & (F.col("form") == F.col("known"))
+    answers = asked.join(known, same).select("asker", "form", "token")
+    together = blocks.drop("n").groupBy("block").cogroup(answers.groupBy("asker"))
+    return work.store(together.applyInArrow(_token_block, _TOKEN_BLOCKS))
+
+
+def _token_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+    places = (pc.index_in(block[name][0].values, answers["form"]) for name in ("word", "shape"))
+    tokens = answers["token"].take(pc.coalesce(*places)).fill_null(UNKNOWN).to_numpy()
+    texts = block.drop_columns(["word", "shape"])
+    return texts.append_column("tokens", as_lists(tokens, [0, len(tokens)]))
+
+
+def _vocabulary(blocks: DataFrame, min_words: int, work: Workspace) -> tuple[DataFrame, dict]:
+    """The table of tokens, and each language that has enough words."""
+    n = F.sum("n").alias("n")
+    words = blocks.select("lang", F.inline(F.arrays_zip("word", "shape", "n"))).where("n > 0")
+    words = words.groupBy("lang", "word", "shape").agg(n)
+    is_known, is_word = F.col("n") >= MIN_TOKEN_COUNT, F.col("is_word")
+    form = F.when(is_known, F.col("word")).otherwise(F.col("shape")).alias("form")
+    forms = words.groupBy("lang", is_known.alias("is_word"), form)
+    forms = work.store(forms.agg(n, F.count("*").alias("n_distinct")))
+    n_rare = F.sum(F.when(is_word, 0).otherwise(F.col("n_distinct"))).alias("n_rare")
+    totals = forms.groupBy("lang").agg(n, F.count_if(is_known).alias("n_known"), n_rare)
+    totals = work.store(totals.where(F.col("n") >= min_words))
+    if totals.count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    # The start token is never predicted.
+    languages = {
+        row["lang"]: _Language(model, FIRST_WORD - 1 + row["n_known"], math.log1p(row["n_rare"]))
+        for model, row in enumerate(totals.toArrow().sort_by("lang").to_pylist())
     }
+    tokens = forms.where(is_known).withColumn("id", F.monotonically_increasing_id())
+    token = F.when(is_word, FIRST_WORD + F.col("id")).otherwise(-1 - F.col("id")).alias("token")
+    return store_result(tokens.select("lang", "form", token), "vocabulary"), languages

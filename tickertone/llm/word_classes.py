@@ -1,13 +1,10 @@
-"""The tokens of the quality model: frequent words as they are, and the others by their shape.
+"""The tokens of the quality model: known words as they are, and the others by their shape.
 
-Reducing rare words to shapes such as `Aa` or `a,` makes the model one of how a text is written and
-not of what it is about, so a clean text on a subject that the trusted texts lack is not punished.
+Shapes such as `Aa` or `a,` let the model tell a new name or number from a run of symbols.
 """
 
-import math
 import sys
 import unicodedata
-from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -15,44 +12,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tickertone.llm.batches import as_strings, from_strings, offsets_of, offsets_without
-from tickertone.llm.words import split_words
 
-START, UNKNOWN, REPEAT = range(3)
-_FIRST_SHAPE = 3
+# Shapes have the negative numbers.
+START, UNKNOWN, REPEAT, FIRST_WORD = range(4)
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The frequent `shapes` and `words` of a language, and its number of other words.
+def tokens_of(distinct: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The token of every word of the texts, given that of each `distinct` word.
 
     A word that repeats the one before it is a token of its own, because a run of one likely word
     would otherwise look like perfect prose.
     """
-
-    shapes: list[str]
-    words: list[str]
-    n_rare_words: int
-
-    def __len__(self) -> int:
-        return _FIRST_SHAPE + len(self.shapes) + len(self.words)
-
-    def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A token for each run of characters between white space, and the texts' offsets."""
-        words = split_words(texts)
-        as_shape = pc.index_in(shapes_of(words.distinct), pa.array(self.shapes, pa.string()))
-        as_word = pc.index_in(words.distinct, pa.array(self.words, pa.string()))
-        known = pc.add(pc.coalesce(pc.add(as_word, len(self.shapes)), as_shape), _FIRST_SHAPE)
-        tokens = known.fill_null(UNKNOWN).to_numpy().astype(np.uint32).take(words.codes)
-        repeats = np.zeros(len(tokens) + 1, bool)
-        repeats[1:-1] = words.codes[1:] == words.codes[:-1]
-        repeats[words.offsets] = False
-        tokens[repeats[:-1]] = REPEAT
-        return tokens, words.offsets
-
-    def spelling_costs(self) -> np.ndarray:
-        """For each token, the nats that it takes to say which word it stands for."""
-        names_a_word = np.arange(len(self)) >= _FIRST_SHAPE + len(self.shapes)
-        return np.where(names_a_word, 0.0, math.log1p(self.n_rare_words))
+    repeats = np.zeros(len(codes) + 1, bool)
+    repeats[1:-1] = codes[1:] == codes[:-1]
+    repeats[offsets] = False
+    return np.where(repeats[:-1], REPEAT, distinct.take(codes))
 
 
 def shapes_of(words: pa.StringArray) -> pa.StringArray:
@@ -66,14 +40,12 @@ def shapes_of(words: pa.StringArray) -> pa.StringArray:
     return as_strings(marks[~continues[:-1]], offsets_without(offsets, continues))
 
 
-def packed_ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int, bits: int) -> np.ndarray:
-    """The n-gram that ends at each token, as one number. `START` stands before every text."""
-    grams = tokens.astype(np.int64)
-    starts = offsets[:-1][np.diff(offsets) > 0]
-    for back in range(1, order):
-        tokens = np.roll(tokens, 1)
-        tokens[starts] = START
-        grams |= np.left_shift(tokens, back * bits, dtype=np.int64)
+def ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> list[np.ndarray]:
+    """The n-gram that ends at each token, as an array for each place. `START` opens every text."""
+    grams, starts = [tokens], offsets[:-1][np.diff(offsets) > 0]
+    for _ in range(1, order):
+        grams.insert(0, np.roll(grams[0], 1))
+        grams[0][starts] = START
     return grams
 
 
