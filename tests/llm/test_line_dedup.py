@@ -32,6 +32,13 @@ ODD_ROWS = [
 VARIANTS = [edited(prose(seed % 3, 22), seed, 1 + seed % 4) for seed in range(450)]
 VARIANT_ROWS = [(n, "\n".join(VARIANTS[3 * n : 3 * n + 3])) for n in range(150)]
 
+# Made-up rules and spam: long lines with few distinct shingles, some beside a line without repeats.
+UNITS = ["-", "=", "|---", "é—", "spam ", "Buy cheap pills now. "]
+REPETITIVE = [
+    *(unit * n for unit in UNITS for n in (30, 31, 79, 80, 5000)),
+    *(f"{prose(seed, 30)} " * n for seed in range(20) for n in (1, 2 + 3 * seed)),
+]
+
 # Brings practically every similar pair together, and with it many others.
 WIDE_BANDING = LineDedup(bands=16, rows_per_band=2)
 
@@ -69,6 +76,9 @@ def results(spark, plans):
             odd=lambda session: LineDedup().apply(documents(session, ODD_ROWS)),
             variants=lambda session: WIDE_BANDING.redundant_lines(documents(session, VARIANT_ROWS)),
             near=lambda session: LineDedup().redundant_lines(documents(session, near)),
+            repetitive=lambda session: LineDedup().redundant_lines(
+                documents(session, enumerate(REPETITIVE))
+            ),
             empty=lambda session: LineDedup().apply(documents(session, [])),
         )
 
@@ -88,6 +98,14 @@ def test_the_default_banding_finds_nearly_all_pairs_at_the_threshold(results):
     assert len(results["near"]) >= 0.97 * 500
 
 
+def test_the_default_banding_finds_near_copies_of_repetitive_lines(results):
+    sets = [shingles(line.strip()) for line in REPETITIVE]
+    firsts = smallest_connected(range(len(sets)), lambda a, b: is_similar(sets[a], sets[b], 80))
+    assert len(set(firsts.values())) == len(UNITS) + 20
+    found = {row["doc_id"]: row["kept_doc_id"] for row in results["repetitive"]}
+    assert found == {line: first for line, first in firsts.items() if line != first}
+
+
 def test_odd_rows_have_their_stated_results(results):
     expected = [
         *enumerate(ODD_TEXTS),

@@ -30,6 +30,9 @@ from tickertone.staging import Workspace, store_result, workspace
 
 # With this many hashes for each place of a signature, one place in 55 stays empty.
 _HASHES_PER_PLACE = 4
+# A line with more empty places is hashed on, until one place in nine million stays empty.
+_MAX_EMPTY_PLACES = 2
+_HASHES_TO_FILL_A_PLACE = 16
 _HASH_BITS = 32
 _PADDING = " \t\r\f\v"
 
@@ -101,7 +104,7 @@ class LineDedup:
         return kept.select(row.alias("row")).select("row.*")
 
     def _components(self, docs: DataFrame, distinct: DataFrame, work: Workspace) -> DataFrame:
-        signatures = work.store(self._signatures(_lines(docs)))
+        signatures = self._signatures(docs, distinct, work)
         banded = signatures.select("id", F.explode("bands").alias("band"))
         shared = banded.groupBy("band").count().where("count > 1")
         buckets = work.store(join_counts(banded, shared, "band").join(distinct, "id"))
@@ -112,16 +115,40 @@ class LineDedup:
         remaining = self._compared(self._remaining_pairs(compared, work), texts)
         return union_find(union_all(compared, remaining).where("similar"), work)
 
-    def _signatures(self, lines: DataFrame) -> DataFrame:
-        """The `bands` of each distinct line, by fast similarity sketching (Dahlgaard et al., 2017).
+    def _signatures(self, docs: DataFrame, distinct: DataFrame, work: Workspace) -> DataFrame:
+        """The `bands` of each distinct line.
+
+        The first pass takes a line's length for its number of shingles. A repetitive line has
+        fewer and is left with empty places, so it is sketched again from its distinct shingles.
+        Further hashes never change a filled place, which keeps both kinds of signature comparable.
+        """
+        source = F.col("source")
+        wide = _lines(docs).select("id", _four_bytes_each(F.col("line")).alias("source"))
+        shingle = F.substring(source, F.col("part"), 4 * self.shingle_chars)
+        turns = _HASHES_PER_PLACE / ((self._last_start(source) + 3) / 4)
+        first = work.store(self._sketched(wide, self._starts(source), shingle, turns))
+
+        dense = first.where((F.col("n_empty") <= _MAX_EMPTY_PLACES) & ~F.exists("bands", F.isnull))
+        # A line whose places are all empty has no row in `first`.
+        sparse = _texts_of_lines(docs, work.store(distinct.join(dense, "id", "left_anti")))
+        sets = sparse.select("id", F.explode(F.array(self._shingle_set("line"))).alias("source"))
+        turns = _HASHES_TO_FILL_A_PLACE / F.size(source)
+        filled = work.store(self._sketched(sets, source, F.col("part"), turns))
+        return dense.union(filled)
+
+    def _sketched(
+        self, lines: DataFrame, parts: Column, shingle: Column, turns_per_place: Column
+    ) -> DataFrame:
+        """The `bands` and `n_empty` places, by fast similarity sketching (Dahlgaard et al., 2017).
+
+        Each `part` among the `parts` of a line's `source` gives one `shingle`.
 
         One hash gives a shingle both a place in the signature and its value there. Only small
         values can be minima, so a long line passes on few of its hashes. A short line is hashed in
         further turns, each with larger values, until it has as many.
         """
         n_places = self.bands * self.rows_per_band
-        wide = lines.select("id", _four_bytes_each(F.col("line")).alias("wide"))
-        turns = F.lit(_HASHES_PER_PLACE * n_places) / ((self._last_start(F.col("wide")) + 3) / 4)
+        turns = turns_per_place * n_places
         # Made by a generator, these are computed once for a line and not again for each shingle.
         per_turn = F.transform(
             F.sequence(F.lit(0), F.ceil(turns) - 1),
@@ -130,12 +157,11 @@ class LineDedup:
                 F.ceil(turns * (1 << _HASH_BITS)).alias("bound"),
             ),
         )
-        shingle = F.substring("wide", F.col("start"), 4 * self.shingle_chars)
         # Catalyst takes this seed for random, and so does not hash again in the filter below.
         seed = F.col("base") + 0 * F.spark_partition_id()
         hashed = (
-            wide.select("id", "wide", F.inline(per_turn))
-            .withColumn("start", F.explode(self._starts(F.col("wide"))))
+            lines.select("id", "source", F.inline(per_turn))
+            .withColumn("part", F.explode(parts))
             .select("id", "base", "bound", F.xxhash64(seed, shingle).alias("hash"))
         )
         value = F.col("base").bitwiseOR(F.shiftrightunsigned("hash", 64 - _HASH_BITS))
@@ -145,7 +171,8 @@ class LineDedup:
         # A filtered aggregate is skipped outright, which is ten times as fast as a conditional one.
         minima = [F.expr(f"min(value) FILTER (WHERE place = {n})") for n in range(n_places)]
         bands = (_band(n, minima[n :: self.bands]) for n in range(self.bands))
-        return small.groupBy("id").agg(F.array(*bands).alias("bands"))
+        n_empty = (n_places - F.size(F.array_compact(F.array(*minima)))).alias("n_empty")
+        return small.groupBy("id").agg(F.array(*bands).alias("bands"), n_empty)
 
     def _remaining_pairs(self, compared: DataFrame, work: Workspace) -> DataFrame:
         """The pairs among a leader's followers that may be similar and are not yet connected.
@@ -199,6 +226,15 @@ class LineDedup:
 
         return F.transform(F.array(_four_bytes_each(F.col(line))), hashes)[0]
 
+    def _shingle_set(self, line: str) -> Column:
+        """A line's distinct shingles. As strings they hash alike, and are told apart faster."""
+
+        def shingles(wide: Column) -> Column:
+            width, starts = 4 * self.shingle_chars, self._starts(wide)
+            return F.transform(starts, lambda at: F.substring(wide, at, width).cast("string"))
+
+        return F.array_distinct(F.transform(F.array(_four_bytes_each(F.col(line))), shingles)[0])
+
     def _starts(self, wide: Column) -> Column:
         return F.sequence(F.lit(1), self._last_start(wide), F.lit(4))
 
