@@ -67,6 +67,17 @@ def test_an_item_is_found_wherever_passages_are_cut(spark):
     assert values(found, "doc_id", "matched_words") == [(n, 40) for n in range(200)]
 
 
+def test_a_long_quotation_is_a_match_however_small_a_share_of_the_item(spark):
+    spans = [(start, n) for n in (12, 13, 20, 240) for start in range(0, 260, 2)]
+    rows = [
+        (1000 * n + start, " ".join([prose(7, start), *LONG_QUESTION[start : start + n], prose(8)]))
+        for start, n in spans
+    ]
+    found = Decontaminator().matches(documents(spark, rows), frame(spark, ITEM, ITEMS))
+    expected = [(1000 * n + start, 2, n) for start, n in spans if n >= 13]
+    assert sorted(values(found, "doc_id", "item_id", "matched_words")) == expected
+
+
 def test_clean_documents_stay_whole_and_empty_tables_match_nothing(spark):
     docs, items, scan = documents(spark, ROWS), frame(spark, ITEM, ITEMS), Decontaminator()
     clean = docs.where("doc_id IS NULL OR doc_id NOT IN (5, 10, 11, 12, 13)")

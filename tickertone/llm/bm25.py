@@ -52,16 +52,16 @@ class Bm25Index:
         return places[known], terms[known]
 
     def search_all(
-        self, terms: np.ndarray, offsets: np.ndarray, threshold: float
+        self, terms: np.ndarray, offsets: np.ndarray, thresholds: np.ndarray
     ) -> Iterator[tuple[int, int, float]]:
-        """Every query, entry and score from `threshold` up, for lists of distinct terms.
+        """Every query, entry and score from the query's threshold up, for lists of distinct terms.
 
         The first step of WAND, which ends a query that has no pivot, is taken for all at once.
         """
-        has_pivot = sums_of(self.term_max[terms], offsets, np.float64) >= threshold
+        has_pivot = sums_of(self.term_max[terms], offsets, np.float64) >= thresholds
         for query in np.flatnonzero(has_pivot).tolist():
             own_terms = terms[offsets[query] : offsets[query + 1]].tolist()
-            yield from ((query, *hit) for hit in self.search(own_terms, threshold))
+            yield from ((query, *hit) for hit in self.search(own_terms, thresholds.item(query)))
 
     def search(self, terms: Iterable[int], threshold: float) -> Iterator[tuple[int, float]]:
         """Every entry whose score reaches `threshold`, with that score."""

@@ -56,6 +56,7 @@ class Decontaminator:
     weight, or of that of a part of a long item. A word of the item is covered if a retrieved
     passage has a trigram around it. The match stands if `min_overlap` of the question or of the
     answer is covered, and in all either that share of the item or `sure_words` words.
+    A run of `sure_words` covered words is a match whatever its weight and its share of the item.
 
     Fewer than `min_words` covered words are no evidence, so a shorter item matches nothing. Null
     texts, questions and answers are empty, and the overlap of an empty one is null. Repeated items
@@ -95,21 +96,25 @@ class Decontaminator:
     def _scan(self, shared: Broadcast, batches: Batches) -> Iterator[list]:
         items = shared.value
         for batch in batches:
+            retrieved = items.retrieve(batch["text"], self.min_bm25, self.sure_words)
             rows = [
                 (batch["doc_id"][doc].as_py(), items.ids[item], score, *overlaps)
-                for doc, item, score, terms in items.retrieve(batch["text"], self.min_bm25)
-                if (overlaps := self._verify(*items.covered(item, terms)))
+                for doc, item, score, terms in retrieved
+                if (overlaps := self._verify(score, *items.covered(item, terms)))
             ]
             if rows:
                 yield list(map(list, zip(*rows)))
 
-    def _verify(self, question: np.ndarray, answer: np.ndarray) -> tuple | None:
+    def _verify(self, score: float, question: np.ndarray, answer: np.ndarray) -> tuple | None:
         """The number of covered words and the two overlaps, if they make a match."""
         n_covered = int(question.sum() + answer.sum())
         needed = min(self.sure_words, self.min_overlap * (len(question) + len(answer)))
         overlaps = [float(half.mean()) if len(half) else None for half in (question, answer)]
         holds_a_half = max(overlap or 0 for overlap in overlaps) >= self.min_overlap
-        is_match = holds_a_half and n_covered >= max(needed, self.min_words)
+        holds_most = score >= self.min_bm25 and holds_a_half and n_covered >= needed
+        gaps = np.flatnonzero(~np.concatenate([[False], question, answer, [False]]))
+        holds_a_run = np.diff(gaps).max() - 1 >= self.sure_words
+        is_match = (holds_most or holds_a_run) and n_covered >= self.min_words
         return (n_covered, *overlaps) if is_match else None
 
 
@@ -139,21 +144,28 @@ class _IndexedItems:
         terms = index.find_terms(hashes)[1]
         return cls(items["item_id"].to_pylist(), index, item_of_entry, terms, offsets, *lengths)
 
-    def retrieve(self, texts: pa.Array, threshold: float) -> Iterator[tuple]:
-        """Each text and item that a passage brings together, its best score, and their terms."""
+    def retrieve(self, texts: pa.Array, threshold: float, sure_words: int) -> Iterator[tuple]:
+        """Each text and item that a passage brings together, its best score, and their terms.
+
+        A run of `sure_words` words can weigh little, or lie across two parts of an item. A passage
+        in which indexed terms make up such a run is therefore searched without the threshold.
+        """
         hashes, offsets = shingles(_words(texts), TERM_WORDS)
         places, terms = self.index.find_terms(hashes)
         docs = offsets.searchsorted(places, "right") - 1
         first_passage = offsets_of(np.diff(offsets) // _STRIDE_TERMS + 1)
         stride = (places - offsets[docs]) // _STRIDE_TERMS
         passages = first_passage[docs] + np.stack([stride, np.maximum(stride - 1, 0)])
+        runs = np.diff(run_offsets(places - np.arange(len(places))))
+        quoting = passages[:, np.repeat(runs + TERM_WORDS - 1 >= sure_words, runs)]
         n_terms = len(self.index.hashes)
         passages, terms = np.divmod(np.unique(passages * n_terms + terms), n_terms)
         queries = run_offsets(passages)
         doc_of_query = first_passage.searchsorted(passages[queries[:-1]], "right") - 1
+        thresholds = np.where(np.isin(passages[queries[:-1]], quoting), 0.0, threshold)
 
         hits = defaultdict(list)
-        for query, entry, score in self.index.search_all(terms, queries, threshold):
+        for query, entry, score in self.index.search_all(terms, queries, thresholds):
             pair = doc_of_query.item(query), self.item_of_entry.item(entry)
             hits[pair].append((score, terms[queries[query] : queries[query + 1]]))
         for pair, found in hits.items():
