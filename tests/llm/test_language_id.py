@@ -48,6 +48,16 @@ def test_unseen_and_odd_texts_get_their_language_however_uneven_the_training(spa
     assert all(score == 0 if lang == "und" else 0 < score <= 1 for _, lang, score in found)
 
 
+def test_a_language_is_learned_from_more_than_the_openings_of_its_texts(spark):
+    # A made-up header, longer than all that is learned of a language.
+    header = "0123456789 " * 400
+    labelled = [(n, header + prose(n, 1500, lang), lang) for lang in SYLLABLES for n in range(32)]
+    identifier = LanguageIdentifier.fit(documents(spark, labelled), reference_bytes=4096)
+    unseen = [(n, prose(1000 + n, 40, lang), lang) for n, lang in enumerate(SYLLABLES)]
+    found = values(identifier.predict(documents(spark, unseen)), "doc_id", "lang_pred")
+    assert found == list(enumerate(SYLLABLES))
+
+
 def test_ties_go_to_the_first_language_and_nothing_learned_names_none(spark):
     twins, empty = documents(spark, [(1, "same", "b"), (1, "same", "a")]), documents(spark, [])
     tied, untrained = LanguageIdentifier.fit(twins), LanguageIdentifier.fit(empty)

@@ -45,7 +45,8 @@ class LanguageIdentifier:
         """Learn from the rows whose `lang` is not null and whose `text` has a letter.
 
         For each language, `sample_texts` distinct texts are drawn by their hash. They contribute
-        in equal parts to a reference of at most `reference_bytes`.
+        in equal parts to a reference of at most `reference_bytes`. A text that is longer than its
+        part gives it from a place that its hash chooses, so that headers get no special weight.
         """
         ship_package(labelled.sparkSession)
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -56,9 +57,11 @@ class LanguageIdentifier:
         if drawn.where("place = 1").count() > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
         edges = ", ".join(f"{name} array<int>" for name in _EDGES)
+        n_spare = F.greatest(F.length("text") - reference_bytes, F.lit(0))
+        stretch = F.substring("text", F.pmod("draw", n_spare + 1).cast("int") + 1, reference_bytes)
         built = (
             usable.join(F.broadcast(drawn), ["lang", "draw"])
-            .select("lang", "place", F.left("text", F.lit(reference_bytes)).alias("text"))
+            .select("lang", "draw", stretch.alias("text"))
             .distinct()
             .groupBy("lang")
             .applyInArrow(
@@ -116,12 +119,15 @@ def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _automaton_row(sample: pa.Table, reference_bytes: int) -> pa.Table:
-    data, offsets = _normalized(sample.sort_by("place")["text"].combine_chunks())
-    texts = sorted(np.split(data, offsets[1:-1]), key=len)
+    sample = sample.sort_by("draw")
+    data, offsets = _normalized(sample["text"].combine_chunks())
+    texts = (b" " + text.tobytes() for text in np.split(data, offsets[1:-1]))
+    drawn = sorted(zip(texts, sample["draw"].to_pylist()), key=lambda pair: len(pair[0]))
     reference = b""
-    for n_done, text in enumerate(texts):
-        fair_share = (reference_bytes - len(reference)) // (len(texts) - n_done)
-        reference += (b" " + text.tobytes())[:fair_share]
+    for n_done, (text, draw) in enumerate(drawn):
+        fair_share = (reference_bytes - len(reference)) // (len(drawn) - n_done)
+        start = draw % (max(len(text) - fair_share, 0) + 1)
+        reference += text[start : start + fair_share]
     automaton = SuffixAutomaton.of(reference)
     edges = {name: [np.ascontiguousarray(getattr(automaton, name))] for name in _EDGES}
     return pa.table({"lang": sample["lang"][:1], "n_bytes": [len(reference)], **edges})
