@@ -3,7 +3,9 @@
 import math
 from collections import Counter
 from itertools import product
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +97,25 @@ def test_a_perplexity_is_the_mean_over_the_whole_text(spark, model):
     assert (scored.n_words, scored.log_perplexity) == (300, pytest.approx(nats / 300, rel=1e-5))
 
 
+def test_the_model_takes_a_few_bytes_for_each_trusted_word(spark):
+    trusted = documents(spark, [(n, prose(n, 5000), "en") for n in range(60)])
+    files = PerplexityModel.fit(trusted).counts.entries.inputFiles()
+    assert 0 < sum(Path(urlparse(file).path).stat().st_size for file in files) < 8 * 300_000
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_instalments_give_every_row_the_score_of_a_single_pass(spark, model, monkeypatch):
+    rows = [(n, prose(n, 100, lang), lang) for lang in ("en", "de") for n in range(30, 50)]
+    odd = [rows[0], (None, prose(1), "en"), (1, None, "en"), (2, "no model", None)]
+    docs = documents(spark, rows + odd)
+    whole = model.score(docs)
+    monkeypatch.setattr("tickertone.llm.quality.MIN_INSTALMENT_BYTES", 12_000)
+    parts = model.score(docs)
+    assert len({Path(file).parent for file in parts.inputFiles()}) == 3
+    assert Counter(parts.collect()) == Counter(whole.collect())
+    assert parts.count() == len(rows + odd)
+
+
 def test_unseen_clean_texts_stay_and_junk_goes(spark, model):
     lengths = {n: 20 + n % 200 for n in range(100, 400)} | {400: 150_000}
     clean = [(n, prose(n, lengths[n], lang), lang) for n in lengths for lang in ("en", "de")]
