@@ -12,9 +12,10 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import CLASHING, documents, prose
-from tests.support import frame, values
+from tests.support import frame, plan_of, values
 from tickertone.llm import queries
 from tickertone.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, surprisals
+from tickertone.llm.packed_counts import QUESTIONS
 from tickertone.llm.quality import PerplexityModel, QualityFilter
 from tickertone.llm.tables import read_corpus_table
 from tickertone.llm.word_classes import START, shapes_of
@@ -104,6 +105,13 @@ def test_the_model_takes_a_few_bytes_for_each_trusted_word(spark):
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_a_lookup_shuffles_only_its_questions_and_reads_no_row_per_entry(spark, model):
+    asked = frame(spark, QUESTIONS, [(0, 0, 0, bytes(8))])
+    for table in (model.counts, model.vocabulary):
+        assert table.entries.count() <= len(table.widths) * table.n_shards
+        assert plan_of(table.answers(asked), "simple").count("Exchange hashpartitioning") == 1
+
+
 def test_instalments_give_every_row_the_score_of_a_single_pass(spark, model, monkeypatch):
     rows = [(n, prose(n, 100, lang), lang) for lang in ("en", "de") for n in range(30, 50)]
     odd = [rows[0], (None, prose(1), "en"), (1, None, "en"), (2, "no model", None)]
