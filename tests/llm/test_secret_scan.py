@@ -58,6 +58,26 @@ def test_spans_are_those_of_the_plain_patterns(spark, tmp_path):
     assert not re.search("Python|Pandas|Arrow", plan_of(scanned))
 
 
+def test_spans_at_the_borders_of_the_rules(spark, tmp_path):
+    expected = {
+        "token=abcdefg": "",
+        "\U0001f680APIKEY' : 'abcdefgh'": "assign:12:20",
+        "to\u212aen=abcdefgh": "",
+        "token=token=abcdefgh": "assign:6:20",
+        "token:secret:abcdefgh": "",
+        "AKIA" + "Z" * 11: "",
+        "xAKIA" + "Z" * 12: "access:1:17",
+        "0" * 31: "",
+        "passwd=" + "0" * 32: "assign:7:39,hex:7:39",
+    }
+    documents(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = values(queries.secret_ownership(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    assert found == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(expected.values())
+    ]
+
+
 def test_ownership_tells_copied_examples_from_live_credentials(spark):
     copied, leaked = "token=q8w7e6r5t4", "token=z1x2c3v4b5"
     rows = [
