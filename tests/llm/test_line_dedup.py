@@ -14,7 +14,8 @@ from tests.llm.corpus import (
     prose,
     smallest_connected,
 )
-from tickertone.llm.line_dedup import LineDedup
+from tests.support import plan_of
+from tickertone.llm.line_dedup import LineDedup, _texts_of_lines
 from tickertone.staging import Workspace
 
 FOOTER, LONG = "Made-up footer: all rights reserved.", prose(1, 40_000)
@@ -125,5 +126,14 @@ def test_other_columns_pass_and_the_length_is_brought_up_to_date(results):
     assert all(row["n_chars"] == len(row["text"]) for row in results["odd"] if row["text"])
 
 
+def test_lines_are_fetched_without_shuffling_the_documents(spark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('same', chr(10), id) AS text")
+    wanted = spark.range(7, 9).selectExpr("id AS doc_id", "xxhash64(string(id)) AS id")
+    fetched = _texts_of_lines(docs, wanted)
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(fetched))
+    assert shuffled and "text#" not in "".join(shuffled)
+    assert sorted(row.line for row in fetched.collect()) == ["7", "8"]
+
+
 def test_no_step_leaves_the_jvm(results, plans):
     assert plans and not re.search("Python|Pandas|Arrow", "".join(plans))
