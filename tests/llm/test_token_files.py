@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import MANY_RANGES, values
 from tickertone.llm import queries
+from tickertone.llm.batches import TEXT_BYTES_PER_BATCH, map_batches
 from tickertone.llm.token_files import (
     decode_numbers,
     encode_numbers,
@@ -75,6 +76,23 @@ def test_the_query_gives_the_checksum_of_each_document(spark, data_root):
     assert values(found, "doc_id", "ids_crc32") == list(zip(docs["doc_id"].to_pylist(), checksums))
 
 
+def test_a_worker_is_sent_only_a_few_megabytes_of_text_at_once(spark, tmp_path, monkeypatch):
+    def map_checked(rows, function, schema):
+        def checked(batches):
+            for batch in batches:
+                if batch.nbytes > 2 * TEXT_BYTES_PER_BATCH:
+                    raise MemoryError(batch.nbytes)
+                yield batch
+
+        return map_batches(rows, lambda batches: function(checked(batches)), schema)
+
+    monkeypatch.setattr("tickertone.llm.token_files.map_texts", map_checked)
+    docs = spark.range(150).selectExpr("id AS doc_id", "repeat('some words ', 10000) AS text")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_token_files(docs, str(tmp_path), queries.tokenizer_file("byte_bpe_50k.json"))
+    assert read_token_files(spark, str(tmp_path)).count() == 150
+
+
 def test_an_empty_table_gives_empty_files(spark, tmp_path):
     file = queries.tokenizer_file("byte_bpe_50k.json")
     write_token_files(documents(spark, []), str(tmp_path), file)
