@@ -1,5 +1,6 @@
 """Packed counts against a dictionary, and exact round trips of their coding."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tickertone.llm import packed_counts as counts
+from tickertone.llm.batches import ascending, distinct_with_places
 
 LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(-70, 70) | st.integers(-9000, 9000)
 NAMES = ["section", "shard", "keys", "numbers"]
@@ -38,3 +40,42 @@ def test_shards_hold_the_sums_and_share_out_a_hot_key():
     (found,) = counts.numbers_of(pa.concat_tables(shards), 2, 1, hashes)
     expected = Counter(keys[1].tolist())
     assert found.tolist() == [expected[key] for key in pool.tolist()]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(LONGS), st.sampled_from([np.int8, np.int32, np.int64, np.uint64]))
+def test_sorting_is_exact_where_values_differ_only_in_their_lowest_bits(numbers, kind):
+    values = np.array(numbers, np.int64).astype(kind)
+    result, order = ascending(values)
+    assert order.tolist() == np.argsort(values, kind="stable").tolist()
+    assert result.tolist() == sorted(values.tolist())
+    distinct, places = distinct_with_places(values)
+    assert distinct.tolist() == sorted(set(values.tolist()))
+    assert distinct[places].tolist() == values.tolist()
+
+
+def small_entries(n_entries: int) -> pa.Table:
+    """One shard's rows, with three keys of two bytes and either sign, and five small numbers."""
+    random = np.random.default_rng(0)
+    keys = random.integers(-100, 30_000, (3, n_entries))
+    return pa.table(counts.dealt(2, keys, random.integers(0, 4, (5, n_entries)), 1), NAMES)
+
+
+def test_negative_keys_do_not_widen_what_each_lookup_reads():
+    rows = small_entries(50_000)
+    keys, numbers = counts.gathered(rows)
+    shard = pa.table(counts.shard_row(rows, keys, numbers), NAMES)
+    assert sum(map(len, shard["keys"][0].as_py())) < 6 * 50_000
+    stored_keys, stored_numbers = counts.shard_entries(shard)
+    assert sorted(zip(*stored_keys, *stored_numbers)) == sorted(zip(*keys, *numbers))
+
+
+def test_summing_a_shard_holds_small_numbers_in_small_types():
+    rows = small_entries(300_000)
+    tracemalloc.start()
+    try:
+        counts.gathered(rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * 300_000
