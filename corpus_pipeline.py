@@ -12,12 +12,13 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.llm.batches import SMALL_BATCHES
 from tickertone.llm.decontamination import Decontaminator
 from tickertone.llm.jaccard_join import JaccardJoin
 from tickertone.llm.line_dedup import LineDedup
 from tickertone.llm.queries import benchmark_items, byte_pair_codec, trained_quality_filter
 from tickertone.llm.tables import read_corpus_table
-from tickertone.session import build_session
+from tickertone.session import build_session, overridden
 from tickertone.staging import store_result, workspace
 
 
@@ -45,7 +46,9 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's token `ids`, and the digest of what they decode to. A null text is empty."""
     coded = byte_pair_codec().round_trip(docs)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return coded.select("doc_id", n_tokens, "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    with overridden(spark, SMALL_BATCHES):
+        return store_result(coded.select("doc_id", n_tokens, "ids", digest), "bpe")
 
 
 STAGES = [
@@ -60,11 +63,11 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each one's result is written as Parquet and read again."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    *filters, (name, last) = STAGES
+    *filters, (_, last) = STAGES
     with workspace(spark, "corpus-pipeline") as work:
         for _, stage in filters:
             docs = work.store(stage(spark, docs, data_dir))
-        return store_result(last(spark, docs, data_dir), name)
+        return last(spark, docs, data_dir)
 
 
 if __name__ == "__main__":

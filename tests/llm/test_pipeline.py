@@ -3,10 +3,12 @@
 import hashlib
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tests.llm.corpus import computed, documents, prose
-from tests.support import frame
+from tests.support import frame, plan_of
+from tickertone.llm.batches import SMALL_BATCHES
 from tickertone.llm.tables import TABLES
 
 FOOTER, ITEM = prose(900, 12), prose(901, 40)
@@ -56,3 +58,18 @@ def test_every_stage_takes_effect_and_clean_documents_come_out_whole(results):
 
 def test_empty_tables_give_an_empty_result(results):
     assert results["empty"] == []
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.filter_quality, corpus_pipeline.encode])
+def test_the_stages_that_need_most_memory_send_small_batches(spark, tmp_path, monkeypatch, stage):
+    def noting_writer(rows):
+        if "InArrow" in plan_of(rows, "simple"):
+            settings.append({key: spark.conf.get(key) for key in SMALL_BATCHES})
+        return DataFrameWriter(rows)
+
+    docs, settings = documents(spark, [(1, prose(1, 1200), "en")]), []
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, TABLES["labels"], [(1, 1, 0)]).write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(type(docs), "write", property(noting_writer))
+    stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / "result"))
+    assert settings and all(used == SMALL_BATCHES for used in settings)
