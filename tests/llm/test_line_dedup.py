@@ -14,8 +14,8 @@ from tests.llm.corpus import (
     prose,
     smallest_connected,
 )
-from tests.support import plan_of
-from tickertone.llm.line_dedup import LineDedup, _texts_of_lines
+from tests.support import frame, plan_of, values
+from tickertone.llm.line_dedup import LineDedup, _links_among_few, _texts_of_lines
 from tickertone.staging import Workspace
 
 FOOTER, LONG = "Made-up footer: all rights reserved.", prose(1, 40_000)
@@ -135,5 +135,22 @@ def test_lines_are_fetched_without_shuffling_the_documents(spark):
     assert sorted(row.line for row in fetched.collect()) == ["7", "8"]
 
 
+def test_few_followers_are_linked_just_if_their_departures_overlap_enough(spark):
+    schema = "a long, id long, root long, need double, elements array<long>"
+    rows = [
+        (1, 10, 10, 1.5, [1, 2, 3, 4]),
+        (1, 11, 11, 1.5, [2, 3, 4]),
+        (1, 12, 10, 1.0, [1, 2, 3, 4]),
+        (1, 13, 13, 1.5, [3, 4, 5, 6]),
+        (2, 14, 14, 1.5, [1, 2, 3, 4]),
+    ]
+    assert values(_links_among_few(frame(spark, schema, rows)), "a", "b") == [(10, 11), (12, 11)]
+
+
+def test_the_sketch_of_all_lines_has_no_interpreted_function(results, plans):
+    sketch = next(plan for plan in plans if "n_empty" in plan)
+    assert "posexplode" in sketch and "lambdafunction" not in sketch
+
+
 def test_no_step_leaves_the_jvm(results, plans):
     assert plans and not re.search("Python|Pandas|Arrow", "".join(plans))
