@@ -1,6 +1,7 @@
 """Fuzzy line deduplication against comparing all pairs of lines."""
 
 import re
+from itertools import permutations
 
 import pytest
 
@@ -40,6 +41,15 @@ REPETITIVE = [
     *(f"{prose(seed, 30)} " * n for seed in range(20) for n in (1, 2 + 3 * seed)),
 ]
 
+# Made-up lines whose shared ends are empty, overlap, are shorter than a shingle or recur inside.
+SENTENCE = prose(4, 12)
+ALIKE_AT_THE_ENDS = [
+    *("abcdefghij"[:n] for n in (1, 7, 8, 9)),
+    *(unit * n for unit in ("ab", "😀é ") for n in (2, 4, 5, 40)),
+    *(f"{SENTENCE}{middle}{SENTENCE}" for middle in ("", "😀", "😁", SENTENCE[9:30])),
+    *(SENTENCE, SENTENCE.upper(), SENTENCE[3:], SENTENCE[:-3], SENTENCE[-5:], f"a\r{SENTENCE}"),
+]
+
 # Brings practically every similar pair together, and with it many others.
 WIDE_BANDING = LineDedup(bands=16, rows_per_band=2)
 
@@ -135,6 +145,38 @@ def test_lines_are_fetched_without_shuffling_the_documents(spark):
     assert sorted(row.line for row in fetched.collect()) == ["7", "8"]
 
 
+def test_the_documents_are_read_three_times(spark, monkeypatch):
+    def store_and_note(work, rows):
+        stored.append(rows._jdf.queryExecution().analyzed().toString())
+        return store(work, rows)
+
+    store, stored = Workspace.store, []
+    monkeypatch.setattr(Workspace, "store", store_and_note)
+    rows = [(1, f"{FOOTER}\n{'-' * 9000}"), (2, f"{'-' * 9000}\n{FOOTER}\n{FOOTER}!")]
+    found = LineDedup().redundant_lines(documents(spark, rows))
+    assert values(found, "doc_id", "line_no", "kept_line_no") == [(2, 0, 1), (2, 1, 0), (2, 2, 0)]
+    assert "".join(stored).count("posexplode(split(text") == 3
+
+
+def test_departures_are_exact_whatever_ends_two_lines_share(spark):
+    sets = [shingles(line) for line in ALIKE_AT_THE_ENDS]
+    pairs = list(permutations(range(len(sets)), 2))
+    texts = frame(spark, "id long, line string", enumerate(ALIKE_AT_THE_ENDS))
+    rows = LineDedup()._compared(frame(spark, "a long, b long", pairs), texts).collect()
+    assert len(rows) == len(pairs)
+    for row in rows:
+        a, b = sets[row.a], sets[row.b]
+        found = row["size"], len(row.added), len(row.lost), row.similar
+        assert found == (len(b), len(b - a), len(a - b), is_similar(a, b, 80))
+
+
+def test_distinct_pieces_hold_every_shingle_and_few_repeats(spark):
+    lines = frame(spark, "id long, line string", enumerate([*REPETITIVE, *ALIKE_AT_THE_ENDS]))
+    for line, pieces in lines.select("line", LineDedup()._distinct_pieces("line")).collect():
+        assert set().union(*map(shingles, pieces)) == shingles(line)
+        assert len(pieces) <= len(shingles(line)) + 1
+
+
 def test_few_followers_are_linked_just_if_their_departures_overlap_enough(spark):
     schema = "a long, id long, root long, need double, elements array<long>"
     rows = [
