@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import re
+from hashlib import md5
 from itertools import combinations
 
 import duckdb
@@ -19,9 +20,13 @@ from tests.llm.corpus import (
     prose,
     smallest_connected,
 )
+from tests.support import NO_BROADCASTS, frame, shuffles_of
 from tickertone.llm import queries
 from tickertone.llm.count_tree import CountTree
 from tickertone.llm.jaccard_join import JaccardJoin
+from tickertone.operators import joins
+from tickertone.session import overridden
+from tickertone.staging import Workspace
 
 WORDS = prose(1, 400).split()
 LONG, BOILERPLATE = prose(2, 60_000), prose(3, 100)
@@ -99,6 +104,42 @@ def test_an_empty_table_has_no_components(results):
     assert results["empty"] == []
 
 
+@pytest.mark.parametrize("filter_words", [1, joins.MAX_FILTER_WORDS])
+def test_repeated_ids_and_odd_rows_count_alike_however_full_a_filter_is(
+    spark, monkeypatch, filter_words
+):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
+    chosen, other = sorted([prose(6), prose(7)], key=lambda text: md5(text.encode()).digest())
+    texts = [chosen, other, chosen, f"{other} so", None, "", " ", prose(8), *[prose(9)] * 60]
+    rows = [*enumerate(texts), (0, other), (4, None), (7, prose(8)), (None, other), (None, None)]
+    found = computed(spark, all=lambda session: JOIN.components(documents(session, rows)))["all"]
+    roots = [0, 1, 0, 1, 4, 5, 6, 7, *[8] * 60]
+    expected = [(doc_id, len(shingles(texts[doc_id])), root) for doc_id, root in enumerate(roots)]
+    assert sorted(tuple(row.values()) for row in found) == expected
+
+
+@pytest.fixture(scope="module")
+def shuffles(spark):
+    """Those of a join of 300 unrelated texts, 100 exact copies and 10 near copies."""
+
+    def store_and_note(work, rows):
+        noted.extend(shuffles_of(rows))
+        return store(work, rows)
+
+    store, noted = Workspace.store, []
+    texts = [prose(seed) for seed in range(300)]
+    texts += texts[:100] + [f"{text} so" for text in texts[::30]]
+    with pytest.MonkeyPatch.context() as patch, overridden(spark, NO_BROADCASTS):
+        patch.setattr(Workspace, "store", store_and_note)
+        found = JaccardJoin().components(frame(spark, "doc_id long, text string", enumerate(texts)))
+    assert found.where("doc_id != component_id").count() == 110
+    return noted
+
+
+def test_hardly_any_text_is_shuffled_unless_it_has_a_near_copy(shuffles):
+    assert 20 <= sum(shuffle.n_rows for shuffle in shuffles if "text" in shuffle.columns) < 40
+
+
 def test_the_query_equals_its_sql(results, data_root):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_root}/sf0.01/documents.parquet").create_view("documents")

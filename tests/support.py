@@ -3,11 +3,12 @@
 import io
 import json
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -26,6 +27,15 @@ START = datetime(2024, 10, 1, tzinfo=UTC)
 # Keeps a small table in many partitions, as a large one would be.
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# Joins small tables by a shuffle, as large ones would be.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Shuffle(NamedTuple):
+    columns: list[str]
+    n_rows: int
+    n_bytes: int
+
 
 def at(**offset: float) -> datetime:
     """An instant relative to midnight of 1 October 2024, UTC."""
@@ -137,6 +147,25 @@ def final_plan(rows: DataFrame) -> str:
     return plan_of(rows, "simple").partition("== Initial Plan ==")[0]
 
 
+def shuffles_of(rows: DataFrame) -> list[Shuffle]:
+    """What each shuffle wrote when the plan was run."""
+    rows.collect()
+    return list(_shuffles_under(rows._jdf.queryExecution().executedPlan()))
+
+
+def _shuffles_under(node) -> Iterator[Shuffle]:
+    name, children = node.nodeName(), node.children()
+    if name == "AdaptiveSparkPlan":
+        yield from _shuffles_under(node.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from _shuffles_under(node.plan())
+    elif name == "Exchange":
+        written = (node.metrics().apply(f"shuffle{what}Written") for what in ("Records", "Bytes"))
+        yield Shuffle(list(node.schema().names()), *(metric.value() for metric in written))
+    for place in range(children.size()):
+        yield from _shuffles_under(children.apply(place))
+
+
 def _in_utc(table: pa.Table) -> pa.Table:
     types = [
         pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) and kind.tz else kind

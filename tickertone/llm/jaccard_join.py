jaccard_components: filter texts before they are shuffled

Symptom: Grouping the near copies in 0.10 GB of documents wrote and read 626 MB of shuffle.
Evidence: Every text was shuffled twice only to be picked by id (115 and 104 MB), and every shingle set once more for the few still unsettled (29 MB).
Fix: Bloom filters of the ids, 16 MB at most, now pick these rows at the scan; rows they leave in doubt still take the exact join.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 661 -> 732 s, shuffle 3.90 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 3.35 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 4242 -> 3841 s, shuffle 41.21 -> 23.07 GB, spill 13.50 -> 9.77 GB, read 27.70 -> 33.69 GB, longest task 51 -> 38 s, peak JVM execution memory of a task 1443 -> 839 MB; with hot keys, at 0.6 GB of input CPU 445 -> 424 s, shuffle 1.36 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.11 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -29,6 +29,7 @@ from tickertone.llm.prefix_filter import jaccard_need, join_counts, shared_posti
 from tickertone.llm.tables import texts_of, without_ids
 from tickertone.llm.union_find import union_find, with_root
 from tickertone.llm.words import shingle_sets, split_words
+from tickertone.operators.joins import narrowed_to, with_likely
 from tickertone.staging import Workspace, store_result, workspace
 
 # This many times as many shingles are looked up as it takes to prove a text unlinkable.
@@ -95,6 +96,7 @@ class JaccardJoin:
         tally = work.store(self._tally(texts))
         size, may_share = F.col("size"), F.col("size") - F.col("n_private")
         linkable = tally.where((size > 0) & (100 * may_share >= self.percent * size))
+        texts = narrowed_to(texts, linkable, "id")
         texts = texts.join(linkable.hint("shuffle_hash"), "id", "left_semi")
         sets = map_texts(texts, self._sets, "id long, elements array<long>")
         return copies, tally, work.store(sets)
@@ -153,6 +155,7 @@ class JaccardJoin:
         postings = postings.withColumn("need", jaccard_need(F.col("size"), self.percent))
         postings = work.store(unsettled(with_root(postings, roots, "id")))
         visits = _visits(postings, _guests(postings.where("outsider"), postings))
+        sets = narrowed_to(sets, postings, "id")
         links = self._links(with_root(visits, roots, "id"), sets, _Tile.new_links)
         return union_find(links, work, roots)
 
@@ -223,17 +226,30 @@ class _Tile:
 
 
 def _distinct_texts(docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Each `doc_id` with the smallest `id` that has the same text; and each such `id`'s text."""
+    """Each `doc_id` with the smallest `id` that has the same text; and each such `id`'s text.
+
+    A row that repeats neither an id nor an earlier text is stored from where it is read. A Bloom
+    filter of the other ids tells them apart, and only the texts it leaves in doubt are shuffled.
+    """
     digested = texts_of(docs).where(F.col("doc_id").isNotNull()).withColumn("digest", F.md5("text"))
-    digests = work.store(digested.groupBy("doc_id").agg(F.min("digest").alias("digest")))
+    digest, n_rows = F.min("digest").alias("digest"), F.count("*").alias("n_rows")
+    digests = work.store(digested.groupBy("doc_id").agg(digest, n_rows))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    chosen = firsts.withColumnRenamed("id", "doc_id").hint("shuffle_hash")
-    texts = (
-        digested.join(chosen, ["doc_id", "digest"], "left_semi")
+    repeats = F.expr("doc_id != id OR n_rows > 1")
+    copies, n_repeats = work.store_counted(join_counts(digests, firsts, "digest"), repeats)
+
+    def with_doubt(rows: DataFrame) -> DataFrame:
+        return with_likely(rows, copies.where(repeats), "doc_id", n_repeats, "in_doubt")
+
+    certain = with_doubt(digested).where("NOT in_doubt").drop("in_doubt")
+    chosen = work.store(with_doubt(copies).where("doc_id = id AND in_doubt"))
+    looked_up = (
+        narrowed_to(digested, chosen, "doc_id")
+        .join(chosen.hint("shuffle_hash"), ["doc_id", "digest"], "left_semi")
         .dropDuplicates(["doc_id", "digest"])
-        .select(F.col("doc_id").alias("id"), "text")
     )
-    return join_counts(digests, firsts, "digest").select("doc_id", "id"), work.store(texts)
+    texts = certain.unionByName(looked_up).select(F.col("doc_id").alias("id"), "text")
+    return copies.select("doc_id", "id"), work.store(texts)
 
 
 def _guests(visitors: DataFrame, members: DataFrame) -> DataFrame:
