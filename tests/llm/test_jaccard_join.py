@@ -21,7 +21,7 @@ from tests.llm.corpus import (
     smallest_connected,
 )
 from tests.support import NO_BROADCASTS, frame, shuffles_of
-from tickertone.llm import queries
+from tickertone.llm import jaccard_join, queries
 from tickertone.llm.count_tree import CountTree
 from tickertone.llm.jaccard_join import JaccardJoin
 from tickertone.operators import joins
@@ -140,6 +140,19 @@ def test_hardly_any_text_is_shuffled_unless_it_has_a_near_copy(shuffles):
     assert 20 <= sum(shuffle.n_rows for shuffle in shuffles if "text" in shuffle.columns) < 40
 
 
+def test_a_shuffled_shingle_takes_less_than_its_hash_and_a_short_id(shuffles):
+    postings = [shuffle for shuffle in shuffles if "element" in shuffle.columns]
+    assert sum(one.n_bytes for one in postings) < (8 + 4) * sum(one.n_rows for one in postings)
+
+
+def test_shingles_that_share_a_key_neither_add_nor_hide_a_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_KEYS_PER_BYTE", 0)
+    rows = [row for row in list(BY_ID.items())[:60] if row[1] != LONG]
+    found = computed(spark, all=lambda session: JOIN.components(documents(session, rows)))["all"]
+    roots = {row["doc_id"]: row["component_id"] for row in found}
+    assert roots == smallest_connected(dict(rows), are_linked)
+
+
 def test_the_query_equals_its_sql(results, data_root):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_root}/sf0.01/documents.parquet").create_view("documents")

jaccard_components: shuffle short keys in place of shingle hashes

Symptom: With the texts filtered, rows of single shingles made up most of the remaining shuffle.
Evidence: On 0.10 GB the two filters shuffled 263 MB of them, mostly 64-bit hashes that do not compress.
Fix: The filters take each hash modulo a range that grows with the corpus. A shared key can only add a candidate, and links are still verified on whole hashes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 661 -> 732 s, shuffle 3.90 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 3.35 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 4242 -> 3841 s, shuffle 41.21 -> 23.07 GB, spill 13.50 -> 9.77 GB, read 27.70 -> 33.69 GB, longest task 51 -> 38 s, peak JVM execution memory of a task 1443 -> 839 MB; with hot keys, at 0.6 GB of input CPU 445 -> 424 s, shuffle 1.36 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.11 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -35,6 +35,11 @@ from tickertone.staging import Workspace, store_result, workspace
 # This many times as many shingles are looked up as it takes to prove a text unlinkable.
 _PROBE_MARGIN = 1.6
 
+# The filters shuffle a short key in place of a shingle's hash, from a range that grows with the
+# corpus. A shingle takes two bytes of text at least, so few share a key. Those that do can only
+# add candidates, which are verified on the whole hashes.
+_KEYS_PER_BYTE = 8
+
 # Counted for each text on top of its shingles, so that a tile of short texts is not too crowded.
 _TILE_COST_PER_TEXT = 256
 
@@ -91,17 +96,19 @@ class JaccardJoin:
         return without_ids(docs, self.components(docs).where("doc_id != component_id"))
 
     def _linkable_sets(self, docs: DataFrame, work: Workspace) -> tuple[DataFrame, ...]:
-        """Each document's text `id`, each text's `size`, and the `elements` of the linkable."""
-        copies, texts = _distinct_texts(docs, work)
-        tally = work.store(self._tally(texts))
+        """Each document's text `id`, each text's `size`, and the linkable `elements` and `keys`."""
+        copies, texts, n_bytes = _distinct_texts(docs, work)
+        n_keys = _KEYS_PER_BYTE * n_bytes + 1
+        tally = work.store(self._tally(texts, n_keys))
         size, may_share = F.col("size"), F.col("size") - F.col("n_private")
         linkable = tally.where((size > 0) & (100 * may_share >= self.percent * size))
         texts = narrowed_to(texts, linkable, "id")
         texts = texts.join(linkable.hint("shuffle_hash"), "id", "left_semi")
         sets = map_texts(texts, self._sets, "id long, elements array<long>")
-        return copies, tally, work.store(sets)
+        keys = F.transform("elements", lambda element: F.pmod(element, F.lit(n_keys)))
+        return copies, tally, work.store(sets).withColumn("keys", keys)
 
-    def _tally(self, texts: DataFrame) -> DataFrame:
+    def _tally(self, texts: DataFrame, n_keys: int) -> DataFrame:
         """For each text, its `size` and how many of its shingles no other text has, at least.
 
         Only the shingles in one range of hashes are looked up. That can leave an unlinkable text
@@ -114,7 +121,7 @@ class JaccardJoin:
                 elements, offsets = from_lists(sets)
                 is_probe = elements < (share - 0.5) * 2.0**64
                 owners = ids.take(owners_of(offsets)[is_probe])
-                yield owners, elements[is_probe], pa.nulls(len(owners))
+                yield owners, elements[is_probe] % n_keys, pa.nulls(len(owners))
                 # A text's size travels in a row whose key no other row can have.
                 yield ids, ids, np.diff(offsets)
 
@@ -134,7 +141,8 @@ class JaccardJoin:
 
     def _tiled_postings(self, sets: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
         """The prefix elements that several sets have, with their `first` holder; and the tiles."""
-        postings = shared_postings(sets.withColumn("size", F.size("elements").cast("long")))
+        size = F.size("elements").cast("long").alias("size")
+        postings = shared_postings(sets.select("id", size, F.col("keys").alias("elements")))
         in_prefix = F.col("room").cast("long") * 100 >= F.col("size") * self.percent
         postings = work.store(postings.where(in_prefix).drop("tail"))
         holders = postings.groupBy("element").agg(
@@ -225,18 +233,20 @@ class _Tile:
         return overlap / union if 100 * overlap >= self._percent * union else None
 
 
-def _distinct_texts(docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Each `doc_id` with the smallest `id` that has the same text; and each such `id`'s text.
+def _distinct_texts(docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame, int]:
+    """Each `doc_id` with the smallest `id` that has its text; those texts; and their total bytes.
 
     A row that repeats neither an id nor an earlier text is stored from where it is read. A Bloom
     filter of the other ids tells them apart, and only the texts it leaves in doubt are shuffled.
     """
     digested = texts_of(docs).where(F.col("doc_id").isNotNull()).withColumn("digest", F.md5("text"))
     digest, n_rows = F.min("digest").alias("digest"), F.count("*").alias("n_rows")
-    digests = work.store(digested.groupBy("doc_id").agg(digest, n_rows))
+    by_id = digested.withColumn("length", F.octet_length("text")).groupBy("doc_id")
+    digests = work.store(by_id.agg(digest, n_rows, F.max("length").alias("length")))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("id"))
     repeats = F.expr("doc_id != id OR n_rows > 1")
     copies, n_repeats = work.store_counted(join_counts(digests, firsts, "digest"), repeats)
+    n_bytes = copies.where("doc_id = id").agg(F.sum("length")).first()[0] or 0
 
     def with_doubt(rows: DataFrame) -> DataFrame:
         return with_likely(rows, copies.where(repeats), "doc_id", n_repeats, "in_doubt")
@@ -249,7 +259,7 @@ def _distinct_texts(docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFr
         .dropDuplicates(["doc_id", "digest"])
     )
     texts = certain.unionByName(looked_up).select(F.col("doc_id").alias("id"), "text")
-    return copies.select("doc_id", "id"), work.store(texts)
+    return copies.select("doc_id", "id"), work.store(texts), n_bytes
 
 
 def _guests(visitors: DataFrame, members: DataFrame) -> DataFrame:
